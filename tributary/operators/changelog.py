@@ -89,16 +89,25 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
 
 
 # --- envelopes -------------------------------------------------------------------------
+#
+# Expressions below bind intermediate values once per row with ``let``, i.e.
+# ``element_at(transform(array(value), name -> body), 1)``; otherwise the optimizer would
+# copy a nested variant lookup into every place it is used.
 
-def _json_type(expr: str) -> str:
-    return f"schema_of_variant({expr})"
+def let(value: str, name: str, body: str) -> str:
+    """SQL that evaluates ``value`` once and uses it as ``name`` inside ``body``."""
+    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
+
+
+def _typed_string(node: str) -> str:
+    """SQL: the variant ``node`` as text when it is a JSON string, else null."""
+    return let(node, "n", "CASE WHEN schema_of_variant(n) = 'STRING' "
+                         "THEN variant_get(n, '$', 'string') END")
 
 
 def _string_field(path: str) -> Column:
     """A top-level envelope field when it is a JSON string, else null."""
-    node = f"try_variant_get(env, '{path}')"
-    return F.expr(f"CASE WHEN {_json_type(node)} = 'STRING' "
-                  f"THEN try_variant_get(env, '{path}', 'string') END")
+    return F.expr(_typed_string(f"try_variant_get(env, '{path}')"))
 
 
 def parse_changes(decoded: DataFrame) -> DataFrame:
@@ -128,6 +137,9 @@ def parse_changes(decoded: DataFrame) -> DataFrame:
 
 
 _LIST = "try_variant_get(env, '{path}', 'array<variant>')"
+_ENTRY_NAME = let("try_variant_get({e}, '$.name')", "nm",
+                  "CASE WHEN schema_of_variant({e}) LIKE 'OBJECT%' "
+                  "AND schema_of_variant(nm) = 'STRING' THEN variant_get(nm, '$', 'string') END")
 # Entries of identity then columns that are objects with a string name and a value field,
 # as struct(pos, name, value).
 _ENTRIES = f"""
@@ -137,9 +149,7 @@ filter(
            coalesce({_LIST.format(path='$.columns')}, array())),
     (e, i) -> named_struct(
       'pos', i,
-      'name', CASE WHEN schema_of_variant(e) LIKE 'OBJECT%'
-                    AND schema_of_variant(try_variant_get(e, '$.name')) = 'STRING'
-                   THEN try_variant_get(e, '$.name', 'string') END,
+      'name', {_ENTRY_NAME.format(e='e')},
       'value', try_variant_get(e, '$.value'))),
   x -> x.name IS NOT NULL AND x.value IS NOT NULL)
 """
@@ -148,12 +158,12 @@ filter(
 def _value_text(v: str, booleans: str = "json") -> str:
     """SQL text rendering a JSON value: strings as-is, other scalars and nested values as
     JSON. ``booleans='python'`` renders True/False as Python prints them."""
-    boolean = (f"CASE WHEN try_variant_get({v}, '$', 'boolean') THEN 'True' ELSE 'False' END"
+    boolean = (f"CASE WHEN variant_get({v}, '$', 'boolean') THEN 'True' ELSE 'False' END"
                if booleans == "python" else f"to_json({v})")
+    body = (f"CASE WHEN t = 'STRING' THEN variant_get({v}, '$', 'string') "
+            f"WHEN t = 'BOOLEAN' THEN {boolean} ELSE to_json({v}) END")
     return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN NULL "
-            f"WHEN schema_of_variant({v}) = 'STRING' THEN try_variant_get({v}, '$', 'string') "
-            f"WHEN schema_of_variant({v}) = 'BOOLEAN' THEN {boolean} "
-            f"ELSE to_json({v}) END")
+            f"ELSE {let(f'schema_of_variant({v})', 't', body)} END")
 
 
 def change_values(parsed: DataFrame) -> DataFrame:
@@ -162,11 +172,10 @@ def change_values(parsed: DataFrame) -> DataFrame:
 
     Duplicates are removed inside each row's array, so no shuffle is needed.
     """
-    entries = F.expr(_ENTRIES)
-    last_only = F.filter(entries, lambda e: ~F.exists(
-        entries, lambda o: (o["name"] == e["name"]) & (o["pos"] > e["pos"])))
+    last_only = let(_ENTRIES, "es",
+                    "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))")
     exploded = (parsed.filter("is_object")
-                .select(*FRAME_KEY, F.explode(last_only).alias("e")))
+                .select(*FRAME_KEY, F.explode(F.expr(last_only)).alias("e")))
     return exploded.select(
         "slot", "seq",
         F.col("e.name").alias("name"),
@@ -181,21 +190,20 @@ def primary_key_route() -> Column:
     Walks ``pk`` in order; each part takes the entry's own non-null value, else the last
     identity/columns entry of that name. Parts still null are skipped; no parts, no key.
     """
-    pk = _LIST.format(path="$.pk")
-    own = "try_variant_get(p, '$.value')"
-    lookup = f"try_element_at(filter({_ENTRIES}, x -> x.name = {{name}}), -1).value"
-    name = ("CASE WHEN schema_of_variant(p) LIKE 'OBJECT%' "
-            "AND schema_of_variant(try_variant_get(p, '$.name')) = 'STRING' "
-            "THEN try_variant_get(p, '$.name', 'string') END")
-    value = (f"CASE WHEN {own} IS NOT NULL AND NOT is_variant_null({own}) THEN {own} "
-             f"ELSE {lookup.format(name=name)} END")
-    part = (f"CASE WHEN ({name}) IS NOT NULL THEN "
-            f"concat({name}, '=', {_value_text(f'({value})', booleans='python')}) END")
-    parts = f"array_compact(transform({pk}, p -> {part}))"
-    return F.expr(
-        f"CASE WHEN is_object AND qualified_table <> '{UNKNOWN_TABLE}' "
-        f"AND size({pk}) > 0 AND size({parts}) > 0 "
-        f"THEN concat(qualified_table, ':', array_join({parts}, '|')) END")
+    value = ("CASE WHEN q.own IS NOT NULL AND NOT is_variant_null(q.own) THEN q.own "
+             "ELSE try_element_at(filter(r.es, x -> x.name = q.n), -1).value END")
+    part = let(f"named_struct('n', {_ENTRY_NAME.format(e='p')}, "
+               "'own', try_variant_get(p, '$.value'))", "q",
+               "CASE WHEN q.n IS NOT NULL THEN "
+               + let(value, "v", f"concat(q.n, '=', {_value_text('v', booleans='python')})")
+               + " END")
+    keyed = let("array_compact(transform(r.pk, p -> " + part + "))", "parts",
+                "CASE WHEN size(parts) > 0 "
+                "THEN concat(r.qt, ':', array_join(parts, '|')) END")
+    bound = (f"named_struct('es', {_ENTRIES}, 'pk', {_LIST.format(path='$.pk')}, "
+             "'qt', qualified_table)")
+    body = (f"CASE WHEN r.qt <> '{UNKNOWN_TABLE}' AND size(r.pk) > 0 THEN {keyed} END")
+    return F.when(F.col("is_object"), F.expr(let(bound, "r", body)))
 
 
 def bound_routing_key(key: Column, max_chars: int = MAX_ROUTING_KEY_CHARS) -> Column:
@@ -223,9 +231,9 @@ def unbounded_routing_key(fallback: str = "lsn", static_value: str | None = None
     if fallback == "static":
         return F.lit(static_value)
     if fallback == "lsn":
-        return F.coalesce(primary_key_route(), position)
+        return F.coalesce(F.col("_pk_key"), position)
     table = F.when(F.col("qualified_table") != UNKNOWN_TABLE, F.col("qualified_table"))
-    return F.coalesce(primary_key_route(), table, position)
+    return F.coalesce(F.col("_pk_key"), table, position)
 
 
 def table_routing_key() -> Column:
@@ -238,19 +246,26 @@ def route_changes(parsed: DataFrame, fallback: str = "lsn",
                   static_value: str | None = None) -> DataFrame:
     """Adds ``partition_key`` (bounded) and ``key_from_pk`` to parsed changes."""
     check_fallback(fallback, static_value)
-    return parsed.withColumns({
+    with_pk = parsed.withColumn("_pk_key", primary_key_route())
+    return with_pk.withColumns({
         "partition_key": bound_routing_key(unbounded_routing_key(fallback, static_value)),
-        "key_from_pk": primary_key_route().isNotNull() if fallback != "static" else F.lit(False),
-    })
+        "key_from_pk": (F.col("_pk_key").isNotNull() if fallback != "static"
+                        else F.lit(False)),
+    }).drop("_pk_key")
 
 
 def long_routing_keys(parsed: DataFrame) -> DataFrame:
-    """Changes whose primary-key/position key exceeds the bound, with the digest used."""
+    """Changes whose primary-key/position key exceeds the bound, with the digest used.
+
+    The key is built once per row; a generator emits the row only when it is too long, so
+    no filter repeats the key expression.
+    """
     raw = unbounded_routing_key("lsn")
-    return (parsed.withColumn("_raw", raw)
-            .filter(F.char_length("_raw") > MAX_ROUTING_KEY_CHARS)
-            .select("slot", "seq", F.char_length("_raw").alias("raw_length"),
-                    F.sha2(F.col("_raw"), 256).alias("partition_key")))
+    long_only = F.when(F.char_length(F.col("_raw")) > MAX_ROUTING_KEY_CHARS, F.array(F.struct(
+        F.char_length(F.col("_raw")).alias("raw_length"),
+        F.sha2(F.col("_raw"), 256).alias("partition_key")))).otherwise(F.array())
+    return (parsed.withColumn("_pk_key", primary_key_route()).withColumn("_raw", raw)
+            .select("slot", "seq", F.inline(long_only)))
 
 
 def select_changes(parsed: DataFrame, tables: Iterable[str]) -> DataFrame:

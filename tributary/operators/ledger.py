@@ -76,12 +76,14 @@ def staged_transactions(base: DataFrame, threshold: float = HIGH_VALUE_THRESHOLD
                        observation or "staging_rules")
 
 
-SUMMARY_AGGS = (
-    F.count(F.lit(1)).alias("transaction_count"),
-    F.sum("amount").alias("total_amount"),
-    F.max("event_time").alias("last_transaction_at"),
-    F.bool_or("is_high_value").alias("has_high_value_txn"),
-)
+def summary_aggs() -> list[Column]:
+    """Count of rows, amount total, last event time and whether any row is high-value."""
+    return [
+        F.count(F.lit(1)).alias("transaction_count"),
+        F.sum("amount").alias("total_amount"),
+        F.max("event_time").alias("last_transaction_at"),
+        F.bool_or("is_high_value").alias("has_high_value_txn"),
+    ]
 
 
 def customer_daily_summary(staged: DataFrame, observation=None,
@@ -93,7 +95,7 @@ def customer_daily_summary(staged: DataFrame, observation=None,
     """
     checked = (apply_rules(staged, [EVENT_DATE_PRESENT], observation or "final_rules")
                if check_rules else staged)
-    return checked.groupBy("customer_id", "event_date").agg(*SUMMARY_AGGS)
+    return checked.groupBy("customer_id", "event_date").agg(*summary_aggs())
 
 
 def latest_per_transaction(base: DataFrame) -> DataFrame:

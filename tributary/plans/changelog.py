@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tributary.operators import changelog as C
 from tributary.operators import delivery as D
 from tributary.session import ensure_job_settings
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, spread
 
 FRAME_COLUMNS = ("slot", "cycle", "seq", "captured_at", "frame")
 ATTEMPT_COLUMNS = ("slot", "cycle", "ack_id", "attempt", "scope", "error_code",
@@ -23,7 +23,7 @@ STATIC_ROUTING_KEY = "cdc-orders"
 
 
 def frames(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "change_frames", FRAME_COLUMNS)
+    return spread(read_table(spark, data_dir, "change_frames", FRAME_COLUMNS))
 
 
 def attempts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import health as H
 from tributary.session import job_folder, path_join
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, spread
 
 RECORD_COLUMNS = ("event_type", "recorded_at", "body")
 
 
 def records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "query_events", RECORD_COLUMNS)
+    return spread(read_table(spark, data_dir, "query_events", RECORD_COLUMNS))
 
 
 def progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import ledger as L
-from tributary.sources.tables import read_table
+from tributary.sources.tables import read_table, spread
 
 LANDING_COLUMNS = ("source_file", "line_no", "arrived_at", "line")
 
 
 def landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "erp_landing", LANDING_COLUMNS)
+    return spread(read_table(spark, data_dir, "erp_landing", LANDING_COLUMNS))
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a narrow scan over more tasks before CPU-heavy per-row work.
+
+    Large inputs already scan as many partitions and are left untouched; only a scan with
+    fewer partitions than the cluster's cores (one big row group, say) is spread out.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def scan_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
                 file_format: str = "parquet") -> DataFrame:
     """Incremental scan of a folder of files: each file is read once, in arrival order."""

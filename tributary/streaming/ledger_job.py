@@ -153,7 +153,7 @@ def run_summary_stream(staged: DataFrame, final_path: str, checkpoint: str,
     state never expires, so a row arriving days late still revises its day.
     """
     table = KeyedTable(final_path, SUMMARY_KEYS)
-    summary = staged.groupBy(*SUMMARY_KEYS).agg(*L.SUMMARY_AGGS)
+    summary = staged.groupBy(*SUMMARY_KEYS).agg(*L.summary_aggs())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id)
