@@ -64,6 +64,11 @@ def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
                                  products(spark, data_dir))
 
 
+def late_rows_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return E.late_rows_by_watermark(facts(spark, data_dir), sessions(spark, data_dir),
+                                    attributions(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the batch enrichment.
 FACT_SESSION_JOIN_SQL = """
 SELECT f.event_id, f.event_ts, f.user_id, f.customer_id, f.product_id, f.metric_value,

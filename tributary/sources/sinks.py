@@ -45,7 +45,7 @@ class KeyedTable:
     """An upsert target keyed by ``keys``: insert new keys, replace all columns of existing
     ones, never delete. Rows with a null key never match and are always inserted."""
 
-    def __init__(self, path: str, keys: Sequence[str], buckets: int = 64):
+    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16):
         self.path = path
         self.keys = list(keys)
         self.buckets = buckets
