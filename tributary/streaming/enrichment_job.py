@@ -157,7 +157,7 @@ def run_append_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
                  .format("parquet").option("path", target).start())
         if available_now:
             query.awaitTermination()
-            spark.streams.awaitAnyTermination(1)
+            listener.wait_for_termination(query.runId)
     finally:
         if available_now:
             spark.streams.removeListener(listener)

@@ -182,7 +182,8 @@ def read_summary(spark: SparkSession, final_path: str) -> DataFrame:
 
 def read_expectations(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
     """Rule counts summed over all batches of all layers."""
-    counts = spark.read.parquet(path_join(paths.expectations, "*"))
+    counts = (spark.read.parquet(path_join(paths.expectations, "base"))
+              .unionByName(spark.read.parquet(path_join(paths.expectations, "staging"))))
     return (counts.groupBy("rule", "layer", "action")
             .agg(F.sum("rows_checked").alias("rows_checked"),
                  F.sum("rows_failed").alias("rows_failed"),

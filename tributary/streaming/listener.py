@@ -23,6 +23,8 @@ class RecordingListener(StreamingQueryListener):
         self.path = path
         self._lock = threading.Lock()
         self._buffer: list[tuple[str, datetime, str]] = []
+        self._terminated: set[str] = set()
+        self._changed = threading.Condition(self._lock)
 
     def _add(self, event_type: str, body: dict | str) -> None:
         text = body if isinstance(body, str) else json.dumps(body)
@@ -42,6 +44,14 @@ class RecordingListener(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         self._add("terminated", {"id": str(event.id), "runId": str(event.runId),
                                  "exception": event.exception})
+        with self._changed:
+            self._terminated.add(str(event.runId))
+            self._changed.notify_all()
+
+    def wait_for_termination(self, run_id: str, timeout: float = 30.0) -> bool:
+        """Wait until the termination event of ``run_id`` has been recorded."""
+        with self._changed:
+            return self._changed.wait_for(lambda: str(run_id) in self._terminated, timeout)
 
     def flush(self, spark: SparkSession) -> int:
         """Append buffered records to the table at ``path``; returns how many."""
