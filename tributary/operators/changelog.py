@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.binary import be_int64, first_byte, frame_tag, pg_micros_to_timestamp
 from tributary.functions.lsn import lsn_to_text
+from tributary.operators.rows import keep_rows
 
 DATA_TAG = ord("w")
 KEEPALIVE_TAG = ord("k")
@@ -174,8 +175,7 @@ def change_values(parsed: DataFrame) -> DataFrame:
     """
     last_only = let(_ENTRIES, "es",
                     "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))")
-    exploded = (parsed.filter("is_object")
-                .select(*FRAME_KEY, F.explode(F.expr(last_only)).alias("e")))
+    exploded = parsed.select(*FRAME_KEY, F.explode(F.expr(last_only)).alias("e"))
     return exploded.select(
         "slot", "seq",
         F.col("e.name").alias("name"),
@@ -275,8 +275,10 @@ def select_changes(parsed: DataFrame, tables: Iterable[str]) -> DataFrame:
     for schema, table in pairs:
         chosen = chosen | ((F.col("schema_name") == schema) & (F.col("table_name") == table))
     kind = F.create_map(*[F.lit(x) for kv in ACTION_KINDS.items() for x in kv])[F.col("action")]
-    return (parsed.filter(F.col("action").isin(*ACTION_KINDS) & chosen)
-            .select("slot", "cycle", "seq", "lsn", "qualified_table", kind.alias("kind")))
+    selected = parsed.select("slot", "cycle", "seq", "lsn", "qualified_table",
+                             kind.alias("kind"), (F.col("action").isin(*ACTION_KINDS)
+                                                  & chosen).alias("_chosen"))
+    return keep_rows(selected, F.col("_chosen")).drop("_chosen")
 
 
 def validate_envelopes(parsed: DataFrame) -> DataFrame:

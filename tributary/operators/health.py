@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.text import decimal_text_to_double, numeric_text
+from tributary.operators.rows import keep_rows
 
 # Alert thresholds: trigger execution above this many milliseconds, or this many
 # consecutive batches whose input rate exceeds the processed rate.
@@ -67,7 +68,7 @@ def progress_metrics(records: DataFrame, keep_raw_rates: bool = False) -> DataFr
     three decimals, ties to even. ``keep_raw_rates`` keeps the unrounded sums as
     ``_raw_input`` and ``_raw_processed``.
     """
-    p = parse_body(records.filter(F.col("event_type") == "progress")).filter("is_object")
+    p = parse_body(records.filter(F.col("event_type") == "progress"))
     b = F.col("b")
     source_rates = F.transform(b["sources"],
                                lambda s: _rate(_json_field(s, "inputRowsPerSecond")))
@@ -89,7 +90,9 @@ def progress_metrics(records: DataFrame, keep_raw_rates: bool = False) -> DataFr
                     F.lit(0).cast("long"), lambda acc, x: acc + x).alias("state_rows_total"),
         raw_input.alias("_raw_input"),
         raw_processed.alias("_raw_processed"),
+        F.col("is_object"),
     )
+    out = keep_rows(out, F.col("is_object")).drop("is_object")
     return out if keep_raw_rates else out.drop("_raw_input", "_raw_processed")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.text import decimal_text_to_double, iso_timestamp, utc_date
 from tributary.operators.quality import Rule, apply_rules, rule_report
+from tributary.operators.rows import keep_rows
 from tributary.sources.landing import LEDGER_FIELDS, classify_and_parse
 
 RAW_COLUMNS = ("source_file", "line_no", *LEDGER_FIELDS, "ingested_at")
@@ -34,16 +35,15 @@ def ingest_transactions(lines: DataFrame, ingested_at: Column | None = None) ->
     """
     parsed = classify_and_parse(lines)
     stamp = F.col("arrived_at") if ingested_at is None else ingested_at
-    return (parsed.filter(F.col("line_kind") == "object")
-            .withColumn("ingested_at", stamp)
-            .select(*RAW_COLUMNS))
+    raw = parsed.withColumn("ingested_at", stamp).select(*RAW_COLUMNS, "line_kind")
+    return keep_rows(raw, F.col("line_kind") == "object").drop("line_kind")
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Quarantine: landed lines that are empty, malformed or valid JSON but not an object."""
-    return (classify_and_parse(lines)
-            .filter(F.col("line_kind") != "object")
-            .select("source_file", "line_no", F.col("line_kind").alias("reason"), "line"))
+    parsed = classify_and_parse(lines).select(
+        "source_file", "line_no", F.col("line_kind").alias("reason"), "line")
+    return keep_rows(parsed, F.col("reason") != "object")
 
 
 def type_transactions(raw: DataFrame) -> DataFrame:

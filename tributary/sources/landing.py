@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.text import python_strip
+from tributary.sources.sinks import hadoop_fs, read_text, write_text
 
 # Fields of a landed ledger transaction, read by name.
 LEDGER_FIELDS = ("transaction_id", "customer_id", "amount", "event_time",
@@ -66,21 +67,19 @@ def infer_landing_schema(spark: SparkSession, lines: DataFrame, schema_file: str
                          line_col: str = "line") -> str:
     """Infer the JSON schema of landed lines once and remember it in ``schema_file``.
 
-    The schema is merged over all lines by a distributed aggregate and stored as text.
-    Later runs read the remembered schema instead of scanning again, so a stream keeps the
-    columns it started with. The ledger fields themselves are always read as text.
+    The schema is merged over all object lines by a distributed aggregate and stored as
+    text. Later runs read the remembered schema instead of scanning again, so a stream
+    keeps the columns it started with. The ledger fields themselves are always read as
+    text.
     """
-    try:
-        remembered = spark.read.text(schema_file).collect()
-    except Exception:
-        remembered = []
-    if remembered:
-        return "".join(r.value for r in remembered)
-    row = (lines.select(F.try_parse_json(F.col(line_col)).alias("v"))
+    fs, path = hadoop_fs(spark, schema_file)
+    if fs.exists(path):
+        return read_text(spark, schema_file)
+    row = (lines.where(F.ltrim(F.col(line_col)).startswith("{"))
+           .select(F.try_parse_json(F.col(line_col)).alias("v"))
            .where(F.col("v").isNotNull())
            .agg(F.expr("schema_of_variant_agg(v)").alias("schema"))
            .first())
     schema = row["schema"] if row and row["schema"] else "OBJECT<>"
-    spark.createDataFrame([(schema,)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(schema_file)
+    write_text(spark, schema_file, schema)
     return schema

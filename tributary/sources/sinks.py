@@ -10,6 +10,8 @@ and a path being read is never overwritten.
 from __future__ import annotations
 
 from collections.abc import Sequence
+import json
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,53 +22,83 @@ from tributary.session import path_join
 _BUCKET = "_bucket"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf), p
 
 
-def _committed_versions(spark: SparkSession, manifests: str) -> list[int]:
-    """Batch ids whose manifest folder holds a success marker."""
-    fs, root = _hadoop_fs(spark, manifests)
-    if not fs.exists(root):
-        return []
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(
-                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    return sorted(versions)
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file atomically: write a hidden temporary file, then rename."""
+    fs, final = hadoop_fs(spark, path)
+    fs.mkdirs(final.getParent())
+    tmp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        final.getParent(), f".{final.getName()}.{uuid.uuid4().hex}.tmp")
+    out = fs.create(tmp, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, final):
+        raise OSError(f"could not commit {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, p = hadoop_fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 class KeyedTable:
     """An upsert target keyed by ``keys``: insert new keys, replace all columns of existing
-    ones, never delete. Rows with a null key never match and are always inserted."""
+    ones, never delete. Rows with a null key never match and are always inserted.
+
+    Layout: ``v=<batch>/_bucket=<b>/`` data folders and ``_manifests/v=<batch>.json``, each
+    manifest mapping every bucket to the batch folder holding its current rows.
 
-    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16):
+    Rows are bucketed by a hash of ``bucket_by`` (a subset of the keys, all keys by
+    default). Choose columns that new batches touch few values of, such as a date, so
+    a batch rewrites only those buckets rather than the whole table.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16,
+                 bucket_by: Sequence[str] | None = None):
         self.path = path
         self.keys = list(keys)
+        self.bucket_by = list(bucket_by or keys)
+        if not set(self.bucket_by) <= set(self.keys):
+            raise ValueError("bucket_by must be a subset of the keys")
         self.buckets = buckets
         self.manifests = path_join(path, "_manifests")
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets))
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        fs, root = hadoop_fs(spark, self.manifests)
+        if not fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(root)]
+        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
 
     def last_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        versions = _committed_versions(spark, self.manifests)
+        versions = self.versions(spark)
         if before is not None:
             versions = [v for v in versions if v < before]
         return versions[-1] if versions else None
 
-    def _manifest(self, spark: SparkSession, version: int) -> DataFrame:
-        return spark.read.parquet(path_join(self.manifests, f"v={version}"))
+    def manifest(self, spark: SparkSession, version: int) -> dict[int, int]:
+        text = read_text(spark, path_join(self.manifests, f"v={version}.json"))
+        return {int(b): int(v) for b, v in json.loads(text)["buckets"].items()}
 
-    def _paths(self, spark: SparkSession, version: int, buckets=None) -> list[str]:
-        rows = self._manifest(spark, version).collect()
-        return [path_join(self.path, f"v={r.version}", f"{_BUCKET}={r.bucket}")
-                for r in rows if buckets is None or r.bucket in buckets]
+    def _paths(self, mapping: dict[int, int], buckets=None) -> list[str]:
+        return [path_join(self.path, f"v={v}", f"{_BUCKET}={b}")
+                for b, v in sorted(mapping.items()) if buckets is None or b in buckets]
 
     def read(self, spark: SparkSession, schema=None, before: int | None = None
              ) -> DataFrame | None:
@@ -74,16 +106,17 @@ class KeyedTable:
         version = self.last_version(spark, before)
         if version is None:
             return None
-        paths = self._paths(spark, version)
+        paths = self._paths(self.manifest(spark, version))
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(*paths) if paths else None
 
-    def upsert(self, batch: DataFrame, batch_id: int, order_by: Sequence[str] | None = None
-               ) -> bool:
+    def upsert(self, batch: DataFrame, batch_id: int, order_by: Sequence[str] | None = None,
+               unique_keys: bool = False) -> bool:
         """Apply one batch; returns False when the batch id was already committed.
 
         Within the batch one row per key is kept: the greatest by ``order_by`` (all columns
-        when not given).
+        when not given). ``unique_keys`` declares that the batch has one row per key (as
+        an update-mode aggregation emits), which skips that step.
         """
         spark = batch.sparkSession
         last = self.last_version(spark)
@@ -95,34 +128,34 @@ class KeyedTable:
         has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
         keyed = batch.filter(has_key)
         nulls = batch.filter(~has_key)
-        keyed = (keyed.groupBy(*self.keys)
-                 .agg(F.max(F.struct(*[F.col(c) for c in order],
-                                     *[F.col(c).alias(f"_r_{c}") for c in rest])).alias("_w"))
-                 .select(*self.keys, *[F.col(f"_w._r_{c}").alias(c) for c in rest]))
+        if not unique_keys:
+            keyed = (keyed.groupBy(*self.keys)
+                     .agg(F.max(F.struct(*[F.col(c) for c in order],
+                                         *[F.col(c).alias(f"_r_{c}") for c in rest]))
+                          .alias("_w"))
+                     .select(*self.keys, *[F.col(f"_w._r_{c}").alias(c) for c in rest]))
         incoming = keyed.unionByName(nulls).select(*columns).withColumn(_BUCKET, self._bucket())
         incoming = incoming.persist()
+        previous = {} if last is None else self.manifest(spark, last)
         try:
             touched = sorted(r[0] for r in incoming.select(_BUCKET).distinct().collect())
             if not touched:
                 return False
             merged = incoming
-            if last is not None:
-                old_paths = self._paths(spark, last, set(touched))
-                if old_paths:
-                    old = (spark.read.schema(batch.schema).parquet(*old_paths)
-                           .select(*columns).withColumn(_BUCKET, self._bucket()))
-                    kept = old.join(incoming.select(*self.keys), self.keys, "left_anti")
-                    merged = kept.unionByName(incoming)
+            old_paths = self._paths(previous, set(touched))
+            if old_paths:
+                old = (spark.read.schema(batch.schema).parquet(*old_paths)
+                       .select(*columns).withColumn(_BUCKET, self._bucket()))
+                kept = old.join(incoming.select(*self.keys), self.keys, "left_anti")
+                merged = kept.unionByName(incoming)
             merged.write.mode("overwrite").partitionBy(_BUCKET) \
                 .parquet(path_join(self.path, f"v={batch_id}"))
         finally:
             incoming.unpersist()
-        previous = ([] if last is None else
-                    [(r.bucket, r.version) for r in self._manifest(spark, last).collect()
-                     if r.bucket not in set(touched)])
-        mapping = previous + [(b, batch_id) for b in touched]
-        spark.createDataFrame(mapping, "bucket int, version long").coalesce(1) \
-            .write.mode("overwrite").parquet(path_join(self.manifests, f"v={batch_id}"))
+        mapping = {**previous, **{b: batch_id for b in touched}}
+        write_text(spark, path_join(self.manifests, f"v={batch_id}.json"),
+                    json.dumps({"version": batch_id,
+                                "buckets": {str(b): v for b, v in sorted(mapping.items())}}))
         return True
 
 

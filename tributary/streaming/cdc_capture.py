@@ -18,6 +18,7 @@ from tributary.operators import changelog as C
 from tributary.operators import delivery as D
 from tributary.session import ensure_job_settings, job_folder, path_join
 from tributary.sources.sinks import KeyedTable, append_batch
+from tributary.sources.tables import spread
 
 FRAME_SCHEMA = T.StructType([
     T.StructField("slot", T.StringType()),
@@ -65,7 +66,7 @@ def run_capture_job(spark: SparkSession, frames_source: str, target: str,
     state_table = KeyedTable(path_join(target, "_log_state"), ["slot", "cycle"], buckets=8)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             append_batch(C.frame_rejects(batch), path_join(target, "frame_rejects"), batch_id)
             append_batch(C.keepalive_positions(batch), path_join(target, "keepalives"), batch_id)

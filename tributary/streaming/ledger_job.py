@@ -4,12 +4,12 @@ Landed files -> raw (object lines, text fields) and quarantine (other lines) ->
 rows without transaction id dropped) -> staging (date and high-value flag, rows without
 customer dropped) -> final customer/day summary kept by a stateful aggregation.
 
-Each layer is its own checkpointed query that streams from the table the previous layer
-wrote, so any layer can be restarted or replayed on its own. Micro-batches are written
-into per-batch folders (a replay rewrites the same folder) and rule counts of every batch
-are recorded next to the data. The final table is an upsert target keyed by
-(customer_id, event_date); its aggregation state never expires, so late rows revise their
-day.
+One checkpointed query parses each landed file once and writes the raw, quarantine, base
+and staging tables and the rule counts of that micro-batch; writes go into per-batch
+folders, so a replayed batch rewrites the same folder instead of adding rows twice. A
+second query streams the staging table into a stateful aggregation whose state never
+expires, so late rows revise their day; its results are upserted into the final table
+keyed by (customer_id, event_date).
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tributary.operators.quality import rule_report
 from tributary.session import ensure_job_settings, job_folder, path_join
 from tributary.sources.landing import classify_and_parse, infer_landing_schema
 from tributary.sources.sinks import KeyedTable, append_batch
+from tributary.sources.tables import spread
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -90,10 +91,11 @@ def run_ledger_job(spark: SparkSession, landing_source: str, target: str,
     else:
         sample = spark.read.schema(LANDING_SCHEMA).option("basePath", landing_base_path) \
             .parquet(landing_source)
-    infer_landing_schema(spark, sample, path_join(target, "_schema"))
+    infer_landing_schema(spark, spread(sample), path_join(target, "_schema", "landing.txt"))
 
-    def raw_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = classify_and_parse(batch).persist()
+    def layers_batch(batch: DataFrame, batch_id: int) -> None:
+        parsed = classify_and_parse(spread(batch)).persist()
+        staged = None
         try:
             raw = (parsed.filter(F.col("line_kind") == "object")
                    .withColumn("ingested_at", F.col("arrived_at")).select(*L.RAW_COLUMNS))
@@ -102,44 +104,28 @@ def run_ledger_job(spark: SparkSession, landing_source: str, target: str,
                        .select("source_file", "line_no", F.col("line_kind").alias("reason"),
                                "line"))
             append_batch(rejects, paths.quarantine, batch_id)
+            staged = L.stage_columns(L.type_transactions(raw)).persist()
+            in_base = F.col("transaction_id").isNotNull()
+            in_staging = in_base & F.col("customer_id").isNotNull()
+            append_batch(_counts(staged, [(L.NON_NULL_TRANSACTION_ID, None),
+                                          (L.NON_NEGATIVE_AMOUNT, None),
+                                          (L.NON_NULL_CUSTOMER_ID, in_base),
+                                          (L.EVENT_DATE_PRESENT, in_staging)], batch_id),
+                         paths.expectations, batch_id)
+            base_columns = [c for c in staged.columns if c not in ("event_date", "is_high_value")]
+            append_batch(staged.filter(in_base).select(*base_columns), paths.base, batch_id)
+            append_batch(staged.filter(in_staging), paths.staging, batch_id)
         finally:
+            if staged is not None:
+                staged.unpersist()
             parsed.unpersist()
 
-    _run(landing, "ledger_raw", checkpoints.raw, raw_batch, trigger=trigger)
-
-    raw_schema = spark.read.parquet(paths.raw).drop("batch").schema
-
-    def base_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = L.type_transactions(batch.drop("batch")).persist()
-        try:
-            append_batch(_counts(typed, [(L.NON_NULL_TRANSACTION_ID, None),
-                                         (L.NON_NEGATIVE_AMOUNT, None)], batch_id),
-                         path_join(paths.expectations, "base"), batch_id)
-            append_batch(typed.filter(F.col("transaction_id").isNotNull()), paths.base, batch_id)
-        finally:
-            typed.unpersist()
-
-    _run(_stream(spark, paths.raw, raw_schema, max_files_per_trigger), "ledger_base",
-         checkpoints.base, base_batch, trigger=trigger)
-
-    base_schema = spark.read.parquet(paths.base).drop("batch").schema
-
-    def staging_batch(batch: DataFrame, batch_id: int) -> None:
-        staged = L.stage_columns(batch.drop("batch")).persist()
-        try:
-            kept = F.col("customer_id").isNotNull()
-            append_batch(_counts(staged, [(L.NON_NULL_CUSTOMER_ID, None),
-                                          (L.EVENT_DATE_PRESENT, kept)], batch_id),
-                         path_join(paths.expectations, "staging"), batch_id)
-            append_batch(staged.filter(kept), paths.staging, batch_id)
-        finally:
-            staged.unpersist()
-
-    _run(_stream(spark, paths.base, base_schema, max_files_per_trigger), "ledger_staging",
-         checkpoints.staging, staging_batch, trigger=trigger)
+    _run(landing, "ledger_layers", checkpoints.layers, layers_batch, trigger=trigger)
 
     staged_schema = spark.read.parquet(paths.staging).drop("batch").schema
-    run_summary_stream(_stream(spark, paths.staging, staged_schema, max_files_per_trigger),
+    # Each run of the layers query adds one folder of staging files; the summary takes all
+    # new files at once, so its micro-batches follow the landing batches.
+    run_summary_stream(_stream(spark, paths.staging, staged_schema, None),
                        paths.final, checkpoints.final, trigger=trigger)
     return paths
 
@@ -152,11 +138,11 @@ def run_summary_stream(staged: DataFrame, final_path: str, checkpoint: str,
     changed; they replace those groups in the keyed final table. Without a watermark the
     state never expires, so a row arriving days late still revises its day.
     """
-    table = KeyedTable(final_path, SUMMARY_KEYS)
+    table = summary_table(final_path)
     summary = staged.groupBy(*SUMMARY_KEYS).agg(*L.summary_aggs())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
+        table.upsert(batch, batch_id, unique_keys=True)
 
     _run(summary, "ledger_final", checkpoint, upsert, output_mode="update", trigger=trigger)
     return table
@@ -172,8 +158,13 @@ SUMMARY_SCHEMA = T.StructType([
 ])
 
 
+def summary_table(final_path: str) -> KeyedTable:
+    """The final table, bucketed by day: a batch rewrites only the days it changed."""
+    return KeyedTable(final_path, SUMMARY_KEYS, buckets=4096, bucket_by=["event_date"])
+
+
 def read_summary(spark: SparkSession, final_path: str) -> DataFrame:
-    table = KeyedTable(final_path, SUMMARY_KEYS)
+    table = summary_table(final_path)
     df = table.read(spark, SUMMARY_SCHEMA)
     if df is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
@@ -182,8 +173,7 @@ def read_summary(spark: SparkSession, final_path: str) -> DataFrame:
 
 def read_expectations(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
     """Rule counts summed over all batches of all layers."""
-    counts = (spark.read.parquet(path_join(paths.expectations, "base"))
-              .unionByName(spark.read.parquet(path_join(paths.expectations, "staging"))))
+    counts = spark.read.parquet(paths.expectations)
     return (counts.groupBy("rule", "layer", "action")
             .agg(F.sum("rows_checked").alias("rows_checked"),
                  F.sum("rows_failed").alias("rows_failed"),
@@ -197,7 +187,7 @@ def ledger_layered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, paths.final)
 
 
-def running_daily_summary(spark: SparkSession, data_dir: str, files: int = 8) -> DataFrame:
+def running_daily_summary(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
     """The summary kept current from staged rows streamed in ``files`` micro-batches."""
     from tributary.plans import ledger as plans
 
