@@ -61,6 +61,14 @@ def test_sequence_in_small_ranges_equals_one_range(spark, folder):
     assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
 
 
+def test_batches_in_small_ranges_equal_one_range(spark, folder):
+    from tributary.operators import delivery as D
+    records = P.sequenced(spark, folder)
+    small = D.assign_batches(records, range_rows=5)
+    whole = D.assign_batches(records, range_rows=10**12)
+    assert small.exceptAll(whole).count() == 0 and whole.exceptAll(small).count() == 0
+
+
 def test_batches_match_model(spark, folder):
     seq = M.sequence(M.decode(_frames(folder)))
     for r in seq:

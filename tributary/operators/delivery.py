@@ -1,8 +1,8 @@
 """Change-log delivery accounting: numbering, sizing, batching, outcomes, resume position.
 
-A slot's capture cycle is an ordered log. Numbering and running maxima are computed in
-fixed ranges of ``seq`` plus per-range offsets, so one very large slot is spread over many
-tasks. Outcomes and frontiers are group-by aggregations and need no sort at all.
+A slot's capture cycle is an ordered log. Numbering, running maxima and batch packing work
+in ranges of the log and in segments between idle gaps, so one very large slot is spread
+over many tasks. Outcomes and frontiers are group-by aggregations and need no sort.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.lsn import lsn_from_text, lsn_to_text
 from tributary.functions.text import python_strip
+from tributary.operators.ordered import DEFAULT_RANGE_ROWS, running
 
 # Send-buffer limits: records and bytes accepted but not yet resolved.
 MAX_INFLIGHT_RECORDS = 10_000
@@ -40,33 +41,19 @@ LOG_KEY = ("slot", "cycle")
 
 
 def sequence_changes(decoded: DataFrame, by: Sequence[str] = LOG_KEY, order: str = "seq",
-                     range_rows: int = 1_000_000) -> DataFrame:
-    """Adds ``ack_id`` (1, 2, ... per log in ``order``), ``previous_max_lsn`` and
-    ``lsn_regressed``.
+                     range_rows: int = DEFAULT_RANGE_ROWS) -> DataFrame:
+    """Adds ``ack_id`` (1, 2, ... per log in ``order``), ``previous_max_lsn`` (greatest
+    position of earlier rows) and ``lsn_regressed``.
 
-    Rows are cut into ranges of ``range_rows`` consecutive ``order`` values. Row numbers
-    and running maxima are computed inside each range, and each range adds the row count
-    and maximum position of the ranges before it (a small table of one row per range).
+    Computed by :func:`tributary.operators.ordered.running`, so one very large log is
+    numbered in ranges of ``range_rows`` rows across many tasks.
     """
-    keys = list(by)
-    ranged = decoded.withColumn("_range", F.floor(F.col(order) / F.lit(range_rows)))
-    per_range = (ranged.groupBy(*keys, "_range")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.max("lsn").alias("_max")))
-    before = Window.partitionBy(*keys).orderBy("_range") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select(
-        *keys, "_range",
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
-        F.max("_max").over(before).alias("_prior_max"))
-    inside = Window.partitionBy(*keys, "_range").orderBy(order)
-    earlier = inside.rowsBetween(Window.unboundedPreceding, -1)
-    out = (ranged.join(offsets, [*keys, "_range"])
-           .withColumn("ack_id", (F.row_number().over(inside) + F.col("_offset")).cast("long"))
-           .withColumn("previous_max_lsn",
-                       F.greatest(F.max("lsn").over(earlier), F.col("_prior_max"))))
-    return (out.withColumn("lsn_regressed",
-                           F.coalesce(F.col("lsn") < F.col("previous_max_lsn"), F.lit(False)))
-            .drop("_range", "_offset", "_prior_max"))
+    out = running(decoded, by, order, sums={"_before": F.lit(1)},
+                  maxes={"previous_max_lsn": F.col("lsn")}, inclusive=False,
+                  range_rows=range_rows)
+    return (out.withColumn("ack_id", (F.col("_before") + 1).cast("long")).drop("_before")
+            .withColumn("lsn_regressed",
+                        F.coalesce(F.col("lsn") < F.col("previous_max_lsn"), F.lit(False))))
 
 
 def size_records(records: DataFrame, buffer_bytes: int = MAX_INFLIGHT_BYTES) -> DataFrame:
@@ -91,35 +78,51 @@ def check_batch_limits(max_records: int, max_bytes: int, max_delay_ms: float) ->
 def assign_batches(records: DataFrame, by: Sequence[str] = LOG_KEY, order: str = "ack_id",
                    time_col: str = "captured_at", size_col: str = "record_bytes",
                    max_records: int = MAX_BATCH_RECORDS, max_bytes: int = MAX_BATCH_BYTES,
-                   max_delay_ms: float = MAX_BATCH_DELAY_MS) -> DataFrame:
+                   max_delay_ms: float = MAX_BATCH_DELAY_MS,
+                   range_rows: int = DEFAULT_RANGE_ROWS) -> DataFrame:
     """Packs each log's records in order into send batches bounded by count, bytes and
     delay since the batch's first record; a record always opens a batch even when it alone
     exceeds the byte limit, and a record that would overflow starts the next one.
 
-    Logs are hash-partitioned and sorted within partitions; an Arrow-batched scan carries
-    the open batch across input chunks, so memory holds at most one batch per task.
+    Packing is sequential, but a record arriving ``max_delay_ms`` or more after every
+    earlier record of its log always opens a batch, whatever came before. The log is cut
+    into segments at those records (running maxima and sums over ranges), segments are
+    packed independently by an Arrow-batched scan that holds one batch in memory, and
+    batch numbers are a running count of batch starts. A busy log therefore spreads over
+    as many tasks as it has idle gaps.
+
     Output: ``by``, ``order``, ``batch_no``, ``batch_records``, ``batch_bytes``.
     """
     check_batch_limits(max_records, max_bytes, max_delay_ms)
     keys = list(by)
     delay = int(max_delay_ms * 1000)
-    prepared = (records.select(*keys, order,
-                               F.unix_micros(F.col(time_col)).alias("_t"),
-                               F.col(size_col).cast("long").alias("_s"))
-                .repartition(*keys).sortWithinPartitions(*keys, order))
-    out_schema = ", ".join([f"{f.name} {f.dataType.simpleString()}"
-                            for f in prepared.schema.fields if f.name in (*keys, order)]
-                           + ["batch_no long", "batch_records long", "batch_bytes long"])
+    base = records.select(*keys, order, F.unix_micros(F.col(time_col)).alias("_t"),
+                          F.col(size_col).cast("long").alias("_s"))
+    with_last = running(base, keys, order, maxes={"_last_t": F.col("_t")}, inclusive=False,
+                        range_rows=range_rows)
+    forced = F.when(F.col("_last_t").isNull() | (F.col("_t") - F.col("_last_t") >= delay), 1) \
+        .otherwise(0)
+    segmented = running(with_last.withColumn("_forced", forced), keys, order,
+                        sums={"_seg": F.col("_forced")}, range_rows=range_rows)
+    prepared = (segmented.select(*keys, "_seg", order, "_t", "_s")
+                .repartition(*keys, "_seg").sortWithinPartitions(*keys, "_seg", order))
+    order_type = prepared.schema[order].dataType.simpleString()
+    out_schema = ", ".join([f"{k} {prepared.schema[k].dataType.simpleString()}" for k in keys]
+                           + [f"{order} {order_type}", "_start int", "batch_records long",
+                              "batch_bytes long"])
+    group_cols = [*keys, "_seg"]
 
     def scan(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, first, nbytes, batch_no, members = None, 0, 0, 0, []
-        names = [*keys, order, "batch_no", "batch_records", "batch_bytes"]
+        group, first, nbytes, members = None, 0, 0, []
+        names = [*keys, order, "_start", "batch_records", "batch_bytes"]
 
         def close(rows: list) -> None:
-            rows.extend((*group, m, batch_no, len(members), nbytes) for m in members)
+            n = len(members)
+            rows.extend((*group[:-1], m, int(i == 0), n, nbytes)
+                        for i, m in enumerate(members))
 
         for chunk in chunks:
-            key_cols = [chunk[k].to_numpy() for k in keys]
+            key_cols = [chunk[k].to_numpy() for k in group_cols]
             orders = chunk[order].to_numpy()
             times = chunk["_t"].to_numpy()
             sizes = chunk["_s"].to_numpy()
@@ -135,9 +138,7 @@ def assign_batches(records: DataFrame, by: Sequence[str] = LOG_KEY, order: str =
                     continue
                 if members:
                     close(rows)
-                if g != group:
-                    group, batch_no = g, 0
-                batch_no, members, first, nbytes = batch_no + 1, [orders[i]], t, s
+                group, members, first, nbytes = g, [orders[i]], t, s
             if rows:
                 yield pd.DataFrame(rows, columns=names)
         if members:
@@ -145,7 +146,11 @@ def assign_batches(records: DataFrame, by: Sequence[str] = LOG_KEY, order: str =
             close(rows)
             yield pd.DataFrame(rows, columns=names)
 
-    return prepared.mapInPandas(scan, out_schema)
+    packed = prepared.mapInPandas(scan, out_schema)
+    numbered = running(packed, keys, order, sums={"batch_no": F.col("_start")},
+                       range_rows=range_rows)
+    return numbered.select(*keys, order, F.col("batch_no").cast("long").alias("batch_no"),
+                           "batch_records", "batch_bytes")
 
 
 # --- attempts and outcomes ---------------------------------------------------------------
