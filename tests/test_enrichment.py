@@ -96,3 +96,26 @@ def test_late_rows_match_a_row_by_row_replay(spark, sf001):
                 maxima[name] = max(maxima.get(name, -1e30), t.timestamp() * 1e6)
         i = j
     assert P.late_rows_by_watermark(spark, sf001).count() == expected
+
+
+def test_shuffle_joins_equal_broadcast_joins(spark, odd):
+    from tributary.operators import joins as J
+    broadcast = P.enrich_events(spark, odd).drop("processed_at")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    limit = J.DEFAULT_BROADCAST_LIMIT_BYTES
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    J.DEFAULT_BROADCAST_LIMIT_BYTES = 0
+    try:
+        facts = P.facts(spark, odd)
+        shuffled = E.enrich_events(facts, P.sessions(spark, odd), P.attributions(spark, odd),
+                                   P.customers(spark, odd), P.products(spark, odd)) \
+            .drop("processed_at")
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("SortMergeJoin") >= 4 and "BroadcastHashJoin" not in plan
+        assert shuffled.exceptAll(broadcast).count() == 0
+        assert broadcast.exceptAll(shuffled).count() == 0
+    finally:
+        J.DEFAULT_BROADCAST_LIMIT_BYTES = limit
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")

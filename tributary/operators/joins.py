@@ -6,8 +6,9 @@ bucket is at least as wide as the window), so every left row meets each matching
 exactly once. Bucketing spreads a hot key over many shuffle partitions instead of one
 task comparing all of that key's rows pairwise.
 
-Left rows whose key or time is null can never match. They bypass the join and are added
-back with null right columns; otherwise a shuffle would hash all of them to one partition.
+Left rows whose key or time is null can never match. In a shuffle join all of them would
+hash to one partition, so they carry a salt that spreads them over many partitions while
+every matchable row and every right row carries salt 0. The left input is scanned once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Dimensions whose estimated scan size is at most this are broadcast to every task.
 DEFAULT_BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
+# Number of partitions over which rows that cannot match are spread.
+UNMATCHABLE_SPREAD = 1024
 
 _MICROS = 1_000_000
 
@@ -36,8 +39,11 @@ def estimated_size_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def _null_right(df: DataFrame, right_types: dict[str, str]) -> DataFrame:
-    return df.withColumns({c: F.lit(None).cast(t) for c, t in right_types.items()})
+def _salt(matchable: Column) -> Column:
+    """0 for rows that can match; otherwise a value from 1 to ``UNMATCHABLE_SPREAD`` that
+    differs between neighbouring rows, even between identical copies."""
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(UNMATCHABLE_SPREAD)) + 1
+    return F.when(matchable, F.lit(0).cast("long")).otherwise(spread)
 
 
 def interval_left_join(left: DataFrame, right: DataFrame, key: str, left_ts: str,
@@ -51,14 +57,12 @@ def interval_left_join(left: DataFrame, right: DataFrame, key: str, left_ts: str
     matches on a time bucket of that width (widened to the window if smaller).
     """
     right_key = right_key or key
-    right_types = {c: right.schema[c].dataType.simpleString() for c in right_columns}
     matchable = F.col(key).isNotNull() & F.col(left_ts).isNotNull()
-    lonely = _null_right(left.filter(~matchable), right_types)
-
     r = right.filter(F.col(right_key).isNotNull() & F.col(right_ts).isNotNull()) \
-        .select(F.col(right_key).alias("_rkey"), F.col(right_ts).alias("_rts"), *right_columns)
-    cond_extra: list[Column] = []
-    lm = left.filter(matchable)
+        .select(F.col(right_key).alias("_rkey"), F.col(right_ts).alias("_rts"),
+                F.lit(0).cast("long").alias("_rsalt"), *right_columns)
+    lm = left.withColumn("_lsalt", _salt(matchable))
+    cond = (F.col(key) == F.col("_rkey")) & (F.col("_lsalt") == F.col("_rsalt"))
     if bucket_seconds:
         width = int(max(bucket_seconds, upper_seconds - lower_seconds, 1) * _MICROS)
         rt = F.unix_micros(F.col("_rts"))
@@ -66,34 +70,31 @@ def interval_left_join(left: DataFrame, right: DataFrame, key: str, left_ts: str
         last = F.floor((rt - F.lit(int(lower_seconds * _MICROS))) / F.lit(width))
         r = r.withColumn("_rbucket", F.explode(F.sequence(first, last)))
         lm = lm.withColumn("_lbucket", F.floor(F.unix_micros(F.col(left_ts)) / F.lit(width)))
-        cond_extra.append(F.col("_lbucket") == F.col("_rbucket"))
+        cond = cond & (F.col("_lbucket") == F.col("_rbucket"))
     lt = F.col(left_ts)
-    cond = (F.col(key) == F.col("_rkey")) & F.col("_rts").between(
-        lt + _seconds(lower_seconds), lt + _seconds(upper_seconds))
-    for c in cond_extra:
-        cond = cond & c
-    joined = lm.join(r, cond, "left").select(*left.columns, *right_columns)
-    return joined.unionByName(lonely)
+    cond = cond & F.col("_rts").between(lt + _seconds(lower_seconds),
+                                        lt + _seconds(upper_seconds))
+    return lm.join(r, cond, "left").select(*left.columns, *right_columns)
 
 
 def dimension_left_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
-                        broadcast_limit_bytes: int | None = DEFAULT_BROADCAST_LIMIT_BYTES
-                        ) -> DataFrame:
+                        broadcast_limit_bytes: int | None = None) -> DataFrame:
     """Add dimension ``columns`` by equal non-null ``key``; a missing key gives nulls and a
     key stored twice gives two rows.
 
     The dimension is broadcast when its estimated size is within ``broadcast_limit_bytes``
-    (``None`` disables the hint). Larger dimensions use a shuffle join, where adaptive
-    execution can still switch to broadcast at run time and split skewed partitions.
+    (default ``DEFAULT_BROADCAST_LIMIT_BYTES``; 0 never hints). Larger dimensions use a
+    shuffle join, where adaptive execution can still switch to broadcast at run time and
+    split skewed partitions.
     """
+    if broadcast_limit_bytes is None:
+        broadcast_limit_bytes = DEFAULT_BROADCAST_LIMIT_BYTES
     d = dim.filter(F.col(key).isNotNull()).select(F.col(key).alias("_dkey"), *columns)
     size = estimated_size_bytes(d) if broadcast_limit_bytes else None
     if size is not None and size <= broadcast_limit_bytes:
         return (df.join(F.broadcast(d), F.col(key) == F.col("_dkey"), "left")
                 .select(*df.columns, *columns))
-    types = {c: dim.schema[c].dataType.simpleString() for c in columns}
-    lonely = _null_right(df.filter(F.col(key).isNull()), types)
-    joined = (df.filter(F.col(key).isNotNull())
-              .join(d, F.col(key) == F.col("_dkey"), "left")
-              .select(*df.columns, *columns))
-    return joined.unionByName(lonely)
+    salted = df.withColumn("_lsalt", _salt(F.col(key).isNotNull()))
+    d = d.withColumn("_dsalt", F.lit(0).cast("long"))
+    cond = (F.col(key) == F.col("_dkey")) & (F.col("_lsalt") == F.col("_dsalt"))
+    return salted.join(d, cond, "left").select(*df.columns, *columns)
