@@ -130,3 +130,21 @@ def test_enrichment_upsert_job_keeps_one_row_per_event(spark, sf0001, scratch_di
         batch.filter("event_id IS NOT NULL").select("event_id").distinct().count()
     assert got.exceptAll(batch).count() == 0
     assert got.filter("event_id IS NULL").count() == batch.filter("event_id IS NULL").count()
+
+
+def test_redelivered_frames_are_dropped_on_a_stream(spark, sf001, scratch_dir):
+    from tributary.operators import changelog as C
+    folder = os.path.join(scratch_dir, "frames")
+    frames = CP.frames(spark, sf001)
+    _write_files(frames.withColumn("_part", F.floor(F.col("seq") / 500)), folder, 3, "_part")
+    stream = spark.readStream.schema(frames.schema).option("maxFilesPerTrigger", "1") \
+        .parquet(folder)
+    deduped = C.dedup_redelivery_stream(C.decode_frames(stream, keep=["captured_at"]),
+                                        delay="365 days")
+    out = os.path.join(scratch_dir, "dedup")
+    query = (deduped.select("slot", "lsn", "payload_sha256").writeStream
+             .option("checkpointLocation", os.path.join(scratch_dir, "ck"))
+             .trigger(availableNow=True).format("parquet").start(out))
+    query.awaitTermination()
+    batch = CP.dedup_redelivery(spark, sf001).select("slot", "lsn", "payload_sha256")
+    assert _bag(spark.read.parquet(out)) == _bag(batch)

@@ -324,6 +324,19 @@ def dedup_redelivery(decoded: DataFrame, carry: Iterable[str] = ()) -> DataFrame
                     *[F.col(f"_first.{c}").alias(c) for c in extra]))
 
 
+def dedup_redelivery_stream(decoded: DataFrame, time_col: str = "captured_at",
+                            delay: str = "10 minutes") -> DataFrame:
+    """Streaming form: drops a frame when a copy with the same slot, position and payload
+    digest was seen within ``delay`` of event time (``time_col``), keeping the first.
+
+    State holds one digest per change for the watermark delay, then expires; a replay that
+    arrives later than that is kept.
+    """
+    keyed = decoded.withColumn("payload_sha256", F.sha2(F.col("payload"), 256))
+    return (keyed.withWatermark(time_col, delay)
+            .dropDuplicatesWithinWatermark(["slot", "lsn", "payload_sha256"]))
+
+
 def change_counts_by_table(parsed_unique: DataFrame) -> DataFrame:
     """Changes and payload bytes per slot, table and action."""
     return (parsed_unique.groupBy("slot", "qualified_table", "action")

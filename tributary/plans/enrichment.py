@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.operators import enrichment as E
+from tributary.session import job_folder, path_join
+from tributary.sources.sinks import KeyedTable
 from tributary.sources.tables import read_table
 
 FACTS = ("event_id", "event_ts", "user_id", "customer_id", "product_id", "metric_value",
@@ -55,7 +57,11 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.latest_facts(facts(spark, data_dir))
+    """Facts applied as upserts keyed by event_id in arrival order, through the keyed sink:
+    the table is created from the first batch and a later arrival replaces all columns."""
+    target = KeyedTable(path_join(job_folder(spark, "upsert_facts"), "facts"), ["event_id"])
+    target.upsert(facts(spark, data_dir), 0, order_by=["arrived_at"])
+    return target.read(spark).select(*FACTS)
 
 
 def enrichment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
