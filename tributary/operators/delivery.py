@@ -103,7 +103,8 @@ def assign_batches(records: DataFrame, by: Sequence[str] = LOG_KEY, order: str =
     forced = F.when(F.col("_last_t").isNull() | (F.col("_t") - F.col("_last_t") >= delay), 1) \
         .otherwise(0)
     segmented = running(with_last.withColumn("_forced", forced), keys, order,
-                        sums={"_seg": F.col("_forced")}, range_rows=range_rows)
+                        sums={"_seg": F.col("_forced")}, range_rows=range_rows,
+                        materialize=True)
     prepared = (segmented.select(*keys, "_seg", order, "_t", "_s")
                 .repartition(*keys, "_seg").sortWithinPartitions(*keys, "_seg", order))
     order_type = prepared.schema[order].dataType.simpleString()

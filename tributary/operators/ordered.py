@@ -22,15 +22,16 @@ def running(df: DataFrame, by: Sequence[str], order: str,
             sums: Mapping[str, Column] | None = None,
             maxes: Mapping[str, Column] | None = None,
             inclusive: bool = True, range_rows: int = DEFAULT_RANGE_ROWS,
-            materialize: bool = True) -> DataFrame:
+            materialize: bool = False) -> DataFrame:
     """Add, per log in ``order``, running sums and running maxima of the given columns.
 
     ``inclusive`` counts the current row; otherwise only strictly earlier rows (a row with
     no earlier rows gets 0 for sums and null for maxima). Ties in ``order`` must not occur.
 
-    The windowed rows are read twice (for the range totals and for the result). With
-    ``materialize`` they are checkpointed to the session's checkpoint folder first, so the
-    input is computed once and chained calls do not repeat earlier work.
+    The windowed rows are read twice (for the range totals and for the result); both reads
+    share one shuffle. With ``materialize`` they are checkpointed to the session's
+    checkpoint folder first, which cuts the lineage: use it when calls are chained, so the
+    plan does not double with every step and a lost executor does not recompute them all.
     """
     sums, maxes = dict(sums or {}), dict(maxes or {})
     keys = list(by)

@@ -49,12 +49,25 @@ def routed(spark: SparkSession, data_dir: str, fallback: str = "lsn",
 
 
 def sequenced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered, routed and sized change records with payload and routing key."""
     return D.size_records(D.sequence_changes(routed(spark, data_dir)))
 
 
+def sized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered records with sizes only: positions, arrival time and byte counts."""
+    narrow = D.size_records(routed(spark, data_dir)).select(
+        "slot", "cycle", "seq", "lsn", "captured_at", "payload_bytes", "key_bytes",
+        "record_bytes", "too_large")
+    return D.sequence_changes(narrow)
+
+
+def positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbered records with positions only; outcomes and frontiers need nothing else."""
+    return D.sequence_changes(decoded(spark, data_dir).select("slot", "cycle", "seq", "lsn"))
+
+
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.delivery_outcomes(sequenced(spark, data_dir), attempts(spark, data_dir),
-                               keep=["payload", "partition_key", "record_bytes"])
+    return D.delivery_outcomes(positions(spark, data_dir), attempts(spark, data_dir))
 
 
 ROUTE_COLUMNS = ("slot", "cycle", "seq", "lsn", "partition_key")
@@ -141,7 +154,7 @@ def routing_key_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.sequence_changes(decoded(spark, data_dir)).select(
+    return positions(spark, data_dir).select(
         "slot", "cycle", "seq", "ack_id", "lsn", "previous_max_lsn", "lsn_regressed")
 
 
@@ -150,12 +163,12 @@ def position_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequenced(spark, data_dir).select(
+    return sized(spark, data_dir).select(
         "slot", "cycle", "ack_id", "payload_bytes", "key_bytes", "record_bytes", "too_large")
 
 
 def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.assign_batches(sequenced(spark, data_dir))
+    return D.assign_batches(sized(spark, data_dir))
 
 
 def classify_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +181,9 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.dead_letter_records(outcomes(spark, data_dir))
+    with_records = D.delivery_outcomes(sequenced(spark, data_dir), attempts(spark, data_dir),
+                                       keep=["payload", "partition_key"])
+    return D.dead_letter_records(with_records)
 
 
 def ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,10 +191,11 @@ def ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inflight_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.inflight_backlog(outcomes(spark, data_dir))
+    with_sizes = D.delivery_outcomes(sized(spark, data_dir), attempts(spark, data_dir),
+                                     keep=["record_bytes"])
+    return D.inflight_backlog(with_sizes)
 
 
 def slot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    o = outcomes(spark, data_dir).select("slot", "cycle", "ack_id", "lsn", "status",
-                                         "drop_reason")
+    o = outcomes(spark, data_dir)
     return D.slot_delivery_report(o, D.ack_frontier(o))
