@@ -91,3 +91,85 @@ def test_outcomes_and_frontier_match_model(spark, folder):
                                      r.first_unresolved_ack_id, r.first_unresolved_lsn)
                  for r in P.ack_frontier(spark, folder).collect()}
     assert got_front == front
+
+
+def _objects(folder):
+    for r in M.decode(_frames(folder)):
+        yield r, M.parse_payload(r["payload"])
+
+
+def test_parse_and_validate_match_model(spark, folder):
+    expected, rules = {}, {}
+    for r, obj in _objects(folder):
+        def text(name):
+            v = obj.get(name) if obj else None
+            return v if isinstance(v, str) else None
+        expected[(r["slot"], r["seq"])] = (obj is not None, text("action"), text("schema"),
+                                           text("table"), M.qualified(obj))
+        if obj is None:
+            rules[(r["slot"], r["seq"])] = ["object"]
+            continue
+        action = obj.get("action")
+
+        def non_empty(name):
+            return isinstance(obj.get(name), list) and len(obj[name]) > 0
+        checks = {
+            "columns_present": non_empty("columns") if action in ("I", "U") else True,
+            "identity_present": non_empty("identity") if action in ("U", "D") else True,
+            "known_action": action in ("I", "U", "D"),
+            "lsn_text": isinstance(obj.get("lsn"), str),
+            "pk_present": non_empty("pk"),
+            "schema_text": isinstance(obj.get("schema"), str),
+            "table_text": isinstance(obj.get("table"), str),
+            "timestamp_text": isinstance(obj.get("timestamp"), str),
+        }
+        rules[(r["slot"], r["seq"])] = sorted(k for k, ok in checks.items() if not ok)
+    got = {(r.slot, r.seq): (r.is_object, r.action, r.schema_name, r.table_name,
+                             r.qualified_table)
+           for r in P.parse_changes(spark, folder).collect()}
+    assert got == expected
+    got_rules = {(r.slot, r.seq): list(r.failed_rules)
+                 for r in P.validate_envelopes(spark, folder).collect()}
+    assert got_rules == rules
+
+
+def test_change_values_match_model(spark, folder):
+    import json as _json
+
+    def text(v):
+        if v is None:
+            return None
+        if isinstance(v, str):
+            return v
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return _json.dumps(v)
+
+    expected = {}
+    for r, obj in _objects(folder):
+        if obj is None:
+            continue
+        for name, v in M.values_map(obj).items():
+            expected[(r["slot"], r["seq"], name)] = (text(v), v is None)
+    got = {(r.slot, r.seq, r.name): (r.value_text, r.value_is_null)
+           for r in P.change_values(spark, folder).collect()}
+    assert got == expected
+
+
+def test_table_routing_and_long_keys_match_model(spark, folder):
+    rows = M.decode(_frames(folder))
+    by_table = {}
+    long_keys = {}
+    for r in rows:
+        obj = M.parse_payload(r["payload"])
+        table = M.qualified(obj)
+        key = table if table != "unknown.unknown" else M.lsn_text(r["lsn"])
+        by_table[(r["slot"], r["seq"])] = M.bound(key)
+        raw = M.pk_key(obj) or M.lsn_text(r["lsn"])
+        if len(raw) > 256:
+            long_keys[(r["slot"], r["seq"])] = (len(raw), M.bound(raw))
+    got = {(r.slot, r.seq): r.partition_key for r in P.route_by_table(spark, folder).collect()}
+    assert got == by_table
+    got_long = {(r.slot, r.seq): (r.raw_length, r.partition_key)
+                for r in P.long_routing_keys(spark, folder).collect()}
+    assert got_long == long_keys

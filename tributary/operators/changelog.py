@@ -161,8 +161,13 @@ def _value_text(v: str, booleans: str = "json") -> str:
     JSON. ``booleans='python'`` renders True/False as Python prints them."""
     boolean = (f"CASE WHEN variant_get({v}, '$', 'boolean') THEN 'True' ELSE 'False' END"
                if booleans == "python" else f"to_json({v})")
+    # A number written with a zero fraction (39.0) parses to a decimal of scale 0 and
+    # would print as 39; integers of up to 18 digits parse as BIGINT instead, so such a
+    # decimal can only come from a fractional literal and keeps its ".0".
     body = (f"CASE WHEN t = 'STRING' THEN variant_get({v}, '$', 'string') "
-            f"WHEN t = 'BOOLEAN' THEN {boolean} ELSE to_json({v}) END")
+            f"WHEN t = 'BOOLEAN' THEN {boolean} "
+            f"WHEN t RLIKE '^DECIMAL\\\\(([1-9]|1[0-8]),0\\\\)$' THEN concat(to_json({v}), '.0') "
+            f"ELSE to_json({v}) END")
     return (f"CASE WHEN {v} IS NULL OR is_variant_null({v}) THEN NULL "
             f"ELSE {let(f'schema_of_variant({v})', 't', body)} END")
 
