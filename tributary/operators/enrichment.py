@@ -31,7 +31,9 @@ class EnrichmentConfig:
     session_watermark: float = 30.0
     attribution_watermark: float = 45.0
     trigger_seconds: float = 5.0
-    shuffle_partitions: int = 8
+    # Partitions of the join state; fixed by the first run's checkpoint. None keeps the
+    # session's spark.sql.shuffle.partitions, which should follow the cluster's cores.
+    shuffle_partitions: int | None = None
     # Width of the time buckets that spread one user's facts over many join partitions.
     session_bucket_seconds: float = 300.0
     emit_idle_outer_rows: bool = False
@@ -141,7 +143,7 @@ def enrichment_coverage(facts: DataFrame, sessions: DataFrame, attributions: Dat
 
 def late_rows_by_watermark(facts: DataFrame, sessions: DataFrame, attributions: DataFrame,
                            config: EnrichmentConfig = DEFAULT_CONFIG,
-                           chunk_seconds: int = 60) -> DataFrame:
+                           chunk_seconds: int = 10) -> DataFrame:
     """Rows of the three enrichment inputs that a stream would drop as behind the watermark.
 
     Inputs are replayed in ``arrived_at`` order, one row at a time (the finest trigger).

@@ -34,7 +34,8 @@ def apply_runtime_settings(spark: SparkSession, config: EnrichmentConfig) -> dic
     """Shuffle width of the stateful joins (fixed by the first run's checkpoint) and whether
     idle input releases outer rows. Returns the previous values for :func:`restore`."""
     previous = {k: spark.conf.get(k, None) for k in _RUNTIME_KEYS}
-    spark.conf.set("spark.sql.shuffle.partitions", str(config.shuffle_partitions))
+    if config.shuffle_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(config.shuffle_partitions))
     spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled",
                    "true" if config.emit_idle_outer_rows else "false")
     return previous
