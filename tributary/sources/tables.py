@@ -26,8 +26,11 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     Large inputs already scan as many partitions and are left untouched; only a scan with
     fewer partitions than the cluster's cores (one big row group, say) is spread out.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= target:
+            return df
+    except Exception:
         return df
     return df.repartition(target)
 
