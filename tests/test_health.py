@@ -116,3 +116,11 @@ def test_run_status_and_reruns(spark, folder):
     assert all((r.status == "running") == (r.terminated_at is None) for r in runs)
     for r in P.rerun_batches(spark, folder).collect():
         assert r.runs >= 2 and r.records >= r.runs
+
+
+def test_streaks_do_not_depend_on_range_width(spark, sf001):
+    from tributary.operators import health as H
+    metrics = H.progress_metrics(P.records(spark, sf001), keep_raw_rates=True)
+    narrow = H.backlog_streak(metrics, range_seconds=30)
+    wide = H.backlog_streak(metrics, range_seconds=10**7)
+    assert narrow.exceptAll(wide).count() == 0 and wide.exceptAll(narrow).count() == 0

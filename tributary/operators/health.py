@@ -6,11 +6,12 @@ JSON, so the metrics of any number of queries are computed in one distributed jo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.text import decimal_text_to_double, numeric_text
+from tributary.operators.ordered import running
 from tributary.operators.rows import keep_rows
 
 # Alert thresholds: trigger execution above this many milliseconds, or this many
@@ -96,29 +97,29 @@ def progress_metrics(records: DataFrame, keep_raw_rates: bool = False) -> DataFr
     return out if keep_raw_rates else out.drop("_raw_input", "_raw_processed")
 
 
-def backlog_streak(metrics_with_raw: DataFrame) -> DataFrame:
+def backlog_streak(metrics_with_raw: DataFrame, range_seconds: int = 86_400) -> DataFrame:
     """Adds ``backlog_streak``: consecutive backlog records of the query ending at this one.
 
     A backlog record has an unrounded input rate strictly above its processed rate. Per
     query (records without a name are left out) in ``recorded_at`` then ``batch_id`` order,
-    a running count of non-backlog records labels each run; the streak is the running count
-    of backlog records inside the run. Both are window sums, no Python.
+    each record gets its position, and the streak is the distance to the last non-backlog
+    record at or before it. Both are running values over ranges of ``range_seconds`` of
+    recording time, so a query with very many records is not one window task.
     """
-    m = metrics_with_raw.filter(F.col("query_name").isNotNull())
-    backlog = (F.col("_raw_input") > F.col("_raw_processed")).cast("int")
-    order = Window.partitionBy("query_name").orderBy(
-        "recorded_at", "batch_id", "query_id", "run_id", "_raw_input", "_raw_processed",
-        "trigger_execution_ms", "state_rows_total"
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_run = m.withColumn("_backlog", backlog) \
-        .withColumn("_run", F.sum(1 - F.col("_backlog")).over(order))
-    in_run = Window.partitionBy("query_name", "_run").orderBy(
-        "recorded_at", "batch_id", "query_id", "run_id", "_raw_input", "_raw_processed",
-        "trigger_execution_ms", "state_rows_total"
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    streak = F.when(F.col("_backlog") == 1, F.sum("_backlog").over(in_run)).otherwise(0)
-    return (with_run.withColumn("backlog_streak", streak.cast("long"))
-            .select(*METRIC_COLUMNS, "backlog_streak"))
+    m = metrics_with_raw.filter(F.col("query_name").isNotNull()) \
+        .withColumn("_backlog", F.col("_raw_input") > F.col("_raw_processed"))
+    numbered = running(
+        m, ["query_name"],
+        ["recorded_at", "batch_id", "query_id", "run_id", "_raw_input", "_raw_processed",
+         "trigger_execution_ms", "state_rows_total"],
+        sums={"_idx": F.lit(1)}, range_on=F.unix_micros("recorded_at"),
+        range_rows=range_seconds * 1_000_000)
+    resets = running(numbered, ["query_name"], "_idx",
+                     maxes={"_reset": F.when(~F.col("_backlog"), F.col("_idx"))})
+    streak = F.when(F.col("_backlog"), F.col("_idx") - F.coalesce("_reset", F.lit(0))) \
+        .otherwise(0)
+    return resets.withColumn("backlog_streak", streak.cast("long")) \
+        .select(*METRIC_COLUMNS, "backlog_streak")
 
 
 def stream_alerts(streaks: DataFrame, max_trigger_ms: int = MAX_TRIGGER_MS,

@@ -18,15 +18,17 @@ from tributary.session import shared_folder
 DEFAULT_RANGE_ROWS = 1_000_000
 
 
-def running(df: DataFrame, by: Sequence[str], order: str,
+def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
             sums: Mapping[str, Column] | None = None,
             maxes: Mapping[str, Column] | None = None,
             inclusive: bool = True, range_rows: int = DEFAULT_RANGE_ROWS,
-            materialize: bool = False) -> DataFrame:
+            materialize: bool = False, range_on: Column | None = None) -> DataFrame:
     """Add, per log in ``order``, running sums and running maxima of the given columns.
 
     ``inclusive`` counts the current row; otherwise only strictly earlier rows (a row with
-    no earlier rows gets 0 for sums and null for maxima). Ties in ``order`` must not occur.
+    no earlier rows gets 0 for sums and null for maxima). Rows tied in ``order`` are taken
+    in an arbitrary but single order. Ranges are cut on ``range_on`` (default: the first
+    order column), in steps of ``range_rows``; it must not decrease along ``order``.
 
     The windowed rows are read twice (for the range totals and for the result); both reads
     share one shuffle. With ``materialize`` they are checkpointed to the session's
@@ -36,11 +38,12 @@ def running(df: DataFrame, by: Sequence[str], order: str,
     sums, maxes = dict(sums or {}), dict(maxes or {})
     keys = list(by)
     values = {f"_v_{n}": c for n, c in {**sums, **maxes}.items()}
-    ranged = df.withColumns(values).withColumn(
-        "_range", F.floor(F.col(order) / F.lit(range_rows)))
+    order_cols = [order] if isinstance(order, str) else list(order)
+    cut = F.col(order_cols[0]) if range_on is None else range_on
+    ranged = df.withColumns(values).withColumn("_range", F.floor(cut / F.lit(range_rows)))
     # One window pass per range gives both the running values and the range totals, so
     # the input is shuffled once; the totals feed a small table of one row per range.
-    in_range = Window.partitionBy(*keys, "_range").orderBy(order)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(*order_cols)
     upto = in_range.rowsBetween(Window.unboundedPreceding,
                                 Window.currentRow if inclusive else -1)
     whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
