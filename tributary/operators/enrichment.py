@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import utc_date
 from tributary.operators.joins import dimension_left_join, interval_left_join
+from tributary.operators.ordered import running
 
 FACT_COLUMNS = ("event_id", "event_ts", "user_id", "customer_id", "product_id", "metric_value")
 SESSION_COLUMNS = ("session_id", "session_ts", "session_channel")
@@ -143,17 +144,18 @@ def enrichment_coverage(facts: DataFrame, sessions: DataFrame, attributions: Dat
 
 def late_rows_by_watermark(facts: DataFrame, sessions: DataFrame, attributions: DataFrame,
                            config: EnrichmentConfig = DEFAULT_CONFIG,
-                           chunk_seconds: int = 10) -> DataFrame:
+                           chunk_seconds: int = 3_600) -> DataFrame:
     """Rows of the three enrichment inputs that a stream would drop as behind the watermark.
 
-    Inputs are replayed in ``arrived_at`` order, one row at a time (the finest trigger).
-    When a row arrives, each input's watermark is the greatest event time among its rows
-    that arrived strictly earlier minus its delay; the applied watermark is the least of
-    the three (Spark's default policy) and is absent until every input has data. A row is
-    late when its event time is below it.
+    Inputs are replayed in ``arrived_at`` order, one arrival instant at a time (the finest
+    trigger). When a row arrives, each input's watermark is the greatest event time among
+    its rows that arrived strictly earlier minus its delay; the applied watermark is the
+    least of the three (Spark's default policy) and is absent until every input has data.
+    A row is late when its event time is below it.
 
-    The running maxima are computed per ``chunk_seconds`` of arrival time plus a prefix
-    over earlier chunks (one row per chunk), so no window spans the whole stream.
+    Rows are first reduced to one row per arrival instant with each input's greatest event
+    time; running maxima over those instants (in ranges of ``chunk_seconds``) give the
+    watermark, which is joined back to the rows by arrival time.
     """
     names = ("facts", "sessions", "attributions")
     delays = (config.fact_watermark, config.session_watermark, config.attribution_watermark)
@@ -167,23 +169,16 @@ def late_rows_by_watermark(facts: DataFrame, sessions: DataFrame, attributions:
                             F.col("attribution_ts").alias("event_time"), "arrived_at",
                             F.concat_ws(":", "event_id", "campaign_id").alias("row_key")),
     ]
-    union = rows[0].unionByName(rows[1]).unionByName(rows[2]) \
-        .withColumn("_t", F.unix_micros("arrived_at")) \
-        .withColumn("_chunk", F.floor(F.col("_t") / F.lit(chunk_seconds * 1_000_000)))
-    per_stream = {n: F.when(F.col("stream") == n, F.unix_micros("event_time")) for n in names}
-    chunk_max = union.groupBy("_chunk").agg(*[F.max(c).alias(f"_cm_{n}")
-                                              for n, c in per_stream.items()])
-    before_chunk = Window.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = chunk_max.select("_chunk", *[F.max(f"_cm_{n}").over(before_chunk).alias(f"_pm_{n}")
-                                          for n in names])
-    earlier = Window.partitionBy("_chunk").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
-    seen = union.join(prefix, "_chunk").select(
-        "*", *[F.greatest(F.max(c).over(earlier), F.col(f"_pm_{n}")).alias(f"_m_{n}")
-               for n, c in per_stream.items()])
+    union = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    instants = union.groupBy("arrived_at").agg(*[
+        F.max(F.when(F.col("stream") == n, F.unix_micros("event_time"))).alias(f"_i_{n}")
+        for n in names]).withColumn("_t", F.unix_micros("arrived_at"))
+    seen = running(instants, [], "_t", maxes={f"_m_{n}": F.col(f"_i_{n}") for n in names},
+                   inclusive=False, range_rows=chunk_seconds * 1_000_000)
     marks = [F.col(f"_m_{n}") - F.lit(int(d * 1_000_000)) for n, d in zip(names, delays)]
     complete = F.greatest(*[F.col(f"_m_{n}").isNull() for n in names])
-    watermark = F.when(~complete, F.least(*marks))
-    out = seen.withColumn("_wm", watermark)
+    watermarks = seen.select("arrived_at", F.when(~complete, F.least(*marks)).alias("_wm"))
+    out = union.join(watermarks, "arrived_at")
     return (out.filter(F.unix_micros("event_time") < F.col("_wm"))
             .select("stream", "row_key", "event_time", "arrived_at",
                     F.timestamp_micros("_wm").alias("watermark"),
