@@ -122,8 +122,8 @@ def parse_changes(decoded: DataFrame) -> DataFrame:
     """
     text = F.col("payload").cast("string")
     stripped = F.regexp_replace(text, r"\n+$", "")
-    env = F.when(F.is_valid_utf8(text) & stripped.rlike(r"^[ \t\r\n]*\{"),
-                 F.try_parse_json(stripped))
+    env = F.when(F.is_valid_utf8(text) & stripped.rlike(r"^[ \t\r\n]*\{")
+                 & stripped.rlike(r"\}[ \t\r\n]*$"), F.try_parse_json(stripped))
     out = decoded.withColumn("env", env).withColumn("is_object", F.col("env").isNotNull())
     out = out.withColumns({
         "action": _string_field("$.action"),

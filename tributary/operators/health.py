@@ -44,8 +44,9 @@ def parse_body(records: DataFrame) -> DataFrame:
     """Adds ``b`` (the parsed body) and ``is_object``."""
     parsed = F.from_json(F.col("body"), BODY_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    is_object = (F.col("b")[_CORRUPT].isNull()
-                 & F.ltrim(F.col("body")).startswith("{") & F.col("b").isNotNull())
+    body = F.col("body")
+    is_object = (F.col("b")[_CORRUPT].isNull() & F.col("b").isNotNull()
+                 & body.rlike(r"^[ \t\r\n]*\{") & body.rlike(r"\}[ \t\r\n]*$"))
     return records.withColumn("b", parsed).withColumn("is_object", is_object)
 
 

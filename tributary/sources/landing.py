@@ -49,11 +49,14 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     line = F.col(line_col)
     parsed = F.from_json(line, schema, {"mode": "PERMISSIVE",
                                         "columnNameOfCorruptRecord": _CORRUPT})
+    opens = line.rlike(r"^[ \t\r\n]*\{")
+    # Spark's parsers stop after the first JSON value; text after the closing brace makes
+    # the line malformed, as it does for a strict JSON reader.
+    closes = line.rlike(r"\}[ \t\r\n]*$")
     kind = (
         F.when(line.isNull() | (python_strip(line) == ""), F.lit("empty"))
-        .when(parsed[_CORRUPT].isNull() & F.ltrim(line, F.lit(" \t\r\n")).startswith("{"),
-              F.lit("object"))
-        .when(F.try_parse_json(line).isNotNull(), F.lit("not_object"))
+        .when(parsed[_CORRUPT].isNull() & opens & closes, F.lit("object"))
+        .when(~opens & F.try_parse_json(line).isNotNull(), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
     out = lines.withColumn("_parsed", parsed).withColumn("line_kind", kind)
