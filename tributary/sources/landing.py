@@ -7,6 +7,7 @@ strings keep their exact value and numbers keep the text written in the line.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,3 +87,27 @@ def infer_landing_schema(spark: SparkSession, lines: DataFrame, schema_file: str
     schema = row["schema"] if row and row["schema"] else "OBJECT<>"
     write_text(spark, schema_file, schema)
     return schema
+
+
+def stream_json_files(spark: SparkSession, path: str, schema_file: str,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Incremental scan of JSON-lines files under ``path``: each new file is read once.
+
+    The schema is inferred from the files present at the first call, with every primitive
+    kept as text, and remembered in ``schema_file``; later calls and restarts reuse it, so
+    the stream keeps its columns. Lines that do not parse land in ``_corrupt_record``.
+    """
+    fs, stored = hadoop_fs(spark, schema_file)
+    if fs.exists(stored):
+        schema = T.StructType.fromJson(json.loads(read_text(spark, schema_file)))
+    else:
+        schema = (spark.read.option("primitivesAsString", "true")
+                  .option("mode", "PERMISSIVE").json(path).schema)
+        if "_corrupt_record" not in schema.fieldNames():
+            schema = schema.add("_corrupt_record", T.StringType())
+        write_text(spark, schema_file, schema.json())
+    reader = (spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+              .option("columnNameOfCorruptRecord", "_corrupt_record"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(path)
