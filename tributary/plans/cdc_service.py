@@ -26,23 +26,24 @@ def run_delivery_job(spark: SparkSession, frames: DataFrame,
                      max_attempts: int = D.MAX_ATTEMPTS, sleep=None) -> dict[str, str]:
     """Send every change record of ``frames`` and account for the outcome.
 
-    Writes under ``target``: ``change_events`` (numbered, routed, sized and batched
-    records), ``attempts`` (the attempt log, written once, since sending is not
+    Writes under ``target``: ``change_events`` (numbered, routed and sized records),
+    ``send_batches``, ``attempts`` (the attempt log, written once, since sending is not
     repeatable), ``outcomes``, ``dead_letters`` and ``frontier`` (resume position per slot
-    and cycle). Returns the table paths.
+    and cycle). Each step reads the table the previous one wrote, so nothing upstream is
+    recomputed and a lost executor only repeats the current step. Returns the table paths.
     """
     ensure_job_settings(spark)
     paths = {name: path_join(target, name) for name in
-             ("change_events", "attempts", "outcomes", "dead_letters", "frontier")}
-    events = capture(frames)
-    batches = D.assign_batches(events)
-    batched = events.join(batches, ["slot", "cycle", "ack_id"])
-    batched.select("slot", "cycle", "seq", "ack_id", "lsn", "payload", "partition_key",
-                   "record_bytes", "too_large", "batch_no").write.mode("overwrite") \
-        .parquet(paths["change_events"])
+             ("change_events", "send_batches", "attempts", "outcomes", "dead_letters",
+              "frontier")}
+    capture(frames).select("slot", "cycle", "seq", "ack_id", "lsn", "captured_at", "payload",
+                           "partition_key", "record_bytes", "too_large") \
+        .write.mode("overwrite").parquet(paths["change_events"])
     stored = spark.read.parquet(paths["change_events"])
+    D.assign_batches(stored).write.mode("overwrite").parquet(paths["send_batches"])
+    batched = stored.join(spark.read.parquet(paths["send_batches"]), ["slot", "cycle", "ack_id"])
     kwargs = {} if sleep is None else {"sleep": sleep}
-    publish_records(stored.filter(~stored.too_large), client_factory,
+    publish_records(batched.filter(~batched.too_large), client_factory,
                     max_attempts=max_attempts, **kwargs) \
         .write.mode("overwrite").parquet(paths["attempts"])
     outcomes = D.delivery_outcomes(stored, spark.read.parquet(paths["attempts"]),

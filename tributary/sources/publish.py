@@ -116,26 +116,31 @@ def publish_records(records: DataFrame, client_factory: Callable[[], RecordClien
 
     def send(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
-        current, batch = None, []
+        current, batch, out = None, [], []
 
-        def flush() -> pd.DataFrame:
-            rows = _send_batch(client, current[:-1], batch, max_attempts, base_delay,
-                               max_delay, sleep)
-            return pd.DataFrame(rows, columns=names)
+        def flush() -> None:
+            out.extend(_send_batch(client, current[:-1], batch, max_attempts, base_delay,
+                                   max_delay, sleep))
 
         for chunk in chunks:
-            for row in chunk.itertuples(index=False):
-                values = row._asdict()
-                group = tuple(values[k] for k in keys) + (values[batch_col],)
+            group_cols = [chunk[k].tolist() for k in (*keys, batch_col)]
+            columns = zip(chunk["ack_id"].tolist(), chunk["lsn"].tolist(),
+                          chunk["payload"].tolist(), chunk["partition_key"].tolist())
+            for i, (ack_id, lsn, payload, key) in enumerate(columns):
+                group = tuple(c[i] for c in group_cols)
                 if batch and group != current:
-                    yield flush()
+                    flush()
                     batch = []
                 current = group
-                batch.append({"ack_id": values["ack_id"], "lsn": values["lsn"],
-                              "payload": values["payload"],
-                              "partition_key": values["partition_key"]})
+                batch.append({"ack_id": ack_id, "lsn": lsn, "payload": payload,
+                              "partition_key": key})
+            if out:
+                yield pd.DataFrame(out, columns=names)
+                out = []
         if batch:
-            yield flush()
+            flush()
+        if out:
+            yield pd.DataFrame(out, columns=names)
 
     key_types = [f"{f.name} {f.dataType.simpleString()}" for f in prepared.schema.fields
                  if f.name in keys]
