@@ -31,6 +31,7 @@ def test_matches_reference_sql(spark, folder, query, sql):
 
 
 def test_window_bounds_are_inclusive_and_every_match_is_kept(spark):
+    # A made-up fact and sessions exactly on, and one second past, the window bounds.
     facts = spark.createDataFrame(
         [(1, "2024-03-04 10:00:00", 7, 1, 1, 1.0)],
         "event_id long, event_ts string, user_id long, customer_id long, product_id long, "

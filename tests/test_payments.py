@@ -18,6 +18,7 @@ def folder(request):
 
 
 def test_typing_rules(spark):
+    # Made-up payment rows covering the typing rules.
     rows = [("p1", "12.345", "usd", "succeeded", "2024-03-04T10:00:00.5Z"),
             ("p2", "-12.345", " usd", "Succeeded", "2024-03-04 10:00:00"),
             ("p3", "12,50", "USD", None, "not-a-time"),

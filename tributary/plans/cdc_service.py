@@ -38,19 +38,19 @@ def run_delivery_job(spark: SparkSession, frames: DataFrame,
               "frontier")}
     capture(frames).select("slot", "cycle", "seq", "ack_id", "lsn", "captured_at", "payload",
                            "partition_key", "record_bytes", "too_large") \
-        .write.mode("overwrite").parquet(paths["change_events"])
+        .write.parquet(paths["change_events"])
     stored = spark.read.parquet(paths["change_events"])
-    D.assign_batches(stored).write.mode("overwrite").parquet(paths["send_batches"])
+    D.assign_batches(stored).write.parquet(paths["send_batches"])
     batched = stored.join(spark.read.parquet(paths["send_batches"]), ["slot", "cycle", "ack_id"])
     kwargs = {} if sleep is None else {"sleep": sleep}
     publish_records(batched.filter(~batched.too_large), client_factory,
                     max_attempts=max_attempts, **kwargs) \
-        .write.mode("overwrite").parquet(paths["attempts"])
+        .write.parquet(paths["attempts"])
     outcomes = D.delivery_outcomes(stored, spark.read.parquet(paths["attempts"]),
                                    max_attempts=max_attempts,
                                    keep=["payload", "partition_key", "record_bytes"])
-    outcomes.write.mode("overwrite").parquet(paths["outcomes"])
+    outcomes.write.parquet(paths["outcomes"])
     written = spark.read.parquet(paths["outcomes"])
-    D.dead_letter_records(written).write.mode("overwrite").parquet(paths["dead_letters"])
-    D.ack_frontier(written).write.mode("overwrite").parquet(paths["frontier"])
+    D.dead_letter_records(written).write.parquet(paths["dead_letters"])
+    D.ack_frontier(written).write.parquet(paths["frontier"])
     return paths

@@ -48,11 +48,10 @@ def run_health_job(spark: SparkSession, records_df: DataFrame, target: str) -> D
     metrics_path = path_join(target, "stream_metrics")
     alerts_path = path_join(target, "stream_alerts")
     runs_path = path_join(target, "stream_runs")
-    H.progress_metrics(records_df, keep_raw_rates=True).write.mode("overwrite") \
-        .parquet(metrics_path)
+    H.progress_metrics(records_df, keep_raw_rates=True).write.parquet(metrics_path)
     metrics = spark.read.parquet(metrics_path)
-    H.stream_alerts(H.backlog_streak(metrics)).write.mode("overwrite").parquet(alerts_path)
-    H.run_status(records_df).write.mode("overwrite").parquet(runs_path)
+    H.stream_alerts(H.backlog_streak(metrics)).write.parquet(alerts_path)
+    H.run_status(records_df).write.parquet(runs_path)
     return spark.read.parquet(alerts_path)
 
 

@@ -39,9 +39,9 @@ def run_payments_job(spark: SparkSession, records_df: DataFrame, target: str) ->
     base_path = path_join(target, "base_payments")
     staging_path = path_join(target, "staging_payments")
     final_path = path_join(target, "final_payment_summary")
-    P.typed_payments(records_df).write.mode("overwrite").parquet(base_path)
-    P.flag_successful(spark.read.parquet(base_path)).write.mode("overwrite").parquet(staging_path)
-    P.currency_summary(spark.read.parquet(staging_path)).write.mode("overwrite").parquet(final_path)
+    P.typed_payments(records_df).write.parquet(base_path)
+    P.flag_successful(spark.read.parquet(base_path)).write.parquet(staging_path)
+    P.currency_summary(spark.read.parquet(staging_path)).write.parquet(final_path)
     return spark.read.parquet(final_path)
 
 
