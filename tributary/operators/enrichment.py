@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import utc_date
-from tributary.operators.joins import dimension_left_join, interval_left_join
+from tributary.operators.joins import (
+    ROW_ID, dimension_left_join, interval_left_join, with_row_ids)
 from tributary.operators.ordered import running
 
 FACT_COLUMNS = ("event_id", "event_ts", "user_id", "customer_id", "product_id", "metric_value")
@@ -44,12 +45,18 @@ DEFAULT_CONFIG = EnrichmentConfig()
 
 
 def fact_session_join(facts: DataFrame, sessions: DataFrame,
-                      config: EnrichmentConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Each fact with every session of the same user within the window on either side."""
+                      config: EnrichmentConfig = DEFAULT_CONFIG,
+                      keep_row_ids: bool = False) -> DataFrame:
+    """Each fact with every session of the same user within the window on either side.
+
+    Facts are numbered where they are read (see :func:`with_row_ids`); ``keep_row_ids``
+    carries the numbers on for later joins of the same rows.
+    """
     w = config.session_window
-    return interval_left_join(facts.select(*FACT_COLUMNS), sessions, "user_id", "event_ts",
-                              "session_ts", -w, w, SESSION_COLUMNS,
-                              bucket_seconds=config.session_bucket_seconds)
+    joined = interval_left_join(with_row_ids(facts.select(*FACT_COLUMNS)), sessions,
+                                "user_id", "event_ts", "session_ts", -w, w, SESSION_COLUMNS,
+                                bucket_seconds=config.session_bucket_seconds)
+    return joined if keep_row_ids else joined.drop(ROW_ID)
 
 
 def attribution_join(fact_sessions: DataFrame, attributions: DataFrame,
@@ -72,7 +79,8 @@ def enrich_events(facts: DataFrame, sessions: DataFrame, attributions: DataFrame
                   config: EnrichmentConfig = DEFAULT_CONFIG,
                   processed_at: Column | None = None) -> DataFrame:
     """The full enrichment: sixteen columns, fact columns always from the fact row."""
-    joined = attribution_join(fact_session_join(facts, sessions, config), attributions, config)
+    fact_sessions = fact_session_join(facts, sessions, config, keep_row_ids=True)
+    joined = attribution_join(fact_sessions, attributions, config)
     enriched = add_dimensions(joined, customers, products)
     stamp = F.current_timestamp() if processed_at is None else processed_at
     return enriched.withColumn("processed_at", stamp).select(*ENRICHED_COLUMNS)
@@ -80,7 +88,8 @@ def enrich_events(facts: DataFrame, sessions: DataFrame, attributions: DataFrame
 
 def dimension_enrichment(facts: DataFrame, customers: DataFrame,
                          products: DataFrame) -> DataFrame:
-    return add_dimensions(facts.select(*FACT_COLUMNS), customers, products)
+    return add_dimensions(with_row_ids(facts.select(*FACT_COLUMNS)), customers, products) \
+        .drop(ROW_ID)
 
 
 def latest_facts(facts: DataFrame, key: str = "event_id", order_by: str = "arrived_at"
@@ -111,7 +120,7 @@ def enrichment_coverage(facts: DataFrame, sessions: DataFrame, attributions: Dat
     product_id, so they are computed once per distinct value and joined back; the enriched
     row count of a fact is the product of its match counts (at least 1 each).
     """
-    f = facts.select(*FACT_COLUMNS)
+    f = with_row_ids(facts.select(*FACT_COLUMNS))
     w = config.session_window
     user_times = f.select("user_id", "event_ts").where(
         F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()).distinct()
@@ -125,8 +134,9 @@ def enrichment_coverage(facts: DataFrame, sessions: DataFrame, attributions: Dat
         .agg(F.count(F.lit(1)).alias("c"))
     p = products.where(F.col("product_id").isNotNull()).groupBy("product_id") \
         .agg(F.count(F.lit(1)).alias("p"))
-    counted = (f.join(m, ["user_id", "event_ts"], "left")
-               .join(n, ["event_id", "event_ts"], "left")
+    counted = (dimension_left_join(f, m, ["user_id", "event_ts"], ["m"], 0)
+               .transform(lambda df: dimension_left_join(df, n, ["event_id", "event_ts"],
+                                                         ["n"], 0))
                .transform(lambda df: dimension_left_join(df, c, "customer_id", ["c"]))
                .transform(lambda df: dimension_left_join(df, p, "product_id", ["p"])))
     one = F.lit(1)

@@ -39,10 +39,21 @@ def estimated_size_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def _salt(matchable: Column) -> Column:
+ROW_ID = "_row_id"
+
+
+def with_row_ids(df: DataFrame) -> DataFrame:
+    """Number rows where they are read. Call on a scan (before any shuffle): the ids then
+    depend only on the input files, so a recomputed partition gets the same ids."""
+    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
+def _salt(df: DataFrame, matchable: Column) -> Column:
     """0 for rows that can match; otherwise a value from 1 to ``UNMATCHABLE_SPREAD`` that
-    differs between neighbouring rows, even between identical copies."""
-    spread = F.pmod(F.monotonically_increasing_id(), F.lit(UNMATCHABLE_SPREAD)) + 1
+    differs between neighbouring rows, even between identical copies. Uses the row ids of
+    :func:`with_row_ids` when present."""
+    ids = F.col(ROW_ID) if ROW_ID in df.columns else F.monotonically_increasing_id()
+    spread = F.pmod(ids, F.lit(UNMATCHABLE_SPREAD)) + 1
     return F.when(matchable, F.lit(0).cast("long")).otherwise(spread)
 
 
@@ -61,7 +72,7 @@ def interval_left_join(left: DataFrame, right: DataFrame, key: str, left_ts: str
     r = right.filter(F.col(right_key).isNotNull() & F.col(right_ts).isNotNull()) \
         .select(F.col(right_key).alias("_rkey"), F.col(right_ts).alias("_rts"),
                 F.lit(0).cast("long").alias("_rsalt"), *right_columns)
-    lm = left.withColumn("_lsalt", _salt(matchable))
+    lm = left.withColumn("_lsalt", _salt(left, matchable))
     cond = (F.col(key) == F.col("_rkey")) & (F.col("_lsalt") == F.col("_rsalt"))
     if bucket_seconds:
         width = int(max(bucket_seconds, upper_seconds - lower_seconds, 1) * _MICROS)
@@ -77,24 +88,38 @@ def interval_left_join(left: DataFrame, right: DataFrame, key: str, left_ts: str
     return lm.join(r, cond, "left").select(*left.columns, *right_columns)
 
 
-def dimension_left_join(df: DataFrame, dim: DataFrame, key: str, columns: Sequence[str],
+def dimension_left_join(df: DataFrame, dim: DataFrame, key: str | Sequence[str],
+                        columns: Sequence[str],
                         broadcast_limit_bytes: int | None = None) -> DataFrame:
-    """Add dimension ``columns`` by equal non-null ``key``; a missing key gives nulls and a
-    key stored twice gives two rows.
+    """Add dimension ``columns`` by equal non-null ``key`` (one column or several); a
+    missing key gives nulls and a key stored twice gives two rows.
 
     The dimension is broadcast when its estimated size is within ``broadcast_limit_bytes``
     (default ``DEFAULT_BROADCAST_LIMIT_BYTES``; 0 never hints). Larger dimensions use a
     shuffle join, where adaptive execution can still switch to broadcast at run time and
-    split skewed partitions.
+    split skewed partitions; rows with a null key are salted so they do not all meet in one
+    partition.
     """
     if broadcast_limit_bytes is None:
         broadcast_limit_bytes = DEFAULT_BROADCAST_LIMIT_BYTES
-    d = dim.filter(F.col(key).isNotNull()).select(F.col(key).alias("_dkey"), *columns)
+    keys = [key] if isinstance(key, str) else list(key)
+    dim_keys = [f"_dkey{i}" for i in range(len(keys))]
+    has_keys = [F.col(k).isNotNull() for k in keys]
+    d = dim
+    for k in keys:
+        d = d.filter(F.col(k).isNotNull())
+    d = d.select(*[F.col(k).alias(dk) for k, dk in zip(keys, dim_keys)], *columns)
+    cond = None
+    for k, dk in zip(keys, dim_keys):
+        part = F.col(k) == F.col(dk)
+        cond = part if cond is None else cond & part
     size = estimated_size_bytes(d) if broadcast_limit_bytes else None
     if size is not None and size <= broadcast_limit_bytes:
-        return (df.join(F.broadcast(d), F.col(key) == F.col("_dkey"), "left")
-                .select(*df.columns, *columns))
-    salted = df.withColumn("_lsalt", _salt(F.col(key).isNotNull()))
+        return df.join(F.broadcast(d), cond, "left").select(*df.columns, *columns)
+    matchable = has_keys[0]
+    for h in has_keys[1:]:
+        matchable = matchable & h
+    salted = df.withColumn("_lsalt", _salt(df, matchable))
     d = d.withColumn("_dsalt", F.lit(0).cast("long"))
-    cond = (F.col(key) == F.col("_dkey")) & (F.col("_lsalt") == F.col("_dsalt"))
-    return salted.join(d, cond, "left").select(*df.columns, *columns)
+    return (salted.join(d, cond & (F.col("_lsalt") == F.col("_dsalt")), "left")
+            .select(*df.columns, *columns))
