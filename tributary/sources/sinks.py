@@ -58,8 +58,9 @@ class KeyedTable:
     """An upsert target keyed by ``keys``: insert new keys, replace all columns of existing
     ones, never delete. Rows with a null key never match and are always inserted.
 
-    Layout: ``v=<batch>/_bucket=<b>/`` data folders and ``_manifests/v=<batch>.json``, each
-    manifest mapping every bucket to the batch folder holding its current rows.
+    Layout: ``v=<batch>/_bucket=<b>/`` data folders, ``_unkeyed/v=<batch>/`` folders of
+    rows with a null key, and ``_manifests/v=<batch>.json``, each manifest mapping every
+    bucket to the batch folder holding its current rows and listing the unkeyed folders.
 
     Rows are bucketed by a hash of ``bucket_by`` (a subset of the keys, all keys by
     default). Choose columns that new batches touch few values of, such as a date, so
@@ -93,8 +94,12 @@ class KeyedTable:
         return versions[-1] if versions else None
 
     def manifest(self, spark: SparkSession, version: int) -> dict[int, int]:
-        text = read_text(spark, path_join(self.manifests, f"v={version}.json"))
-        return {int(b): int(v) for b, v in json.loads(text)["buckets"].items()}
+        return self._manifest(spark, version)[0]
+
+    def _manifest(self, spark: SparkSession, version: int) -> tuple[dict[int, int], list[int]]:
+        text = json.loads(read_text(spark, path_join(self.manifests, f"v={version}.json")))
+        buckets = {int(b): int(v) for b, v in text["buckets"].items()}
+        return buckets, [int(v) for v in text.get("unkeyed", [])]
 
     def _paths(self, mapping: dict[int, int], buckets=None) -> list[str]:
         return [path_join(self.path, f"v={v}", f"{_BUCKET}={b}")
@@ -106,7 +111,9 @@ class KeyedTable:
         version = self.last_version(spark, before)
         if version is None:
             return None
-        paths = self._paths(self.manifest(spark, version))
+        buckets, unkeyed = self._manifest(spark, version)
+        paths = self._paths(buckets) + [path_join(self.path, "_unkeyed", f"v={v}")
+                                        for v in unkeyed]
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(*paths) if paths else None
 
@@ -127,35 +134,45 @@ class KeyedTable:
         rest = [c for c in columns if c not in self.keys]
         has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
         keyed = batch.filter(has_key)
-        nulls = batch.filter(~has_key)
         if not unique_keys:
             keyed = (keyed.groupBy(*self.keys)
                      .agg(F.max(F.struct(*[F.col(c) for c in order],
                                          *[F.col(c).alias(f"_r_{c}") for c in rest]))
                           .alias("_w"))
                      .select(*self.keys, *[F.col(f"_w._r_{c}").alias(c) for c in rest]))
-        incoming = keyed.unionByName(nulls).select(*columns).withColumn(_BUCKET, self._bucket())
-        incoming = incoming.persist()
-        previous = {} if last is None else self.manifest(spark, last)
+        # Rows with a null key can never be matched or replaced: they are appended in a
+        # folder of their own per batch (bucket -1 here) and never rewritten.
+        nulls = batch.filter(~has_key).withColumn(_BUCKET, F.lit(-1).cast("long"))
+        tagged = keyed.select(*columns).withColumn(_BUCKET, self._bucket()) \
+            .unionByName(nulls).persist()
+        previous, unkeyed = ({}, []) if last is None else self._manifest(spark, last)
         try:
-            touched = sorted(r[0] for r in incoming.select(_BUCKET).distinct().collect())
-            if not touched:
+            tags = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
+            touched = [t for t in tags if t >= 0]
+            if not tags:
                 return False
-            merged = incoming
-            old_paths = self._paths(previous, set(touched))
-            if old_paths:
-                old = (spark.read.schema(batch.schema).parquet(*old_paths)
-                       .select(*columns).withColumn(_BUCKET, self._bucket()))
-                kept = old.join(incoming.select(*self.keys), self.keys, "left_anti")
-                merged = kept.unionByName(incoming)
-            merged.write.mode("overwrite").partitionBy(_BUCKET) \
-                .parquet(path_join(self.path, f"v={batch_id}"))
+            if touched:
+                incoming = tagged.filter(F.col(_BUCKET) >= 0)
+                merged = incoming
+                old_paths = self._paths(previous, set(touched))
+                if old_paths:
+                    old = (spark.read.schema(batch.schema).parquet(*old_paths)
+                           .select(*columns).withColumn(_BUCKET, self._bucket()))
+                    kept = old.join(incoming.select(*self.keys), self.keys, "left_anti")
+                    merged = kept.unionByName(incoming)
+                merged.write.mode("overwrite").partitionBy(_BUCKET) \
+                    .parquet(path_join(self.path, f"v={batch_id}"))
+            if -1 in tags:
+                tagged.filter(F.col(_BUCKET) < 0).drop(_BUCKET).write.mode("overwrite") \
+                    .parquet(path_join(self.path, "_unkeyed", f"v={batch_id}"))
+                unkeyed = unkeyed + [batch_id]
         finally:
-            incoming.unpersist()
+            tagged.unpersist()
         mapping = {**previous, **{b: batch_id for b in touched}}
         write_text(spark, path_join(self.manifests, f"v={batch_id}.json"),
-                    json.dumps({"version": batch_id,
-                                "buckets": {str(b): v for b, v in sorted(mapping.items())}}))
+                   json.dumps({"version": batch_id,
+                               "buckets": {str(b): v for b, v in sorted(mapping.items())},
+                               "unkeyed": unkeyed}))
         return True
 
 
