@@ -1,7 +1,7 @@
 """Ledger jobs over the landed-lines table ``erp_landing``.
 
 Each function takes a session and the folder holding the input tables and returns the
-DataFrame the job produces; nothing is collected to the driver.
+DataFrame the job produces; nothing is collected to the Spark driver.
 """
 
 from __future__ import annotations
