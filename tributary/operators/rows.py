@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 
 def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of ``df`` where ``condition`` is true (null counts as false)."""
-    columns = df.columns
-    row = F.array(F.struct(*[F.col(c) for c in columns]))
-    kept = F.filter(row, lambda _: F.coalesce(condition, F.lit(False)))
-    return df.select(F.inline(kept)).toDF(*columns)
+    """Rows of ``df`` where ``condition`` is true (null counts as false).
+
+    The generator yields one marker per kept row and passes the row's own columns
+    through, so columns a later step does not use are still pruned from the scan.
+    """
+    marker = F.filter(F.array(F.lit(True)), lambda _: F.coalesce(condition, F.lit(False)))
+    return df.select("*", F.explode(marker).alias("_kept")).drop("_kept")
