@@ -144,6 +144,11 @@ def test_error_classes_backlog_and_slot_report(spark, folder):
     assert got_report == expected_report
 
 
+def test_replication_lag_matches_reference_sql(spark, folder):
+    from tests.oracle import assert_same
+    assert_same(P.replication_lag(spark, folder), folder, P.REPLICATION_LAG_SQL)
+
+
 def test_snapshot_positions_and_lag(spark, folder):
     def pos(text):
         if text is None:

@@ -199,3 +199,18 @@ def inflight_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def slot_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     o = outcomes(spark, data_dir)
     return D.slot_delivery_report(o, D.ack_frontier(o))
+
+
+def _position_sql(column: str) -> str:
+    return (f"CASE WHEN regexp_full_match({column}, '[0-9A-Fa-f]{{1,8}}/[0-9A-Fa-f]{{1,8}}') "
+            f"THEN ('0x' || split_part({column}, '/', 1))::BIGINT * 4294967296 "
+            f"+ ('0x' || split_part({column}, '/', 2))::BIGINT END")
+
+
+# Reference SQL (DuckDB dialect): bytes retained and not yet confirmed per slot snapshot.
+REPLICATION_LAG_SQL = f"""
+SELECT slot_name, captured_at, active,
+       {_position_sql('current_lsn')} - {_position_sql('restart_lsn')} AS retained_bytes,
+       {_position_sql('current_lsn')} - {_position_sql('confirmed_flush_lsn')} AS unflushed_bytes
+FROM slot_snapshots
+"""
