@@ -108,3 +108,40 @@ SELECT source_file, line_no,
 FROM erp_landing
 WHERE trim(line) = '' OR NOT json_valid(line) OR json_type(line::JSON) <> 'OBJECT'
 """
+
+# Reference SQL (DuckDB dialect): rows checked, failed and unknown per ledger rule.
+EXPECTATION_REPORT_SQL = r"""
+WITH typed AS (
+  SELECT json_extract_string(line, '$.transaction_id') AS transaction_id,
+         json_extract_string(line, '$.customer_id') AS customer_id,
+         CASE WHEN regexp_full_match(json_extract_string(line, '$.amount'),
+                                     '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+              THEN CAST(json_extract_string(line, '$.amount') AS DOUBLE) END AS amount,
+         coalesce(CASE WHEN regexp_full_match(json_extract_string(line, '$.event_time'),
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(json_extract_string(line, '$.event_time') AS TIMESTAMPTZ) END,
+              arrived_at) AS event_time
+  FROM erp_landing
+  WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT'
+)
+SELECT 'non_null_transaction_id' AS rule, 'base' AS layer, 'drop' AS action,
+       count(*) AS rows_checked,
+       count(*) FILTER (WHERE transaction_id IS NULL) AS rows_failed,
+       CAST(0 AS BIGINT) AS rows_unknown
+FROM typed
+UNION ALL
+SELECT 'non_negative_amount', 'base', 'warn', count(*),
+       count(*) FILTER (WHERE amount < 0), count(*) FILTER (WHERE amount IS NULL)
+FROM typed
+UNION ALL
+SELECT 'non_null_customer_id', 'staging', 'drop',
+       count(*) FILTER (WHERE transaction_id IS NOT NULL),
+       count(*) FILTER (WHERE transaction_id IS NOT NULL AND customer_id IS NULL), 0
+FROM typed
+UNION ALL
+SELECT 'event_date_present', 'final', 'warn',
+       count(*) FILTER (WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL),
+       count(*) FILTER (WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL
+                        AND CAST(timezone('UTC', event_time) AS DATE) IS NULL), 0
+FROM typed
+"""
