@@ -144,9 +144,13 @@ def test_error_classes_backlog_and_slot_report(spark, folder):
     assert got_report == expected_report
 
 
-def test_replication_lag_matches_reference_sql(spark, folder):
+@pytest.mark.parametrize("query,sql", [
+    ("replication_lag", P.REPLICATION_LAG_SQL),
+    ("classify_errors", P.CLASSIFY_ERRORS_SQL),
+])
+def test_matches_reference_sql(spark, folder, query, sql):
     from tests.oracle import assert_same
-    assert_same(P.replication_lag(spark, folder), folder, P.REPLICATION_LAG_SQL)
+    assert_same(getattr(P, query)(spark, folder), folder, sql)
 
 
 def test_snapshot_positions_and_lag(spark, folder):

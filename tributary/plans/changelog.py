@@ -214,3 +214,19 @@ SELECT slot_name, captured_at, active,
        {_position_sql('current_lsn')} - {_position_sql('confirmed_flush_lsn')} AS unflushed_bytes
 FROM slot_snapshots
 """
+
+# Reference SQL (DuckDB dialect): each distinct failed attempt with its error class.
+CLASSIFY_ERRORS_SQL = r"""
+SELECT DISTINCT slot, cycle, ack_id, attempt, scope, error_code, error_message,
+       CASE WHEN starts_with(code, 'AccessDenied') OR starts_with(code, 'ResourceNotFound')
+                 OR code IN ('ValidationException', 'InvalidArgumentException')
+                 OR message LIKE '%validation%' OR message LIKE '%access denied%'
+                 OR message LIKE '%resource not found%' OR message LIKE '%too large%'
+                 OR message LIKE '%exceeds the maximum%' OR message LIKE '%must be less than%'
+                 OR message LIKE '%1 mb%' OR message LIKE '%1mib%'
+            THEN 'permanent' ELSE 'retriable' END AS error_class
+FROM (SELECT *, regexp_replace(error_code, '^\s+|\s+$', '', 'g') AS code,
+             lower(error_message) AS message
+      FROM publish_attempts)
+WHERE scope = 'call' OR (scope = 'record' AND error_code IS NOT NULL AND error_code <> '')
+"""
