@@ -63,6 +63,9 @@ WITH objects AS (
          json_extract_string(line, '$.customer_id') AS customer_id,
          json_extract_string(line, '$.amount') AS amount,
          json_extract_string(line, '$.event_time') AS event_time,
+         json_extract_string(line, '$.currency') AS currency,
+         json_extract_string(line, '$.channel') AS channel,
+         json_extract_string(line, '$.memo') AS memo,
          arrived_at AS ingested_at
   FROM objects
 ), base AS (
@@ -72,7 +75,7 @@ WITH objects AS (
          coalesce(CASE WHEN regexp_full_match(event_time,
               '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?')
               THEN TRY_CAST(event_time AS TIMESTAMPTZ) END, ingested_at) AS event_time,
-         ingested_at
+         currency, channel, memo, ingested_at
   FROM raw WHERE transaction_id IS NOT NULL
 ), staged AS (
   SELECT *, CAST(timezone('UTC', event_time) AS DATE) AS event_date,
@@ -145,3 +148,13 @@ SELECT 'event_date_present', 'final', 'warn',
                         AND CAST(timezone('UTC', event_time) AS DATE) IS NULL), 0
 FROM typed
 """
+
+# Reference SQL (DuckDB dialect): the most recently landed copy of each transaction.
+DEDUP_TRANSACTIONS_SQL = LEDGER_LAYERS_SQL.replace("), staged AS (", """), latest AS (
+  SELECT * FROM base QUALIFY row_number() OVER (PARTITION BY transaction_id
+      ORDER BY ingested_at DESC, source_file DESC, line_no DESC) = 1
+), staged AS (""") + """
+SELECT source_file, line_no, transaction_id, customer_id, amount, event_time, currency,
+       channel, memo, ingested_at
+FROM latest
+"""
