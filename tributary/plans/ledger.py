@@ -158,3 +158,16 @@ SELECT source_file, line_no, transaction_id, customer_id, amount, event_time, cu
        channel, memo, ingested_at
 FROM latest
 """
+
+# Reference SQL (DuckDB dialect): the base and staging layers.
+BASE_TRANSACTIONS_SQL = LEDGER_LAYERS_SQL + """
+SELECT source_file, line_no, transaction_id, customer_id, amount, event_time, currency,
+       channel, memo, ingested_at
+FROM base
+"""
+
+STAGED_TRANSACTIONS_SQL = LEDGER_LAYERS_SQL + """
+SELECT source_file, line_no, transaction_id, customer_id, amount, event_time, currency,
+       channel, memo, ingested_at, event_date, is_high_value
+FROM staged
+"""
