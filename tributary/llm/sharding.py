@@ -16,14 +16,13 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tributary.llm.names import written
+from tributary.llm.ranks import numbered
 
 BUCKETS = 4096
 HEAVY = 256
-SLOT_CHUNK = 100_000
 WEIGHTS = np.array([1.0, 0.3, 0.3])
 MEASURES = ("size", "words", "rows")
 
@@ -79,13 +78,6 @@ def assign_shards(df: DataFrame, shards: int, key: str = "doc_id", text: str = "
         [(tuple(r["item"]), int(s)) for r, s in zip(sums, place(sizes, shards))],
         "item struct<a:long,b:long>, shard int")
 
-    # slots: rows are numbered within chunks of a shard, chunks by the rows before them
-    chunks = max(1, -(-total["rows"] // SLOT_CHUNK))
-    placed = items.join(F.broadcast(plan), "item").withColumn(
-        "chunk", F.pmod(F.xxhash64("key", "text_crc32"), F.lit(chunks)))
-    counts = placed.groupBy("shard", "chunk").count()
-    before = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "chunk", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("shard", "chunk").orderBy("key", "text_crc32", "size")
-    return placed.withColumn("rank", F.row_number().over(within) - 1).join(offsets, ["shard", "chunk"]).select(
-        F.col("key").alias(key), "size", "text_crc32", "shard", (F.col("offset") + F.col("rank")).alias("slot"))
+    placed = items.join(F.broadcast(plan), "item")
+    return numbered(placed, ["shard"], ["key", "text_crc32", "size"], total["rows"], "slot").select(
+        F.col("key").alias(key), "size", "text_crc32", "shard", "slot")
