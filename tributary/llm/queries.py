@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import packing, pii, quality, sharding, warc
+from tributary.llm import packing, pii, quality, sharding, similarity, warc
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -42,3 +42,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages written to web archives and read back, copies as revisits."""
     records = warc.read_archives(warc.write_archives(read(spark, folder, "pages")))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles, directly or by a chain."""
+    found = similarity.similar_components(read(spark, folder, "documents"), words=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
