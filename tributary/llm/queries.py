@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm import packing, pii, quality, sharding, similarity, warc
+from tributary.llm import (
+    decontamination, packing, passages, pii, quality, sharding, similarity, substrings, warc)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -48,3 +49,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 % of their four-word shingles, directly or by a chain."""
     found = similarity.similar_components(read(spark, folder, "documents"), words=4, percent=85)
     return found.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings of 200 that occur more than once?"""
+    found = substrings.cut_repeated_strings(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items, whole, in part or reordered?"""
+    return decontamination.benchmark_matches(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one holds?"""
+    found = passages.cut_repeated_passages(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
