@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import Powers, byte_values, pieces, span_hashes, text_bytes
+from tributary.llm.names import written
 
 LENGTH = 200
 GRAM = 64
@@ -151,12 +152,12 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
         "doc", F.xxhash64("key", "text"))
     anchored = _anchored(docs, length, gram)
     repeated = anchored.groupBy("anchor").count().where("count > 1").select("anchor")
-    marks = anchored.join(repeated, "anchor").groupBy("doc").agg(
-        F.collect_set(F.struct("first", "last", "anchor")).alias("marks"))
-    data = F.encode("text", "UTF-8")
+    marks = written(anchored.join(repeated, "anchor").groupBy("doc").agg(
+        F.collect_set(F.struct("first", "last", "anchor")).alias("marks")), "substrings")
     cut = F.transform("marks", lambda m: m.withField("stretch", F.substr(
-        data, m["first"].cast("int") + 1, (m["last"] - m["first"]).cast("int") + length)))
-    around = docs.join(marks, "doc").select("doc", "key", F.explode(cut).alias("m")).select(
+        F.col("data"), m["first"].cast("int") + 1, (m["last"] - m["first"]).cast("int") + length)))
+    coded = docs.select("doc", "key", F.encode("text", "UTF-8").alias("data"))
+    around = coded.join(marks, "doc").select("doc", "key", F.explode(cut).alias("m")).select(
         "doc", "key", "m.*", F.xxhash64("m.stretch").alias("stretch_id"))
     place = [F.min(F.struct("key", "first")).alias("place")] if keep_first else []
     distinct = around.groupBy("anchor", "stretch", "stretch_id").agg(F.count("*").alias("n"), *place)
@@ -166,7 +167,8 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
         again = ~(F.col("key").eqNullSafe(F.col("place.key")) & (F.col("first") == F.col("place.first")))
         found = found.join(distinct.select("stretch_id", "place"), "stretch_id").withColumn("cuts", F.when(
             again, F.array(F.lit(0), (F.col("last") - F.col("first") + 1).cast("int"))).otherwise(F.col("cuts")))
-    cuts = found.where("size(cuts) > 0").groupBy("doc").agg(F.collect_list(F.struct("first", "cuts")).alias("found"))
+    cuts = written(found.where("size(cuts) > 0").groupBy("doc").agg(
+        F.collect_list(F.struct("first", "cuts")).alias("found")), "substrings")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
