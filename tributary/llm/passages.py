@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import Powers, pieces, span_hashes, text_bytes, words_of
+from tributary.llm.names import written
 
 PERIOD = 31
 COVER = (0, 1, 3, 8, 12, 18)  # each remainder modulo 31 is a difference of two of these
@@ -89,12 +90,12 @@ def cut_repeated_passages(df: DataFrame, window: int = WINDOW, key: str = "doc_i
         "doc", F.xxhash64("key", "text"))
     anchors = _anchors(docs, window)
     shared = anchors.groupBy("anchor").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a < z")
-    marks = anchors.select("anchor", "doc", "at").join(shared.select("anchor"), "anchor").groupBy("doc").agg(
-        F.collect_list("at").alias("marks"))
+    marks = written(anchors.select("anchor", "doc", "at").join(shared.select("anchor"), "anchor").groupBy("doc").agg(
+        F.collect_list("at").alias("marks")), "passages")
     windows = _windows(docs.join(marks, "doc"), window)
     earliest = windows.groupBy("hash").agg(F.min("key").alias("a"), F.max("key").alias("z")).where("a < z")
-    later = windows.join(earliest.select("hash", "a"), "hash").where("key > a").groupBy("doc").agg(
-        F.collect_set("at").alias("cuts"))
+    later = written(windows.join(earliest.select("hash", "a"), "hash").where("key > a").groupBy("doc").agg(
+        F.collect_set("at").alias("cuts")), "passages")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
