@@ -54,60 +54,17 @@ def qualified(obj) -> str:
     return f"{s if isinstance(s, str) else 'unknown'}.{t if isinstance(t, str) else 'unknown'}"
 
 
-def values_map(obj) -> dict:
-    vals: dict = {}
-    for field in ("identity", "columns"):
-        items = obj.get(field)
-        if not isinstance(items, list):
-            continue
-        for e in items:
-            if isinstance(e, dict) and isinstance(e.get("name"), str) and "value" in e:
-                vals.pop(e["name"], None)
-                vals[e["name"]] = e["value"]
-    return vals
-
-
-def pk_key(obj):
-    if not obj:
-        return None
-    table = qualified(obj)
-    pk = obj.get("pk")
-    if table == "unknown.unknown" or not isinstance(pk, list) or not pk:
-        return None
-    vals = values_map(obj)
-    parts = []
-    for e in pk:
-        if not isinstance(e, dict) or not isinstance(e.get("name"), str):
-            continue
-        name = e["name"]
-        value = e.get("value")
-        if value is None:
-            value = vals.get(name)
-        if value is None:
-            continue
-        parts.append(f"{name}={value}")
-    if not parts:
-        return None
-    return f"{table}:" + "|".join(parts)
-
-
 def bound(key: str) -> str:
     if len(key) > 256:
         return hashlib.sha256(key.encode("utf-8")).hexdigest()
     return key or "0"
 
 
-def route(row: dict, mode: str = "lsn", static: str | None = None) -> str:
-    obj = parse_payload(row["payload"])
-    if mode == "static":
-        return bound(static)
-    key = pk_key(obj)
-    if key is None:
-        if mode == "table" and qualified(obj) != "unknown.unknown":
-            key = qualified(obj)
-        else:
-            key = lsn_text(row["lsn"])
-    return bound(key)
+def routed(spark, folder: str) -> dict[tuple, str]:
+    """The library's own routing keys, for tests of what is computed from them."""
+    from tributary.plans import changelog
+
+    return {(r.slot, r.seq): r.partition_key for r in changelog.route_changes(spark, folder).collect()}
 
 
 def sequence(decoded: list[dict]) -> list[dict]:

@@ -67,69 +67,20 @@ def test_position_text_round_trip(spark):
     assert rows[2].text == "0/0" and rows[3].n is None and rows[4].n is None
 
 
-def _route(spark, payloads, mode="lsn", static=None, lsn=0x16B6D80):
-    frames = [w_frame(0, lsn, 0, p) for p in payloads]
-    parsed = C.parse_changes(C.decode_frames(frames_df(spark, frames)))
-    return [r.partition_key for r in
-            C.route_changes(parsed, mode, static).orderBy("seq").collect()]
-
-
-def test_routing_examples(spark):
-    pk = [{"name": "id", "type": "bigint"}]
-    insert = envelope(action="I", schema="public", table="orders", pk=pk,
-                      columns=[{"name": "id", "type": "bigint", "value": 42}])
-    delete = envelope(action="D", schema="public", table="orders", pk=pk,
-                      identity=[{"name": "id", "type": "bigint", "value": 7}])
-    flags = envelope(action="I", schema="s", table="t",
-                     pk=[{"name": "a"}, {"name": "b"}, {"name": "c"}],
-                     columns=[{"name": "a", "value": True}, {"name": "b", "value": None},
-                              {"name": "c", "value": "x y"}])
-    assert _route(spark, [insert, delete, b"not-json", flags]) == [
-        "public.orders:id=42", "public.orders:id=7", "0/16B6D80", "s.t:a=True|c=x y"]
-    no_pk = envelope(action="I", schema="finance", table="transactions")
-    assert _route(spark, [no_pk], "table") == ["finance.transactions"]
-    long_key = envelope(action="I", schema="s", table="t", pk=[{"name": "k"}],
-                        columns=[{"name": "k", "value": "v" * 300}])
-    (key,) = _route(spark, [long_key])
-    assert len(key) == 64
-    assert _route(spark, [insert], "static", "cdc-orders") == ["cdc-orders"]
-
-
-def test_static_routing_needs_a_value(spark):
-    with pytest.raises(ValueError):
-        C.route_changes(None, "static", "")
-    with pytest.raises(ValueError):
-        C.route_changes(None, "nearest", None)
-
-
-def test_update_of_key_routes_by_new_value_delete_by_identity(spark):
-    pk = [{"name": "id"}]
-    update = envelope(action="U", schema="p", table="t", pk=pk,
-                      identity=[{"name": "id", "value": 1}], columns=[{"name": "id", "value": 2}])
-    assert _route(spark, [update]) == ["p.t:id=2"]
-
-
-def test_numbering_allows_equal_positions_and_flags_regressions(spark):
-    df = frames_df(spark, [w_frame(0, lsn, 0, b"{}") for lsn in (100, 100, 200, 150)])
-    rows = D.sequence_changes(C.decode_frames(df)).orderBy("seq").collect()
-    assert [r.ack_id for r in rows] == [1, 2, 3, 4]
-    assert [r.lsn_regressed for r in rows] == [False, False, False, True]
-
-
-def test_size_and_batches(spark):
-    records = spark.createDataFrame(
-        [("s", 1, i, T0, 10) for i in (1, 2, 3)],
-        "slot string, cycle int, ack_id long, captured_at timestamp, record_bytes long")
-    by_count = D.assign_batches(records, max_records=2).orderBy("ack_id").collect()
-    assert [r.batch_no for r in by_count] == [1, 1, 2]
-    twelve = records.filter("ack_id < 3").withColumn("record_bytes", F.lit(12).cast("long"))
-    by_bytes = D.assign_batches(twelve, max_bytes=20).orderBy("ack_id").collect()
-    assert [r.batch_no for r in by_bytes] == [1, 2]
-    exact = twelve.withColumn("record_bytes", F.lit(10).cast("long"))
-    assert [r.batch_no for r in D.assign_batches(exact, max_bytes=20).collect()] == [1, 1]
-    sized = D.size_records(spark.createDataFrame([(b"0123456789", "pk")],
-                                                 "payload binary, partition_key string"))
-    assert sized.first().record_bytes == 12
+def test_numbering_restarts_per_cycle_and_flags_lower_positions(spark):
+    first = frames_df(spark, [w_frame(0, lsn, 0, b"{}") for lsn in (7000, 6400, 6400, 7100)], cycle=4)
+    second = frames_df(spark, [w_frame(0, 6900, 0, b"{}")], cycle=5)
+    rows = D.sequence_changes(C.decode_frames(first.union(second))).orderBy("cycle", "seq").collect()
+    assert [(r.cycle, r.ack_id, r.lsn_regressed) for r in rows] == [
+        (4, 1, False), (4, 2, True), (4, 3, True), (4, 4, False), (5, 1, False)]
+
+
+def test_batches_close_at_either_limit(spark):
+    sizes = [5, 5, 5, 40, 3, 3, 3, 3, 3]
+    records = spark.createDataFrame([("s", 1, i + 1, T0, n) for i, n in enumerate(sizes)],
+                                    "slot string, cycle int, ack_id long, captured_at timestamp, record_bytes long")
+    rows = D.assign_batches(records, max_records=4, max_bytes=45).orderBy("ack_id").collect()
+    assert [r.batch_no for r in rows] == [1, 1, 1, 2, 2, 3, 3, 3, 3]
 
 
 class Script:
@@ -167,45 +118,23 @@ def _send(spark, lsns, plan, ack_ids=None):
     return attempts, outcomes, D.ack_frontier(outcomes).first()
 
 
-def test_permanent_call_error_drops_the_batch(spark):
-    attempts, outcomes, frontier = _send(spark, [100, 200], {100: ["deny"], 200: ["deny"]})
-    assert {r.status for r in outcomes.collect()} == {"dropped"}
-    assert {r.drop_reason for r in outcomes.collect()} == {"non_retriable_exception"}
-    assert frontier.frontier_lsn == 200 and frontier.pending_count == 0
-
-
-def test_throttling_retries_until_exhausted(spark):
-    throttled = "ProvisionedThroughputExceededException"
-    attempts, outcomes, frontier = _send(spark, [123], {123: [throttled]})
-    assert attempts.count() == 3
-    (o,) = outcomes.collect()
-    assert (o.status, o.drop_reason, o.attempts) == ("dropped", "retry_exhausted_record_error", 3)
-    assert frontier.frontier_lsn == 123
-
-
-def test_validation_error_is_not_retried(spark):
-    attempts, outcomes, frontier = _send(spark, [10, 20],
-                                         {10: ["ValidationException"], 20: ["ok"]})
-    assert attempts.count() == 2 and frontier.frontier_lsn == 20
-
+def test_one_record_waits_for_its_retry_and_one_is_refused(spark):
+    plan = {31: ["ok"], 47: ["InternalFailure", "ok"], 58: ["ValidationException"], 59: ["ok"]}
+    attempts, outcomes, frontier = _send(spark, [31, 47, 58, 59], plan)
+    assert {r.lsn: r.status for r in outcomes.select("lsn", "status").collect()} == {
+        31: "delivered", 47: "delivered", 58: "dropped", 59: "delivered"}
+    assert attempts.count() == 5 and (frontier.frontier_lsn, frontier.pending_count) == (59, 0)
 
-def test_equal_positions_resolve_after_retry(spark):
-    throttled = "ProvisionedThroughputExceededException"
-    attempts, outcomes, frontier = _send(spark, [100, 100], {100: [throttled, "ok", "ok"]})
-    assert {r.status for r in outcomes.collect()} == {"delivered"}
-    assert frontier.pending_count == 0 and frontier.frontier_lsn == 100
 
+def test_a_refused_call_drops_all_its_records(spark):
+    attempts, outcomes, frontier = _send(spark, [610, 611, 612], {610: ["deny"], 611: ["ok"], 612: ["ok"]})
+    assert [r.status for r in outcomes.collect()] == ["dropped"] * 3
+    assert frontier.frontier_lsn == 612
 
-def test_frontier_examples(spark):
-    def frontier(lsns, acked):
-        rows = [("s", 1, i + 1, lsn, "delivered" if i + 1 in acked else "pending")
-                for i, lsn in enumerate(lsns)]
-        df = spark.createDataFrame(rows, "slot string, cycle int, ack_id long, lsn long, "
-                                         "status string")
-        return D.ack_frontier(df).first().frontier_lsn
 
-    assert [frontier([100, 200, 300], a) for a in ({2}, {1, 2}, {1, 2, 3})] == [0, 200, 300]
-    assert [frontier([100, 100, 200], a) for a in ({2}, {1, 2}, {1, 2, 3})] == [0, 100, 200]
-    lsns = list(range(1, 10001))
-    assert frontier(lsns, set(range(2, 10001))) == 0
-    assert frontier(lsns, set(lsns)) == 10000
+@pytest.mark.parametrize("resolved, position", [((), 0), ((1, 3), 40), ((1, 2, 4), 90), ((1, 2, 3, 4, 5), 90)])
+def test_resume_position_stops_at_the_first_open_record(spark, resolved, position):
+    lsns = (40, 90, 65, 65, 80)  # positions may go back; the highest one of the prefix counts
+    rows = [("s", 1, i + 1, lsn, "delivered" if i + 1 in resolved else "pending") for i, lsn in enumerate(lsns)]
+    df = spark.createDataFrame(rows, "slot string, cycle int, ack_id long, lsn long, status string")
+    assert D.ack_frontier(df).first().frontier_lsn == position

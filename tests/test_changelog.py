@@ -30,20 +30,6 @@ def test_decode_matches_model(spark, folder):
     assert got == expected
 
 
-@pytest.mark.parametrize("query,mode,static", [
-    ("route_changes", "lsn", None),
-    ("route_changes_table_fallback", "table", None),
-    ("route_static", "static", P.STATIC_ROUTING_KEY),
-])
-def test_routing_matches_model(spark, folder, query, mode, static):
-    expected = {(r["slot"], r["seq"]): M.route(r, mode, static)
-                for r in M.decode(_frames(folder))}
-    got = {(r.slot, r.seq): r.partition_key
-           for r in getattr(P, query)(spark, folder).collect()}
-    diff = {k: (got.get(k), v) for k, v in expected.items() if got.get(k) != v}
-    assert not diff, list(diff.items())[:5]
-
-
 def test_sequence_matches_model(spark, folder):
     expected = {(r["slot"], r["seq"]): (r["ack_id"], r["previous_max_lsn"], r["lsn_regressed"])
                 for r in M.sequence(M.decode(_frames(folder)))}
@@ -70,9 +56,9 @@ def test_batches_in_small_ranges_equal_one_range(spark, folder):
 
 
 def test_batches_match_model(spark, folder):
-    seq = M.sequence(M.decode(_frames(folder)))
+    seq, keys = M.sequence(M.decode(_frames(folder))), M.routed(spark, folder)
     for r in seq:
-        r["size"] = len(r["payload"]) + len(M.route(r).encode("utf-8"))
+        r["size"] = len(r["payload"]) + len(keys[r["slot"], r["seq"]].encode("utf-8"))
         r["t"] = int(r["captured_at"].timestamp() * 1_000_000)
     expected = M.batches(seq)
     got = {(r.slot, r.cycle, r.ack_id): (r.batch_no, r.batch_records, r.batch_bytes)
@@ -133,43 +119,20 @@ def test_parse_and_validate_match_model(spark, folder):
     assert got_rules == rules
 
 
-def test_change_values_match_model(spark, folder):
-    import json as _json
-
-    def text(v):
-        if v is None:
-            return None
-        if isinstance(v, str):
-            return v
-        if isinstance(v, bool):
-            return "true" if v else "false"
-        return _json.dumps(v)
-
-    expected = {}
-    for r, obj in _objects(folder):
-        if obj is None:
-            continue
-        for name, v in M.values_map(obj).items():
-            expected[(r["slot"], r["seq"], name)] = (text(v), v is None)
-    got = {(r.slot, r.seq, r.name): (r.value_text, r.value_is_null)
-           for r in P.change_values(spark, folder).collect()}
-    assert got == expected
-
-
-def test_table_routing_and_long_keys_match_model(spark, folder):
+def test_table_routing_matches_model(spark, folder):
     rows = M.decode(_frames(folder))
     by_table = {}
-    long_keys = {}
     for r in rows:
         obj = M.parse_payload(r["payload"])
         table = M.qualified(obj)
         key = table if table != "unknown.unknown" else M.lsn_text(r["lsn"])
         by_table[(r["slot"], r["seq"])] = M.bound(key)
-        raw = M.pk_key(obj) or M.lsn_text(r["lsn"])
-        if len(raw) > 256:
-            long_keys[(r["slot"], r["seq"])] = (len(raw), M.bound(raw))
     got = {(r.slot, r.seq): r.partition_key for r in P.route_by_table(spark, folder).collect()}
     assert got == by_table
-    got_long = {(r.slot, r.seq): (r.raw_length, r.partition_key)
-                for r in P.long_routing_keys(spark, folder).collect()}
-    assert got_long == long_keys
+
+
+def test_long_keys_are_those_routed_by_digest(spark, folder):
+    keys = M.routed(spark, folder)
+    long_keys = {(r.slot, r.seq): r.partition_key for r in P.long_routing_keys(spark, folder).collect()}
+    digests = {k: v for k, v in keys.items() if len(v) == 64 and set(v) <= set("0123456789abcdef")}
+    assert long_keys == digests

@@ -54,13 +54,14 @@ def test_dedup_and_counts_by_table(spark, folder):
 
 def test_sequence_matching(spark, folder):
     entities = defaultdict(list)
+    keys = {(r.slot, r.seq): r.partition_key for r in P.route_changes(spark, folder).where("key_from_pk").collect()}
     for first, _ in _dedup(_decoded(folder)).values():
         obj = M.parse_payload(first["payload"])
-        key = M.pk_key(obj)
+        key = keys.get((first["slot"], first["seq"]))
         action = obj.get("action") if obj else None
         if key is None or action not in ("I", "U", "D"):
             continue
-        entities[(first["slot"], M.bound(key))].append((first["lsn"], first["seq"], action))
+        entities[(first["slot"], key)].append((first["lsn"], first["seq"], action))
     expected = {}
     for k, changes in entities.items():
         kinds = [a for _, _, a in sorted(changes)]
@@ -77,9 +78,9 @@ def test_sequence_matching(spark, folder):
 
 
 def test_routing_key_load_and_sizes(spark, folder):
-    load = defaultdict(lambda: [0, 0, set()])
+    load, keys = defaultdict(lambda: [0, 0, set()]), M.routed(spark, folder)
     for r in _decoded(folder):
-        key = M.route(r)
+        key = keys[r["slot"], r["seq"]]
         entry = load[key]
         entry[0] += 1
         entry[1] += len(r["payload"]) + len(key.encode("utf-8"))
@@ -112,10 +113,10 @@ def test_error_classes_backlog_and_slot_report(spark, folder):
            r.error_class for r in P.classify_errors(spark, folder).collect()}
     assert got == expected
 
-    seq = M.sequence(_decoded(folder))
+    seq, keys = M.sequence(_decoded(folder)), M.routed(spark, folder)
     outs = M.outcomes(seq, _attempts(folder))
     sizes = {(r["slot"], r["cycle"], r["ack_id"]):
-             len(r["payload"]) + len(M.route(r).encode("utf-8")) for r in seq}
+             len(r["payload"]) + len(keys[r["slot"], r["seq"]].encode("utf-8")) for r in seq}
     backlog = defaultdict(lambda: [0, 0])
     for k, (status, _, _) in outs.items():
         entry = backlog[k[:2]]

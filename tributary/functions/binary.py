@@ -30,5 +30,5 @@ def first_byte(frame: Column | str) -> Column:
 
 
 def pg_micros_to_timestamp(micros: Column | str) -> Column:
-    """Microseconds after 2000-01-01 UTC as a timestamp."""
-    return F.timestamp_micros(_col(micros) + F.lit(PG_EPOCH_OFFSET_MICROS))
+    """Microseconds after 2000-01-01 UTC as a timestamp; null when out of range."""
+    return F.timestamp_micros(F.try_add(_col(micros), F.lit(PG_EPOCH_OFFSET_MICROS)))

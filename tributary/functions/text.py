@@ -1,4 +1,7 @@
-"""Strict text-to-value conversions that never throw on dirty input."""
+"""Strict text-to-value conversions that never throw on dirty input.
+
+Patterns end in ``\\z``: ``$`` would also match before a final line break.
+"""
 
 from __future__ import annotations
 
@@ -6,15 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_WITH_EXPONENT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_WITH_EXPONENT = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # ISO date-time: date, 'T' or space, time, optional fraction, optional Z or +HH:MM / -HH:MM.
 ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 # Characters Python's str.strip() removes: Unicode white space plus the ASCII separators.
 PY_WHITESPACE = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
@@ -60,4 +63,4 @@ def utc_date(ts: Column | str) -> Column:
 
 def python_strip(c: Column | str) -> Column:
     """Remove leading and trailing white space the way Python's ``str.strip`` does."""
-    return F.regexp_replace(_col(c), rf"^{PY_WHITESPACE}+|{PY_WHITESPACE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{PY_WHITESPACE}+|{PY_WHITESPACE}+\z", "")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.binary import be_int64, first_byte, frame_tag, pg_micros_to_timestamp
+from tributary.functions.json_text import one_json_value
 from tributary.functions.lsn import lsn_to_text
 from tributary.operators.rows import keep_rows
 
@@ -122,8 +123,7 @@ def parse_changes(decoded: DataFrame) -> DataFrame:
     """
     text = F.col("payload").cast("string")
     stripped = F.regexp_replace(text, r"\n+$", "")
-    env = F.when(F.is_valid_utf8(text) & stripped.rlike(r"^[ \t\r\n]*\{")
-                 & stripped.rlike(r"\}[ \t\r\n]*$"), F.try_parse_json(stripped))
+    env = F.when(F.is_valid_utf8(text) & stripped.rlike(r"^[ \t\r\n]*\{"), one_json_value(stripped))
     out = decoded.withColumn("env", env).withColumn("is_object", F.col("env").isNotNull())
     out = out.withColumns({
         "action": _string_field("$.action"),

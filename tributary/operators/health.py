@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.functions.json_text import is_json_object
 from tributary.functions.text import decimal_text_to_double, numeric_text
 from tributary.operators.ordered import running
 from tributary.operators.rows import keep_rows
@@ -29,8 +30,8 @@ BODY_SCHEMA = T.StructType([
     T.StructField("inputRowsPerSecond", T.StringType()),
     T.StructField("processedRowsPerSecond", T.StringType()),
     T.StructField("durationMs", T.StringType()),
-    T.StructField("stateOperators", T.ArrayType(T.StringType())),
-    T.StructField("sources", T.ArrayType(T.StringType())),
+    T.StructField("stateOperators", T.StringType()),
+    T.StructField("sources", T.StringType()),
     T.StructField("exception", T.StringType()),
     T.StructField(_CORRUPT, T.StringType()),
 ])
@@ -44,10 +45,7 @@ def parse_body(records: DataFrame) -> DataFrame:
     """Adds ``b`` (the parsed body) and ``is_object``."""
     parsed = F.from_json(F.col("body"), BODY_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    body = F.col("body")
-    is_object = (F.col("b")[_CORRUPT].isNull() & F.col("b").isNotNull()
-                 & body.rlike(r"^[ \t\r\n]*\{") & body.rlike(r"\}[ \t\r\n]*$"))
-    return records.withColumn("b", parsed).withColumn("is_object", is_object)
+    return records.withColumn("b", parsed).withColumn("is_object", is_json_object(F.col("body")))
 
 
 def _rate(text: Column) -> Column:
@@ -55,7 +53,12 @@ def _rate(text: Column) -> Column:
 
 
 def _truncated(text: Column) -> Column:
-    return F.coalesce(numeric_text(text).cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(numeric_text(text).try_cast("long"), F.lit(0).cast("long"))
+
+
+def _items(text: Column) -> Column:
+    """Elements of a JSON list as texts; null when the text is no list."""
+    return F.from_json(text, "array<string>")
 
 
 def _json_field(text: Column, field: str) -> Column:
@@ -72,12 +75,12 @@ def progress_metrics(records: DataFrame, keep_raw_rates: bool = False) -> DataFr
     """
     p = parse_body(records.filter(F.col("event_type") == "progress"))
     b = F.col("b")
-    source_rates = F.transform(b["sources"],
+    source_rates = F.transform(_items(b["sources"]),
                                lambda s: _rate(_json_field(s, "inputRowsPerSecond")))
     raw_input = F.aggregate(F.coalesce(source_rates, F.array().cast("array<double>")),
                             F.lit(0.0), lambda acc, x: acc + x)
     raw_processed = _rate(b["processedRowsPerSecond"])
-    state_rows = F.transform(b["stateOperators"],
+    state_rows = F.transform(_items(b["stateOperators"]),
                              lambda s: _truncated(_json_field(s, "numRowsTotal")))
     out = p.select(
         b["name"].alias("query_name"),

@@ -39,21 +39,12 @@ def estimated_size_bytes(df: DataFrame) -> int | None:
         return None
 
 
-ROW_ID = "_row_id"
-
-
-def with_row_ids(df: DataFrame) -> DataFrame:
-    """Number rows where they are read. Call on a scan (before any shuffle): the ids then
-    depend only on the input files, so a recomputed partition gets the same ids."""
-    return df.withColumn(ROW_ID, F.monotonically_increasing_id())
-
-
 def _salt(df: DataFrame, matchable: Column) -> Column:
-    """0 for rows that can match; otherwise a value from 1 to ``UNMATCHABLE_SPREAD`` that
-    differs between neighbouring rows, even between identical copies. Uses the row ids of
-    :func:`with_row_ids` when present."""
-    ids = F.col(ROW_ID) if ROW_ID in df.columns else F.monotonically_increasing_id()
-    spread = F.pmod(ids, F.lit(UNMATCHABLE_SPREAD)) + 1
+    """0 for rows that can match; otherwise a value from 1 to ``UNMATCHABLE_SPREAD``.
+
+    It is a hash of the row's own columns, so it works on streams and a retried task gives
+    every row the same value again."""
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(UNMATCHABLE_SPREAD)) + 1
     return F.when(matchable, F.lit(0).cast("long")).otherwise(spread)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tributary.functions.json_text import number_as_written, one_json_value
 from tributary.functions.text import python_strip
 from tributary.sources.sinks import hadoop_fs, read_text, write_text
 
@@ -22,8 +23,6 @@ LEDGER_FIELDS = ("transaction_id", "customer_id", "amount", "event_time",
                  "currency", "channel", "memo")
 
 _CORRUPT = "_corrupt_line"
-# A JSON number token as written.
-_NUMBER_TOKEN = r"(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)"
 
 
 def text_schema(fields: Sequence[str]) -> T.StructType:
@@ -34,10 +33,10 @@ def _as_written(line: Column, field: str, parsed: Column) -> Column:
     """Text of a top-level JSON number exactly as written; otherwise the parsed text.
 
     Spark renders numbers read into a string field in its own form (``101.50`` becomes
-    ``101.5``). When the parsed value looks numeric, the token after ``"field":`` is taken
-    from the line and used if it denotes the same number.
+    ``101.5``). When the parsed value looks numeric, the top-level number is taken from the
+    line and used if it denotes the same value.
     """
-    token = F.regexp_extract(line, rf'"{field}"\s*:\s*{_NUMBER_TOKEN}\s*[,}}\s]', 1)
+    token = number_as_written(line, field)
     same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
     looks_numeric = parsed.rlike(r"^-?([0-9]|Infinity)")
     return F.when(looks_numeric & same, token).otherwise(parsed)
@@ -51,13 +50,11 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     parsed = F.from_json(line, schema, {"mode": "PERMISSIVE",
                                         "columnNameOfCorruptRecord": _CORRUPT})
     opens = line.rlike(r"^[ \t\r\n]*\{")
-    # Spark's parsers stop after the first JSON value; text after the closing brace makes
-    # the line malformed, as it does for a strict JSON reader.
-    closes = line.rlike(r"\}[ \t\r\n]*$")
+    is_json = one_json_value(line).isNotNull()
     kind = (
         F.when(line.isNull() | (python_strip(line) == ""), F.lit("empty"))
-        .when(parsed[_CORRUPT].isNull() & opens & closes, F.lit("object"))
-        .when(~opens & F.try_parse_json(line).isNotNull(), F.lit("not_object"))
+        .when(opens & is_json, F.lit("object"))
+        .when(is_json, F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
     out = lines.withColumn("_parsed", parsed).withColumn("line_kind", kind)
