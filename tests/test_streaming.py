@@ -12,7 +12,7 @@ from tributary.operators import health as H
 from tributary.plans import changelog as CP
 from tributary.plans import enrichment as EP
 from tributary.plans import ledger as LP
-from tributary.sources.sinks import KeyedTable
+from tributary.sources.sinks import KeyedTable, append_batch
 from tributary.streaming import cdc_capture, enrichment_job, ledger_job
 
 
@@ -81,6 +81,27 @@ def test_upsert_sink_replay_is_a_no_op(spark, scratch_dir):
                                             (None, "m")], key=str)
 
 
+def test_a_new_checkpoint_keeps_what_earlier_runs_wrote(spark, scratch_dir):
+    target, source = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "in")
+    table = KeyedTable(target, ["k"], buckets=2)
+
+    def run(checkpoint: str) -> None:
+        def handle(batch, batch_id):
+            append_batch(batch, target + "-log", batch_id)
+            table.upsert(batch, batch_id)
+
+        (spark.readStream.schema("k long, v string").parquet(source).writeStream.foreachBatch(handle)
+         .option("checkpointLocation", os.path.join(scratch_dir, checkpoint)).trigger(availableNow=True)
+         .start().awaitTermination())
+
+    spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string").write.parquet(source)
+    run("first")
+    spark.createDataFrame([(2, "B"), (3, "c")], "k long, v string").coalesce(1).write.mode("overwrite").parquet(source)
+    run("second")
+    assert _bag(table.read(spark)) == _bag(spark.createDataFrame([(1, "a"), (2, "B"), (3, "c")], "k long, v string"))
+    assert spark.read.parquet(target + "-log").count() == 4
+
+
 def _stream_inputs(spark, folder, scratch_dir):
     """Each input folder gets its table, then two far-future rows (made up for the test,
     with keys matching nothing) that push the watermarks past every real row."""

@@ -1,10 +1,13 @@
 """Sinks: appends and a keyed upsert table for micro-batches.
 
 :class:`KeyedTable` keeps a Parquet table with one row per key under a folder. Rows are
-hash-bucketed by key; a batch rewrites only the buckets it touches into a folder named by
-its batch id, then commits a small manifest (bucket -> batch id). A batch id at or below
-the last committed one is skipped, so a replayed micro-batch leaves the table unchanged,
-and a path being read is never overwritten.
+hash-bucketed by key; a batch rewrites only the buckets it touches into a folder of a new
+version, then commits a small manifest (bucket -> version). A path being read is never
+overwritten.
+
+Batches are recognised by the streaming query that writes them and its batch id. A replayed
+micro-batch leaves a table unchanged, while a query with a new checkpoint, whose ids start
+again at 0, adds to what is there.
 """
 
 from __future__ import annotations
@@ -22,6 +25,12 @@ from tributary.session import path_join
 _BUCKET = "_bucket"
 
 
+def current_writer(spark: SparkSession) -> str:
+    """Id of the streaming query whose batch is being handled; it lives as long as the
+    query's checkpoint. Empty outside of streams."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -58,9 +67,10 @@ class KeyedTable:
     """An upsert target keyed by ``keys``: insert new keys, replace all columns of existing
     ones, never delete. Rows with a null key never match and are always inserted.
 
-    Layout: ``v=<batch>/_bucket=<b>/`` data folders, ``_unkeyed/v=<batch>/`` folders of
-    rows with a null key, and ``_manifests/v=<batch>.json``, each manifest mapping every
-    bucket to the batch folder holding its current rows and listing the unkeyed folders.
+    Layout: ``v=<version>/_bucket=<b>/`` data folders, ``_unkeyed/v=<version>/`` folders of
+    rows with a null key, and ``_manifests/v=<version>.json``, each manifest mapping every
+    bucket to the version holding its current rows, listing the unkeyed folders, and giving
+    the last batch id of every query that wrote to the table.
 
     Rows are bucketed by a hash of ``bucket_by`` (a subset of the keys, all keys by
     default). Choose columns that new batches touch few values of, such as a date, so
@@ -88,18 +98,18 @@ class KeyedTable:
         return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
 
     def last_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        versions = self.versions(spark)
-        if before is not None:
-            versions = [v for v in versions if v < before]
-        return versions[-1] if versions else None
-
-    def manifest(self, spark: SparkSession, version: int) -> dict[int, int]:
-        return self._manifest(spark, version)[0]
-
-    def _manifest(self, spark: SparkSession, version: int) -> tuple[dict[int, int], list[int]]:
+        """The last version, or the last one without batch ``before`` of the current query."""
+        writer = current_writer(spark)
+        for version in reversed(self.versions(spark)):
+            if before is None or self._manifest(spark, version)[2].get(writer, -1) < before:
+                return version
+        return None
+
+    def _manifest(self, spark: SparkSession, version: int
+                  ) -> tuple[dict[int, int], list[int], dict[str, int]]:
         text = json.loads(read_text(spark, path_join(self.manifests, f"v={version}.json")))
         buckets = {int(b): int(v) for b, v in text["buckets"].items()}
-        return buckets, [int(v) for v in text.get("unkeyed", [])]
+        return buckets, [int(v) for v in text["unkeyed"]], text["batches"]
 
     def _paths(self, mapping: dict[int, int], buckets=None) -> list[str]:
         return [path_join(self.path, f"v={v}", f"{_BUCKET}={b}")
@@ -111,7 +121,7 @@ class KeyedTable:
         version = self.last_version(spark, before)
         if version is None:
             return None
-        buckets, unkeyed = self._manifest(spark, version)
+        buckets, unkeyed, _ = self._manifest(spark, version)
         paths = self._paths(buckets) + [path_join(self.path, "_unkeyed", f"v={v}")
                                         for v in unkeyed]
         reader = spark.read.schema(schema) if schema is not None else spark.read
@@ -119,16 +129,18 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int, order_by: Sequence[str] | None = None,
                unique_keys: bool = False) -> bool:
-        """Apply one batch; returns False when the batch id was already committed.
+        """Apply one batch; returns False when this query already committed the batch id.
 
         Within the batch one row per key is kept: the greatest by ``order_by`` (all columns
         when not given). ``unique_keys`` declares that the batch has one row per key (as
         an update-mode aggregation emits), which skips that step.
         """
         spark = batch.sparkSession
-        last = self.last_version(spark)
-        if last is not None and batch_id <= last:
+        last, writer = self.last_version(spark), current_writer(spark)
+        previous, unkeyed, batches = ({}, [], {}) if last is None else self._manifest(spark, last)
+        if batch_id <= batches.get(writer, -1):
             return False
+        version = 0 if last is None else last + 1
         columns = batch.columns
         order = list(order_by or [c for c in columns if c not in self.keys])
         rest = [c for c in columns if c not in self.keys]
@@ -145,7 +157,6 @@ class KeyedTable:
         nulls = batch.filter(~has_key).withColumn(_BUCKET, F.lit(-1).cast("long"))
         tagged = keyed.select(*columns).withColumn(_BUCKET, self._bucket()) \
             .unionByName(nulls).persist()
-        previous, unkeyed = ({}, []) if last is None else self._manifest(spark, last)
         try:
             tags = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
             touched = [t for t in tags if t >= 0]
@@ -161,22 +172,23 @@ class KeyedTable:
                     kept = old.join(incoming.select(*self.keys), self.keys, "left_anti")
                     merged = kept.unionByName(incoming)
                 merged.write.mode("overwrite").partitionBy(_BUCKET) \
-                    .parquet(path_join(self.path, f"v={batch_id}"))
+                    .parquet(path_join(self.path, f"v={version}"))
             if -1 in tags:
                 tagged.filter(F.col(_BUCKET) < 0).drop(_BUCKET).write.mode("overwrite") \
-                    .parquet(path_join(self.path, "_unkeyed", f"v={batch_id}"))
-                unkeyed = unkeyed + [batch_id]
+                    .parquet(path_join(self.path, "_unkeyed", f"v={version}"))
+                unkeyed = unkeyed + [version]
         finally:
             tagged.unpersist()
-        mapping = {**previous, **{b: batch_id for b in touched}}
-        write_text(spark, path_join(self.manifests, f"v={batch_id}.json"),
-                   json.dumps({"version": batch_id,
+        mapping = {**previous, **{b: version for b in touched}}
+        write_text(spark, path_join(self.manifests, f"v={version}.json"),
+                   json.dumps({"version": version, "batches": {**batches, writer: batch_id},
                                "buckets": {str(b): v for b, v in sorted(mapping.items())},
                                "unkeyed": unkeyed}))
         return True
 
 
 def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Append a micro-batch exactly once: the batch lands in its own ``batch=<id>`` folder,
-    which a replay overwrites with the same rows instead of adding them again."""
-    batch.write.mode("overwrite").parquet(path_join(path, f"batch={batch_id}"))
+    """Append a micro-batch exactly once: it lands in a folder named for its streaming query
+    and batch id, which a replay overwrites with the same rows instead of adding them."""
+    name = f"batch={current_writer(batch.sparkSession) or 'batch'}-{batch_id}"
+    batch.write.mode("overwrite").parquet(path_join(path, name))
