@@ -1,7 +1,9 @@
-"""Connected components of a graph given as a table of links."""
+"""Connected components of a graph given as a table of links, and roots of trees."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,24 @@ def connected_components(links: DataFrame) -> DataFrame:
         mark = now
     roots = edges.select("v").distinct().select(F.col("v").alias("node"), F.col("v").alias("root"))
     return edges.select(F.col("u").alias("node"), F.col("v").alias("root")).unionByName(roots)
+
+
+def tree_roots(links: DataFrame) -> DataFrame:
+    """(node, root) for each node of ``links`` (columns node, up), a table of trees.
+
+    Each node has one row and ``up`` leads to no circle. Every pass doubles the distance that a
+    node has climbed, and nodes at their root take no further part, so a tree of depth d takes
+    about log2(d) passes over ever fewer rows.
+    """
+    parents = links.select(F.col("node").alias("up"), F.lit(True).alias("has_up"))
+    moved = written(links.join(parents, "up", "left").select("node", "up", F.col("has_up").isNull().alias("done")), "roots")
+    tables = []
+    while True:
+        tables.append(moved.where("done"))
+        climbing = moved.where("not done")
+        if climbing.isEmpty():
+            return reduce(DataFrame.unionByName, tables).select("node", F.col("up").alias("root"))
+        above = reduce(DataFrame.unionByName, tables, climbing).select(
+            F.col("node").alias("up"), F.col("up").alias("next"), "done")
+        moved = written(climbing.select("node", "up").join(above, "up").select(
+            "node", F.col("next").alias("up"), "done"), "roots")
