@@ -3,9 +3,14 @@ enrichment jobs, fed several files one micro-batch at a time."""
 
 from __future__ import annotations
 
+import json
 import os
+import time
+from dataclasses import replace
 from datetime import datetime, timezone
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tributary.operators import health as H
@@ -53,6 +58,46 @@ def test_ledger_job_equals_batch_and_resumes(spark, sf001, scratch_dir):
     assert _bag(quarantined) == _bag(LP.rejected_landing_lines(spark, sf001))
 
 
+def _eventually(check, seconds=90):
+    """Whether ``check`` holds before the time is up; tables may not exist at first."""
+    end = time.monotonic() + seconds
+    while time.monotonic() < end:
+        try:
+            if check():
+                return True
+        except AnalysisException:
+            pass
+        time.sleep(1)
+    return False
+
+
+def test_running_ledger_job_keeps_the_summary_current(spark, scratch_dir):
+    landing, target = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "ledger")
+
+    def land(number):
+        line = json.dumps({"transaction_id": f"t{number}", "customer_id": "c", "amount": 5,
+                           "event_time": "2024-03-04T10:00:00Z"})  # made up for the test
+        spark.createDataFrame([(f"f{number}", 1, datetime(2024, 3, 5), line)], ledger_job.LANDING_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(landing)
+
+    def counted():
+        return [r.transaction_count for r in ledger_job.read_summary(spark, paths.final).collect()]
+
+    land(1)
+    paths, queries = ledger_job.start_ledger_job(spark, landing, target, every="1 second")
+    try:
+        assert _eventually(lambda: counted() == [1])
+        land(2)
+        assert _eventually(lambda: counted() == [2])
+        assert all(q.isActive for q in queries)
+    finally:
+        for q in queries:
+            q.stop()
+    land(3)
+    ledger_job.run_ledger_job(spark, landing, target)
+    assert counted() == [3]
+
+
 def test_capture_job_numbers_across_batches(spark, sf001, scratch_dir):
     frames = CP.frames(spark, sf001).withColumn("_part", F.floor(F.col("seq") / 400))
     folder = os.path.join(scratch_dir, "frames")
@@ -140,6 +185,40 @@ def test_enrichment_append_job_equals_batch(spark, sf0001, scratch_dir):
     assert H.progress_metrics(events).count() == events.filter("event_type = 'progress'").count()
 
 
+@pytest.mark.parametrize("release", [True, False])
+def test_running_append_job_records_events_and_releases_rows_when_idle(spark, scratch_dir, release):
+    """Two facts without a session: the later one moves the watermark past the earlier one's
+    window, but only a batch without input can release it, as nothing else arrives."""
+    day = [datetime(2024, 3, d, tzinfo=timezone.utc) for d in (4, 6)]
+    rows = {"facts": ("event_id long, event_ts timestamp, user_id long, customer_id long, product_id long, "
+                      "metric_value double, arrived_at timestamp", [(i, t, 1, None, None, 1.0, t) for i, t in enumerate(day)]),
+            "sessions": ("user_id long, session_id long, session_ts timestamp, session_channel string, "
+                         "arrived_at timestamp", [(2, 1, day[1], "web", day[1])]),
+            "attributions": ("event_id long, campaign_id long, attribution_ts timestamp, arrived_at timestamp",
+                             [(9, 1, day[1], day[1])])}
+    streams = []
+    for name, (schema, values) in rows.items():
+        folder = os.path.join(scratch_dir, name)
+        spark.createDataFrame(values, schema).coalesce(1).write.parquet(folder)
+        streams.append(spark.readStream.schema(schema).parquet(folder))
+    customers = spark.createDataFrame([], "customer_id long, customer_segment string, customer_status string")
+    products = spark.createDataFrame([], "product_id long, product_category string, product_family string, list_price double")
+    target, records = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "records")
+    config = replace(enrichment_job.DEFAULT_CONFIG, trigger_seconds=1, shuffle_partitions=2, emit_idle_outer_rows=release)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    query = enrichment_job.run_append_job(spark, *streams, customers, products, target, os.path.join(scratch_dir, "ck"),
+                                          records, config, available_now=False)
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == before
+        assert _eventually(lambda: spark.read.parquet(records).where("event_type = 'progress'").count() > 0)
+        released = _eventually(lambda: spark.read.parquet(target).count() == 1, 60 if release else 8)
+        assert released == release
+        assert query.isActive
+    finally:
+        query.stop()
+    assert _eventually(lambda: spark.read.parquet(records).where("event_type = 'terminated'").count() == 1)
+
+
 def test_enrichment_upsert_job_keeps_one_row_per_event(spark, sf0001, scratch_dir):
     target = os.path.join(scratch_dir, "upserted")
     enrichment_job.run_upsert_job(spark, *_stream_inputs(spark, sf0001, scratch_dir),

@@ -195,7 +195,7 @@ def delivery_outcomes(records: DataFrame, attempts: DataFrame,
 
     The first attempt that decides wins: a success; else a permanent failure; else a
     retriable failure at the last allowed attempt. One group-by over the attempt log finds
-    it as the minimum of ``(attempt, rank)`` over deciding rows.
+    it as the minimum of ``(attempt, rank)`` over deciding rows, which repeated rows do not change.
     """
     failure = is_failure()
     permanent = is_permanent()
@@ -203,8 +203,7 @@ def delivery_outcomes(records: DataFrame, attempts: DataFrame,
     rank = (F.when(~failure, 0)
             .when(permanent & call, 1).when(permanent, 2)
             .when(F.col("attempt") >= max_attempts, F.when(call, 3).otherwise(4)))
-    per_record = (attempts.select(*ATTEMPT_COLUMNS).distinct()
-                  .withColumn("_rank", rank)
+    per_record = (attempts.withColumn("_rank", rank)
                   .groupBy("slot", "cycle", "ack_id")
                   .agg(F.min(F.when(F.col("_rank").isNotNull(),
                                     F.struct("attempt", "_rank"))).alias("_decided"),

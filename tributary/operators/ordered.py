@@ -30,8 +30,9 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
     in an arbitrary but single order. Ranges are cut on ``range_on`` (default: the first
     order column), in steps of ``range_rows``; it must not decrease along ``order``.
 
-    The windowed rows are read twice (for the range totals and for the result); both reads
-    share one shuffle. With ``materialize`` they are checkpointed to the session's
+    Rows are shuffled and sorted once, by range. The range totals come from a group-by of its
+    own, which reads ``df`` again but combines before it shuffles, so only a row per range and
+    task moves. With ``materialize`` the sorted rows are checkpointed to the session's
     checkpoint folder first, which cuts the lineage: use it when calls are chained, so the
     plan does not double with every step and a lost executor does not recompute them all.
     """
@@ -41,25 +42,22 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
     order_cols = [order] if isinstance(order, str) else list(order)
     cut = F.col(order_cols[0]) if range_on is None else range_on
     ranged = df.withColumns(values).withColumn("_range", F.floor(cut / F.lit(range_rows)))
-    # One window pass per range gives both the running values and the range totals, so
-    # the input is shuffled once; the totals feed a small table of one row per range.
     in_range = Window.partitionBy(*keys, "_range").orderBy(*order_cols)
     upto = in_range.rowsBetween(Window.unboundedPreceding,
                                 Window.currentRow if inclusive else -1)
-    whole = in_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     windowed = ranged.withColumns({
         **{f"_in_{n}": F.sum(f"_v_{n}").over(upto) for n in sums},
         **{f"_in_{n}": F.max(f"_v_{n}").over(upto) for n in maxes},
-        **{f"_all_{n}": F.sum(f"_v_{n}").over(whole) for n in sums},
-        **{f"_all_{n}": F.max(f"_v_{n}").over(whole) for n in maxes},
-        "_first": F.row_number().over(in_range) == 1,
     })
     if materialize:
         shared_folder(df.sparkSession)
         windowed = windowed.checkpoint()
+    totals = (windowed if materialize else ranged).groupBy(*keys, "_range").agg(
+        *[F.sum(f"_v_{n}").alias(f"_all_{n}") for n in sums],
+        *[F.max(f"_v_{n}").alias(f"_all_{n}") for n in maxes])
     before = Window.partitionBy(*keys).orderBy("_range") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = windowed.filter("_first").select(
+    offsets = totals.select(
         *keys, "_range",
         *[F.coalesce(F.sum(f"_all_{n}").over(before), F.lit(0)).alias(f"_ps_{n}")
           for n in sums],
@@ -68,7 +66,6 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
         **{n: F.coalesce(F.col(f"_in_{n}"), F.lit(0)) + F.col(f"_ps_{n}") for n in sums},
         **{n: F.greatest(F.col(f"_in_{n}"), F.col(f"_pm_{n}")) for n in maxes},
     })
-    helpers = ["_range", "_first", *values,
-               *[f"_{p}_{n}" for p in ("in", "all") for n in (*sums, *maxes)],
+    helpers = ["_range", *values, *[f"_in_{n}" for n in (*sums, *maxes)],
                *[f"_ps_{n}" for n in sums], *[f"_pm_{n}" for n in maxes]]
     return out.drop(*helpers)

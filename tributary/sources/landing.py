@@ -64,28 +64,6 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     }).drop("_parsed")
 
 
-def infer_landing_schema(spark: SparkSession, lines: DataFrame, schema_file: str,
-                         line_col: str = "line") -> str:
-    """Infer the JSON schema of landed lines once and remember it in ``schema_file``.
-
-    The schema is merged over all object lines by a distributed aggregate and stored as
-    text. Later runs read the remembered schema instead of scanning again, so a stream
-    keeps the columns it started with. The ledger fields themselves are always read as
-    text.
-    """
-    fs, path = hadoop_fs(spark, schema_file)
-    if fs.exists(path):
-        return read_text(spark, schema_file)
-    row = (lines.where(F.ltrim(F.col(line_col)).startswith("{"))
-           .select(F.try_parse_json(F.col(line_col)).alias("v"))
-           .where(F.col("v").isNotNull())
-           .agg(F.expr("schema_of_variant_agg(v)").alias("schema"))
-           .first())
-    schema = row["schema"] if row and row["schema"] else "OBJECT<>"
-    write_text(spark, schema_file, schema)
-    return schema
-
-
 def stream_json_files(spark: SparkSession, path: str, schema_file: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Incremental scan of JSON-lines files under ``path``: each new file is read once.

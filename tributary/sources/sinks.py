@@ -189,6 +189,10 @@ class KeyedTable:
 
 def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     """Append a micro-batch exactly once: it lands in a folder named for its streaming query
-    and batch id, which a replay overwrites with the same rows instead of adding them."""
-    name = f"batch={current_writer(batch.sparkSession) or 'batch'}-{batch_id}"
-    batch.write.mode("overwrite").parquet(path_join(path, name))
+    and batch id. A replay leaves a finished folder as it is, so a stream that reads the table
+    meets no new files with old rows, and writes an unfinished one again."""
+    writer = current_writer(batch.sparkSession)
+    folder = path_join(path, f"batch={writer or 'batch'}-{batch_id}")
+    fs, finished = hadoop_fs(batch.sparkSession, path_join(folder, "_SUCCESS"))
+    if not (writer and fs.exists(finished)):
+        batch.write.mode("overwrite").parquet(folder)

@@ -22,6 +22,10 @@ from tributary.operators.enrichment import (
 from tributary.sources.sinks import KeyedTable
 from tributary.streaming.listener import RecordingListener
 
+# Width of the time buckets over which the sessions and facts of one user spread.
+SESSION_BUCKET_SECONDS = 300
+
+
 def _interval(seconds: float) -> str:
     return f"INTERVAL {int(seconds * 1000)} MILLISECONDS"
 
@@ -69,10 +73,23 @@ def enriched_stream(facts: DataFrame, sessions: DataFrame, attributions: DataFra
     a = attributions.select("event_id", *ATTRIBUTION_COLUMNS) \
         .withWatermark("attribution_ts", f"{config.attribution_watermark} seconds")
 
+    # Both sides also match on a time bucket, so the state of a busy user spreads over many
+    # partitions. A session is copied into each bucket its window touches (at most two). Facts
+    # without a user match nothing and spread by event.
     w = config.session_window
+    width = int(max(SESSION_BUCKET_SECONDS, 2 * w) * 1_000_000)
+    reach = int(w * 1_000_000)
+    session_us = F.unix_micros("session_ts")
+    buckets = F.sequence(F.floor((session_us - reach) / width), F.floor((session_us + reach) / width))
+    f = f.withColumn("bucket", F.floor(F.unix_micros("event_ts") / width)).withColumn(
+        "spread", F.when(F.col("user_id").isNull(), F.xxhash64(*FACT_COLUMNS)).otherwise(F.lit(0)))
+    s = s.where("user_id IS NOT NULL AND session_ts IS NOT NULL").select(
+        F.col("user_id").alias("s_user_id"), *SESSION_COLUMNS, F.explode(buckets).alias("s_bucket"),
+        F.lit(0).cast("long").alias("s_spread"))
     fs = f.alias("f").join(
-        s.select(F.col("user_id").alias("s_user_id"), *SESSION_COLUMNS).alias("s"),
-        F.expr(f"f.user_id = s.s_user_id AND s.session_ts BETWEEN "
+        s.alias("s"),
+        F.expr(f"f.user_id = s.s_user_id AND f.bucket = s.s_bucket AND f.spread = s.s_spread "
+               f"AND s.session_ts BETWEEN "
                f"f.event_ts - {_interval(w)} AND f.event_ts + {_interval(w)}"),
         "leftOuter")
     fs = fs.select(*[F.col(f"f.{c}") for c in FACT_COLUMNS], "session_id",
@@ -91,8 +108,17 @@ def enriched_stream(facts: DataFrame, sessions: DataFrame, attributions: DataFra
     return enriched.withColumn("processed_at", F.current_timestamp()).select(*ENRICHED_COLUMNS)
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, config: EnrichmentConfig,
-           available_now: bool):
+def _start(spark: SparkSession, writer, config: EnrichmentConfig):
+    """Start a query under the job's settings. It keeps them; the session gets its own back."""
+    previous = apply_runtime_settings(spark, config)
+    try:
+        return writer.start()
+    finally:
+        restore(spark, previous)
+
+
+def _writer(df: DataFrame, name: str, checkpoint: str, config: EnrichmentConfig,
+            available_now: bool):
     writer = (df.writeStream.queryName(name).option("checkpointLocation", checkpoint)
               .outputMode("append"))
     if available_now:
@@ -111,7 +137,6 @@ def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
     several rows keeps one of them. Replayed batches are recognised by id and skipped.
     Returns the started query (already finished when ``available_now``).
     """
-    previous = apply_runtime_settings(spark, config)
     table = KeyedTable(target, ["event_id"], buckets=16)
     stream = enriched_stream(facts, sessions, attributions, customers, products, config)
 
@@ -124,13 +149,10 @@ def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
         finally:
             batch.unpersist()
 
-    query = _start(stream, "enrichment_upsert", checkpoint, config, available_now) \
-        .foreachBatch(upsert).start()
+    query = _start(spark, _writer(stream, "enrichment_upsert", checkpoint, config, available_now)
+                   .foreachBatch(upsert), config)
     if available_now:
-        try:
-            query.awaitTermination()
-        finally:
-            restore(spark, previous)
+        query.awaitTermination()
     return query
 
 
@@ -146,22 +168,22 @@ def run_append_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
 
     The file sink commits each batch once through its log, so a restart from the checkpoint
     adds no duplicates. Start, progress and termination events of the query are recorded
-    at ``records_path``.
+    at ``records_path``, once per trigger interval while it runs.
     """
-    previous = apply_runtime_settings(spark, config)
     listener = RecordingListener(records_path)
     spark.streams.addListener(listener)
     stream = enriched_stream(facts, sessions, attributions, customers, products, config) \
         .select(*SIMPLE_COLUMNS)
     try:
-        query = (_start(stream, "enrichment_append", checkpoint, config, available_now)
-                 .format("parquet").option("path", target).start())
-        if available_now:
+        query = _start(spark, _writer(stream, "enrichment_append", checkpoint, config, available_now)
+                       .format("parquet").option("path", target), config)
+    except Exception:
+        spark.streams.removeListener(listener)
+        raise
+    records = listener.follow(spark, query, config.trigger_seconds)
+    if available_now:
+        try:
             query.awaitTermination()
-            listener.wait_for_termination(query.runId)
-    finally:
-        if available_now:
-            spark.streams.removeListener(listener)
-            listener.flush(spark)
-            restore(spark, previous)
+        finally:
+            records.join()
     return query

@@ -6,7 +6,7 @@ customer dropped) -> final customer/day summary kept by a stateful aggregation.
 
 One checkpointed query parses each landed file once and writes the raw, quarantine, base
 and staging tables and the rule counts of that micro-batch; writes go into per-batch
-folders, so a replayed batch rewrites the same folder instead of adding rows twice. A
+folders, so a replayed batch adds no rows twice. A
 second query streams the staging table into a stateful aggregation whose state never
 expires, so late rows revise their day; its results are upserted into the final table
 keyed by (customer_id, event_date).
@@ -19,12 +19,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators import ledger as L
 from tributary.operators.quality import rule_report
 from tributary.session import ensure_job_settings, job_folder, path_join
-from tributary.sources.landing import classify_and_parse, infer_landing_schema
-from tributary.sources.sinks import KeyedTable, append_batch
+from tributary.sources.landing import classify_and_parse
+from tributary.sources.sinks import KeyedTable, append_batch, hadoop_fs
 from tributary.sources.tables import spread
 
 LANDING_SCHEMA = T.StructType([
@@ -45,6 +46,14 @@ class LedgerPaths:
             raise AttributeError(name)
         return path_join(self.root, name)
 
+    @property
+    def layers_checkpoint(self) -> str:
+        return path_join(self.root, "_checkpoints", "layers")
+
+    @property
+    def final_checkpoint(self) -> str:
+        return path_join(self.root, "_checkpoints", "final")
+
 
 def _stream(spark: SparkSession, source: str, schema: T.StructType,
             max_files: int | None, base_path: str | None = None) -> DataFrame:
@@ -56,15 +65,16 @@ def _stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
-def _run(df: DataFrame, name: str, checkpoint: str, handler=None, output_mode: str = "append",
-         trigger: dict | None = None) -> None:
-    writer = (df.writeStream.queryName(name).outputMode(output_mode)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.foreachBatch(handler).start()
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+def _start(df: DataFrame, name: str, checkpoint: str, handler, output_mode: str,
+           trigger: dict | None) -> StreamingQuery:
+    return (df.writeStream.queryName(name).outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(handler).start())
+
+
+def _object_rows(parsed: DataFrame) -> DataFrame:
+    return (parsed.filter(F.col("line_kind") == "object")
+            .withColumn("ingested_at", F.col("arrived_at")).select(*L.RAW_COLUMNS))
 
 
 def _counts(batch: DataFrame, rules, batch_id: int) -> DataFrame:
@@ -72,33 +82,65 @@ def _counts(batch: DataFrame, rules, batch_id: int) -> DataFrame:
 
 
 def run_ledger_job(spark: SparkSession, landing_source: str, target: str,
-                   landing_base_path: str | None = None, max_files_per_trigger: int | None = 1,
-                   trigger: dict | None = None) -> LedgerPaths:
+                   landing_base_path: str | None = None,
+                   max_files_per_trigger: int | None = 1) -> LedgerPaths:
     """Run every layer over the landed files under ``landing_source`` (a folder or glob).
 
-    With the default ``availableNow`` trigger each layer processes what is available and
-    stops; pass ``{"processingTime": "5 seconds"}`` to keep running. A second call with the
-    same ``target`` resumes from the checkpoints and reads each landed file only once.
+    Each layer processes what is available and stops. A second call with the same ``target``
+    resumes from the checkpoints and reads each landed file only once.
     """
-    ensure_job_settings(spark)
     paths = LedgerPaths(target)
-    checkpoints = LedgerPaths(path_join(target, "_checkpoints"))
-    landing = _stream(spark, landing_source, LANDING_SCHEMA, max_files_per_trigger,
-                      landing_base_path)
+    landing = _landing_stream(spark, landing_source, landing_base_path, max_files_per_trigger)
+    start_layers(landing, paths).awaitTermination()
+    start_summary(_staged_stream(landing, paths), paths.final, paths.final_checkpoint).awaitTermination()
+    return paths
+
 
-    if landing_base_path is None:
-        sample = spark.read.schema(LANDING_SCHEMA).parquet(landing_source)
-    else:
-        sample = spark.read.schema(LANDING_SCHEMA).option("basePath", landing_base_path) \
-            .parquet(landing_source)
-    infer_landing_schema(spark, spread(sample), path_join(target, "_schema", "landing.txt"))
+def start_ledger_job(spark: SparkSession, landing_source: str, target: str,
+                     landing_base_path: str | None = None, max_files_per_trigger: int | None = None,
+                     every: str = "5 seconds") -> tuple[LedgerPaths, list[StreamingQuery]]:
+    """Keep every layer current: both queries run side by side, with a batch ``every`` so often.
+
+    Returns the paths of the tables and the two running queries, which the caller watches and
+    stops. A later call with the same ``target`` (of this function or of :func:`run_ledger_job`)
+    goes on from there.
+    """
+    paths = LedgerPaths(target)
+    trigger = {"processingTime": every}
+    landing = _landing_stream(spark, landing_source, landing_base_path, max_files_per_trigger)
+    layers = start_layers(landing, paths, trigger)
+    try:
+        final = start_summary(_staged_stream(landing, paths), paths.final, paths.final_checkpoint, trigger)
+    except Exception:
+        layers.stop()
+        raise
+    return paths, [layers, final]
+
+
+def _landing_stream(spark: SparkSession, source: str, base_path: str | None, max_files: int | None) -> DataFrame:
+    ensure_job_settings(spark)
+    return _stream(spark, source, LANDING_SCHEMA, max_files, base_path)
+
+
+def _staged_stream(landing: DataFrame, paths: LedgerPaths) -> DataFrame:
+    """The staging table as a stream, also before its first row. It takes all new files at
+    once, so its micro-batches follow the landing batches."""
+    spark = landing.sparkSession
+    fs, folder = hadoop_fs(spark, paths.staging)
+    fs.mkdirs(folder)
+    rows = L.stage_columns(L.type_transactions(_object_rows(classify_and_parse(landing))))
+    # The batch folders give a column, which a stream must know before the first one exists.
+    return _stream(spark, paths.staging, rows.withColumn("batch", F.lit("")).schema, None)
+
+
+def start_layers(landing: DataFrame, paths: LedgerPaths, trigger: dict | None = None) -> StreamingQuery:
+    """Start the query that writes every table from raw lines to staged rows."""
 
     def layers_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = classify_and_parse(spread(batch)).persist()
         staged = None
         try:
-            raw = (parsed.filter(F.col("line_kind") == "object")
-                   .withColumn("ingested_at", F.col("arrived_at")).select(*L.RAW_COLUMNS))
+            raw = _object_rows(parsed)
             append_batch(raw, paths.raw, batch_id)
             rejects = (parsed.filter(F.col("line_kind") != "object")
                        .select("source_file", "line_no", F.col("line_kind").alias("reason"),
@@ -120,18 +162,11 @@ def run_ledger_job(spark: SparkSession, landing_source: str, target: str,
                 staged.unpersist()
             parsed.unpersist()
 
-    _run(landing, "ledger_layers", checkpoints.layers, layers_batch, trigger=trigger)
-
-    staged_schema = spark.read.parquet(paths.staging).drop("batch").schema
-    # Each run of the layers query adds one folder of staging files; the summary takes all
-    # new files at once, so its micro-batches follow the landing batches.
-    run_summary_stream(_stream(spark, paths.staging, staged_schema, None),
-                       paths.final, checkpoints.final, trigger=trigger)
-    return paths
+    return _start(landing, "ledger_layers", paths.layers_checkpoint, layers_batch, "append", trigger)
 
 
-def run_summary_stream(staged: DataFrame, final_path: str, checkpoint: str,
-                       trigger: dict | None = None) -> KeyedTable:
+def start_summary(staged: DataFrame, final_path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
     """Keep the customer/day summary current from a stream of staged rows.
 
     A stateful aggregation in update mode emits the new totals of the groups each batch
@@ -144,8 +179,7 @@ def run_summary_stream(staged: DataFrame, final_path: str, checkpoint: str,
     def upsert(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch, batch_id, unique_keys=True)
 
-    _run(summary, "ledger_final", checkpoint, upsert, output_mode="update", trigger=trigger)
-    return table
+    return _start(summary, "ledger_final", checkpoint, upsert, "update", trigger)
 
 
 SUMMARY_SCHEMA = T.StructType([
@@ -196,5 +230,5 @@ def running_daily_summary(spark: SparkSession, data_dir: str, files: int = 4) ->
     staged = plans.staged_transactions(spark, data_dir)
     staged.repartition(files, "source_file").write.mode("overwrite").parquet(staged_path)
     stream = _stream(spark, staged_path, spark.read.parquet(staged_path).schema, 1)
-    run_summary_stream(stream, path_join(work, "final"), path_join(work, "_checkpoint"))
+    start_summary(stream, path_join(work, "final"), path_join(work, "_checkpoint")).awaitTermination()
     return read_summary(spark, path_join(work, "final"))

@@ -2,7 +2,8 @@
 record ``(event_type, recorded_at, body)``, the input of :mod:`tributary.operators.health`.
 
 Callbacks only buffer; :meth:`RecordingListener.flush` appends the buffered records to a
-table, so no Spark job runs on the listener thread.
+table, so no Spark job runs on the listener thread. :meth:`RecordingListener.follow` does so
+regularly while a query runs, which also keeps the buffer small.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import threading
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 RECORD_SCHEMA = "event_type string, recorded_at timestamp, body string"
 
@@ -61,3 +62,20 @@ class RecordingListener(StreamingQueryListener):
             spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1) \
                 .write.mode("append").parquet(self.path)
         return len(rows)
+
+    def follow(self, spark: SparkSession, query: StreamingQuery, every: float) -> threading.Thread:
+        """Write the records ``every`` so many seconds until ``query`` ends, then stop listening.
+
+        The returned thread ends once the last records are written."""
+        def run() -> None:
+            try:
+                while not self.wait_for_termination(query.runId, every) and query.isActive:
+                    self.flush(spark)
+                self.wait_for_termination(query.runId)
+            finally:
+                spark.streams.removeListener(self)
+                self.flush(spark)
+
+        thread = threading.Thread(target=run, name="query-records", daemon=True)
+        thread.start()
+        return thread
