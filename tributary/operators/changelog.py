@@ -343,10 +343,10 @@ def dedup_redelivery_stream(decoded: DataFrame, time_col: str = "captured_at",
 
 
 def change_counts_by_table(parsed_unique: DataFrame) -> DataFrame:
-    """Changes and payload bytes per slot, table and action."""
+    """Changes and payload bytes per slot, table and action; needs ``payload_bytes`` per change."""
     return (parsed_unique.groupBy("slot", "qualified_table", "action")
             .agg(F.count(F.lit(1)).alias("changes"),
-                 F.sum(F.octet_length("payload")).cast("long").alias("payload_bytes")))
+                 F.sum("payload_bytes").cast("long").alias("payload_bytes")))
 
 
 def routing_key_load(routed: DataFrame) -> DataFrame:

@@ -144,8 +144,8 @@ def match_change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_counts_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    unique = C.dedup_redelivery(parsed(spark, data_dir),
-                                carry=["qualified_table", "action", "payload"])
+    sized_changes = parsed(spark, data_dir).withColumn("payload_bytes", F.octet_length("payload"))
+    unique = C.dedup_redelivery(sized_changes, carry=["qualified_table", "action", "payload_bytes"])
     return C.change_counts_by_table(unique)
 
 

@@ -221,14 +221,14 @@ def ledger_layered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, paths.final)
 
 
-def running_daily_summary(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
-    """The summary kept current from staged rows streamed in ``files`` micro-batches."""
+def running_daily_summary(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
+    """The summary kept current from staged rows, streamed ``files_per_batch`` files at a time."""
     from tributary.plans import ledger as plans
 
     work = job_folder(spark, "running_summary")
     staged_path = path_join(work, "staged")
     staged = plans.staged_transactions(spark, data_dir)
-    staged.repartition(files, "source_file").write.mode("overwrite").parquet(staged_path)
-    stream = _stream(spark, staged_path, spark.read.parquet(staged_path).schema, 1)
+    staged.write.parquet(staged_path)
+    stream = _stream(spark, staged_path, staged.schema, files_per_batch)
     start_summary(stream, path_join(work, "final"), path_join(work, "_checkpoint")).awaitTermination()
     return read_summary(spark, path_join(work, "final"))
