@@ -108,13 +108,14 @@ class Script:
 def _send(spark, lsns, plan, ack_ids=None):
     ack_ids = ack_ids or list(range(1, len(lsns) + 1))
     records = spark.createDataFrame(
-        [("s", 1, a, lsn, b"{}", "k", 1) for a, lsn in zip(ack_ids, lsns)],
-        "slot string, cycle int, ack_id long, lsn long, payload binary, partition_key string, "
-        "batch_no long")
+        [("s", 1, a, lsn, max(lsns[:i], default=None), b"{}", "k", 1)
+         for i, (a, lsn) in enumerate(zip(ack_ids, lsns))],
+        "slot string, cycle int, ack_id long, lsn long, previous_max_lsn long, payload binary, "
+        "partition_key string, batch_no long")
     script = Script(plan)
     attempts = publish_records(records.coalesce(1), lambda: script, sleep=lambda s: None)
     attempts = spark.createDataFrame(attempts.collect(), attempts.schema)
-    outcomes = D.delivery_outcomes(records, attempts)
+    outcomes = D.delivery_outcomes(records, attempts, keep=["previous_max_lsn"])
     return attempts, outcomes, D.ack_frontier(outcomes).first()
 
 
@@ -135,6 +136,8 @@ def test_a_refused_call_drops_all_its_records(spark):
 @pytest.mark.parametrize("resolved, position", [((), 0), ((1, 3), 40), ((1, 2, 4), 90), ((1, 2, 3, 4, 5), 90)])
 def test_resume_position_stops_at_the_first_open_record(spark, resolved, position):
     lsns = (40, 90, 65, 65, 80)  # positions may go back; the highest one of the prefix counts
-    rows = [("s", 1, i + 1, lsn, "delivered" if i + 1 in resolved else "pending") for i, lsn in enumerate(lsns)]
-    df = spark.createDataFrame(rows, "slot string, cycle int, ack_id long, lsn long, status string")
+    rows = [("s", 1, i + 1, lsn, max(lsns[:i], default=None), "delivered" if i + 1 in resolved else "pending")
+            for i, lsn in enumerate(lsns)]
+    df = spark.createDataFrame(rows, "slot string, cycle int, ack_id long, lsn long, previous_max_lsn long, "
+                                     "status string")
     assert D.ack_frontier(df).first().frontier_lsn == position

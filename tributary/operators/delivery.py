@@ -1,16 +1,16 @@
 """Change-log delivery accounting: numbering, sizing, batching, outcomes, resume position.
 
 A slot's capture cycle is an ordered log. Numbering, running maxima and batch packing work
-in ranges of the log and in segments between idle gaps, so one very large slot is spread
-over many tasks. Outcomes and frontiers are group-by aggregations and need no sort.
+in ranges of the log, so one very large slot is spread over many tasks. Outcomes and frontiers are group-by aggregations and need no sort.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.lsn import lsn_from_text, lsn_to_text
@@ -84,74 +84,92 @@ def assign_batches(records: DataFrame, by: Sequence[str] = LOG_KEY, order: str =
     delay since the batch's first record; a record always opens a batch even when it alone
     exceeds the byte limit, and a record that would overflow starts the next one.
 
-    Packing is sequential, but a record arriving ``max_delay_ms`` or more after every
-    earlier record of its log always opens a batch, whatever came before. The log is cut
-    into segments at those records (running maxima and sums over ranges), segments are
-    packed independently by an Arrow-batched scan that holds one batch in memory, and
-    batch numbers are a running count of batch starts. A busy log therefore spreads over
-    as many tasks as it has idle gaps.
+    ``order`` numbers the records of a log 1, 2, 3 and so on, as :func:`sequence_changes`
+    does. A log is packed in ranges of ``range_rows`` records, however busy it is. Where a
+    range's first batch opens depends on the ranges before, but it can only be one of the
+    first ``max_records`` records. So each range first tells, for each of these, where the
+    batches leave the range and how many there are; a walk over these short lists, one per
+    range, finds the true opening record, and then every range numbers its batches.
+    A record without a time is sent alone.
 
     Output: ``by``, ``order``, ``batch_no``, ``batch_records``, ``batch_bytes``.
     """
     check_batch_limits(max_records, max_bytes, max_delay_ms)
     keys = list(by)
-    delay = int(max_delay_ms * 1000)
-    base = records.select(*keys, order, F.unix_micros(F.col(time_col)).alias("_t"),
-                          F.col(size_col).cast("long").alias("_s"))
-    with_last = running(base, keys, order, maxes={"_last_t": F.col("_t")}, inclusive=False,
-                        range_rows=range_rows)
-    forced = F.when(F.col("_last_t").isNull() | (F.col("_t") - F.col("_last_t") >= delay), 1) \
-        .otherwise(0)
-    segmented = running(with_last.withColumn("_forced", forced), keys, order,
-                        sums={"_seg": F.col("_forced")}, range_rows=range_rows,
-                        materialize=True)
-    prepared = (segmented.select(*keys, "_seg", order, "_t", "_s")
-                .repartition(*keys, "_seg").sortWithinPartitions(*keys, "_seg", order))
-    order_type = prepared.schema[order].dataType.simpleString()
-    out_schema = ", ".join([f"{k} {prepared.schema[k].dataType.simpleString()}" for k in keys]
-                           + [f"{order} {order_type}", "_start int", "batch_records long",
-                              "batch_bytes long"])
-    group_cols = [*keys, "_seg"]
-
-    def scan(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, first, nbytes, members = None, 0, 0, []
-        names = [*keys, order, "_start", "batch_records", "batch_bytes"]
-
-        def close(rows: list) -> None:
-            n = len(members)
-            rows.extend((*group[:-1], m, int(i == 0), n, nbytes)
-                        for i, m in enumerate(members))
-
-        for chunk in chunks:
-            key_cols = [chunk[k].to_numpy() for k in group_cols]
-            orders = chunk[order].to_numpy()
-            times = chunk["_t"].to_numpy()
-            sizes = chunk["_s"].to_numpy()
-            rows: list = []
-            for i in range(len(orders)):
-                g = tuple(c[i] for c in key_cols)
-                t, s = int(times[i]), int(sizes[i])
-                if (members and g == group and len(members) < max_records
-                        and nbytes < max_bytes and t - first < delay
-                        and nbytes + s <= max_bytes):
-                    members.append(orders[i])
-                    nbytes += s
-                    continue
-                if members:
-                    close(rows)
-                group, members, first, nbytes = g, [orders[i]], t, s
-            if rows:
-                yield pd.DataFrame(rows, columns=names)
-        if members:
-            rows = []
-            close(rows)
-            yield pd.DataFrame(rows, columns=names)
-
-    packed = prepared.mapInPandas(scan, out_schema)
-    numbered = running(packed, keys, order, sums={"batch_no": F.col("_start")},
-                       range_rows=range_rows)
-    return numbered.select(*keys, order, F.col("batch_no").cast("long").alias("batch_no"),
-                           "batch_records", "batch_bytes")
+    limits = (max_records, max_bytes, int(max_delay_ms * 1000))
+    place = F.col(order) - 1
+    # A batch may reach past its range, so a range also gets the max_records records after it.
+    first_range = F.greatest(F.floor((place - max_records) / range_rows), F.lit(0))
+    ranged = records.select(
+        *keys, F.col(order).cast("long").alias("_n"), F.unix_micros(F.col(time_col)).alias("_t"),
+        F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("_s"),
+        F.explode(F.sequence(first_range, F.floor(place / range_rows))).alias("_range"))
+    key_types = "".join(f"`{k}` {ranged.schema[k].dataType.simpleString()}, " for k in keys)
+
+    def leave(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        first = key[-1] * range_rows + 1
+        ends, _ = _batches_from_each(rows.sort_values("_n"), *limits)
+        own = min(range_rows, len(ends))
+        exits, counts = ends.tolist(), [1] * own
+        for i in range(own - 1, -1, -1):
+            if exits[i] < own:
+                counts[i] += counts[exits[i]]
+                exits[i] = exits[exits[i]]
+        return pd.DataFrame({**dict(zip([*keys, "_range"], ([k] for k in key))),
+                             "_exits": [[first + e for e in exits[:min(own, max_records)]]],
+                             "_counts": [counts[:max_records]]})
+
+    def walk(key: tuple, ranges: pd.DataFrame) -> pd.DataFrame:
+        opening, batches, rows = 1, 0, []
+        for r, exits, counts in ranges.sort_values("_range")[["_range", "_exits", "_counts"]].itertuples(index=False):
+            rows.append((*key, r, opening, batches))
+            at = opening - (r * range_rows + 1)
+            if at < range_rows and at < len(exits):
+                opening, batches = int(exits[at]), batches + int(counts[at])
+        return pd.DataFrame(rows, columns=[*keys, "_range", "_opening", "_before"])
+
+    def number(key: tuple, rows: pd.DataFrame, opening: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("_n")
+        ends, sizes = _batches_from_each(rows, *limits)
+        at, starts = int(opening["_opening"].iloc[0]) - (key[-1] * range_rows + 1), []
+        while at < min(range_rows, len(ends)):
+            starts.append(at)
+            at = ends[at]
+        if not starts:
+            return pd.DataFrame(columns=[*keys, order, "batch_no", "batch_records", "batch_bytes"])
+        lengths = ends[starts] - starts
+        numbers = int(opening["_before"].iloc[0]) + 1 + np.arange(len(starts))
+        out = pd.DataFrame({order: rows["_n"].to_numpy()[starts[0]:at], "batch_no": np.repeat(numbers, lengths),
+                            "batch_records": np.repeat(lengths, lengths),
+                            "batch_bytes": np.repeat(sizes[starts], lengths)})
+        return out.assign(**dict(zip(keys, key)))[[*keys, order, "batch_no", "batch_records", "batch_bytes"]]
+
+    in_ranges = ranged.groupBy(*keys, "_range")
+    openings = (in_ranges.applyInPandas(leave, key_types + "_range long, _exits array<long>, _counts array<long>")
+                .groupBy(*keys).applyInPandas(walk, key_types + "_range long, _opening long, _before long"))
+    return in_ranges.cogroup(openings.groupBy(*keys, "_range")).applyInPandas(
+        number, key_types + f"`{order}` long, batch_no long, batch_records long, batch_bytes long")
+
+
+def _batches_from_each(rows: pd.DataFrame, max_records: int, max_bytes: int, delay: int
+                       ) -> tuple[np.ndarray, np.ndarray]:
+    """For every record, as if it opened a batch: the place after the batch's last record,
+    and the batch's bytes."""
+    times, sizes = rows["_t"].to_numpy(dtype="float64"), rows["_s"].to_numpy(dtype="int64")
+    n, totals = len(rows), sizes.copy()
+    ends = np.minimum(np.arange(n) + max_records, n)
+    growing = np.arange(n)
+    for step in range(1, max_records):
+        growing = growing[growing + step < n]
+        following = growing + step
+        joins = ((totals[growing] < max_bytes) & (totals[growing] + sizes[following] <= max_bytes)
+                 & (times[following] - times[growing] < delay))
+        ends[growing[~joins]] = following[~joins]
+        growing = growing[joins]
+        if not len(growing):
+            break
+        totals[growing] += sizes[growing + step]
+    return ends, totals
 
 
 # --- attempts and outcomes ---------------------------------------------------------------
@@ -233,23 +251,19 @@ def ack_frontier(outcomes: DataFrame, by: Sequence[str] = LOG_KEY,
 
     ``g`` is the smallest unresolved ``ack_id``. The frontier is the greatest of
     ``initial_lsn`` and the positions of records before ``g`` (all records without ``g``);
-    ``pending_count`` counts records from ``g`` on, resolved or not.
+    ``pending_count`` counts records from ``g`` on, resolved or not. Both follow from the
+    row of ``g``, whose ``previous_max_lsn`` (see :func:`sequence_changes`) is the greatest
+    position before it, so one group-by is enough.
     """
-    keys = list(by)
-    unresolved = F.col("status") == "pending"
-    first = (outcomes.groupBy(*keys)
-             .agg(F.min(F.when(unresolved, F.struct("ack_id", "lsn"))).alias("_g")))
+    pending = F.when(F.col("status") == "pending", F.struct("ack_id", "lsn", "previous_max_lsn"))
     g = F.col("_g.ack_id")
-    return (outcomes.join(first, keys)
-            .groupBy(*keys)
-            .agg(F.greatest(F.lit(initial_lsn).cast("long"),
-                            F.max(F.when(g.isNull() | (F.col("ack_id") < g), F.col("lsn"))))
-                 .alias("frontier_lsn"),
-                 F.count_if(F.col("ack_id") >= g).cast("long").alias("pending_count"),
-                 F.first(g).alias("first_unresolved_ack_id"),
-                 F.first(F.col("_g.lsn")).alias("first_unresolved_lsn"))
-            .select(*keys, "frontier_lsn", lsn_to_text("frontier_lsn").alias("frontier_text"),
-                    "pending_count", "first_unresolved_ack_id", "first_unresolved_lsn"))
+    reached = F.when(g.isNull(), F.col("_max_lsn")).otherwise(F.col("_g.previous_max_lsn"))
+    return (outcomes.groupBy(*by)
+            .agg(F.min(pending).alias("_g"), F.max("lsn").alias("_max_lsn"), F.max("ack_id").alias("_last"))
+            .withColumn("frontier_lsn", F.greatest(F.lit(initial_lsn).cast("long"), reached))
+            .select(*by, "frontier_lsn", lsn_to_text("frontier_lsn").alias("frontier_text"),
+                    F.coalesce(F.col("_last") - g + 1, F.lit(0)).cast("long").alias("pending_count"),
+                    g.alias("first_unresolved_ack_id"), F.col("_g.lsn").alias("first_unresolved_lsn")))
 
 
 def inflight_backlog(outcomes_with_size: DataFrame, by: Sequence[str] = LOG_KEY,

@@ -13,8 +13,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.session import shared_folder
-
 DEFAULT_RANGE_ROWS = 1_000_000
 
 
@@ -22,7 +20,7 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
             sums: Mapping[str, Column] | None = None,
             maxes: Mapping[str, Column] | None = None,
             inclusive: bool = True, range_rows: int = DEFAULT_RANGE_ROWS,
-            materialize: bool = False, range_on: Column | None = None) -> DataFrame:
+            range_on: Column | None = None) -> DataFrame:
     """Add, per log in ``order``, running sums and running maxima of the given columns.
 
     ``inclusive`` counts the current row; otherwise only strictly earlier rows (a row with
@@ -32,9 +30,7 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
 
     Rows are shuffled and sorted once, by range. The range totals come from a group-by of its
     own, which reads ``df`` again but combines before it shuffles, so only a row per range and
-    task moves. With ``materialize`` the sorted rows are checkpointed to the session's
-    checkpoint folder first, which cuts the lineage: use it when calls are chained, so the
-    plan does not double with every step and a lost executor does not recompute them all.
+    task moves.
     """
     sums, maxes = dict(sums or {}), dict(maxes or {})
     keys = list(by)
@@ -49,10 +45,7 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
         **{f"_in_{n}": F.sum(f"_v_{n}").over(upto) for n in sums},
         **{f"_in_{n}": F.max(f"_v_{n}").over(upto) for n in maxes},
     })
-    if materialize:
-        shared_folder(df.sparkSession)
-        windowed = windowed.checkpoint()
-    totals = (windowed if materialize else ranged).groupBy(*keys, "_range").agg(
+    totals = ranged.groupBy(*keys, "_range").agg(
         *[F.sum(f"_v_{n}").alias(f"_all_{n}") for n in sums],
         *[F.max(f"_v_{n}").alias(f"_all_{n}") for n in maxes])
     before = Window.partitionBy(*keys).orderBy("_range") \

@@ -36,8 +36,8 @@ def run_delivery_job(spark: SparkSession, frames: DataFrame,
     paths = {name: path_join(target, name) for name in
              ("change_events", "send_batches", "attempts", "outcomes", "dead_letters",
               "frontier")}
-    capture(frames).select("slot", "cycle", "seq", "ack_id", "lsn", "captured_at", "payload",
-                           "partition_key", "record_bytes", "too_large") \
+    capture(frames).select("slot", "cycle", "seq", "ack_id", "lsn", "previous_max_lsn", "captured_at",
+                           "payload", "partition_key", "record_bytes", "too_large") \
         .write.parquet(paths["change_events"])
     stored = spark.read.parquet(paths["change_events"])
     D.assign_batches(stored).write.parquet(paths["send_batches"])
@@ -48,7 +48,8 @@ def run_delivery_job(spark: SparkSession, frames: DataFrame,
         .write.parquet(paths["attempts"])
     outcomes = D.delivery_outcomes(stored, spark.read.parquet(paths["attempts"]),
                                    max_attempts=max_attempts,
-                                   keep=["payload", "partition_key", "record_bytes"])
+                                   keep=["payload", "partition_key", "record_bytes",
+                                         "previous_max_lsn"])
     outcomes.write.parquet(paths["outcomes"])
     written = spark.read.parquet(paths["outcomes"])
     D.dead_letter_records(written).write.parquet(paths["dead_letters"])

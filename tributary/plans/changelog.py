@@ -67,7 +67,7 @@ def positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.delivery_outcomes(positions(spark, data_dir), attempts(spark, data_dir))
+    return D.delivery_outcomes(positions(spark, data_dir), attempts(spark, data_dir), keep=["previous_max_lsn"])
 
 
 ROUTE_COLUMNS = ("slot", "cycle", "seq", "lsn", "partition_key")
