@@ -114,7 +114,7 @@ def test_capture_job_numbers_across_batches(spark, sf001, scratch_dir):
 
 
 def test_upsert_sink_replay_is_a_no_op(spark, scratch_dir):
-    table = KeyedTable(os.path.join(scratch_dir, "t"), ["k"], buckets=4)
+    table = KeyedTable(os.path.join(scratch_dir, "t"), ["k"], full_after=1)
     first = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
     second = spark.createDataFrame([(2, "B"), (3, "c"), (None, "m")], "k long, v string")
     assert table.upsert(first, 0)
@@ -128,7 +128,7 @@ def test_upsert_sink_replay_is_a_no_op(spark, scratch_dir):
 
 def test_a_new_checkpoint_keeps_what_earlier_runs_wrote(spark, scratch_dir):
     target, source = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "in")
-    table = KeyedTable(target, ["k"], buckets=2)
+    table = KeyedTable(target, ["k"])
 
     def run(checkpoint: str) -> None:
         def handle(batch, batch_id):

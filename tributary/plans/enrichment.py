@@ -59,8 +59,9 @@ def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts applied as upserts keyed by event_id in arrival order, through the keyed sink:
     the table is created from the first batch and a later arrival replaces all columns."""
-    target = KeyedTable(path_join(job_folder(spark, "upsert_facts"), "facts"), ["event_id"])
-    target.upsert(facts(spark, data_dir), 0, order_by=["arrived_at"])
+    target = KeyedTable(path_join(job_folder(spark, "upsert_facts"), "facts"), ["event_id"],
+                        order_by=["arrived_at"])
+    target.upsert(facts(spark, data_dir), 0)
     return target.read(spark).select(*FACTS)
 
 

@@ -1,9 +1,7 @@
 """Sinks: appends and a keyed upsert table for micro-batches.
 
-:class:`KeyedTable` keeps a Parquet table with one row per key under a folder. Rows are
-hash-bucketed by key; a batch rewrites only the buckets it touches into a folder of a new
-version, then commits a small manifest (bucket -> version). A path being read is never
-overwritten.
+:class:`KeyedTable` appends every batch and finds the latest row of each key when it is read,
+so a batch writes only its own rows.
 
 Batches are recognised by the streaming query that writes them and its batch id. A replayed
 micro-batch leaves a table unchanged, while a query with a new checkpoint, whose ids start
@@ -13,7 +11,6 @@ again at 0, adds to what is there.
 from __future__ import annotations
 
 from collections.abc import Sequence
-import json
 import uuid
 from functools import reduce
 
@@ -22,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tributary.session import path_join
 
-_BUCKET = "_bucket"
+_FULL = "full"
 
 
 def current_writer(spark: SparkSession) -> str:
@@ -64,126 +61,59 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 class KeyedTable:
-    """An upsert target keyed by ``keys``: insert new keys, replace all columns of existing
-    ones, never delete. Rows with a null key never match and are always inserted.
-
-    Layout: ``v=<version>/_bucket=<b>/`` data folders, ``_unkeyed/v=<version>/`` folders of
-    rows with a null key, and ``_manifests/v=<version>.json``, each manifest mapping every
-    bucket to the version holding its current rows, listing the unkeyed folders, and giving
-    the last batch id of every query that wrote to the table.
-
-    Rows are bucketed by a hash of ``bucket_by`` (a subset of the keys, all keys by
-    default). Choose columns that new batches touch few values of, such as a date, so
-    a batch rewrites only those buckets rather than the whole table.
+    """An upsert target keyed by ``keys``: new keys are inserted, all columns of existing ones
+    replaced, nothing is deleted. Rows with a null key never match and are always inserted.
+
+    A batch is appended as it is, in a folder ``_written=<version>-<streaming query>-<batch id>``;
+    :meth:`read` keeps the latest row of each key. Of several rows in one batch it keeps the
+    greatest by ``order_by``, then by the other columns. After ``full_after`` batches the
+    current content is written once more as a whole, and reads start from there. Folders
+    before it are no longer read, except by a batch that is replayed; they are never removed.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], buckets: int = 16,
-                 bucket_by: Sequence[str] | None = None):
-        self.path = path
-        self.keys = list(keys)
-        self.bucket_by = list(bucket_by or keys)
-        if not set(self.bucket_by) <= set(self.keys):
-            raise ValueError("bucket_by must be a subset of the keys")
-        self.buckets = buckets
-        self.manifests = path_join(path, "_manifests")
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.bucket_by]), F.lit(self.buckets))
-
-    def versions(self, spark: SparkSession) -> list[int]:
-        fs, root = hadoop_fs(spark, self.manifests)
-        if not fs.exists(root):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(root)]
-        return sorted(int(n[2:-5]) for n in names if n.startswith("v=") and n.endswith(".json"))
-
-    def last_version(self, spark: SparkSession, before: int | None = None) -> int | None:
-        """The last version, or the last one without batch ``before`` of the current query."""
-        writer = current_writer(spark)
-        for version in reversed(self.versions(spark)):
-            if before is None or self._manifest(spark, version)[2].get(writer, -1) < before:
-                return version
-        return None
-
-    def _manifest(self, spark: SparkSession, version: int
-                  ) -> tuple[dict[int, int], list[int], dict[str, int]]:
-        text = json.loads(read_text(spark, path_join(self.manifests, f"v={version}.json")))
-        buckets = {int(b): int(v) for b, v in text["buckets"].items()}
-        return buckets, [int(v) for v in text["unkeyed"]], text["batches"]
-
-    def _paths(self, mapping: dict[int, int], buckets=None) -> list[str]:
-        return [path_join(self.path, f"v={v}", f"{_BUCKET}={b}")
-                for b, v in sorted(mapping.items()) if buckets is None or b in buckets]
-
-    def read(self, spark: SparkSession, schema=None, before: int | None = None
-             ) -> DataFrame | None:
-        """Current content, or the content committed before batch ``before``."""
-        version = self.last_version(spark, before)
-        if version is None:
+    def __init__(self, path: str, keys: Sequence[str], order_by: Sequence[str] = (), full_after: int = 100):
+        self.path, self.keys, self.order_by, self.full_after = path, list(keys), list(order_by), full_after
+
+    def _finished(self, spark: SparkSession) -> list[tuple[int, str, int]]:
+        """(version, writer, batch id) of every finished folder, oldest first."""
+        fs, done = hadoop_fs(spark, path_join(self.path, "_written=*", "_SUCCESS"))
+        names = [st.getPath().getParent().getName().split("=", 1)[1] for st in fs.globStatus(done) or []]
+        parts = [(name.split("-", 1)[0], *name.split("-", 1)[1].rsplit("-", 1)) for name in names]
+        return sorted((int(version), writer, int(batch_id)) for version, writer, batch_id in parts)
+
+    def _folder(self, version: int, writer: str, batch_id: int) -> str:
+        return path_join(self.path, f"_written={version}-{writer}-{batch_id}")
+
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """Current content, or the content before batch ``before`` of the running query."""
+        folders, writer = self._finished(spark), current_writer(spark)
+        if before is not None:
+            later = [v for v, w, b in folders if w == writer and b >= before]
+            folders = [f for f in folders if not later or f[0] < later[0]]
+        if not folders:
             return None
-        buckets, unkeyed, _ = self._manifest(spark, version)
-        paths = self._paths(buckets) + [path_join(self.path, "_unkeyed", f"v={v}")
-                                        for v in unkeyed]
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(*paths) if paths else None
-
-    def upsert(self, batch: DataFrame, batch_id: int, order_by: Sequence[str] | None = None,
-               unique_keys: bool = False) -> bool:
-        """Apply one batch; returns False when this query already committed the batch id.
-
-        Within the batch one row per key is kept: the greatest by ``order_by`` (all columns
-        when not given). ``unique_keys`` declares that the batch has one row per key (as
-        an update-mode aggregation emits), which skips that step.
-        """
-        spark = batch.sparkSession
-        last, writer = self.last_version(spark), current_writer(spark)
-        previous, unkeyed, batches = ({}, [], {}) if last is None else self._manifest(spark, last)
-        if batch_id <= batches.get(writer, -1):
-            return False
-        version = 0 if last is None else last + 1
-        columns = batch.columns
-        order = list(order_by or [c for c in columns if c not in self.keys])
+        start = max((i for i, f in enumerate(folders) if f[1] == _FULL), default=0)
+        rows = spark.read.option("basePath", self.path).parquet(*[self._folder(*f) for f in folders[start:]])
+        columns = [c for c in rows.columns if c != "_written"]
         rest = [c for c in columns if c not in self.keys]
         has_key = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in self.keys])
-        keyed = batch.filter(has_key)
-        if not unique_keys:
-            keyed = (keyed.groupBy(*self.keys)
-                     .agg(F.max(F.struct(*[F.col(c) for c in order],
-                                         *[F.col(c).alias(f"_r_{c}") for c in rest]))
-                          .alias("_w"))
-                     .select(*self.keys, *[F.col(f"_w._r_{c}").alias(c) for c in rest]))
-        # Rows with a null key can never be matched or replaced: they are appended in a
-        # folder of their own per batch (bucket -1 here) and never rewritten.
-        nulls = batch.filter(~has_key).withColumn(_BUCKET, F.lit(-1).cast("long"))
-        tagged = keyed.select(*columns).withColumn(_BUCKET, self._bucket()) \
-            .unionByName(nulls).persist()
-        try:
-            tags = sorted(r[0] for r in tagged.select(_BUCKET).distinct().collect())
-            touched = [t for t in tags if t >= 0]
-            if not tags:
-                return False
-            if touched:
-                incoming = tagged.filter(F.col(_BUCKET) >= 0)
-                merged = incoming
-                old_paths = self._paths(previous, set(touched))
-                if old_paths:
-                    old = (spark.read.schema(batch.schema).parquet(*old_paths)
-                           .select(*columns).withColumn(_BUCKET, self._bucket()))
-                    kept = old.join(incoming.select(*self.keys), self.keys, "left_anti")
-                    merged = kept.unionByName(incoming)
-                merged.write.mode("overwrite").partitionBy(_BUCKET) \
-                    .parquet(path_join(self.path, f"v={version}"))
-            if -1 in tags:
-                tagged.filter(F.col(_BUCKET) < 0).drop(_BUCKET).write.mode("overwrite") \
-                    .parquet(path_join(self.path, "_unkeyed", f"v={version}"))
-                unkeyed = unkeyed + [version]
-        finally:
-            tagged.unpersist()
-        mapping = {**previous, **{b: version for b in touched}}
-        write_text(spark, path_join(self.manifests, f"v={version}.json"),
-                   json.dumps({"version": version, "batches": {**batches, writer: batch_id},
-                               "buckets": {str(b): v for b, v in sorted(mapping.items())},
-                               "unkeyed": unkeyed}))
+        order = [F.split_part("_written", F.lit("-"), F.lit(1)).cast("long").alias("_v"),
+                 *[F.col(c).alias(f"_o_{c}") for c in self.order_by]]
+        latest = (rows.filter(has_key).groupBy(*self.keys).agg(F.max(F.struct(*order, *rest)).alias("_w"))
+                  .select(*self.keys, *[F.col("_w")[c].alias(c) for c in rest]))
+        return latest.select(*columns).unionByName(rows.filter(~has_key).select(*columns))
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> bool:
+        """Apply one batch; returns False when the running query already wrote this batch id."""
+        spark = batch.sparkSession
+        folders, writer = self._finished(spark), current_writer(spark)
+        if any(w == writer and b >= batch_id for _, w, b in folders):
+            return False
+        version = folders[-1][0] + 1 if folders else 0
+        batch.write.mode("overwrite").parquet(self._folder(version, writer, batch_id))
+        full = max((i for i, f in enumerate(folders) if f[1] == _FULL), default=-1)
+        if len(folders) - full > self.full_after:
+            self.read(spark).write.mode("overwrite").parquet(self._folder(version + 1, _FULL, 0))
         return True
 
 

@@ -28,12 +28,6 @@ FRAME_SCHEMA = T.StructType([
     T.StructField("frame", T.BinaryType()),
 ])
 EVENT_COLUMNS = ("slot", "cycle", "seq", "ack_id", "lsn", "payload", "partition_key")
-STATE_SCHEMA = T.StructType([
-    T.StructField("slot", T.StringType()),
-    T.StructField("cycle", T.IntegerType()),
-    T.StructField("last_ack_id", T.LongType()),
-    T.StructField("max_lsn", T.LongType()),
-])
 
 
 def number_batch(routed: DataFrame, state: DataFrame | None) -> DataFrame:
@@ -63,7 +57,7 @@ def run_capture_job(spark: SparkSession, frames_source: str, target: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     frames = reader.parquet(frames_source)
-    state_table = KeyedTable(path_join(target, "_log_state"), ["slot", "cycle"], buckets=8)
+    state_table = KeyedTable(path_join(target, "_log_state"), ["slot", "cycle"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = spread(batch).persist()
@@ -72,7 +66,7 @@ def run_capture_job(spark: SparkSession, frames_source: str, target: str,
             append_batch(C.keepalive_positions(batch), path_join(target, "keepalives"), batch_id)
             routed = C.route_changes(C.parse_changes(C.decode_frames(batch)), fallback,
                                      static_value)
-            state = state_table.read(spark, STATE_SCHEMA, before=batch_id)
+            state = state_table.read(spark, before=batch_id)
             numbered = number_batch(routed, state).persist()
             try:
                 append_batch(numbered.select(*EVENT_COLUMNS), path_join(target, "change_events"),

@@ -137,15 +137,14 @@ def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
     several rows keeps one of them. Replayed batches are recognised by id and skipped.
     Returns the started query (already finished when ``available_now``).
     """
-    table = KeyedTable(target, ["event_id"], buckets=16)
+    table = upsert_target(target)
     stream = enriched_stream(facts, sessions, attributions, customers, products, config)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                table.upsert(batch, batch_id,
-                             order_by=[c for c in ENRICHED_COLUMNS if c != "processed_at"])
+                table.upsert(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -156,8 +155,12 @@ def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
     return query
 
 
+def upsert_target(target: str) -> KeyedTable:
+    return KeyedTable(target, ["event_id"], order_by=[c for c in ENRICHED_COLUMNS if c != "processed_at"])
+
+
 def read_upsert_target(spark: SparkSession, target: str) -> DataFrame | None:
-    return KeyedTable(target, ["event_id"], buckets=16).read(spark)
+    return upsert_target(target).read(spark)
 
 
 def run_append_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,

@@ -177,7 +177,7 @@ def start_summary(staged: DataFrame, final_path: str, checkpoint: str,
     summary = staged.groupBy(*SUMMARY_KEYS).agg(*L.summary_aggs())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id, unique_keys=True)
+        table.upsert(batch, batch_id)
 
     return _start(summary, "ledger_final", checkpoint, upsert, "update", trigger)
 
@@ -193,13 +193,13 @@ SUMMARY_SCHEMA = T.StructType([
 
 
 def summary_table(final_path: str) -> KeyedTable:
-    """The final table, bucketed by day: a batch rewrites only the days it changed."""
-    return KeyedTable(final_path, SUMMARY_KEYS, buckets=4096, bucket_by=["event_date"])
+    """The final table: a batch writes only the groups it changed."""
+    return KeyedTable(final_path, SUMMARY_KEYS)
 
 
 def read_summary(spark: SparkSession, final_path: str) -> DataFrame:
     table = summary_table(final_path)
-    df = table.read(spark, SUMMARY_SCHEMA)
+    df = table.read(spark)
     if df is None:
         return spark.createDataFrame([], SUMMARY_SCHEMA)
     return df.select(*[f.name for f in SUMMARY_SCHEMA.fields])
