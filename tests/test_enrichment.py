@@ -25,6 +25,7 @@ def folder(request):
     ("attribution_join", P.ATTRIBUTION_JOIN_SQL),
     ("dimension_enrichment", P.DIMENSION_ENRICHMENT_SQL),
     ("enrichment_coverage", P.ENRICHMENT_COVERAGE_SQL),
+    ("campaign_daily_value", P.CAMPAIGN_DAILY_VALUE_SQL),
 ])
 def test_matches_reference_sql(spark, folder, query, sql):
     assert_same(getattr(P, query)(spark, folder), folder, sql)

@@ -11,9 +11,9 @@ without any shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.binary import be_int64, first_byte, frame_tag, pg_micros_to_timestamp
@@ -384,3 +384,27 @@ def match_change_sequence(changes: DataFrame, entity: Iterable[str] = ("slot", "
     return (stats.join(hits, keys, "left")
             .select(*keys, "changes", "first_lsn", "last_lsn",
                     F.coalesce(F.col("_hit"), F.lit(False)).alias("has_insert_update_delete")))
+
+
+def routing_shard_skew(sized: DataFrame, shard_counts: Sequence[int] = (1, 2, 4, 8, 16, 32, 64)) -> DataFrame:
+    """Records and bytes that each shard of the downstream stream would get, per shard count.
+
+    The stream divides the 128-bit numbers into equal ranges, one per shard, and places a record
+    by the MD5 digest of its routing key. Shard counts are powers of two, so the first 32 bits
+    decide. ``sized`` has ``partition_key`` and ``record_bytes``. Empty shards are listed too.
+    ``largest_key_bytes`` is what no further shard can split; ``skew`` compares with the mean.
+    """
+    if any(n < 1 or n & (n - 1) or n > 2**32 for n in shard_counts):
+        raise ValueError("shard counts must be powers of two, at most 2**32")
+    counts = F.array(*[F.lit(n) for n in shard_counts])
+    by_key = sized.groupBy("partition_key").agg(F.count(F.lit(1)).alias("n"), F.sum("record_bytes").alias("size"))
+    head = F.conv(F.substring(F.md5(F.col("partition_key").cast("binary")), 1, 8), 16, 10).cast("long")
+    placed = (by_key.select("n", "size", head.alias("head"), F.explode(counts).alias("shard_count"))
+              .groupBy("shard_count", F.floor(F.col("head") * F.col("shard_count") / 2**32).cast("int").alias("shard"))
+              .agg(F.sum("n").alias("records"), F.sum("size").alias("bytes"),
+                   F.count(F.lit(1)).alias("routing_keys"), F.max("size").alias("largest_key_bytes")))
+    shards = (sized.sparkSession.range(1).select(F.explode(counts).alias("shard_count"))
+              .select("shard_count", F.explode(F.sequence(F.lit(0), F.col("shard_count") - 1)).alias("shard")))
+    mean = F.sum("bytes").over(Window.partitionBy("shard_count")) / F.col("shard_count")
+    return (shards.join(placed, ["shard_count", "shard"], "left").fillna(0)
+            .withColumn("skew", F.when(mean > 0, F.col("bytes") / mean)))

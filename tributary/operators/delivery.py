@@ -208,8 +208,8 @@ def classify_errors(attempts: DataFrame) -> DataFrame:
 
 def delivery_outcomes(records: DataFrame, attempts: DataFrame,
                       max_attempts: int = MAX_ATTEMPTS, keep: Sequence[str] = ()) -> DataFrame:
-    """Per record: ``delivered``, ``dropped`` (with reason) or ``pending``, and the deciding
-    (or last seen) attempt.
+    """Per record: ``delivered`` (with its time), ``dropped`` (with reason) or ``pending``, and
+    the deciding (or last seen) attempt.
 
     The first attempt that decides wins: a success; else a permanent failure; else a
     retriable failure at the last allowed attempt. One group-by over the attempt log finds
@@ -224,7 +224,7 @@ def delivery_outcomes(records: DataFrame, attempts: DataFrame,
     per_record = (attempts.withColumn("_rank", rank)
                   .groupBy("slot", "cycle", "ack_id")
                   .agg(F.min(F.when(F.col("_rank").isNotNull(),
-                                    F.struct("attempt", "_rank"))).alias("_decided"),
+                                    F.struct("attempt", "_rank", "attempted_at"))).alias("_decided"),
                        F.max("attempt").alias("_last_attempt")))
     reasons = F.create_map(*[F.lit(x) for i, r in enumerate(DROP_REASONS, start=1)
                              for x in (i, r)])
@@ -236,7 +236,8 @@ def delivery_outcomes(records: DataFrame, attempts: DataFrame,
             .join(per_record, ["slot", "cycle", "ack_id"], "left")
             .select("slot", "cycle", "ack_id", "lsn", status.alias("status"),
                     F.when(decided_rank > 0, reasons[decided_rank]).alias("drop_reason"),
-                    attempts_col.cast("int").alias("attempts"), *keep))
+                    attempts_col.cast("int").alias("attempts"),
+                    F.when(decided_rank == 0, F.col("_decided.attempted_at")).alias("delivered_at"), *keep))
 
 
 def dead_letter_records(outcomes_with_payload: DataFrame) -> DataFrame:
@@ -301,6 +302,59 @@ def slot_delivery_report(outcomes: DataFrame, frontiers: DataFrame) -> DataFrame
         "dropped_exhausted", "last_cycle", "frontier_lsn")
 
 
+def delivery_delay(outcomes: DataFrame) -> DataFrame:
+    """Per slot and hour of capture: changes, delivered ones, and the median, 99th percentile
+    and greatest time from capture to delivery in microseconds. Needs ``captured_at``.
+
+    The percentiles come from sketches that combine before the shuffle; their ranks are right
+    within 0.01 % of the delivered records. Delays below zero (clocks differ) are kept.
+    """
+    delay = F.unix_micros("delivered_at") - F.unix_micros("captured_at")
+    return (outcomes.groupBy("slot", F.date_trunc("hour", "captured_at").alias("captured_hour"))
+            .agg(F.count(F.lit(1)).alias("changes"),
+                 F.count_if(F.col("status") == "delivered").alias("delivered"),
+                 F.percentile_approx(delay, 0.5, 10_000).alias("p50_delay_us"),
+                 F.percentile_approx(delay, 0.99, 10_000).alias("p99_delay_us"),
+                 F.max(delay).alias("max_delay_us")))
+
+
+def reordered_changes(outcomes: DataFrame, range_rows: int = DEFAULT_RANGE_ROWS) -> DataFrame:
+    """Delivered changes that a later change of the same log and routing key overtook.
+
+    Needs ``partition_key``. ``overtaken_at`` is the earliest delivery of a later change; equal
+    times are no reordering. The running minimum goes backwards through the log in ranges, so
+    a busy key is not one task.
+    """
+    delivered = outcomes.filter(F.col("delivered_at").isNotNull()).select(
+        *LOG_KEY, "ack_id", "partition_key", "delivered_at", (-F.col("ack_id")).alias("_back"))
+    later = running(delivered, [*LOG_KEY, "partition_key"], "_back", inclusive=False, range_rows=range_rows,
+                    maxes={"_earliest": -F.unix_micros("delivered_at")})
+    return (later.withColumn("overtaken_at", F.timestamp_micros(-F.col("_earliest")))
+            .filter(F.col("overtaken_at") < F.col("delivered_at")).drop("_back", "_earliest"))
+
+
+def copies_by_change(outcomes: DataFrame) -> DataFrame:
+    """Copies of each change (equal slot, position and ``payload_sha256``) by outcome."""
+    status = F.col("status")
+    return (outcomes.groupBy("slot", "lsn", "payload_sha256")
+            .agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("copies"),
+                 *[F.count_if(status == s).alias(f"{s}_copies") for s in ("delivered", "dropped", "pending")],
+                 F.max("cycle").alias("_last_cycle"),
+                 F.max(F.when(status == "pending", F.col("cycle"))).alias("_pending_cycle")))
+
+
+def receipts(changes: DataFrame) -> DataFrame:
+    """Whether each change of :func:`copies_by_change` arrived ``once`` or ``repeated``, is
+    ``waiting`` or ``lost``. A restart ends the sending of earlier cycles, so only a copy that
+    is pending in the slot's last cycle still waits."""
+    last = changes.groupBy("slot").agg(F.max("_last_cycle").alias("_slot_cycle"))
+    receipt = (F.when(F.col("delivered_copies") == 1, "once").when(F.col("delivered_copies") > 1, "repeated")
+               .when(F.col("_pending_cycle") == F.col("_slot_cycle"), "waiting").otherwise("lost"))
+    return changes.join(last, "slot").select(
+        "slot", "seq", "lsn", "copies", "delivered_copies", "dropped_copies", "pending_copies",
+        receipt.alias("receipt"))
+
+
 def normalize_snapshot_lsns(snapshots: DataFrame) -> DataFrame:
     """Slot positions as sortable integers and canonical 'HI/LO' text."""
     cols = ("current_lsn", "restart_lsn", "confirmed_flush_lsn")

@@ -186,3 +186,22 @@ def late_rows_by_watermark(facts: DataFrame, sessions: DataFrame, attributions:
                     F.timestamp_micros("_wm").alias("watermark"),
                     ((F.col("_wm") - F.unix_micros("event_time")) / 1000).cast("long")
                     .alias("behind_ms")))
+
+
+def campaign_daily_value(facts: DataFrame, attributions: DataFrame,
+                         config: EnrichmentConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Events and metric value per campaign and day.
+
+    A fact counts once, by its latest arrival, for every campaign with an attribution of the event
+    up to ``attribution_window`` seconds after it, however many such attributions there are. A null
+    campaign is one of its own; facts without a match are left out.
+    """
+    latest = (facts.filter(F.col("event_id").isNotNull()).groupBy("event_id")
+              .agg(F.max(F.struct("arrived_at", "event_ts", "metric_value")).alias("_f"))
+              .select("event_id", "_f.event_ts", "_f.metric_value"))
+    late = F.unix_micros("attribution_ts") - F.unix_micros("event_ts")
+    matched = (latest.join(attributions.select("event_id", "campaign_id", "attribution_ts").distinct(), "event_id")
+               .filter(late.between(0, int(config.attribution_window * 1_000_000)))
+               .select("event_id", "campaign_id", "event_ts", "metric_value").distinct())
+    return (matched.groupBy("campaign_id", utc_date("event_ts").alias("event_date"))
+            .agg(F.count(F.lit(1)).alias("events"), F.sum("metric_value").alias("metric_value")))

@@ -6,12 +6,14 @@ JSON, so the metrics of any number of queries are computed in one distributed jo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.functions.json_text import is_json_object
-from tributary.functions.text import decimal_text_to_double, numeric_text
+from tributary.functions.text import decimal_text_to_double, iso_timestamp, numeric_text
 from tributary.operators.ordered import running
 from tributary.operators.rows import keep_rows
 
@@ -65,13 +67,14 @@ def _json_field(text: Column, field: str) -> Column:
     return F.get_json_object(text, f"$.{field}")
 
 
-def progress_metrics(records: DataFrame, keep_raw_rates: bool = False) -> DataFrame:
+def progress_metrics(records: DataFrame, keep_raw_rates: bool = False,
+                     also: Mapping[str, Column] | None = None) -> DataFrame:
     """One row per progress record with a JSON object body.
 
     Input rate is summed over sources and trigger time and state rows are read from the
     nested objects; values that are missing or not numeric count as 0. Rates are rounded to
     three decimals, ties to even. ``keep_raw_rates`` keeps the unrounded sums as
-    ``_raw_input`` and ``_raw_processed``.
+    ``_raw_input`` and ``_raw_processed``; ``also`` adds further columns computed from the record.
     """
     p = parse_body(records.filter(F.col("event_type") == "progress"))
     b = F.col("b")
@@ -96,6 +99,7 @@ def progress_metrics(records: DataFrame, keep_raw_rates: bool = False) -> DataFr
         raw_input.alias("_raw_input"),
         raw_processed.alias("_raw_processed"),
         F.col("is_object"),
+        *[column.alias(name) for name, column in (also or {}).items()],
     )
     out = keep_rows(out, F.col("is_object")).drop("is_object")
     return out if keep_raw_rates else out.drop("_raw_input", "_raw_processed")
@@ -178,3 +182,30 @@ def rerun_batches(metrics: DataFrame) -> DataFrame:
                  F.min("recorded_at").alias("first_recorded_at"),
                  F.max("recorded_at").alias("last_recorded_at"))
             .filter(F.col("runs") >= 2))
+
+
+def state_growth(records: DataFrame) -> DataFrame:
+    """Per query and batch of progress records: growth of state rows, and how many batches ago
+    the watermark last advanced and what was added since. Records without a text id are left out.
+
+    Repeated records of a batch count once, with the most state rows and the latest watermark.
+    A query's batches are sorted in one task: there is one row per trigger, whatever the load.
+    """
+    query = F.try_variant_get(F.try_parse_json("body"), "$.id", "variant")
+    metrics = progress_metrics(records, also={
+        "_text_id": F.schema_of_variant(query) == "STRING",
+        "watermark": iso_timestamp(F.get_json_object("body", "$.eventTime.watermark"))})
+    batches = (keep_rows(metrics, F.col("_text_id")).groupBy("query_id", "batch_id")
+               .agg(F.max("state_rows_total").alias("state_rows"), F.max("watermark").alias("watermark")))
+    upto = Window.partitionBy("query_id").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = F.max("watermark").over(upto.rowsBetween(Window.unboundedPreceding, -1))
+    advances = F.col("watermark").isNotNull() & (earlier.isNull() | (F.col("watermark") > earlier))
+    numbered = batches.withColumns({"_n": F.count(F.lit(1)).over(upto), "_advances": advances})
+    since = F.max(F.when(F.col("_advances"), F.struct("_n", "state_rows"))).over(upto)
+    previous = F.max("state_rows").over(upto.rowsBetween(-1, -1))
+    return numbered.withColumn("_since", since).select(
+        "query_id", "batch_id", "state_rows", "watermark",
+        (F.col("state_rows") - previous).alias("state_growth"),
+        (F.col("_n") - F.coalesce("_since._n", F.lit(0))).alias("stalled_batches"),
+        (F.col("state_rows") - F.coalesce(F.col("_since.state_rows"), F.first("state_rows").over(upto)))
+        .alias("growth_while_stalled"))

@@ -76,6 +76,11 @@ def late_rows_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
                                     attributions(spark, data_dir))
 
 
+def campaign_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What did each campaign bring per day, not inflated by repeated matches?"""
+    return E.campaign_daily_value(facts(spark, data_dir), attributions(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the batch enrichment.
 FACT_SESSION_JOIN_SQL = """
 SELECT f.event_id, f.event_ts, f.user_id, f.customer_id, f.product_id, f.metric_value,
@@ -124,3 +129,17 @@ LEFT JOIN c ON f.customer_id = c.customer_id
 LEFT JOIN p ON f.product_id = p.product_id
 GROUP BY 1
 """
+
+CAMPAIGN_DAILY_VALUE_SQL = """
+WITH f AS (
+  SELECT event_id, event_ts, metric_value FROM fact_events WHERE event_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY arrived_at DESC NULLS LAST,
+      event_ts DESC NULLS LAST, metric_value DESC NULLS LAST) = 1
+)
+SELECT campaign_id, CAST(timezone('UTC', event_ts) AS DATE) AS event_date,
+       count(*) AS events, sum(metric_value) AS metric_value
+FROM (SELECT DISTINCT f.*, a.campaign_id FROM f JOIN attribution_events a
+      ON f.event_id = a.event_id
+     AND a.attribution_ts BETWEEN f.event_ts AND f.event_ts + INTERVAL 45 SECOND)
+GROUP BY 1, 2
+"""

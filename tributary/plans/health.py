@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.operators import health as H
 from tributary.session import job_folder, path_join
@@ -39,6 +40,12 @@ def rerun_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.rerun_batches(progress_metrics(spark, data_dir))
 
 
+def stream_state_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stream joins pile up state because an input fell silent?"""
+    progress = spread(read_table(spark, data_dir, "join_progress", RECORD_COLUMNS[1:]))
+    return H.state_growth(progress.withColumn("event_type", F.lit("progress")))
+
+
 def run_health_job(spark: SparkSession, records_df: DataFrame, target: str) -> DataFrame:
     """Write the metrics, alert and run-status tables under ``target``; return the alerts.
 
