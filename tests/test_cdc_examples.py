@@ -83,6 +83,17 @@ def test_batches_close_at_either_limit(spark):
     assert [r.batch_no for r in rows] == [1, 1, 1, 2, 2, 3, 3, 3, 3]
 
 
+def test_lanes_keep_each_routing_key_in_order(spark):
+    keys = ["a", "b", "c", "a", "d", "a", "b", "c"] * 5
+    records = spark.createDataFrame(
+        [("s", 1, i + 1, T0, 10, key) for i, key in enumerate(keys)],
+        "slot string, cycle int, ack_id long, captured_at timestamp, record_bytes long, partition_key string")
+    rows = D.send_batches(records, lanes=3).orderBy("ack_id").collect()
+    assert [r.ack_id for r in rows] == list(range(1, len(keys) + 1)) and len({r.lane for r in rows}) > 1
+    assert len({(key, r.lane) for key, r in zip(keys, rows)}) == 4
+    assert len({(r.lane, r.batch_no) for r in rows}) == len({r.lane for r in rows})
+
+
 class Script:
     """Made-up answers keyed by position: a list of per-attempt outcomes per record."""
 

@@ -74,8 +74,8 @@ def test_one_constant_for_all(spark):
 def test_column_values(spark):
     payload = ('{"identity":[{"name":"a","value":1},{"name":"only before","value":"kept"}],"columns":['
                '{"name":"a","value":2.5},{"name":"b","value":true},{"name":"c","value":null},{"name":"d","value":"t"},'
-               '{"name":"e","value":39.0},{"name":"no value"},{"value":3},7]}')
+               '{"name":"e","value":39.0},{"name":"f","value":{"z":[1,20.0],"b":"x"}},{"name":"no value"},{"value":3},7]}')
     rows = C.change_values(parsed(spark, [payload, "none"])).collect()
     assert {r.name: (r.value_text, r.value_is_null) for r in rows} == {
         "a": ("2.5", False), "only before": ("kept", False), "b": ("true", False), "c": (None, True), "d": ("t", False),
-        "e": ("39.0", False)}
+        "e": ("39.0", False), "f": ('{"z":[1,20.0],"b":"x"}', False)}

@@ -174,19 +174,22 @@ def _value_text(v: str, booleans: str = "json") -> str:
 
 def change_values(parsed: DataFrame) -> DataFrame:
     """One row per (change, column name) from identity then columns; a later entry with the
-    same name wins, so columns override identity.
+    same name wins, so columns override identity. Objects and lists keep their JSON text, with
+    the fields in the order they came in.
 
     Duplicates are removed inside each row's array, so no shuffle is needed.
     """
     last_only = let(_ENTRIES, "es",
                     "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))")
-    exploded = parsed.select(*FRAME_KEY, F.explode(F.expr(last_only)).alias("e"))
-    return exploded.select(
-        "slot", "seq",
-        F.col("e.name").alias("name"),
-        F.expr(_value_text("e.value")).alias("value_text"),
-        F.expr("is_variant_null(e.value)").alias("value_is_null"),
-    )
+    # A variant sorts the fields of objects; the payload still has them as they were.
+    in_identity = f"size(coalesce({_LIST.format(path='$.identity')}, array()))"
+    place = let(in_identity, "k", "CASE WHEN e.pos < k THEN concat('$.identity[', e.pos, '].value') "
+                                  "ELSE concat('$.columns[', e.pos - k, '].value') END")
+    text = (f"CASE WHEN schema_of_variant(e.value) RLIKE '^(OBJECT|ARRAY)' "
+            f"THEN get_json_object(cast(payload AS string), {place}) ELSE {_value_text('e.value')} END")
+    return parsed.select("slot", "seq", F.inline(F.expr(
+        f"transform({last_only}, e -> named_struct('name', e.name, 'value_text', {text}, "
+        "'value_is_null', is_variant_null(e.value)))")))
 
 
 def primary_key_route() -> Column:

@@ -25,6 +25,8 @@ MAX_BATCH_RECORDS = 200
 MAX_BATCH_BYTES = 900_000
 MAX_BATCH_DELAY_MS = 10
 MAX_ATTEMPTS = 3
+# Connections that send one log at the same time.
+SEND_LANES = 16
 
 # Error codes that are permanent (prefixes, then exact names) and message fragments that
 # mark a permanent error, matched on the lower-cased message.
@@ -151,6 +153,21 @@ def assign_batches(records: DataFrame, by: Sequence[str] = LOG_KEY, order: str =
         number, key_types + f"`{order}` long, batch_no long, batch_records long, batch_bytes long")
 
 
+def send_batches(records: DataFrame, lanes: int = SEND_LANES) -> DataFrame:
+    """Batches for sending each log over ``lanes`` connections at once.
+
+    All records of a routing key travel in one lane, so they stay in order, and every lane has
+    batches of its own. Output: ``slot``, ``cycle``, ``lane``, ``ack_id`` and the columns of
+    :func:`assign_batches`.
+    """
+    by = [*LOG_KEY, "lane"]
+    placed = running(records.select(*LOG_KEY, F.pmod(F.xxhash64("partition_key"), F.lit(lanes)).alias("lane"),
+                                    "ack_id", "captured_at", "record_bytes"),
+                     by, "ack_id", sums={"_place": F.lit(1)})
+    return (placed.select(*by, "ack_id", "_place")
+            .join(assign_batches(placed, by, "_place"), [*by, "_place"]).drop("_place"))
+
+
 def _batches_from_each(rows: pd.DataFrame, max_records: int, max_bytes: int, delay: int
                        ) -> tuple[np.ndarray, np.ndarray]:
     """For every record, as if it opened a batch: the place after the batch's last record,

@@ -40,10 +40,10 @@ def run_delivery_job(spark: SparkSession, frames: DataFrame,
                            "payload", "partition_key", "record_bytes", "too_large") \
         .write.parquet(paths["change_events"])
     stored = spark.read.parquet(paths["change_events"])
-    D.assign_batches(stored).write.parquet(paths["send_batches"])
+    D.send_batches(stored).write.parquet(paths["send_batches"])
     batched = stored.join(spark.read.parquet(paths["send_batches"]), ["slot", "cycle", "ack_id"])
     kwargs = {} if sleep is None else {"sleep": sleep}
-    publish_records(batched.filter(~batched.too_large), client_factory,
+    publish_records(batched.filter(~batched.too_large), client_factory, by=(*D.LOG_KEY, "lane"),
                     max_attempts=max_attempts, **kwargs) \
         .write.parquet(paths["attempts"])
     outcomes = D.delivery_outcomes(stored, spark.read.parquet(paths["attempts"]),

@@ -1,7 +1,7 @@
 """Sending routed change records to a keyed external stream, with retries.
 
-Records are partitioned by log, sorted by ``ack_id`` within partitions and sent batch by
-batch from an Arrow-batched Python function; memory holds one batch at a time. Each send
+Records are partitioned by log, or by lanes of a log (see :func:`tributary.operators.delivery.
+send_batches`), sorted by ``ack_id`` within partitions and sent batch by batch from an Arrow-batched Python function; memory holds one batch at a time. Each send
 is an *attempt*: a call that raises applies to every record in it, otherwise the client
 returns one result per record. Records with retriable errors are resent, up to
 ``max_attempts`` attempts per batch, waiting ``min(cap, base * 2^(n-1))`` times a random
@@ -44,13 +44,6 @@ class CallError(Exception):
         self.message = message
 
 
-class DryRunClient:
-    """Accepts every record without sending it anywhere."""
-
-    def put_records(self, records: list[dict]) -> list[dict | None]:
-        return [None] * len(records)
-
-
 def is_permanent_error(code: str | None, message: str | None) -> bool:
     """The same classification as the delivery accounting, for the send-time decision."""
     if code is not None:

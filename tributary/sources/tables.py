@@ -33,12 +33,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     except Exception:
         return df
     return df.repartition(target)
-
-
-def scan_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None,
-                file_format: str = "parquet") -> DataFrame:
-    """Incremental scan of a folder of files: each file is read once, in arrival order."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(path)
