@@ -250,30 +250,20 @@ def test_redelivered_frames_are_dropped_on_a_stream(spark, sf001, scratch_dir):
     assert _bag(spark.read.parquet(out)) == _bag(batch)
 
 
-def test_json_files_are_read_once_with_a_remembered_schema(spark, scratch_dir):
-    from tributary.sources.landing import stream_json_files
-    landing = os.path.join(scratch_dir, "json")
+def test_lines_are_read_once_with_remembered_fields(spark, scratch_dir):
+    from tributary.sources.landing import ingest_lines
+    landing, out = os.path.join(scratch_dir, "json"), os.path.join(scratch_dir, "out")
     os.makedirs(landing)
     # Made-up landed transactions, one file per arrival.
-    files = ['{"transaction_id": "T1", "amount": 10.50}\n{"transaction_id": "T2"}\n',
+    files = ['{"transaction_id": "T1", "amount": 10.50, "a.b": 1, "Amount": 2, "line": 3}\n{"transaction_id": "T2"}\n',
              '{"transaction_id": 3, "amount": "1,2", "extra": true}\nnot json\n']
-    schema_file = os.path.join(scratch_dir, "schema.json")
-    out = os.path.join(scratch_dir, "out")
-
-    def run():
-        stream = stream_json_files(spark, landing, schema_file, max_files_per_trigger=1)
-        query = (stream.writeStream.format("parquet")
-                 .option("checkpointLocation", os.path.join(scratch_dir, "ck"))
-                 .trigger(availableNow=True).start(out))
-        query.awaitTermination()
-
-    with open(os.path.join(landing, "a.json"), "w") as fh:
-        fh.write(files[0])
-    run()
-    with open(os.path.join(landing, "b.json"), "w") as fh:
-        fh.write(files[1])
-    run()
-    rows = spark.read.parquet(out).collect()
-    assert sorted(r.transaction_id or "" for r in rows) == ["", "3", "T1", "T2"]
-    assert "extra" not in spark.read.parquet(out).columns
-    assert sum(1 for r in rows if r._corrupt_record) == 1
+    for i, text in enumerate(files):
+        with open(os.path.join(landing, f"{i}.json"), "w") as fh:
+            fh.write(text)
+        lines = spark.readStream.text(landing).withColumnRenamed("value", "line")
+        ingest_lines(lines, out, os.path.join(scratch_dir, "ck")).awaitTermination()
+    rows = spark.read.parquet(out).drop("batch")
+    assert sorted(rows.columns) == ["Amount", "a.b", "line", "line_kind", "transaction_id"]
+    assert sorted((r.transaction_id or "", r.line_kind) for r in rows.collect()) == [
+        ("", "malformed"), ("3", "object"), ("T1", "object"), ("T2", "object")]
+    assert rows.filter("line LIKE '%extra%'").count() == 1

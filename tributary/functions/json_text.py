@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,4 +43,4 @@ def number_as_written(text: Column, field: str) -> Column:
     value = rf'(?:{_STRING}|[{{\[]{_balanced(_MAX_DEPTH)}[}}\]]|[^{{}}\[\]",\s]++)'
     member = rf"{_STRING}\s*+:\s*+{value}\s*+,\s*+"
     return F.regexp_extract(
-        text, rf'^\s*+\{{\s*+(?:{member}){{0,{_MAX_MEMBERS}}}"{field}"\s*+:\s*+{_NUMBER}\s*+[,}}]', 1)
+        text, rf'^\s*+\{{\s*+(?:{member}){{0,{_MAX_MEMBERS}}}"{re.escape(field)}"\s*+:\s*+{_NUMBER}\s*+[,}}]', 1)

@@ -84,17 +84,6 @@ def dimension_enrichment(facts: DataFrame, customers: DataFrame,
     return add_dimensions(facts.select(*FACT_COLUMNS), customers, products)
 
 
-def latest_facts(facts: DataFrame, key: str = "event_id", order_by: str = "arrived_at"
-                 ) -> DataFrame:
-    """Upsert semantics as a batch: the latest arrival per non-null key; null keys all kept."""
-    others = [c for c in facts.columns if c not in (key, order_by)]
-    best = F.max(F.struct(F.col(order_by), *[F.col(c) for c in others])).alias("_best")
-    keyed = (facts.filter(F.col(key).isNotNull()).groupBy(key).agg(best)
-             .select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c)
-                       for c in facts.columns]))
-    return keyed.unionByName(facts.filter(F.col(key).isNull()))
-
-
 def _match_counts(keys: DataFrame, right: DataFrame, key: str, right_ts: str,
                   lower: float, upper: float, bucket: float | None, name: str) -> DataFrame:
     joined = interval_left_join(keys, right.withColumn("_hit", F.lit(1)), key, "event_ts",

@@ -54,16 +54,6 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule],
     return observed.filter(keep)
 
 
-def expect_or_drop(df: DataFrame, name: str, predicate: Callable[[], Column],
-                   layer: str = "", observation: Observation | str | None = None) -> DataFrame:
-    return apply_rules(df, [Rule(name, layer, "drop", predicate)], observation)
-
-
-def expect(df: DataFrame, name: str, predicate: Callable[[], Column],
-           layer: str = "", observation: Observation | str | None = None) -> DataFrame:
-    return apply_rules(df, [Rule(name, layer, "warn", predicate)], observation)
-
-
 def rule_counts(rule: Rule, entering: Column | None = None) -> list[Column]:
     """Aggregate columns for one rule over rows where ``entering`` holds (all rows if None)."""
     ok = rule.predicate()

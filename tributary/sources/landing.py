@@ -10,13 +10,15 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.json_text import number_as_written, one_json_value
+from tributary.functions.json_text import is_json_object, number_as_written, one_json_value
 from tributary.functions.text import python_strip
-from tributary.sources.sinks import hadoop_fs, read_text, write_text
+from tributary.session import path_join
+from tributary.sources.sinks import append_batch, hadoop_fs, read_text, write_text
 
 # Fields of a landed ledger transaction, read by name.
 LEDGER_FIELDS = ("transaction_id", "customer_id", "amount", "event_time",
@@ -64,25 +66,36 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     }).drop("_parsed")
 
 
-def stream_json_files(spark: SparkSession, path: str, schema_file: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Incremental scan of JSON-lines files under ``path``: each new file is read once.
+def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query that appends landed lines (a stream with a column ``line``) to ``target``
+    with a text column for each field of the first batch's objects.
 
-    The schema is inferred from the files present at the first call, with every primitive
-    kept as text, and remembered in ``schema_file``; later calls and restarts reuse it, so
-    the stream keeps its columns. Lines that do not parse land in ``_corrupt_record``.
+    The field names are found in the first batch that has an object and remembered in
+    ``<target>/_fields.json``; later batches and restarts get the same columns, and every file is
+    read once. Each row keeps its ``line`` and ``line_kind``, so fields that come up later are not
+    lost. Of names that differ only in case one gets a column, and so do no fields named like a
+    column of ``lines``.
     """
-    fs, stored = hadoop_fs(spark, schema_file)
-    if fs.exists(stored):
-        schema = T.StructType.fromJson(json.loads(read_text(spark, schema_file)))
-    else:
-        schema = (spark.read.option("primitivesAsString", "true")
-                  .option("mode", "PERMISSIVE").json(path).schema)
-        if "_corrupt_record" not in schema.fieldNames():
-            schema = schema.add("_corrupt_record", T.StringType())
-        write_text(spark, schema_file, schema.json())
-    reader = (spark.readStream.schema(schema).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", "_corrupt_record"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.json(path)
+    spark, taken = lines.sparkSession, {c.lower() for c in [*lines.columns, "line_kind"]}
+    remembered = path_join(target, "_fields.json")
+
+    def field_names(batch: DataFrame) -> list[str]:
+        fs, path = hadoop_fs(spark, remembered)
+        if fs.exists(path):
+            return json.loads(read_text(spark, remembered))
+        names = (batch.filter(is_json_object(F.col("line"))).select(F.explode(F.json_object_keys("line")).alias("name"))
+                 .groupBy(F.lower("name").alias("key")).agg(F.min("name").alias("name")).orderBy("name").collect())
+        found = [r.name for r in names if r.key not in taken]
+        if found:
+            write_text(spark, remembered, json.dumps(found))
+        return found
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            append_batch(classify_and_parse(batch, field_names(batch)), target, batch_id)
+        finally:
+            batch.unpersist()
+
+    return (lines.writeStream.queryName("ingest_lines").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(handle).start())

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tributary.operators import ledger as L
 from tributary.operators.quality import rule_report
 from tributary.session import ensure_job_settings, job_folder, path_join
-from tributary.sources.landing import classify_and_parse
+from tributary.sources.landing import classify_and_parse, ingest_lines
 from tributary.sources.sinks import KeyedTable, append_batch, hadoop_fs
 from tributary.sources.tables import spread
 
@@ -221,6 +221,14 @@ def ledger_layered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_summary(spark, paths.final)
 
 
+def landed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines with a column for every field that the first files had, whatever they were."""
+    work = job_folder(spark, "landed_records")
+    landing = _landing_stream(spark, path_join(data_dir, "erp_landing.parquet*"), data_dir, 1)
+    ingest_lines(landing, path_join(work, "records"), path_join(work, "_checkpoint")).awaitTermination()
+    return spark.read.parquet(path_join(work, "records")).drop("batch")
+
+
 def running_daily_summary(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """The summary kept current from staged rows, streamed ``files_per_batch`` files at a time."""
     from tributary.plans import ledger as plans
