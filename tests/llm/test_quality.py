@@ -40,6 +40,39 @@ def test_failing_lines_go_and_clean_text_stays(spark):
     assert {r.doc_id: r.text for r in quality.keep_good(df).collect()} == {1: GOOD, 2: GOOD}
 
 
+def test_mentions_in_long_lines_stay(spark):
+    """One long line, and a line for each paragraph, that mention what notices are about."""
+    one_line = GOOD.replace("\n", " ").replace("word5 ", "our privacy policy and © ", 1) + " Read the terms of use."
+    paragraphs = "\n".join(" ".join(f"p{i}w{j}" for j in range(20)) + " the privacy policy " +
+                           " ".join(f"p{i}v{j}" for j in range(20)) for i in range(4))
+    df = spark.createDataFrame([(1, one_line), (2, paragraphs)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in quality.keep_good(df).collect()} == {1: one_line, 2: paragraphs}
+
+
+def test_notices_of_any_length_go():
+    for line in (
+            "© 2020 Example Ltd", "This work is licensed under the GNU General Public License, version 3.",
+            "We use cookies to improve your experience on our website. By browsing it, you agree to our use of cookies.",
+            'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+            "compliance with the License.",
+            "Copyright (c) 2020 The Authors. All rights reserved. Use of this source code is governed by a BSD-style "
+            "license that can be found in the LICENSE file.",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+            'documentation files (the "Software"), to deal in the Software without restriction, including without '
+            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
+            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+            "conditions:"):
+        assert quality.failed_rule(line) == "boilerplate", line
+
+
+def test_headings_and_code_are_no_symbols():
+    for line in ("## Results", "# A", "### B ###", "* one", "> yes", "> > no", "**Results**", "*p = &x;", "a = b * c",
+                 "if (a < b && c > d) {", "#include <vector>", "#endif", "return a * b", "vector<int> v;"):
+        assert quality.failed_rule(line) is None, line
+    for line in ("wow### such&&& text%%%", "a$$$ b.", "* * *", "<b>bold</b>", "&nbsp;&lt;p;", "## a### b&&&", "Us | Blog"):
+        assert quality.failed_rule(line) == "symbols", line
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert quality.quality_report(empty).count() == 0

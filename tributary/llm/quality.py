@@ -2,10 +2,13 @@
 
 A line fails as
 
-- symbols: a tenth or more of its characters are among ``#*$%&|<>`` (markup, broken encodings);
+- symbols: a tenth or more of its characters are among ``#*$%&|<>`` (markup, broken encodings),
+  not counting the marks of markdown headings, lists, quotes and emphasis or operators in code;
 - shouting: most of its words end in ``!!`` or it is long and all capitals;
 - navigation: three or more short entries between ``|``, bullets or arrows;
-- boilerplate: it is a licence, cookie or copyright notice;
+- boilerplate: licence, cookie or copyright notices make up most of it, where a notice is its
+  typical wording with up to ``NOTICE_REACH`` characters on both sides. A longer line that
+  only mentions a privacy policy stays;
 - repeat: an equal line of at least three words stands earlier in the document.
 
 A document is rejected when less than half of its words are left, when it has fewer than 50
@@ -33,19 +36,53 @@ SYMBOL_SHARE = 0.1
 MIN_WORDS = 50
 REPEATED_SHARE = 0.5
 KEPT_SHARE = 0.5
+NOTICE_REACH = 40
 BOILERPLATE = re.compile(
     r"licen[sc]ed under|all rights reserved|copyright \(?c\)?|©|(?:accept|use[sd]?) (?:all )?cookies|cookie policy"
     r"|privacy policy|terms of (?:use|service)|permission is hereby granted|without warrant(?:y|ies)"
     r"|spdx-license|enable javascript|subscribe to our newsletter", re.IGNORECASE)
+# long notices go on with wording that makes no notice by itself
+NOTICE_PARTS = re.compile(
+    BOILERPLATE.pattern + r"|use of (?:all )?(?:the )?cookies|associated documentation files|to deal in the software"
+    r"|copies of the software|software is furnished|compliance with the licen[sc]e|required by applicable law|governed by an? [\w-]+ licen[sc]e",
+    re.IGNORECASE)
+MARKDOWN = re.compile(r"^\s*(?:>\s*)*(?:#{1,6}\s|\*\s)?|\s#{1,6}\s*$")
+EMPHASIS = re.compile(r"(?<![\w*])(\*{1,3})(?=[^\s*])([^*]*[^\s*])\1(?![\w*])")
+DIRECTIVE = re.compile(r"\s*#\s*(?:include|define|undef|if|ifn?def|elif|else|endif|pragma)\b")
+CODE = re.compile(r"[;:{})]\s*$|\s[-+*/%&<>!]*=[=>]?\s|\w\s(?:[*%&<>]|&&|\*\*|<<|>>|->)\s\S")
+MARKUP = re.compile(r"[#*$%&|<>]{3}|</|(?<!\w)<\w[^<>]*>|&(?:#\w+|amp|lt|gt|quot|apos|nbsp|copy);")
 ENTRY_MARKS = re.compile(r"[|•·»›→]")
 
 
+def stray_symbols(line: str) -> int:
+    """Symbols of a line that are neither markdown marks nor part of code."""
+    if not any(map(str.isalnum, line)):
+        return sum(map(line.count, SYMBOLS))
+    if DIRECTIVE.match(line):
+        return 0
+    line = EMPHASIS.sub(r"\2", MARKDOWN.sub("", line))
+    if CODE.search(line) and not MARKUP.search(line):
+        return line.replace("||", "").count("|")
+    return sum(map(line.count, SYMBOLS))
+
+
+def mostly_notice(line: str) -> bool:
+    if not BOILERPLATE.search(line):
+        return False
+    covered, until = 0, 0
+    for found in NOTICE_PARTS.finditer(line):
+        end = min(len(line), found.end() + NOTICE_REACH)
+        covered += end - max(until, found.start() - NOTICE_REACH)
+        until = end
+    return 2 * covered > len(line)
+
+
 def failed_rule(line: str) -> str | None:
     """The rule a single line fails, if any; a line without words fails none."""
     words = line.encode().split()
     if not words:
         return None
-    if sum(map(line.count, SYMBOLS)) >= SYMBOL_SHARE * len(line):
+    if sum(map(line.count, SYMBOLS)) >= SYMBOL_SHARE * len(line) <= stray_symbols(line):
         return "symbols"
     if 2 * sum(word.endswith((b"!!", b"!!.", b"!!,")) for word in words) > len(words) or (
             len(words) >= 8 and line.isupper()):
@@ -53,7 +90,7 @@ def failed_rule(line: str) -> str | None:
     entries = ENTRY_MARKS.split(line)
     if len(entries) >= 4 and len(words) <= 4 * len(entries):
         return "navigation"
-    if BOILERPLATE.search(line):
+    if mostly_notice(line):
         return "boilerplate"
     return None
 
