@@ -53,3 +53,16 @@ def test_reordered_passages_are_found(spark, monkeypatch):
     assert {r.doc_id for r in d.without_benchmark(df, benchmark).collect()} == {i for i, *_ in docs} - {100, 101}
     assert d.without_benchmark(df, benchmark.limit(0)).count() == len(docs)
     assert d.benchmark_matches(df.limit(0), benchmark).count() == 0
+
+
+def test_short_items_are_found_as_a_whole(spark):
+    items = ["What is the capital of France?", "Who wrote Faust?", "日本の首都はどこですか？", "เมืองหลวงของไทยคืออะไร", "1 + 1",
+             "长江是亚洲最长的河流，发源于青藏高原，流经十一个省区，最后在上海注入东海。", None, "?!"]
+    docs = ["What is the capital of Peru? Nobody wrote Faust here.", "He asked: “what is the capital of France”, twice.",
+            "(Who wrote Faust)", "次の質問です。日本の首都はどこですか？東京です。", "日本の首都は東京です。", "ตอบว่าเมืองหลวงของไทยคืออะไรครับ",
+            "เมืองหลวงของไทย", "1 - 1", "我们知道长江是亚洲最长的河流，发源于青藏高原，流经很多地方。", "长江是亚洲的河流。", "", None]
+    df = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = d.benchmark_matches(df, benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1), (3, 2), (5, 3), (8, 5)}
+    assert {r.doc_id for r in d.without_benchmark(df, benchmark).collect()} == {0, 4, 6, 7, 9, 10, 11}
