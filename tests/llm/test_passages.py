@@ -68,6 +68,24 @@ def test_bytes_of_repeated_strings_go(spark, monkeypatch, keep_first):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == want
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_common_footer_is_not_held_in_one_task(spark, monkeypatch, keep_first):
+    """A footer shorter than a string, between different texts; two documents share more than that."""
+    def bounded(texts, length, plain=substrings.copies):
+        assert sum(map(len, texts)) <= 2 * 5000 + 400
+        return plain(texts, length)
+
+    monkeypatch.setattr(substrings, "STRETCH_BYTES", 5000)
+    monkeypatch.setattr(substrings, "copies", bounded)
+    rng = random.Random(5)
+    footer = "".join(rng.choices("abcdefgh ", k=150))
+    texts = ["".join(rng.choices("ijklmnop ", k=250)) + footer + "".join(rng.choices("qrstuvw ", k=250)) for _ in range(200)]
+    texts[150] = "X" * 99 + texts[20][200:450] + "Y" * 99
+    found = substrings.cut_repeated_strings(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), keep_first=keep_first).collect()
+    assert {r.doc_id: r.n_removed for r in found if r.n_removed} == ({150: 250} if keep_first else {20: 250, 150: 250})
+
+
 def test_cover_has_all_differences():
     assert {(a - b) % passages.PERIOD for a in passages.COVER for b in passages.COVER} == set(range(passages.PERIOD))
 

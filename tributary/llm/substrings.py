@@ -12,6 +12,10 @@ longest earlier match (its longest previous factor). A string is a later copy wh
 match reaches the full length. By default all copies are removed, the first one too;
 ``keep_first`` keeps the one in the document with the smallest key.
 
+An anchor inside a common footer can have a different stretch in every document. Where the
+stretches of an anchor exceed ``STRETCH_BYTES``, their strings are dealt by 128-bit hashes of
+all their bytes instead, so that no task has to hold the stretches of such an anchor.
+
 Matches never cross documents, and strings are judged on the input. Null texts count as empty.
 Repeated rows are copies of each other. With ``keep_first``, equal (key, text) rows count as
 one document.
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import Powers, byte_values, pieces, span_hashes, text_bytes
@@ -144,6 +148,24 @@ def _judged(distinct: DataFrame, length: int, keep_first: bool) -> DataFrame:
         run, "stretch_id long, cuts array<int>")
 
 
+def _judged_by_string(distinct: DataFrame, length: int, keep_first: bool) -> DataFrame:
+    """The same cuts as ``_judged``, from strings that meet one by one."""
+    place = ["place"] if keep_first else []
+    string = F.substr("stretch", F.col("at") + 1, F.lit(length))
+    strings = distinct.select("stretch_id", "n", "stretch", *place, F.explode(F.sequence(
+        F.lit(0), F.length("stretch") - length)).alias("at")).select(
+        "stretch_id", "n", "at", *place, F.xxhash64(string).alias("high"), F.xxhash64(F.lit(1), string).alias("low"))
+    equal = Window.partitionBy("high", "low")
+    if keep_first:
+        order = equal.orderBy(F.col("place.key").asc_nulls_last(), F.col("place.first") + F.col("at"), "stretch_id")
+        repeated = F.row_number().over(order) > 1
+    else:
+        repeated = F.sum("n").over(equal) > 1
+    # a stretch without repeated strings keeps its row, with no cuts
+    return strings.select("stretch_id", F.when(repeated, F.col("at")).alias("at")).groupBy("stretch_id").agg(
+        F.flatten(F.transform(F.collect_list("at"), lambda at: F.array(at, at + 1))).alias("cuts"))
+
+
 def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool = False, key: str = "doc_id",
                          text: str = "text") -> DataFrame:
     """Per row: key, n_bytes, n_removed, n_spans (removed runs) and kept, the bytes left."""
@@ -161,8 +183,15 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
         "doc", "key", "m.*", F.xxhash64("m.stretch").alias("stretch_id"))
     place = [F.min(F.struct("key", "first")).alias("place")] if keep_first else []
     distinct = around.groupBy("anchor", "stretch", "stretch_id").agg(F.count("*").alias("n"), *place)
-    found = around.select("stretch_id", "doc", "key", "first", "last").join(
-        _judged(distinct, length, keep_first), "stretch_id")
+    large = written(marks.select(F.explode("marks").alias("m")).groupBy("m.anchor").agg(
+        F.sum(F.col("m.last") - F.col("m.first") + length).alias("size")).where(F.col("size") > STRETCH_BYTES), "substrings")
+    if large.isEmpty():
+        judged = _judged(distinct, length, keep_first)
+    else:
+        sized = distinct.join(large, "anchor", "left")
+        judged = _judged(sized.where("size is null").drop("size"), length, keep_first).unionByName(
+            _judged_by_string(sized.where("size is not null"), length, keep_first))
+    found = around.select("stretch_id", "doc", "key", "first", "last").join(judged, "stretch_id")
     if keep_first:  # equal stretches after the first one go as a whole
         again = ~(F.col("key").eqNullSafe(F.col("place.key")) & (F.col("first") == F.col("place.first")))
         found = found.join(distinct.select("stretch_id", "place"), "stretch_id").withColumn("cuts", F.when(
