@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import (
-    decontamination, packing, passages, pii, quality, sharding, similarity, substrings, warc)
+    alignment, byte_level, decontamination, packing, passages, pii, quality, sharding, similarity, substrings, warc)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -66,3 +66,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one holds?"""
     found = passages.cut_repeated_passages(read(spark, folder, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many tokens has each document, and do its ids decode to the same bytes?"""
+    vocabulary = byte_level.default_vocabulary()
+    found = byte_level.decode(byte_level.encode(read(spark, folder, "documents"), vocabulary), vocabulary)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return found.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How do the tokens of two vocabularies lie over each other, and which do so most often?"""
+    aligned = alignment.align(read(spark, folder, "documents"), *alignment.default_vocabularies())
+    group = F.transform("groups", lambda g: F.concat(
+        F.concat_ws(",", g["a"].cast("array<string>")), F.lit("|"), F.concat_ws(",", g["b"].cast("array<string>"))))
+    digest = F.when(F.size("groups") == 0, "").otherwise(F.sha2(F.concat_ws(";", group), 256))
+    narrow = aligned.withColumn("groups_sha256", digest).drop("groups")
+    return alignment.weigh_links(narrow).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
