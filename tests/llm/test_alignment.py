@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tributary.llm import alignment, queries
-from tributary.llm.byte_level import byte_characters
+from tributary.llm.byte_level import byte_characters, slices
 
 TEXTS = ["Hello, unbelievable world's end", "tokenization of antidisestablishmentarianism", "日本語 und Straße 🙂", "  two  blanks ",
          "", None, "a ▁ mark that one vocabulary changes", "<|endoftext|> <s> x", "Hello, unbelievable world's end", "x" * 300 + " end"]
@@ -72,10 +72,9 @@ def test_whole_table_against_every_pair(spark, tmp_path, expected):
 def test_slices_do_not_change_the_alignment(monkeypatch):
     aligner = alignment.Aligner(*alignment.default_vocabularies())
     text = " ".join(t for t in TEXTS if t and "▁" not in t)
-    whole = aligner.align(text)
-    from tributary.llm.byte_level import slices
+    [whole] = aligner.align([text])
     monkeypatch.setattr(alignment, "slices", lambda t: slices(t, 10))
-    cut = aligner.align(text)
+    [cut] = aligner.align([text])
     for name in ("a", "b", "group_a", "group_b", "pairs", "links", "n_shared"):
         assert np.array_equal(getattr(whole, name), getattr(cut, name))
 

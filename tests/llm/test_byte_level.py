@@ -33,7 +33,7 @@ def test_ids_are_those_of_the_ranks(vocabulary, reference):
     assert encode(texts) == [reference.encode_ordinary(t) for t in texts]
 
 
-def test_slices_give_the_ids_of_the_whole_text(vocabulary, reference):
+def test_words_and_slices_give_the_ids_of_the_whole_text(vocabulary, reference):
     encode = byte_level.batch_encoder(byte_level.load_tokenizer(vocabulary))
     rng = random.Random(7)
     for _ in range(200):
@@ -41,6 +41,7 @@ def test_slices_give_the_ids_of_the_whole_text(vocabulary, reference):
         parts = list(byte_level.slices(text, 20))
         assert "".join(parts) == text and len(parts) > 1
         assert [i for ids in encode(parts) for i in ids] == reference.encode_ordinary(text)
+        assert byte_level.WordEncoder(encode)([text])[0].tolist() == reference.encode_ordinary(text)
 
 
 def test_round_trip_of_whole_tables(spark, vocabulary, reference):
@@ -51,6 +52,14 @@ def test_round_trip_of_whole_tables(spark, vocabulary, reference):
     assert byte_level.encode(df.limit(0), vocabulary).collect() == []
 
 
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(byte_level, "REMEMBERED_WORDS", 3)
+    monkeypatch.setattr(byte_level, "WORDS_AT_ONCE", 2)
+    encode = byte_level.WordEncoder(lambda words: [[len(w)] * (len(w) % 3) for w in words])
+    for _ in range(3):
+        assert [ids.tolist() for ids in encode(["a bcde f", "", "bcde  gg"])] == [[1, 5, 5, 2, 2], [], [4]]
+
+
 def test_offsets_cover_the_characters_of_each_token(spark, vocabulary):
     df = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id int, text string")
     table = {i: t for t, i in byte_level.read_ranks(vocabulary).items()}

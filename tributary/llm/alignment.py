@@ -14,6 +14,7 @@ rows. Long texts are worked through in slices at blanks, where no token of eithe
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,11 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import pieces
-from tributary.llm.byte_level import TokenBytes, batch_encoder, byte_characters, list_array, slices
+from tributary.llm.byte_level import WordEncoder, batch_encoder, byte_characters, slices, token_bytes
 from tributary.llm.names import written
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
+# Blanks go with the word after them, those at the end with the last word.
+BLANK_WORDS = re.compile(r" *+[^ ]++(?: ++\Z)?| ++")
 # Documents that look up the counts of their links together.
 CHUNK_BYTES = 16 << 20
 # Entries that a matrix product holds at once.
@@ -131,24 +134,28 @@ class Aligner:
         tokenizer = Tokenizer.from_file(byte_vocabulary)
         tokenizer.encode_special_tokens = True  # their names in a text are plain text
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-        self.encode_a = batch_encoder(tokenizer)
-        self.bytes_a = TokenBytes({i: bytes(byte_of.get(c, 0) for c in word) for word, i in tokenizer.get_vocab().items()})
+        self.encode_a = WordEncoder(batch_encoder(tokenizer))
+        self.bytes_a = token_bytes({i: bytes(byte_of.get(c, 0) for c in word) for word, i in tokenizer.get_vocab().items()})
         model = SentencePieceProcessor(model_file=piece_vocabulary)
-        self.encode_b = lambda texts: model.encode(texts, num_threads=1)
-        self.bytes_b = TokenBytes({
+        if any(re.search("[^▁]▁", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+            raise ValueError("pieces must not reach from a word over the blank behind it")
+        # The model puts the blank in front itself.
+        self.encode_b = WordEncoder(lambda words: model.encode([w[1:] for w in words], num_threads=1), BLANK_WORDS)
+        self.bytes_b = token_bytes({
             i: bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
             else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())})
 
-    def align_slice(self, text: str) -> Alignment | None:
-        """``text`` starts with the blank in front. None if one of the vocabularies changes its bytes."""
-        a, b = (np.asarray(encode([part])[0], np.int64) for encode, part in ((self.encode_a, text), (self.encode_b, text[1:])))
-        data = text.encode()
-        same = all(table.join(ids).tobytes() == data for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-        return align_tokens(a, b, self.bytes_a.lengths[a], self.bytes_b.lengths[b]) if same else None
-
-    def align(self, text: str | None) -> Alignment:
-        parts = [self.align_slice(part) for part in slices(" " + text)] if text else []
-        return NOTHING if not parts or None in parts else joined(parts)
+    def align(self, texts: list[str | None]) -> list[Alignment]:
+        """Align each text, slice by slice. A slice starts with a blank: that in front of the text or
+        one within it."""
+        parts = [(i, part) for i, text in enumerate(texts) if text for part in slices(" " + text)]
+        only = [part for _, part in parts]
+        found = [[] for _ in texts]
+        for (i, part), a, b in zip(parts, self.encode_a(only), self.encode_b(only)):
+            data = part.encode()
+            same = all(table.join(ids).tobytes() == data for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
+            found[i].append(align_tokens(a, b, self.bytes_a.lengths[a], self.bytes_b.lengths[b]) if same else None)
+        return [NOTHING if not f or None in f else joined(f) for f in found]
 
 
 def align(df: DataFrame, byte_vocabulary: str, piece_vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -161,7 +168,7 @@ def align(df: DataFrame, byte_vocabulary: str, piece_vocabulary: str, key: str =
         aligner, seen, task = None, 0, TaskContext.get().partitionId()
         for batch in pieces(batches):
             aligner = aligner or Aligner(byte_vocabulary, piece_vocabulary)
-            found = [aligner.align(text) for text in batch.column("text").to_pylist()]
+            found = aligner.align(batch.column("text").to_pylist())
             groups = pa.StructArray.from_arrays(
                 [_nested([f.a for f in found], [f.group_a for f in found]),
                  _nested([f.b for f in found], [f.group_b for f in found])], ["a", "b"])

@@ -5,8 +5,8 @@ character first. The file of ranks names tokens by their bytes; here they become
 every pair of tokens that together form a token becomes a merge. A piece of text that is a token
 itself is taken as it is.
 
-Long texts are encoded in slices that start at a blank after another character. No token reaches
-over such a place, so the ids are those of the whole text.
+No token reaches from a word into the white space behind it, so texts are cut into words with
+the white space before them, and a task encodes each distinct word once.
 
 Null texts count as empty and have no ids. Repeated rows are encoded each; an empty table gives
 no rows. Special tokens do not exist here: their names in a text are plain text.
@@ -17,7 +17,9 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,11 @@ from tributary.llm.arrow import pieces
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a text is split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space goes with the word after it: no token ends in white space and goes on behind it.
+_WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WORDS = re.compile(f"[{_WHITE}]*+[^{_WHITE}]++|[{_WHITE}]+")
+WORDS_AT_ONCE = 50_000
+REMEMBERED_WORDS = 500_000
 SLICE_CHARS = 1 << 16
 _BLANK_AFTER_TEXT = re.compile(r"(?<=\S) ")
 
@@ -71,27 +78,60 @@ def slices(text: str, size: int = SLICE_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def encode_slices(encode_batch, texts: Iterable[str]) -> Iterator[np.ndarray]:
-    """The ids of each text. ``encode_batch`` takes a list of slices and gives a list of ids for
-    each; it gets about SLICE_CHARS characters at a time, or one longer slice."""
-    waiting, owners, size, found = [], [], 0, []
-    for owner, text in enumerate(texts):
-        found.append([])
-        for part in slices(text):
-            waiting.append(part)
-            owners.append(owner)
-            size += len(part)
-            if size >= SLICE_CHARS:
-                for o, ids in zip(owners, encode_batch(waiting)):
-                    found[o].append(np.asarray(ids, np.int32))
-                waiting, owners, size = [], [], 0
-    for o, ids in zip(owners, encode_batch(waiting) if waiting else []):
-        found[o].append(np.asarray(ids, np.int32))
-    return (np.concatenate(parts) if len(parts) > 1 else parts[0] for parts in found)
+class Runs:
+    """Many short arrays, stored as one to copy from."""
+
+    def __init__(self, lengths: np.ndarray, data: np.ndarray):
+        self.lengths, self.data = np.append(lengths, 0).astype(np.int64), data  # the last one is empty
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def join(self, which: np.ndarray) -> np.ndarray:
+        """The arrays with these numbers, one after another; unknown numbers give nothing."""
+        last = len(self.lengths) - 1
+        which = np.where((which >= 0) & (which < last), which, last)
+        lengths = self.lengths[which]
+        shift = self.starts[which] - (np.cumsum(lengths) - lengths)
+        return self.data[np.repeat(shift, lengths) + np.arange(lengths.sum())]
+
+
+def token_bytes(tokens: dict[int, bytes]) -> Runs:
+    """The bytes of every token by its id."""
+    known = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
+    return Runs(np.array([*map(len, known)], np.int64), np.frombuffer(b"".join(known), np.uint8))
+
+
+class WordEncoder:
+    """The ids of texts, with every distinct word encoded once for as long as it is remembered.
+
+    ``encode_batch`` takes a list of words and gives a list of ids for each. ``words`` cuts texts
+    where no token reaches over.
+    """
+
+    def __init__(self, encode_batch, words: re.Pattern = WORDS):
+        self.encode_batch, self.words = encode_batch, words
+        self.forget()
+
+    def forget(self) -> None:
+        self.number, self.ids = defaultdict(), Runs(np.zeros(0), np.zeros(0, np.int32))
+        self.number.default_factory = self.number.__len__
+
+    def __call__(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.number) > REMEMBERED_WORDS:
+            self.forget()
+        known = len(self.number)
+        places = [np.concatenate([
+            np.fromiter(map(self.number.__getitem__, self.words.findall(part)), np.int64) for part in slices(text)])
+            for text in texts]
+        new = islice(self.number, known, None)
+        while words := list(islice(new, WORDS_AT_ONCE)):
+            found = self.encode_batch(words)
+            self.ids = Runs(np.concatenate([self.ids.lengths[:-1], [*map(len, found)]]),
+                            np.concatenate([self.ids.data, np.fromiter(chain.from_iterable(found), np.int32)]))
+        return [self.ids.join(place) for place in places]
 
 
 def batch_encoder(tokenizer):
-    """Lists of slices to lists of ids, on the task's own core."""
+    """Lists of texts to lists of ids, on the task's own core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
@@ -102,27 +142,6 @@ def list_array(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values, kind))
 
 
-class TokenBytes:
-    """The bytes of every token, as one array to copy from."""
-
-    def __init__(self, tokens: dict[int, bytes]):
-        known = [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
-        self.lengths = np.array([*map(len, known), 0], np.int64)  # the last entry stands for unknown ids
-        self.starts = np.cumsum(self.lengths) - self.lengths
-        self.data = np.frombuffer(b"".join(known), np.uint8)
-
-    def places(self, ids: np.ndarray) -> np.ndarray:
-        last = len(self.lengths) - 1
-        return np.where((ids >= 0) & (ids < last), ids, last)
-
-    def join(self, ids: np.ndarray) -> np.ndarray:
-        """The bytes of all ``ids``, one after another; unknown ids have none."""
-        ids = self.places(ids)
-        lengths = self.lengths[ids]
-        shift = self.starts[ids] - (np.cumsum(lengths) - lengths)
-        return self.data[np.repeat(shift, lengths) + np.arange(lengths.sum())]
-
-
 def character_offsets(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First character and the one after the last for tokens that end at the bytes ``ends``.
 
@@ -136,13 +155,13 @@ def encode(df: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "tex
     """(key, ids) for each row, and with ``offsets`` the characters that each token covers
     (``starts``, and ``ends`` after the last)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_batch = table = None
+        encode_words = table = None
         for batch in pieces(batches):
-            if encode_batch is None:
-                encode_batch = batch_encoder(load_tokenizer(vocabulary))
-                table = TokenBytes({rank: token for token, rank in read_ranks(vocabulary).items()}) if offsets else None
+            if encode_words is None:
+                encode_words = WordEncoder(batch_encoder(load_tokenizer(vocabulary)))
+                table = token_bytes({rank: token for token, rank in read_ranks(vocabulary).items()}) if offsets else None
             texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = list(encode_slices(encode_batch, texts))
+            ids = encode_words(texts)
             columns = [batch.column("key"), list_array(ids, pa.int32())]
             if offsets:
                 spans = [character_offsets(np.frombuffer(t.encode(), np.uint8), np.cumsum(table.lengths[i])) if t
@@ -166,7 +185,7 @@ def decode(df: DataFrame, vocabulary: str, ids: str = "ids", output: str = "deco
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None
         for batch in batches:
-            table = table or TokenBytes({rank: token for token, rank in read_ranks(vocabulary).items()})
+            table = table or token_bytes({rank: token for token, rank in read_ranks(vocabulary).items()})
             lists = batch.column(batch.schema.get_field_index(ids))
             decoded = [None if row.values is None else table.join(
                 np.asarray(pa.compute.fill_null(row.values, -1), np.int64)).tobytes() for row in lists]
