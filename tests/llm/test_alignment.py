@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tributary.llm import alignment, queries
-from tributary.llm.byte_level import byte_characters, slices
+from tributary.llm.byte_level import byte_characters
 
 TEXTS = ["Hello, unbelievable world's end", "tokenization of antidisestablishmentarianism", "日本語 und Straße 🙂", "  two  blanks ",
          "", None, "a ▁ mark that one vocabulary changes", "<|endoftext|> <s> x", "Hello, unbelievable world's end", "x" * 300 + " end"]
@@ -69,14 +70,14 @@ def test_whole_table_against_every_pair(spark, tmp_path, expected):
         assert r.groups_sha256 == (hashlib.sha256(groups.encode()).hexdigest() if groups else "")
 
 
-def test_slices_do_not_change_the_alignment(monkeypatch):
+def test_words_do_not_change_the_alignment(monkeypatch):
     aligner = alignment.Aligner(*alignment.default_vocabularies())
-    text = " ".join(t for t in TEXTS if t and "▁" not in t)
-    [whole] = aligner.align([text])
-    monkeypatch.setattr(alignment, "slices", lambda t: slices(t, 10))
-    [cut] = aligner.align([text])
-    for name in ("a", "b", "group_a", "group_b", "pairs", "links", "n_shared"):
-        assert np.array_equal(getattr(whole, name), getattr(cut, name))
+    text = " \n  ".join(t for t in TEXTS if t and "▁" not in t) + " \n x\n y"
+    cut = next(iter(aligner.align([text])))
+    monkeypatch.setattr(alignment, "WORDS", re.compile(".+", re.DOTALL))
+    aligner.forget()
+    whole = next(iter(aligner.align([text])))
+    assert len(aligner.groups) == 1 and all(np.array_equal(x, y) for x, y in zip(whole, cut))
 
 
 def test_products_equal_dense_ones(monkeypatch):

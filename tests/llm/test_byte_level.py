@@ -57,7 +57,7 @@ def test_forgotten_words_are_encoded_again(monkeypatch):
     monkeypatch.setattr(byte_level, "WORDS_AT_ONCE", 2)
     encode = byte_level.WordEncoder(lambda words: [[len(w)] * (len(w) % 3) for w in words])
     for _ in range(3):
-        assert [ids.tolist() for ids in encode(["a bcde f", "", "bcde  gg"])] == [[1, 5, 5, 2, 2], [], [4]]
+        assert [ids.tolist() for ids in encode(["a bcde f", "", "bcde  gg"])] == [[1, 5, 5, 2, 2], [], [4, 4]]
 
 
 def test_offsets_cover_the_characters_of_each_token(spark, vocabulary):

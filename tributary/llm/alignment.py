@@ -8,15 +8,17 @@ of tokens and groups links the tokens that share a group.
 ``a`` is a byte-level BPE and ``b`` a sentencepiece model that puts a blank before the text, so
 the text is taken with one blank in front. Null and empty texts, and texts whose bytes one of the
 vocabularies changes, have no tokens. Repeated rows are aligned each; an empty table gives no
-rows. Long texts are worked through in slices at blanks, where no token of either reaches over.
+rows. Texts are cut into words before blanks, where no token of either reaches over.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import pieces
-from tributary.llm.byte_level import WordEncoder, batch_encoder, byte_characters, slices, token_bytes
+from tributary.llm.byte_level import WHITE, Runs, batch_encoder, byte_characters, slices, token_bytes
 from tributary.llm.names import written
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
-# Blanks go with the word after them, those at the end with the last word.
-BLANK_WORDS = re.compile(r" *+[^ ]++(?: ++\Z)?| ++")
+# A word ends before a blank that follows a character other than white space.
+WORDS = re.compile(f"[{WHITE}]*+[^{WHITE}]++(?:(?! )[{WHITE}]++[^{WHITE}]*+)*+|[{WHITE}]++")
+WORDS_AT_ONCE = 10_000
+REMEMBERED_WORDS = 300_000
+PIECE_BYTES = 1 << 20
 # Documents that look up the counts of their links together.
 CHUNK_BYTES = 16 << 20
 # Entries that a matrix product holds at once.
@@ -86,47 +91,37 @@ def multiply(left: SparseRows, right: SparseRows) -> Iterator[tuple[np.ndarray,
 
 @dataclass
 class Alignment:
-    """One text: ids of both, tokens per group, id pairs with how often they are linked, and the
-    number of token pairs that share a group."""
+    """Tokens per group of both sides, the linked tokens (places in ``a`` and ``b``), and for each
+    token of ``a`` how many tokens of ``b`` share its group."""
 
-    a: np.ndarray
-    b: np.ndarray
     group_a: np.ndarray
     group_b: np.ndarray
-    pairs: np.ndarray  # a * 2^32 + b
-    links: np.ndarray
-    n_shared: int
+    link_a: np.ndarray
+    link_b: np.ndarray
+    shared: np.ndarray
 
 
-_NO_IDS = np.zeros(0, np.int64)
-NOTHING = Alignment(_NO_IDS, _NO_IDS, _NO_IDS, _NO_IDS, _NO_IDS, _NO_IDS, 0)
-
-
-def align_tokens(a: np.ndarray, b: np.ndarray, lengths_a: np.ndarray, lengths_b: np.ndarray) -> Alignment:
-    """Align tokens that cut the same bytes; the lengths are those of the tokens in bytes."""
-    rows_a, _ = tiles(lengths_a)
-    _, bytes_b = tiles(lengths_b)
+def align_tokens(lengths_a: np.ndarray, lengths_b: np.ndarray) -> Alignment:
+    """Align tokens that cut the same bytes, given how many bytes each has."""
     ends_a, ends_b = np.cumsum(lengths_a), np.cumsum(lengths_b)
     borders = np.intersect1d(ends_a, ends_b, assume_unique=True)
     group_a = np.diff(np.searchsorted(ends_a, borders, "right"), prepend=0)
     group_b = np.diff(np.searchsorted(ends_b, borders, "right"), prepend=0)
-    pairs = np.concatenate([a[i].astype(np.int64) << 32 | b[j] for i, j, _ in multiply(rows_a, bytes_b)])
-    n_shared = sum(len(i) for i, _, _ in multiply(tiles(group_a)[1], tiles(group_b)[0]))
-    pairs, links = np.unique(pairs, return_counts=True)
-    return Alignment(a, b, group_a, group_b, pairs, links, n_shared)
+    links = [(i, j) for i, j, _ in multiply(tiles(lengths_a)[0], tiles(lengths_b)[1])]
+    link_a, link_b = (np.concatenate([np.zeros(0, np.int64), *side]) for side in (zip(*links) if links else ((), ())))
+    shared = np.zeros(len(lengths_a), np.int64)
+    for i, _, _ in multiply(tiles(group_a)[1], tiles(group_b)[0]):
+        shared += np.bincount(i, minlength=len(shared))
+    return Alignment(group_a, group_b, link_a, link_b, shared)
 
 
-def joined(parts: list[Alignment]) -> Alignment:
-    """The alignment of a text from those of its slices."""
-    if len(parts) == 1:
-        return parts[0]
-    pairs, place = np.unique(np.concatenate([p.pairs for p in parts]), return_inverse=True)
-    links = np.bincount(place, np.concatenate([p.links for p in parts]), len(pairs)).astype(np.int64)
-    return Alignment(*(np.concatenate([getattr(p, name) for p in parts]) for name in ("a", "b", "group_a", "group_b")),
-                     pairs, links, sum(p.n_shared for p in parts))
+# What is known of a word, besides its pairs of ids and its groups.
+NUMBERS = ("changed", "n_a", "n_b", "n_groups", "n_links", "n_shared")
 
 
 class Aligner:
+    """Aligns texts word by word. A distinct word is aligned once for as long as it is remembered."""
+
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -134,73 +129,109 @@ class Aligner:
         tokenizer = Tokenizer.from_file(byte_vocabulary)
         tokenizer.encode_special_tokens = True  # their names in a text are plain text
         byte_of = {character: byte for byte, character in enumerate(byte_characters())}
-        self.encode_a = WordEncoder(batch_encoder(tokenizer))
+        self.encode_a = batch_encoder(tokenizer)
         self.bytes_a = token_bytes({i: bytes(byte_of.get(c, 0) for c in word) for word, i in tokenizer.get_vocab().items()})
         model = SentencePieceProcessor(model_file=piece_vocabulary)
-        if any(re.search("[^▁]▁", model.id_to_piece(i)) for i in range(model.get_piece_size())):
+        pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+        if any(re.search("[^▁]▁", piece) for piece in pieces):
             raise ValueError("pieces must not reach from a word over the blank behind it")
-        # The model puts the blank in front itself.
-        self.encode_b = WordEncoder(lambda words: model.encode([w[1:] for w in words], num_threads=1), BLANK_WORDS)
-        self.bytes_b = token_bytes({
-            i: bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i)
-            else model.id_to_piece(i).replace("▁", " ").encode() for i in range(model.get_piece_size())})
-
-    def align(self, texts: list[str | None]) -> list[Alignment]:
-        """Align each text, slice by slice. A slice starts with a blank: that in front of the text or
-        one within it."""
-        parts = [(i, part) for i, text in enumerate(texts) if text for part in slices(" " + text)]
-        only = [part for _, part in parts]
-        found = [[] for _ in texts]
-        for (i, part), a, b in zip(parts, self.encode_a(only), self.encode_b(only)):
-            data = part.encode()
-            same = all(table.join(ids).tobytes() == data for table, ids in ((self.bytes_a, a), (self.bytes_b, b)))
-            found[i].append(align_tokens(a, b, self.bytes_a.lengths[a], self.bytes_b.lengths[b]) if same else None)
-        return [NOTHING if not f or None in f else joined(f) for f in found]
+        self.bytes_b = token_bytes({i: bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else piece.replace("▁", " ").encode()
+                                    for i, piece in enumerate(pieces)})
+        blank = [model.piece_to_id("▁")]
+        # The model puts a blank in front itself, but not before an empty text.
+        self.encode_b = lambda words: [ids or blank for ids in model.encode([w[1:] for w in words], num_threads=1)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.number, self.groups, self.pairs = defaultdict(), [], Runs(np.zeros(0), np.zeros(0, np.int64))
+        self.numbers = np.zeros((0, len(NUMBERS)), np.int64)
+        self.number.default_factory = self.number.__len__
+
+    def learn(self, words: list[str]) -> None:
+        """Align new words, all at once as if they were one text."""
+        data = [w.encode() for w in words]
+        sizes = np.array([*map(len, data)])
+        byte_word, data = np.repeat(np.arange(len(words)), sizes), np.frombuffer(b"".join(data), np.uint8)
+        same, sides = np.ones(len(words), bool), []
+        for encode, table in ((self.encode_a, self.bytes_a), (self.encode_b, self.bytes_b)):
+            found = encode(words)
+            ids = np.fromiter(chain.from_iterable(found), np.int64)
+            word = np.repeat(np.arange(len(words)), [*map(len, found)])
+            same &= np.bincount(word, table.lengths[ids], len(words)) == sizes
+            sides.append((ids, word, table))
+        for ids, word, table in sides:
+            own = np.flatnonzero(same[byte_word])
+            same[byte_word[own[table.join(ids[same[word]]) != data[own]]]] = False
+        (a, word_a, _), (b, word_b, _) = ((ids[same[word]], word[same[word]], None) for ids, word, _ in sides)
+        found = align_tokens(self.bytes_a.lengths[a], self.bytes_b.lengths[b])
+
+        text_a, text_b = list(map(str, a)), list(map(str, b))
+        ends_a, ends_b = np.cumsum(found.group_a).tolist(), np.cumsum(found.group_b).tolist()
+        group_word = word_a[np.cumsum(found.group_a) - 1]
+        groups = [[] for _ in words]
+        for word, i, j, k, m in zip(group_word.tolist(), [0, *ends_a], ends_a, [0, *ends_b], ends_b):
+            groups[word].append(f"{','.join(text_a[i:j])}|{','.join(text_b[k:m])}")
+        self.groups += [";".join(g) for g in groups]
+
+        link_word, n = word_a[found.link_a], len(words)
+        counts = [np.bincount(w, minlength=n) for w in (word_a, word_b, group_word, link_word)]
+        self.numbers = np.concatenate([self.numbers, np.stack(
+            [~same, *counts, np.bincount(word_a, found.shared, n)], axis=1).astype(np.int64)])
+        self.pairs = Runs(np.concatenate([self.pairs.lengths[:-1], counts[-1]]),
+                          np.concatenate([self.pairs.data, a[found.link_a] << 32 | b[found.link_b]]))
+
+    def align(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
+        """For each text: NUMBERS, groups, the distinct pairs of linked ids (a * 2^32 + b) and how many
+        links each has."""
+        if len(self.number) > REMEMBERED_WORDS:
+            self.forget()
+        known = len(self.number)
+        places = [np.concatenate([np.zeros(0, np.int64), *(
+            np.fromiter(map(self.number.__getitem__, WORDS.findall(part)), np.int64) for part in slices(" " + text))])
+            if text else np.zeros(0, np.int64) for text in texts]
+        new = islice(self.number, known, None)
+        while words := list(islice(new, WORDS_AT_ONCE)):
+            self.learn(words)
+        for place in places:
+            numbers = self.numbers[place].sum(0)
+            if numbers[0]:
+                numbers, place = np.zeros_like(numbers), place[:0]
+            yield (numbers, ";".join(map(self.groups.__getitem__, place.tolist())),
+                   *np.unique(self.pairs.join(place), return_counts=True))
 
 
 def align(df: DataFrame, byte_vocabulary: str, piece_vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """For each row: key, chunk, n_a and n_b (tokens), n_groups, groups (ids of both by group), links
-    (pairs of ids that share bytes, with how many of their tokens do), n_links and n_shared.
+    """For each row: key, chunk, n_a and n_b (tokens), n_groups, n_links (pairs of tokens that share
+    bytes), n_shared (pairs that share a group), groups and links.
 
-    ``chunk`` numbers runs of rows read together, for :func:`weigh_links`.
+    ``groups`` is text such as ``17,4|9;5|8,3``: for each group the ids of ``a``, then those of ``b``.
+    ``links`` holds each pair of linked ids and how many links it has. ``chunk`` numbers runs of
+    rows read together, for :func:`weigh_links`.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, seen, task = None, 0, TaskContext.get().partitionId()
-        for batch in pieces(batches):
+        for batch in pieces(batches, size=PIECE_BYTES):
             aligner = aligner or Aligner(byte_vocabulary, piece_vocabulary)
-            found = aligner.align(batch.column("text").to_pylist())
-            groups = pa.StructArray.from_arrays(
-                [_nested([f.a for f in found], [f.group_a for f in found]),
-                 _nested([f.b for f in found], [f.group_b for f in found])], ["a", "b"])
-            pairs = np.concatenate([f.pairs for f in found])
+            numbers, groups, pairs, uses = zip(*aligner.align(batch.column("text").to_pylist()))
+            flat = np.concatenate(pairs)
             links = pa.StructArray.from_arrays(
-                [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
-                 pa.array(np.concatenate([f.links for f in found]), pa.int64())], ["a", "b", "n"])
+                [pa.array((flat >> 32).astype(np.int32)), pa.array((flat & 0xFFFFFFFF).astype(np.int32)),
+                 pa.array(np.concatenate(uses).astype(np.int32))], ["a", "b", "n"])
+            ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
             chunk = (task << 32) + seen // CHUNK_BYTES
             seen += batch.column("text").nbytes
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(np.full(len(found), chunk)),
-                 *(pa.array(values, pa.int64()) for values in (
-                     [len(f.a) for f in found], [len(f.b) for f in found], [len(f.group_a) for f in found])),
-                 _lists(groups, [len(f.group_a) for f in found]), _lists(links, [len(f.pairs) for f in found]),
-                 *(pa.array(values, pa.int64()) for values in ([int(f.links.sum()) for f in found], [f.n_shared for f in found]))],
-                ["key", "chunk", "n_a", "n_b", "n_groups", "groups", "links", "n_links", "n_shared"])
+                [batch.column("key"), pa.array(np.full(len(pairs), chunk)), *map(pa.array, np.stack(numbers, axis=1)[1:]),
+                 pa.array(groups), pa.ListArray.from_arrays(ends, links)],
+                ["key", "chunk", *NUMBERS[1:], "groups", "links"])
 
     kind = df.schema[key].dataType.simpleString()
     found = df.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        run, f"key {kind}, chunk long, n_a long, n_b long, n_groups long, groups array<struct<a: array<int>, b: array<int>>>, "
-             "links array<struct<a: int, b: int, n: long>>, n_links long, n_shared long")
+        run, f"key {kind}, chunk long, {', '.join(f'{n} long' for n in NUMBERS[1:])}, groups string, "
+             "links array<struct<a: int, b: int, n: int>>")
     return found.withColumnRenamed("key", key)
 
 
-def _lists(values: pa.Array, sizes: list[int] | np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
-
-
-def _nested(ids: list[np.ndarray], sizes: list[np.ndarray]) -> pa.Array:
-    return _lists(pa.array(np.concatenate(ids).astype(np.int32)), np.concatenate(sizes))
-
-
 def weigh_links(aligned: DataFrame, key: str = "doc_id") -> DataFrame:
     """Replace ``links`` by what they weigh in the whole corpus. A pair of ids counts once for every
     row that has it linked.

@@ -14,13 +14,13 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def pieces(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a piece holds about PIECE_BYTES of text, or one longer text."""
+def pieces(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a piece holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         if batch.num_rows == 0:
             continue
         lengths = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0), np.int64)
-        groups = np.cumsum(lengths) // PIECE_BYTES
+        groups = np.cumsum(lengths) // size
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:

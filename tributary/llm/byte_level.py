@@ -33,9 +33,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a text is split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # White space goes with the word after it: no token ends in white space and goes on behind it.
-_WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-WORDS = re.compile(f"[{_WHITE}]*+[^{_WHITE}]++|[{_WHITE}]+")
-WORDS_AT_ONCE = 50_000
+WHITE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+WORDS = re.compile(f"[{WHITE}]*+[^{WHITE}]++|[{WHITE}]+")
+WORDS_AT_ONCE = 20_000
 REMEMBERED_WORDS = 500_000
 SLICE_CHARS = 1 << 16
 _BLANK_AFTER_TEXT = re.compile(r"(?<=\S) ")

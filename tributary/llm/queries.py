@@ -80,9 +80,7 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
     """How do the tokens of two vocabularies lie over each other, and which do so most often?"""
     aligned = alignment.align(read(spark, folder, "documents"), *alignment.default_vocabularies())
-    group = F.transform("groups", lambda g: F.concat(
-        F.concat_ws(",", g["a"].cast("array<string>")), F.lit("|"), F.concat_ws(",", g["b"].cast("array<string>"))))
-    digest = F.when(F.size("groups") == 0, "").otherwise(F.sha2(F.concat_ws(";", group), 256))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     narrow = aligned.withColumn("groups_sha256", digest).drop("groups")
     return alignment.weigh_links(narrow).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_shared")
