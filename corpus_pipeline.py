@@ -2,7 +2,10 @@
 
 Each stage takes (spark, docs, folder of input tables) and works on all rows that the stage
 before it kept. Its result is written as Parquet and read back for the next one. All but the
-last return the columns of the documents they got.
+last return the columns of the documents they got, whatever else these hold.
+
+A null text counts as empty: too short, it goes in the first stage. Repeated rows are near
+duplicates of each other. An empty table stays empty through all stages.
 """
 
 from __future__ import annotations
@@ -16,7 +19,9 @@ from tributary.llm.queries import read
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    """``n_chars`` after a stage that changed texts."""
+    """``n_chars``, where the documents have it, after a stage that changed texts."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

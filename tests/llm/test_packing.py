@@ -52,7 +52,7 @@ def tokenizer():
 def test_round_trip_of_all_ids(spark, tokenizer):
     rng = random.Random(6)
     texts = [" ".join(f"w{rng.randint(0, 999)}" for _ in range(rng.randint(0, 400))) for _ in range(200)]
-    texts += [None, "", "é \U0001f600 <|endoftext|> don't  \n\t x", "long word " * 3000] + ["same"] * 50
+    texts += [None, "", "é \U0001f600 <|endoftext|> don't  \n\t x", "long word " * 3000, " " * 1_000_000 + "x", "\n" * 300_000] + ["same"] * 50
     df = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, length int")
     rows = packing.pack(df, packing.default_vocabulary(), 256).collect()
     documents, sequences = defaultdict(list), defaultdict(list)

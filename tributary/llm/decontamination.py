@@ -34,6 +34,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tributary.llm.arrow import Powers, byte_values, pieces, span_hashes, text_bytes, words_of
 
@@ -225,6 +226,7 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, coverage: float = COV
     kinds = f"key {df.schema[key].dataType.simpleString()}, item {benchmark.schema[item].dataType.simpleString()}"
     schema = f"{kinds}, covered_words long, item_words long"
     narrow = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    item_type = to_arrow_type(benchmark.schema[item].dataType)
     found = spark.createDataFrame([], schema)
     for ids, texts in _blocks(benchmark, item, item_text):
         block = spark.sparkContext.broadcast((ids, texts))
@@ -237,7 +239,7 @@ def benchmark_matches(df: DataFrame, benchmark: DataFrame, coverage: float = COV
                 if rows:
                     place, items, covered, n_words = zip(*rows)
                     yield pa.RecordBatch.from_arrays(
-                        [piece.column("key").take(pa.array(place)), pa.array([seeds.ids[i] for i in items]),
+                        [piece.column("key").take(pa.array(place)), pa.array([seeds.ids[i] for i in items], item_type),
                          pa.array(covered, pa.int64()), pa.array(n_words, pa.int64())],
                         ["key", "item", "covered_words", "item_words"])
 

@@ -11,7 +11,6 @@ no rows.
 
 from __future__ import annotations
 
-import base64
 import os
 import zlib
 from collections import defaultdict
@@ -23,26 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import pieces
+from tributary.llm.byte_level import WordEncoder, batch_encoder
 from tributary.llm.names import written
 from tributary.llm.ranks import numbered
 
 SEQUENCE = 2048
 CLOSING_ID = 0
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE splits a text before merging, and its one special token.
-SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL = "<|endoftext|>"
+VOCABULARY = "byte_bpe_50k.json"
 
 
-def load_encoder(path: str):
-    """Text to ids for a file of byte-level BPE ranks."""
-    import tiktoken
+def load_encoder(path: str) -> WordEncoder:
+    """Texts to ids for a file of the tokenizers library with a byte-level BPE."""
+    from tokenizers import Tokenizer
 
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
-                                 special_tokens={SPECIAL: len(ranks)})
-    return lambda text: encoding.encode(text, allowed_special="all")
+    return WordEncoder(batch_encoder(Tokenizer.from_file(path)))
 
 
 def cut_points(length: int, size: int) -> list[int]:
@@ -58,8 +51,8 @@ def token_pieces(df: DataFrame, vocabulary: str, size: int = SEQUENCE, key: str
         for batch in pieces(batches):
             encode = encode or load_encoder(vocabulary)
             rows = []
-            for place, document in enumerate(batch.column("text").to_pylist()):
-                ids = np.array([*encode(document or ""), CLOSING_ID], "<u4")
+            for place, ids in enumerate(encode([text or "" for text in batch.column("text").to_pylist()])):
+                ids = np.append(ids, CLOSING_ID).astype("<u4")
                 starts = cut_points(len(ids), size)
                 for piece, (start, stop) in enumerate(zip(starts, [*starts[1:], len(ids)])):
                     rows.append((place, piece, start, stop - start, zlib.crc32(ids[start:stop].tobytes())))

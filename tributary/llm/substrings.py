@@ -36,6 +36,8 @@ from tributary.llm.names import written
 LENGTH = 200
 GRAM = 64
 STRETCH_BYTES = 1 << 20
+# Bytes of text whose strings are looked at together; hashing takes about 90 times as much memory.
+SLICE_BYTES = 1 << 19
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int, powers: Powers):
@@ -102,16 +104,29 @@ def copies(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.
     return earlier, elsewhere, counts
 
 
+def joined_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[list[int], list[int]]:
+    """Spans that overlap or touch as one, in order."""
+    order = np.argsort(starts)
+    starts, reached = starts[order], np.maximum.accumulate(ends[order])
+    opens = np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reached[:-1]
+    return starts[opens].tolist(), reached[np.append(opens[1:], True)[:len(starts)]].tolist()
+
+
 def _anchored(docs: DataFrame, length: int, gram: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = Powers()
         for piece in pieces(batches):
-            anchors, rows, first, last = stretches(*(found := text_bytes(piece.column("text"))), length, gram, powers)
-            base = found[1][rows]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(anchors.view(np.int64)), piece.column("doc").take(pa.array(rows)),
-                 pa.array(first - base, pa.int64()), pa.array(last - base, pa.int64())],
-                ["anchor", "doc", "first", "last"])
+            data, offsets = text_bytes(piece.column("text"))
+            for begin in range(0, len(data), SLICE_BYTES):  # strings that start in this slice
+                end = begin + SLICE_BYTES + length - 1
+                anchors, rows, first, last = stretches(
+                    data[begin:end], np.clip(offsets, begin, min(end, len(data))) - begin, length, gram, powers)
+                base = offsets[rows] - begin
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(anchors.view(np.int64)), piece.column("doc").take(pa.array(rows)),
+                     pa.array(first - base, pa.int64()), pa.array(last - base, pa.int64())],
+                    ["anchor", "doc", "first", "last"])
 
     return docs.mapInArrow(run, "anchor long, doc long, first long, last long")
 
@@ -203,15 +218,11 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
         for piece in pieces(batches):
             rows = []
             for whole, found in zip(piece.column("text").to_pylist(), piece.column("found").to_pylist()):
-                data = np.frombuffer(whole.encode(), np.uint8)
-                change = np.zeros(len(data) + 1, np.int32)
-                for item in found or ():
-                    edges = np.array(item["cuts"]) + item["first"]
-                    np.add.at(change, edges[::2], 1)
-                    np.add.at(change, edges[1::2] + length - 1, -1)
-                gone = np.cumsum(change)[:-1] > 0
-                n_spans = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
-                rows.append((len(data), int(gone.sum()), n_spans, data[~gone].tobytes()))
+                data = whole.encode()
+                edges = np.concatenate([np.zeros(0, np.int64), *(np.array(f["cuts"]) + f["first"] for f in found or ())])
+                starts, ends = joined_spans(edges[::2], edges[1::2] + length - 1)
+                kept = b"".join(data[i:j] for i, j in zip([0, *ends], [*starts, len(data)]))
+                rows.append((len(data), len(data) - len(kept), len(starts), kept))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
             yield pa.RecordBatch.from_arrays([piece.column("key"), *columns],
                                              ["key", "n_bytes", "n_removed", "n_spans", "kept"])
