@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LSN_TEXT = r"^[0-9A-Fa-f]{1,8}/[0-9A-Fa-f]{1,8}$"
+LSN_TEXT = r"^[0-9A-Fa-f]{1,8}/[0-9A-Fa-f]{1,8}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.binary import be_int64, first_byte, frame_tag, pg_micros_to_timestamp
-from tributary.functions.json_text import one_json_value
+from tributary.functions.json_text import json_parts, one_json_value
 from tributary.functions.lsn import lsn_to_text
+from tributary.functions.sql import let
 from tributary.operators.rows import keep_rows
 
 DATA_TAG = ord("w")
@@ -92,14 +93,8 @@ def frame_rejects(frames: DataFrame) -> DataFrame:
 
 # --- envelopes -------------------------------------------------------------------------
 #
-# Expressions below bind intermediate values once per row with ``let``, i.e.
-# ``element_at(transform(array(value), name -> body), 1)``; otherwise the optimizer would
-# copy a nested variant lookup into every place it is used.
-
-def let(value: str, name: str, body: str) -> str:
-    """SQL that evaluates ``value`` once and uses it as ``name`` inside ``body``."""
-    return f"element_at(transform(array({value}), {name} -> {body}), 1)"
-
+# Expressions below bind intermediate values once per row with ``let``; otherwise the
+# optimizer would copy a nested variant lookup into every place it is used.
 
 def _typed_string(node: str) -> str:
     """SQL: the variant ``node`` as text when it is a JSON string, else null."""
@@ -172,24 +167,36 @@ def _value_text(v: str, booleans: str = "json") -> str:
             f"ELSE {let(f'schema_of_variant({v})', 't', body)} END")
 
 
-def change_values(parsed: DataFrame) -> DataFrame:
-    """One row per (change, column name) from identity then columns; a later entry with the
-    same name wins, so columns override identity. Objects and lists keep their JSON text, with
-    the fields in the order they came in.
+def _last_member(parts: str, name: str) -> str:
+    return f"try_element_at(filter({parts}, m -> m.name = '{name}'), -1).value"
+
+
+# Text of each entry of identity then columns, as written in the payload.
+_ENTRY_TEXTS = let(json_parts("cast(payload AS string)"), "top", "concat(" + ", ".join(
+    let(_last_member("top", name), "l", f"CASE WHEN startswith(l, '[') THEN {json_parts('l')}.value ELSE array() END")
+    for name in ("identity", "columns")) + ")")
+_AS_WRITTEN = "schema_of_variant({v}) RLIKE '^(OBJECT|ARRAY|DECIMAL|DOUBLE|FLOAT)'"
 
-    Duplicates are removed inside each row's array, so no shuffle is needed.
+
+def with_values(parsed: DataFrame, output: str = "values") -> DataFrame:
+    """Adds the column values of each change: structs (name, value_text, value_is_null) from identity
+    then columns. A later entry with the same name wins, so columns override identity.
+
+    Text is given as it is; numbers, objects and lists keep their JSON text as written, without
+    white space between its parts. Null for changes without an envelope.
     """
-    last_only = let(_ENTRIES, "es",
-                    "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))")
-    # A variant sorts the fields of objects; the payload still has them as they were.
-    in_identity = f"size(coalesce({_LIST.format(path='$.identity')}, array()))"
-    place = let(in_identity, "k", "CASE WHEN e.pos < k THEN concat('$.identity[', e.pos, '].value') "
-                                  "ELSE concat('$.columns[', e.pos - k, '].value') END")
-    text = (f"CASE WHEN schema_of_variant(e.value) RLIKE '^(OBJECT|ARRAY)' "
-            f"THEN get_json_object(cast(payload AS string), {place}) ELSE {_value_text('e.value')} END")
-    return parsed.select("slot", "seq", F.inline(F.expr(
-        f"transform({last_only}, e -> named_struct('name', e.name, 'value_text', {text}, "
-        "'value_is_null', is_variant_null(e.value)))")))
+    last_only = "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))"
+    raw = f"CASE WHEN exists(es, e -> {_AS_WRITTEN.format(v='e.value')}) THEN {_ENTRY_TEXTS} END"
+    text = (f"CASE WHEN {_AS_WRITTEN.format(v='e.value')} THEN {_last_member(json_parts('ws[e.pos]'), 'value')} "
+            f"ELSE {_value_text('e.value')} END")
+    values = let(_ENTRIES, "es", let(raw, "ws", f"transform({last_only}, e -> named_struct("
+                                     f"'name', e.name, 'value_text', {text}, 'value_is_null', is_variant_null(e.value)))"))
+    return parsed.withColumn(output, F.when(F.col("is_object"), F.expr(values)))
+
+
+def change_values(parsed: DataFrame) -> DataFrame:
+    """One row per (change, column name), see :func:`with_values`."""
+    return with_values(parsed).select("slot", "seq", F.inline("values"))
 
 
 def primary_key_route() -> Column:

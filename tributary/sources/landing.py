@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.json_text import is_json_object, number_as_written, one_json_value
+from tributary.functions.json_text import is_json_object, json_parts, one_json_value
 from tributary.functions.text import python_strip
 from tributary.session import path_join
 from tributary.sources.sinks import append_batch, hadoop_fs, read_text, write_text
@@ -31,17 +31,11 @@ def text_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(f, T.StringType()) for f in fields])
 
 
-def _as_written(line: Column, field: str, parsed: Column) -> Column:
-    """Text of a top-level JSON number exactly as written; otherwise the parsed text.
-
-    Spark renders numbers read into a string field in its own form (``101.50`` becomes
-    ``101.5``). When the parsed value looks numeric, the top-level number is taken from the
-    line and used if it denotes the same value.
-    """
-    token = number_as_written(line, field)
-    same = (token != "") & (token.try_cast("double") == parsed.try_cast("double"))
-    looks_numeric = parsed.rlike(r"^-?([0-9]|Infinity)")
-    return F.when(looks_numeric & same, token).otherwise(parsed)
+def _as_written(field: str, parsed: Column) -> Column:
+    """Text of a top-level JSON number exactly as written; otherwise the parsed text. Spark
+    renders numbers read into a string field in its own form (``101.50`` becomes ``101.5``)."""
+    token = F.try_element_at(F.filter("_members", lambda m: m["name"] == field), F.lit(-1))["value"]
+    return F.when(token.rlike("^[-0-9]"), token).otherwise(parsed)
 
 
 def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
@@ -61,9 +55,9 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     )
     out = lines.withColumn("_parsed", parsed).withColumn("line_kind", kind)
     is_object = F.col("line_kind") == "object"
-    return out.withColumns({
-        f: F.when(is_object, _as_written(line, f, F.col("_parsed")[f])) for f in fields
-    }).drop("_parsed")
+    return out.withColumn("_members", F.when(is_object, F.expr(json_parts(f"`{line_col}`")))).withColumns({
+        f: F.when(is_object, _as_written(f, F.col("_parsed")[f])) for f in fields
+    }).drop("_parsed", "_members")
 
 
 def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
