@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import time
 from dataclasses import replace
 from datetime import datetime, timezone
@@ -114,7 +115,7 @@ def test_capture_job_numbers_across_batches(spark, sf001, scratch_dir):
 
 
 def test_upsert_sink_replay_is_a_no_op(spark, scratch_dir):
-    table = KeyedTable(os.path.join(scratch_dir, "t"), ["k"], full_after=1)
+    table = KeyedTable(os.path.join(scratch_dir, "t"), ["k"])
     first = spark.createDataFrame([(1, "a"), (2, "b"), (None, "n")], "k long, v string")
     second = spark.createDataFrame([(2, "B"), (3, "c"), (None, "m")], "k long, v string")
     assert table.upsert(first, 0)
@@ -126,6 +127,23 @@ def test_upsert_sink_replay_is_a_no_op(spark, scratch_dir):
                                             (None, "m")], key=str)
 
 
+def test_merged_folders_hold_the_same_rows_and_free_space(spark, scratch_dir):
+    plain, merged = (KeyedTable(os.path.join(scratch_dir, name), ["k"], ["o"], newest_by_order=True) for name in "pm")
+    for i in range(24):
+        batch = spark.createDataFrame([(i % 5, 100 - i, f"v{i}"), (None, i, "n")], "k long, o long, v string").coalesce(1)
+        plain.upsert(batch, i)
+        merged.upsert(batch, i)
+        if i % 4 == 3:
+            merged.merge(spark, fan=3)
+    assert _bag(merged.read(spark)) == _bag(plain.read(spark))
+    assert [r.v for r in plain.read(spark).filter("k = 0").collect()] == ["v0"]
+    assert not merged.upsert(batch, 23)
+    for folder in merged.replaced(spark):
+        shutil.rmtree(folder)  # made by this test
+    assert _bag(merged.read(spark)) == _bag(plain.read(spark))
+    assert len([f for f in os.listdir(merged.path) if f.startswith("_")]) < 9 and merged.replaced(spark) == []
+
+
 def test_a_new_checkpoint_keeps_what_earlier_runs_wrote(spark, scratch_dir):
     target, source = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "in")
     table = KeyedTable(target, ["k"])

@@ -138,17 +138,18 @@ _ENTRY_NAME = let("try_variant_get({e}, '$.name')", "nm",
                   "AND schema_of_variant(nm) = 'STRING' THEN variant_get(nm, '$', 'string') END")
 # Entries of identity then columns that are objects with a string name and a value field,
 # as struct(pos, name, value).
-_ENTRIES = f"""
+_ENTRIES_OF = f"""
 filter(
   transform(
-    concat(coalesce({_LIST.format(path='$.identity')}, array()),
-           coalesce({_LIST.format(path='$.columns')}, array())),
+    {{lists}},
     (e, i) -> named_struct(
       'pos', i,
       'name', {_ENTRY_NAME.format(e='e')},
       'value', try_variant_get(e, '$.value'))),
   x -> x.name IS NOT NULL AND x.value IS NOT NULL)
 """
+_IDENTITY, _COLUMNS = (f"coalesce({_LIST.format(path=path)}, array())" for path in ("$.identity", "$.columns"))
+_ENTRIES = _ENTRIES_OF.format(lists=f"concat({_IDENTITY}, {_COLUMNS})")
 
 
 def _value_text(v: str, booleans: str = "json") -> str:
@@ -199,11 +200,12 @@ def change_values(parsed: DataFrame) -> DataFrame:
     return with_values(parsed).select("slot", "seq", F.inline("values"))
 
 
-def primary_key_route() -> Column:
+def primary_key_route(old: bool = False) -> Column:
     """``schema.table:name=value|...`` from the envelope's primary key, or null.
 
     Walks ``pk`` in order; each part takes the entry's own non-null value, else the last
-    identity/columns entry of that name. Parts still null are skipped; no parts, no key.
+    identity/columns entry of that name. Parts still null are skipped; no parts, no key. ``old``
+    leaves columns out, which gives the key that the row had before the change.
     """
     value = ("CASE WHEN q.own IS NOT NULL AND NOT is_variant_null(q.own) THEN q.own "
              "ELSE try_element_at(filter(r.es, x -> x.name = q.n), -1).value END")
@@ -215,7 +217,8 @@ def primary_key_route() -> Column:
     keyed = let("array_compact(transform(r.pk, p -> " + part + "))", "parts",
                 "CASE WHEN size(parts) > 0 "
                 "THEN concat(r.qt, ':', array_join(parts, '|')) END")
-    bound = (f"named_struct('es', {_ENTRIES}, 'pk', {_LIST.format(path='$.pk')}, "
+    entries = _ENTRIES_OF.format(lists=_IDENTITY) if old else _ENTRIES
+    bound = (f"named_struct('es', {entries}, 'pk', {_LIST.format(path='$.pk')}, "
              "'qt', qualified_table)")
     body = (f"CASE WHEN r.qt <> '{UNKNOWN_TABLE}' AND size(r.pk) > 0 THEN {keyed} END")
     return F.when(F.col("is_object"), F.expr(let(bound, "r", body)))

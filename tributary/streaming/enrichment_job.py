@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tributary.operators.enrichment import (
     ATTRIBUTION_COLUMNS, DEFAULT_CONFIG, ENRICHED_COLUMNS, FACT_COLUMNS, SESSION_COLUMNS,
     SIMPLE_COLUMNS, EnrichmentConfig, add_dimensions)
-from tributary.sources.sinks import KeyedTable
+from tributary.sources.sinks import KeyedTable, merge_while_running
 from tributary.streaming.listener import RecordingListener
 
 # Width of the time buckets over which the sessions and facts of one user spread.
@@ -152,6 +152,9 @@ def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
                    .foreachBatch(upsert), config)
     if available_now:
         query.awaitTermination()
+        table.merge(spark)
+    else:
+        merge_while_running(table, query)
     return query
 
 
