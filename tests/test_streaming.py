@@ -273,15 +273,16 @@ def test_lines_are_read_once_with_remembered_fields(spark, scratch_dir):
     landing, out = os.path.join(scratch_dir, "json"), os.path.join(scratch_dir, "out")
     os.makedirs(landing)
     # Made-up landed transactions, one file per arrival.
-    files = ['{"transaction_id": "T1", "amount": 10.50, "a.b": 1, "Amount": 2, "line": 3}\n{"transaction_id": "T2"}\n',
+    files = ['broken\n', '{"transaction_id": "T1", "amount": 10.50, "a.b": 1, "Amount": 2, "line": 3}\n{"transaction_id": "T2"}\n',
              '{"transaction_id": 3, "amount": "1,2", "extra": true}\nnot json\n']
     for i, text in enumerate(files):
         with open(os.path.join(landing, f"{i}.json"), "w") as fh:
             fh.write(text)
         lines = spark.readStream.text(landing).withColumnRenamed("value", "line")
         ingest_lines(lines, out, os.path.join(scratch_dir, "ck")).awaitTermination()
-    rows = spark.read.parquet(out).drop("batch")
-    assert sorted(rows.columns) == ["Amount", "a.b", "line", "line_kind", "transaction_id"]
+    rows = spark.read.option("mergeSchema", "true").parquet(out).drop("batch")
+    assert {f.name: f.dataType.simpleString() for f in rows.schema} == {
+        "Amount": "double", "a.b": "bigint", "line": "string", "line_kind": "string", "transaction_id": "string"}
     assert sorted((r.transaction_id or "", r.line_kind) for r in rows.collect()) == [
-        ("", "malformed"), ("3", "object"), ("T1", "object"), ("T2", "object")]
+        ("", "malformed"), ("", "malformed"), ("3", "object"), ("T1", "object"), ("T2", "object")]
     assert rows.filter("line LIKE '%extra%'").count() == 1

@@ -223,26 +223,31 @@ def classify_errors(attempts: DataFrame) -> DataFrame:
                         F.when(is_permanent(), "permanent").otherwise("retriable")))
 
 
+def decided_attempts(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Per record with attempts: the first one that decides, if any, and the number of the last."""
+    failure = is_failure()
+    permanent = is_permanent()
+    call = F.col("scope") == "call"
+    rank = (F.when(~failure, 0)
+            .when(permanent & call, 1).when(permanent, 2)
+            .when(F.col("attempt") >= max_attempts, F.when(call, 3).otherwise(4)))
+    return (attempts.withColumn("_rank", rank)
+            .groupBy("slot", "cycle", "ack_id")
+            .agg(F.min(F.when(F.col("_rank").isNotNull(),
+                              F.struct("attempt", "_rank", "attempted_at"))).alias("_decided"),
+                 F.max("attempt").alias("_last_attempt")))
+
+
 def delivery_outcomes(records: DataFrame, attempts: DataFrame,
                       max_attempts: int = MAX_ATTEMPTS, keep: Sequence[str] = ()) -> DataFrame:
-    """Per record: ``delivered`` (with its time), ``dropped`` (with reason) or ``pending``, and
-    the deciding (or last seen) attempt.
+    """Per record: ``delivered`` (with its time), ``dropped`` (with reason) or ``pending``, the
+    deciding (or last seen) attempt, and when it was ``resolved_at``, delivered or dropped.
 
     The first attempt that decides wins: a success; else a permanent failure; else a
     retriable failure at the last allowed attempt. One group-by over the attempt log finds
     it as the minimum of ``(attempt, rank)`` over deciding rows, which repeated rows do not change.
     """
-    failure = is_failure()
-    permanent = is_permanent()
-    call = F.col("scope") == "call"
-    rank = (F.when(~failure, 0)
-            .when(permanent & call, 1).when(permanent, 2)
-            .when(F.col("attempt") >= max_attempts, F.when(call, 3).otherwise(4)))
-    per_record = (attempts.withColumn("_rank", rank)
-                  .groupBy("slot", "cycle", "ack_id")
-                  .agg(F.min(F.when(F.col("_rank").isNotNull(),
-                                    F.struct("attempt", "_rank", "attempted_at"))).alias("_decided"),
-                       F.max("attempt").alias("_last_attempt")))
+    per_record = decided_attempts(attempts, max_attempts)
     reasons = F.create_map(*[F.lit(x) for i, r in enumerate(DROP_REASONS, start=1)
                              for x in (i, r)])
     decided_rank = F.col("_decided._rank")
@@ -254,7 +259,8 @@ def delivery_outcomes(records: DataFrame, attempts: DataFrame,
             .select("slot", "cycle", "ack_id", "lsn", status.alias("status"),
                     F.when(decided_rank > 0, reasons[decided_rank]).alias("drop_reason"),
                     attempts_col.cast("int").alias("attempts"),
-                    F.when(decided_rank == 0, F.col("_decided.attempted_at")).alias("delivered_at"), *keep))
+                    F.when(decided_rank == 0, F.col("_decided.attempted_at")).alias("delivered_at"),
+                    F.col("_decided.attempted_at").alias("resolved_at"), *keep))
 
 
 def dead_letter_records(outcomes_with_payload: DataFrame) -> DataFrame:
@@ -390,3 +396,74 @@ def replication_lag(snapshots: DataFrame) -> DataFrame:
         "slot_name", "captured_at", "active",
         (current - lsn_from_text("restart_lsn")).alias("retained_bytes"),
         (current - lsn_from_text("confirmed_flush_lsn")).alias("unflushed_bytes"))
+
+
+def slot_stalls(snapshots: DataFrame, range_seconds: int = 86_400) -> DataFrame:
+    """Per slot, runs of snapshots in which the confirmed position did not advance.
+
+    A snapshot advances when its confirmed position is above all earlier ones of the slot. A stall
+    runs from the one that advanced last until the next that does, which is ``resumed_at``.
+    """
+    p = snapshots.select("slot_name", "captured_at", "active", F.unix_micros("captured_at").alias("_t"), *[
+        lsn_from_text(f"{c}_lsn").alias(f"_{c}") for c in ("current", "restart", "confirmed_flush")])
+    width = range_seconds * 1_000_000
+    seen = running(p, ["slot_name"], "_t", maxes={"_before": F.col("_confirmed_flush")}, inclusive=False, range_rows=width)
+    advances = F.col("_confirmed_flush").isNotNull() & (
+        F.col("_before").isNull() | (F.col("_confirmed_flush") > F.col("_before")))
+    runs = running(seen.withColumn("_up", advances), ["slot_name"], "_t", range_rows=width,
+                   sums={"_run": F.col("_up").cast("int")}).filter("_run > 0")
+    stall, start = ~F.col("_up"), F.col("_up")
+    per_run = runs.groupBy("slot_name", "_run").agg(
+        F.max(F.when(start, F.struct("captured_at", "_confirmed_flush", "_current"))).alias("_s"),
+        F.count_if(stall).alias("snapshots"), F.count_if(stall & ~F.col("active")).alias("inactive_snapshots"),
+        F.max(F.when(stall, F.col("_current"))).alias("_most"),
+        F.max(F.when(stall, F.col("_current") - F.col("_restart"))).alias("max_retained_bytes"))
+    following = per_run.select("slot_name", (F.col("_run") - 1).alias("_run"), F.col("_s.captured_at").alias("resumed_at"))
+    return per_run.filter("snapshots > 0").join(following, ["slot_name", "_run"], "left").select(
+        "slot_name", F.col("_s.captured_at").alias("stalled_from"), "resumed_at",
+        F.col("_s._confirmed_flush").alias("confirmed_lsn"), "snapshots", "inactive_snapshots",
+        (F.col("_most") - F.col("_s._current")).alias("written_bytes"), "max_retained_bytes")
+
+
+def settled_times(outcomes: DataFrame, logs: DataFrame | None = None) -> DataFrame:
+    """Adds ``settled_us``: when a record and all before it in its log were resolved (null: not yet),
+    and ``position``, the greatest position up to it. ``outcomes`` holds the records after those that
+    ``logs`` (slot, cycle, position, settled_us) already counts as done."""
+    never = F.lit(2**62)
+    out = running(outcomes, LOG_KEY, "ack_id", maxes={
+        "settled_us": F.coalesce(F.unix_micros("resolved_at"), never), "position": F.col("lsn")})
+    if logs is not None:
+        before = logs.select(*LOG_KEY, F.col("position").alias("_p"), F.col("settled_us").alias("_s"))
+        out = out.join(before, list(LOG_KEY), "left").withColumns({
+            "position": F.greatest("position", "_p"), "settled_us": F.greatest("settled_us", "_s")}).drop("_p", "_s")
+    return out.withColumn("settled_us", F.when(F.col("settled_us") < never, F.col("settled_us")))
+
+
+def resume_positions(settled: DataFrame, logs: DataFrame | None = None, range_seconds: int = 3_600) -> DataFrame:
+    """Every moment at which a log's safe resume position rose: slot, cycle, advanced_at, resume_lsn,
+    resume_text, done_records (before the first unresolved record) and pending_count (captured until then, after it).
+
+    A record is behind the resume position from its capture until it settles, so the counts are
+    running sums over the times at which records come and settle; no record is compared with others.
+    ``settled`` and ``logs`` are as in :func:`settled_times`.
+    """
+    captured, done = F.unix_micros("captured_at"), F.col("settled_us")
+    waits = done.isNull() | (captured < done)
+    none = F.lit(None).cast("long")
+    events = settled.select(*LOG_KEY, F.explode(F.array_compact(F.array(
+        F.when(waits, F.struct(captured.alias("at"), F.lit(1).alias("change"), none.alias("done"), none.alias("position"))),
+        F.when(done.isNotNull(), F.struct(done.alias("at"), F.when(waits, -1).otherwise(0).alias("change"),
+                                          F.col("ack_id").alias("done"), F.col("position").alias("position")))))).alias("e"))
+    moments = events.groupBy(*LOG_KEY, "e.at").agg(
+        F.sum("e.change").alias("change"), F.max("e.done").alias("done"), F.max("e.position").alias("reached"))
+    width = range_seconds * 1_000_000
+    counted = running(moments, LOG_KEY, "at", sums={"pending_count": F.col("change")}, range_rows=width)
+    rises = running(counted, LOG_KEY, "at", maxes={"_before": F.col("reached")}, inclusive=False, range_rows=width)
+    start = F.lit(0).cast("long")
+    if logs is not None:  # a row at the last known time is made anew, from where that time began
+        before = logs.select(*LOG_KEY, F.struct("settled_us", "position", "risen_from").alias("_l"))
+        rises = rises.join(before, list(LOG_KEY), "left")
+        start = F.coalesce(F.when(F.col("at") > F.col("_l.settled_us"), F.col("_l.position")).otherwise(F.col("_l.risen_from")), start)
+    return rises.filter(F.col("reached") > F.greatest(F.col("_before"), start)).select(
+        *LOG_KEY, F.timestamp_micros("at").alias("advanced_at"), F.col("reached").alias("resume_lsn"),
+        lsn_to_text("reached").alias("resume_text"), F.col("done").alias("done_records"), "pending_count")

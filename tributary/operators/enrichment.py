@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import utc_date
 from tributary.operators.joins import dimension_left_join, interval_left_join
-from tributary.operators.ordered import running
+from tributary.operators.ordered import first_above, running
 
 FACT_COLUMNS = ("event_id", "event_ts", "user_id", "customer_id", "product_id", "metric_value")
 SESSION_COLUMNS = ("session_id", "session_ts", "session_channel")
@@ -177,6 +178,67 @@ def late_rows_by_watermark(facts: DataFrame, sessions: DataFrame, attributions:
                     .alias("behind_ms")))
 
 
+def unmatched_release_times(facts: DataFrame, sessions: DataFrame, attributions: DataFrame,
+                            config: EnrichmentConfig = DEFAULT_CONFIG, range_seconds: int = 3_600) -> DataFrame:
+    """When the enrichment stream lets go of facts without a session or without an attribution.
+
+    Such a fact waits until the watermark has passed the end of its window. ``released_idle_at`` is
+    when that happens if idle input may release rows; otherwise it takes the next row of any
+    input, ``released_next_at``. Both are null if the moment has not come. Facts without event time are left
+    out: they do not wait. Every row has its own result, repeated ones too.
+    """
+    f = facts.select("event_id", "event_ts", "user_id", "arrived_at").filter(F.col("event_ts").isNotNull())
+    w = config.session_window
+    user_times = f.filter(F.col("user_id").isNotNull()).select("user_id", "event_ts").distinct()
+    event_times = f.filter(F.col("event_id").isNotNull()).select("event_id", "event_ts").distinct()
+    m = _match_counts(user_times, sessions, "user_id", "session_ts", -w, w, config.session_bucket_seconds, "_m")
+    n = _match_counts(event_times, attributions, "event_id", "attribution_ts", 0.0, config.attribution_window, None, "_n")
+    counted = dimension_left_join(dimension_left_join(f, m, ["user_id", "event_ts"], ["_m"], 0),
+                                  n, ["event_id", "event_ts"], ["_n"], 0)
+    no_attribution = F.coalesce("_n", F.lit(0)) == 0
+    end = F.unix_micros("event_ts") + F.when(no_attribution, int(config.attribution_window * 1e6)).otherwise(int(w * 1e6))
+    waiting = counted.filter(no_attribution | (F.coalesce("_m", F.lit(0)) == 0)).withColumn("_end", end).drop("_m", "_n")
+
+    inputs = ((facts, "event_ts", config.fact_watermark), (sessions, "session_ts", config.session_watermark),
+              (attributions, "attribution_ts", config.attribution_watermark))
+    instants = reduce(DataFrame.unionByName, [
+        df.select("arrived_at", *[(F.unix_micros(ts) if i == j else F.lit(None).cast("long")).alias(f"_i{j}") for j in range(3)])
+        for i, (df, ts, _) in enumerate(inputs)]).groupBy(F.unix_micros("arrived_at").alias("at")).agg(
+        *[F.max(f"_i{j}").alias(f"_i{j}") for j in range(3)])
+    width = range_seconds * 1_000_000
+    seen = running(instants, [], "at", maxes={f"_m{j}": F.col(f"_i{j}") for j in range(3)}, range_rows=width)
+    complete = reduce(lambda a, b: a & b, [F.col(f"_m{j}").isNotNull() for j in range(3)])
+    steps = seen.filter(complete).groupBy(F.least(*[
+        F.col(f"_m{j}") - int(delay * 1e6) for j, (_, _, delay) in enumerate(inputs)]).alias("value")).agg(F.min("at").alias("at"))
+
+    released = first_above(waiting, "_end", steps, "_idle", width).withColumn(
+        "_idle", F.when(F.col("_idle").isNotNull(), F.greatest("_idle", F.unix_micros("arrived_at"))))
+    later = first_above(released, "_idle", instants.select(F.col("at").alias("value"), "at"), "_next", width)
+    return later.select("event_id", "event_ts", "user_id", "arrived_at", F.timestamp_micros("_end").alias("window_end"),
+                        F.timestamp_micros("_idle").alias("released_idle_at"), F.timestamp_micros("_next").alias("released_next_at"))
+
+
+def as_of_arrival(facts: DataFrame, customers: DataFrame, range_seconds: int = 86_400) -> DataFrame:
+    """Each fact with the customer attributes that were current when it arrived.
+
+    The row with the latest ``updated_at`` up to the fact's arrival counts as a whole; of rows with
+    the same time the one with the greatest segment, then status. Facts and customer rows are put in
+    one order per customer and looked up by a running value, in ranges, so a busy customer is many tasks.
+    """
+    row = F.struct("updated_at", *CUSTOMER_COLUMNS)
+    known = customers.filter(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("_key"), F.unix_micros("updated_at").alias("_t"), F.lit(0).alias("_is_fact"), row.alias("_row"))
+    asked = facts.filter(F.col("customer_id").isNotNull()).select(
+        F.col("customer_id").alias("_key"), F.unix_micros("arrived_at").alias("_t"), F.lit(1).alias("_is_fact"),
+        F.struct(*facts.columns).alias("_fact"))
+    both = running(asked.unionByName(known, allowMissingColumns=True), ["_key"], ["_t", "_is_fact"],
+                   maxes={"_current": F.col("_row")}, range_rows=range_seconds * 1_000_000)
+    added = [*[F.col(f"_current.{c}").alias(c) for c in CUSTOMER_COLUMNS], F.col("_current.updated_at").alias("customer_updated_at")]
+    found = both.filter("_is_fact = 1").select("_fact.*", *added)
+    nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in (*CUSTOMER_COLUMNS, "customer_updated_at")]
+    return found.unionByName(facts.filter(F.col("customer_id").isNull()).select("*", *nothing))
+
+
 def campaign_daily_value(facts: DataFrame, attributions: DataFrame,
                          config: EnrichmentConfig = DEFAULT_CONFIG) -> DataFrame:
     """Events and metric value per campaign and day.

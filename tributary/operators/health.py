@@ -133,10 +133,12 @@ def backlog_streak(metrics_with_raw: DataFrame, range_seconds: int = 86_400) ->
 def stream_alerts(streaks: DataFrame, max_trigger_ms: int = MAX_TRIGGER_MS,
                   max_streak: int = MAX_BACKLOG_STREAK) -> DataFrame:
     """One alert per record with trigger time above the limit or a streak at the limit."""
-    return (streaks.withColumns({
-        "latency_breach": F.col("trigger_execution_ms") > F.lit(max_trigger_ms),
-        "backlog_breach": F.col("backlog_streak") >= F.lit(max_streak),
-    }).filter(F.col("latency_breach") | F.col("backlog_breach")))
+    return streaks.withColumns(_breaches(max_trigger_ms, max_streak)).filter(F.col("latency_breach") | F.col("backlog_breach"))
+
+
+def _breaches(max_trigger_ms: int = MAX_TRIGGER_MS, max_streak: int = MAX_BACKLOG_STREAK) -> dict[str, Column]:
+    return {"latency_breach": F.col("trigger_execution_ms") > F.lit(max_trigger_ms),
+            "backlog_breach": F.col("backlog_streak") >= F.lit(max_streak)}
 
 
 def run_status(records: DataFrame) -> DataFrame:
@@ -209,3 +211,74 @@ def state_growth(records: DataFrame) -> DataFrame:
         (F.col("_n") - F.coalesce("_since._n", F.lit(0))).alias("stalled_batches"),
         (F.col("state_rows") - F.coalesce(F.col("_since.state_rows"), F.first("state_rows").over(upto)))
         .alias("growth_while_stalled"))
+
+
+def input_rows_by_source(records: DataFrame, sources: Mapping[str, str]) -> DataFrame:
+    """Rows that a query read from each source, and in how many batches, from its progress records.
+
+    ``sources`` names each source by a part of its description, such as its path. A batch counts once,
+    also when it was recorded twice or repeated after a stop. A source without records has 0 rows.
+    """
+    body = F.from_json("body", "id string, batchId long, sources array<struct<description: string, numInputRows: long>>")
+    read = records.filter("event_type = 'progress'").select(body.alias("b")).select("b.id", "b.batchId", F.inline("b.sources"))
+    name = F.coalesce(*[F.when(F.contains("description", F.lit(part)), name) for name, part in sources.items()])
+    once = read.groupBy("id", "batchId", name.alias("source_table")).agg(F.max("numInputRows").alias("n"))
+    known = F.explode(F.array(*map(F.lit, sources))).alias("source_table")
+    return (records.sparkSession.range(1).select(known).join(once, "source_table", "left").groupBy("source_table")
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("input_rows"), F.count_if(F.col("n") > 0).alias("batches")))
+
+
+INCIDENT_COLUMNS = ("query_name", "incident", "opened_at", "closed_at", "alerts", "max_trigger_ms", "max_streak",
+                    "latency_breach", "backlog_breach")
+
+INCIDENT_STATE = ("query_name string, streak long, last struct<incident: long, opened_at: timestamp, closed_at: timestamp, "
+                  "alerts: long, max_trigger_ms: long, max_streak: long, latency_breach: boolean, backlog_breach: boolean>")
+
+
+def alert_incidents(metrics_with_raw: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Unbroken runs of alerts of each query, and the state to go on from with later records.
+
+    A record is an alert as in :func:`stream_alerts`. An incident opens with the first alert of a run and
+    closes with the next record that is none; ``closed_at`` is null until then. ``earlier`` is the state
+    after all records before these. The records of a query are ordered in one task: there is one per
+    trigger, whatever the load.
+
+    Returns the incidents that these records open, prolong or close, and one state row per query.
+    """
+    backlog = F.col("_raw_input") > F.col("_raw_processed")
+    m = metrics_with_raw.filter(F.col("query_name").isNotNull()).withColumn("_backlog", backlog)
+    if earlier is None:
+        earlier = m.sparkSession.createDataFrame([], INCIDENT_STATE)
+    m = m.join(earlier.select("query_name", F.col("streak").alias("_streak"), F.col("last").alias("_last")), "query_name", "left")
+    order = Window.partitionBy("query_name").orderBy("recorded_at", "batch_id", "_backlog", "trigger_execution_ms")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    m = m.withColumn("_n", F.row_number().over(order))
+    reset = F.max(F.when(~F.col("_backlog"), F.col("_n"))).over(upto)
+    m = m.withColumn("backlog_streak", F.when(
+        F.col("_backlog"), F.col("_n") - F.coalesce(reset, -F.col("_streak"), F.lit(0))).otherwise(0).cast("long"))
+    m = m.withColumns(_breaches()).withColumn("_alert", F.col("latency_breach") | F.col("backlog_breach"))
+    still_open = F.coalesce(F.col("_last.incident").isNotNull() & F.col("_last.closed_at").isNull(), F.lit(False))
+    m = m.withColumn("_before", F.coalesce(F.lag("_alert").over(order), still_open))
+    opened = F.sum((F.col("_alert") & ~F.col("_before")).cast("long")).over(upto)
+    m = m.withColumn("incident", opened + F.coalesce("_last.incident", F.lit(0)))
+
+    def of_alerts(aggregate, column: str) -> Column:
+        return aggregate(F.when(F.col("_alert"), F.col(column)))
+
+    found = m.groupBy("query_name", "incident").agg(
+        of_alerts(F.min, "recorded_at").alias("opened_at"),
+        F.min(F.when(~F.col("_alert") & F.col("_before"), F.col("recorded_at"))).alias("closed_at"),
+        F.count_if("_alert").alias("alerts"), of_alerts(F.max, "trigger_execution_ms").alias("max_trigger_ms"),
+        of_alerts(F.max, "backlog_streak").alias("max_streak"), of_alerts(F.bool_or, "latency_breach").alias("latency_breach"),
+        of_alerts(F.bool_or, "backlog_breach").alias("backlog_breach"),
+        F.first("_last").alias("_last"), F.max_by("backlog_streak", "_n").alias("streak"))
+    same = F.col("_last.incident") == F.col("incident")
+    before = {c: F.when(same, F.col("_last")[c]) for c in INCIDENT_COLUMNS[1:]}
+    joined = {"opened_at": F.coalesce(before["opened_at"], "opened_at"), "closed_at": F.coalesce(before["closed_at"], "closed_at"),
+              "alerts": F.col("alerts") + F.coalesce(before["alerts"], F.lit(0)),
+              **{c: F.greatest(F.col(c), before[c]) for c in INCIDENT_COLUMNS[5:]}}
+    found = found.withColumns(joined)
+    last = F.when(F.col("incident") > 0, F.struct(*INCIDENT_COLUMNS[1:]))
+    state = found.groupBy("query_name").agg(F.max(F.struct("incident", "streak", last.alias("last"))).alias("_s")).select(
+        "query_name", "_s.streak", "_s.last")
+    return found.filter("incident > 0").select(*INCIDENT_COLUMNS), state

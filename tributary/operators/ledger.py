@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import decimal_text_to_double, iso_timestamp, utc_date
+from tributary.operators.ordered import running
 from tributary.operators.quality import Rule, apply_rules, rule_report
 from tributary.operators.rows import keep_rows
 from tributary.sources.landing import LEDGER_FIELDS, classify_and_parse
@@ -124,3 +125,30 @@ def expectation_report(raw: DataFrame) -> DataFrame:
         (NON_NULL_CUSTOMER_ID, in_base),
         (EVENT_DATE_PRESENT, in_staging),
     ])
+
+
+def summary_revisions(staged: DataFrame, earlier: DataFrame | None = None, range_seconds: int = 86_400) -> DataFrame:
+    """Every state of the customer/day summary: one row per group and arrival time of its rows.
+
+    ``revision`` counts a group's arrivals from 1; rows that arrived at the same time count together.
+    ``earlier`` holds the last revision of each group before these rows, which all arrived later. Rows
+    combine per arrival before anything is shuffled, and a group's arrivals are summed in ranges.
+    """
+    keys = ["customer_id", "event_date"]
+    arrivals = staged.groupBy(*keys, "ingested_at").agg(*summary_aggs(), F.count("amount").alias("_amounts")).withColumn(
+        "_at", F.unix_micros("ingested_at"))
+    history = running(arrivals, keys, "_at", range_rows=range_seconds * 1_000_000, sums={
+        "revision": F.lit(1), "_count": F.col("transaction_count"), "_known": F.col("_amounts"),
+        "_total": F.coalesce("total_amount", F.lit(0.0))}, maxes={
+        "_last": F.col("last_transaction_at"), "_high": F.col("has_high_value_txn")}).select(
+        *keys, "ingested_at", "revision", F.col("_count").alias("transaction_count"),
+        F.when(F.col("_known") > 0, F.col("_total")).alias("total_amount"),
+        F.col("_last").alias("last_transaction_at"), F.col("_high").alias("has_high_value_txn"))
+    if earlier is None:
+        return history
+    before = earlier.select(*keys, F.struct(
+        "revision", "transaction_count", "total_amount", "last_transaction_at", "has_high_value_txn").alias("_b"))
+    added = {c: F.col(c) + F.coalesce(F.col("_b")[c], F.lit(0)) for c in ("revision", "transaction_count")}
+    total = F.coalesce(F.col("total_amount") + F.col("_b.total_amount"), "total_amount", "_b.total_amount")
+    most = {c: F.greatest(F.col(c), F.col("_b")[c]) for c in ("last_transaction_at", "has_high_value_txn")}
+    return history.join(before, keys, "left").withColumns({**added, "total_amount": total, **most}).select(*history.columns)

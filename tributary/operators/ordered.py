@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DEFAULT_RANGE_ROWS = 1_000_000
 
@@ -62,3 +63,21 @@ def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
     helpers = ["_range", *values, *[f"_in_{n}" for n in (*sums, *maxes)],
                *[f"_ps_{n}" for n in sums], *[f"_pm_{n}" for n in maxes]]
     return out.drop(*helpers)
+
+
+def first_above(df: DataFrame, bound: str, steps: DataFrame, output: str, range_width: int) -> DataFrame:
+    """Adds ``output``: the first ``at`` where a rising step function is above the column ``bound``.
+
+    ``steps`` has a row (value, at) for each step, both whole numbers; later steps are never lower.
+    Bounds and steps are put in one order, from high to low, so each bound finds its step by a
+    running value in ranges of ``range_width``. Null where the function stays at or below the
+    bound, and for a null bound.
+    """
+    empty = T.StructType([T.StructField(f.name, f.dataType) for f in df.schema])
+    marks = steps.select((-F.col("value")).alias("_back"), F.lit(1).alias("_step"), F.col("at").alias("_at"),
+                         *[F.lit(None).cast(f.dataType).alias(f.name) for f in empty])
+    asked = df.filter(F.col(bound).isNotNull()).select(
+        (-F.col(bound)).alias("_back"), F.lit(0).alias("_step"), F.lit(None).cast("long").alias("_at"), "*")
+    found = running(asked.unionByName(marks), [], ["_back", "_step"], maxes={"_first": -F.col("_at")}, range_rows=range_width)
+    return found.filter("_step = 0").select(*df.columns, (-F.col("_first")).alias(output)).unionByName(
+        df.filter(F.col(bound).isNull()).withColumn(output, F.lit(None).cast("long")))

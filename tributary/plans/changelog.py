@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tributary.operators import changelog as C
 from tributary.operators import delivery as D
-from tributary.session import ensure_job_settings, job_folder
-from tributary.sources.tables import read_table, spread
+from tributary.session import ensure_job_settings
+from tributary.sources.tables import read_table, spread, stored
 
 FRAME_COLUMNS = ("slot", "cycle", "seq", "captured_at", "frame")
 ATTEMPT_COLUMNS = ("slot", "cycle", "ack_id", "attempt", "scope", "error_code",
@@ -206,13 +206,6 @@ def _outcomes_of(spark: SparkSession, data_dir: str, records: DataFrame, keep: l
     return D.delivery_outcomes(D.sequence_changes(records), attempts(spark, data_dir), keep=keep)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once, for a result that reads it twice."""
-    path = job_folder(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long did captured changes take to reach the downstream stream?"""
     records = decoded(spark, data_dir).select("slot", "cycle", "seq", "lsn", "captured_at")
@@ -223,7 +216,7 @@ def reordered_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which changes would a downstream reader apply in the wrong order?"""
     records = routed(spark, data_dir).select("slot", "cycle", "seq", "lsn", "partition_key")
     found = _outcomes_of(spark, data_dir, records, ["partition_key"])
-    return D.reordered_changes(_stored(spark, found.filter("status = 'delivered'"), "reordered_changes")).select(
+    return D.reordered_changes(stored(found.filter("status = 'delivered'"), "reordered_changes")).select(
         "slot", "cycle", "ack_id", "partition_key", "delivered_at", "overtaken_at")
 
 
@@ -232,7 +225,7 @@ def delivery_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     records = decoded(spark, data_dir).select("slot", "cycle", "seq", "lsn",
                                               F.sha2("payload", 256).alias("payload_sha256"))
     found = _outcomes_of(spark, data_dir, records, ["seq", "payload_sha256"])
-    return D.receipts(_stored(spark, D.copies_by_change(found), "delivery_audit"))
+    return D.receipts(stored(D.copies_by_change(found), "delivery_audit"))
 
 
 def routing_shard_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +233,11 @@ def routing_shard_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.routing_shard_skew(D.size_records(routed(spark, data_dir)))
 
 
+def slot_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When did a slot's confirmed position stand still, and how much log piled up meanwhile?"""
+    return D.slot_stalls(snapshots(spark, data_dir))
+
+
 def _position_sql(column: str) -> str:
     return (f"CASE WHEN regexp_full_match({column}, '[0-9A-Fa-f]{{1,8}}/[0-9A-Fa-f]{{1,8}}') "
             f"THEN ('0x' || split_part({column}, '/', 1))::BIGINT * 4294967296 "

@@ -81,6 +81,11 @@ def campaign_daily_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.campaign_daily_value(facts(spark, data_dir), attributions(spark, data_dir))
 
 
+def unmatched_release_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long do facts without a match wait in the stream, with and without release while idle?"""
+    return E.unmatched_release_times(facts(spark, data_dir), sessions(spark, data_dir), attributions(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect) for the batch enrichment.
 FACT_SESSION_JOIN_SQL = """
 SELECT f.event_id, f.event_ts, f.user_id, f.customer_id, f.product_id, f.metric_value,

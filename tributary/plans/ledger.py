@@ -7,10 +7,12 @@ DataFrame the job produces; nothing is collected to the Spark driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.operators import ledger as L
 from tributary.session import ensure_job_settings
-from tributary.sources.tables import read_table, spread
+from tributary.sources.landing import field_types
+from tributary.sources.tables import read_table, spread, stored
 
 LANDING_COLUMNS = ("source_file", "line_no", "arrived_at", "line")
 
@@ -54,6 +56,13 @@ def deduped_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                     observation="dedup_final")
 
 
+def landing_schema_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields and value types came up in landed files, and were they there from the start?"""
+    types = stored(field_types(landing(spark, data_dir)), "landing_schema")
+    start = types.filter("field_name IS NULL").select("first_seen_at").scalar()
+    return types.filter("field_name IS NOT NULL").withColumn("in_first_schema", F.col("first_seen_at") == start)
+
+
 # Reference SQL (DuckDB dialect) for the layers, over the table erp_landing.
 LEDGER_LAYERS_SQL = r"""
 WITH objects AS (

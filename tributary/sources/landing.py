@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tributary.functions.json_text import is_json_object, json_parts, one_json_value
 from tributary.functions.text import python_strip
+from tributary.operators.rows import keep_rows
 from tributary.session import path_join
 from tributary.sources.sinks import append_batch, hadoop_fs, read_text, write_text
 
@@ -24,6 +25,9 @@ from tributary.sources.sinks import append_batch, hadoop_fs, read_text, write_te
 LEDGER_FIELDS = ("transaction_id", "customer_id", "amount", "event_time",
                  "currency", "channel", "memo")
 
+# Columns that landed objects can have at most.
+MAX_FIELDS = 2_000
+
 _CORRUPT = "_corrupt_line"
 
 
@@ -60,34 +64,72 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     }).drop("_parsed", "_members")
 
 
+def field_types(lines: DataFrame) -> DataFrame:
+    """Each (field_name, json_type) of the landed objects: when and in which file it first came, and in
+    how many lines. Names count as written, whatever their case; a name repeated in a line counts with
+    each of its types. A row without a name stands for all objects.
+    """
+    def typed(member: Column) -> Column:
+        value = member["value"]
+        kinds = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
+        number = F.when(value.rlike("[.eE]"), "decimal").otherwise("integer")
+        kind = F.create_map(*[F.lit(x) for pair in kinds.items() for x in pair])[F.substring(value, 1, 1)]
+        return F.struct(member["name"].alias("field_name"), F.coalesce(kind, number).alias("json_type"))
+
+    whole = F.struct(F.lit(None).cast("string").alias("field_name"), F.lit("object").alias("json_type"))
+    members = F.array_append(F.array_distinct(F.transform(F.expr(json_parts("line")), typed)), whole)
+    found = keep_rows(lines.select("arrived_at", "source_file", "line"), is_json_object(F.col("line")))
+    return (found.select(F.struct("arrived_at", "source_file").alias("_f"), F.inline(members))
+            .groupBy("field_name", "json_type").agg(F.min("_f").alias("_f"), F.count(F.lit(1)).alias("lines"))
+            .select("field_name", "json_type", F.col("_f.arrived_at").alias("first_seen_at"),
+                    F.col("_f.source_file").alias("first_source_file"), "lines"))
+
+
+def column_type(json_types: set[str]) -> str:
+    """The column type for a field whose values have these types: numbers and booleans as such, text
+    for everything else."""
+    held = json_types - {"null"}
+    numbers = {"integer", "decimal"}
+    if held == {"boolean"}:
+        return "boolean"
+    return "string" if not held or held - numbers else "bigint" if held == {"integer"} else "double"
+
+
 def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start a query that appends landed lines (a stream with a column ``line``) to ``target``
-    with a text column for each field of the first batch's objects.
+    with a typed column for each field of the first batch's objects.
 
-    The field names are found in the first batch that has an object and remembered in
+    Names and types are found in the first batch that has an object and remembered in
     ``<target>/_fields.json``; later batches and restarts get the same columns, and every file is
-    read once. Each row keeps its ``line`` and ``line_kind``, so fields that come up later are not
-    lost. Of names that differ only in case one gets a column, and so do no fields named like a
-    column of ``lines``.
+    read once. Each row keeps its ``line`` and ``line_kind``, so fields that come up later, and values
+    that do not fit their column's type, are not lost. Of names that differ only in case one gets a
+    column, and so do no fields named like a column of ``lines``. More than MAX_FIELDS names are an
+    error: then data stands in the names.
     """
     spark, taken = lines.sparkSession, {c.lower() for c in [*lines.columns, "line_kind"]}
     remembered = path_join(target, "_fields.json")
 
-    def field_names(batch: DataFrame) -> list[str]:
+    def fields_of(batch: DataFrame) -> dict[str, str]:
         fs, path = hadoop_fs(spark, remembered)
         if fs.exists(path):
             return json.loads(read_text(spark, remembered))
-        names = (batch.filter(is_json_object(F.col("line"))).select(F.explode(F.json_object_keys("line")).alias("name"))
-                 .groupBy(F.lower("name").alias("key")).agg(F.min("name").alias("name")).orderBy("name").collect())
-        found = [r.name for r in names if r.key not in taken]
-        if found:
-            write_text(spark, remembered, json.dumps(found))
-        return found
+        lines = batch.select("line", *[F.lit(None).alias(c) for c in ("arrived_at", "source_file")])
+        found = (field_types(lines).filter(F.col("field_name").isNotNull()).groupBy(F.lower("field_name").alias("key"))
+                 .agg(F.min("field_name").alias("name"), F.collect_set("json_type").alias("types"))
+                 .orderBy("name").limit(MAX_FIELDS + 1).collect())
+        if len(found) > MAX_FIELDS:
+            raise ValueError(f"more than {MAX_FIELDS} field names in the first landed lines")
+        fields = {r.name: column_type(set(r.types)) for r in found if r.key not in taken}
+        if fields:
+            write_text(spark, remembered, json.dumps(fields))
+        return fields
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            append_batch(classify_and_parse(batch, field_names(batch)), target, batch_id)
+            fields = fields_of(batch)
+            parsed = classify_and_parse(batch, list(fields))
+            append_batch(parsed.withColumns({f: F.col(f"`{f}`").try_cast(t) for f, t in fields.items()}), target, batch_id)
         finally:
             batch.unpersist()
 

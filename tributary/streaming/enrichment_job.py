@@ -13,13 +13,19 @@ column per join input), and it is restored as a timestamp at the end.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tributary.operators.enrichment import (
     ATTRIBUTION_COLUMNS, DEFAULT_CONFIG, ENRICHED_COLUMNS, FACT_COLUMNS, SESSION_COLUMNS,
-    SIMPLE_COLUMNS, EnrichmentConfig, add_dimensions)
-from tributary.sources.sinks import KeyedTable, merge_while_running
+    SIMPLE_COLUMNS, EnrichmentConfig, add_dimensions, as_of_arrival)
+from tributary.operators.health import input_rows_by_source
+from tributary.plans import enrichment as plans
+from tributary.session import job_folder, path_join
+from tributary.sources.sinks import KeyedTable, append_batch, merge_while_running
 from tributary.streaming.listener import RecordingListener
 
 # Width of the time buckets over which the sessions and facts of one user spread.
@@ -53,21 +59,28 @@ def restore(spark: SparkSession, previous: dict) -> None:
             spark.conf.set(key, value)
 
 
-def enriched_stream(facts: DataFrame, sessions: DataFrame, attributions: DataFrame,
-                    customers: DataFrame, products: DataFrame,
-                    config: EnrichmentConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The sixteen-column enrichment of streaming facts, sessions and attributions."""
+# A dimension as it is, or a function that reads it anew. A running job only sees rows added to a
+# dimension when it gets such a function.
+Dimension = DataFrame | Callable[[], DataFrame]
+
+
+def _now(dimension: Dimension) -> DataFrame:
+    return dimension() if callable(dimension) else dimension
+
+
+def enriched_batch(joined: DataFrame, customers: Dimension, products: Dimension) -> DataFrame:
+    """The sixteen columns of a micro-batch of joined rows, with the dimensions as they are now."""
+    return add_dimensions(joined, _now(customers), _now(products)).withColumn(
+        "processed_at", F.current_timestamp()).select(*ENRICHED_COLUMNS)
+
+
+def joined_stream(facts: DataFrame, sessions: DataFrame, attributions: DataFrame,
+                  config: EnrichmentConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Streaming facts with their sessions and attributions."""
     facts = facts.select(*FACT_COLUMNS)
-    # A fact without event time can match nothing and would never pass a watermark; it is
-    # emitted at once with empty session and attribution columns.
-    untimed = facts.filter(F.col("event_ts").isNull()).select(
-        *FACT_COLUMNS, F.lit(None).cast("long").alias("session_id"),
-        F.lit(None).cast("timestamp").alias("session_ts"),
-        F.lit(None).cast("string").alias("session_channel"),
-        F.lit(None).cast("long").alias("campaign_id"),
-        F.lit(None).cast("timestamp").alias("attribution_ts"))
-    f = facts.filter(F.col("event_ts").isNotNull()) \
-        .withWatermark("event_ts", f"{config.fact_watermark} seconds")
+    # A fact without event time can match nothing and would never pass a watermark. The joins ask for
+    # an event time on the fact's side alone, so they let go of such a fact at once, unmatched.
+    f = facts.withWatermark("event_ts", f"{config.fact_watermark} seconds")
     s = sessions.select("user_id", *SESSION_COLUMNS) \
         .withWatermark("session_ts", f"{config.session_watermark} seconds")
     a = attributions.select("event_id", *ATTRIBUTION_COLUMNS) \
@@ -88,7 +101,7 @@ def enriched_stream(facts: DataFrame, sessions: DataFrame, attributions: DataFra
         F.lit(0).cast("long").alias("s_spread"))
     fs = f.alias("f").join(
         s.alias("s"),
-        F.expr(f"f.user_id = s.s_user_id AND f.bucket = s.s_bucket AND f.spread = s.s_spread "
+        F.expr(f"f.event_ts IS NOT NULL AND f.user_id = s.s_user_id AND f.bucket = s.s_bucket AND f.spread = s.s_spread "
                f"AND s.session_ts BETWEEN "
                f"f.event_ts - {_interval(w)} AND f.event_ts + {_interval(w)}"),
         "leftOuter")
@@ -98,14 +111,12 @@ def enriched_stream(facts: DataFrame, sessions: DataFrame, attributions: DataFra
     aw = config.attribution_window
     fsa = fs.alias("l").join(
         a.select(F.col("event_id").alias("a_event_id"), *ATTRIBUTION_COLUMNS).alias("a"),
-        F.expr(f"l.event_id = a.a_event_id AND a.attribution_ts BETWEEN "
+        F.expr(f"l.event_ts IS NOT NULL AND l.event_id = a.a_event_id AND a.attribution_ts BETWEEN "
                f"l.event_ts AND l.event_ts + {_interval(aw)}"),
         "leftOuter")
-    joined = fsa.select(*[F.col(f"l.{c}") for c in FACT_COLUMNS], "session_id",
+    return fsa.select(*[F.col(f"l.{c}") for c in FACT_COLUMNS], "session_id",
                         F.timestamp_micros("_session_us").alias("session_ts"),
                         "session_channel", "campaign_id", "attribution_ts")
-    enriched = add_dimensions(joined.unionByName(untimed), customers, products)
-    return enriched.withColumn("processed_at", F.current_timestamp()).select(*ENRICHED_COLUMNS)
 
 
 def _start(spark: SparkSession, writer, config: EnrichmentConfig):
@@ -127,7 +138,7 @@ def _writer(df: DataFrame, name: str, checkpoint: str, config: EnrichmentConfig,
 
 
 def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
-                   attributions: DataFrame, customers: DataFrame, products: DataFrame,
+                   attributions: DataFrame, customers: Dimension, products: Dimension,
                    target: str, checkpoint: str, config: EnrichmentConfig = DEFAULT_CONFIG,
                    available_now: bool = True):
     """Upsert enriched rows by ``event_id`` into the keyed table at ``target``.
@@ -138,13 +149,13 @@ def run_upsert_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
     Returns the started query (already finished when ``available_now``).
     """
     table = upsert_target(target)
-    stream = enriched_stream(facts, sessions, attributions, customers, products, config)
+    stream = joined_stream(facts, sessions, attributions, config)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if not batch.isEmpty():
-                table.upsert(batch, batch_id)
+                table.upsert(enriched_batch(batch, customers, products), batch_id)
         finally:
             batch.unpersist()
 
@@ -167,22 +178,25 @@ def read_upsert_target(spark: SparkSession, target: str) -> DataFrame | None:
 
 
 def run_append_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
-                   attributions: DataFrame, customers: DataFrame, products: DataFrame,
+                   attributions: DataFrame, customers: Dimension, products: Dimension,
                    target: str, checkpoint: str, records_path: str,
                    config: EnrichmentConfig = DEFAULT_CONFIG, available_now: bool = True):
     """Append the eleven-column enrichment to the Parquet table at ``target``.
 
-    The file sink commits each batch once through its log, so a restart from the checkpoint
-    adds no duplicates. Start, progress and termination events of the query are recorded
+    Each batch lands in a folder of its own, so one that is repeated after a restart adds no
+    duplicates. Start, progress and termination events of the query are recorded
     at ``records_path``, once per trigger interval while it runs.
     """
     listener = RecordingListener(records_path)
     spark.streams.addListener(listener)
-    stream = enriched_stream(facts, sessions, attributions, customers, products, config) \
-        .select(*SIMPLE_COLUMNS)
+    stream = joined_stream(facts, sessions, attributions, config)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(enriched_batch(batch, customers, products).select(*SIMPLE_COLUMNS), target, batch_id)
+
     try:
         query = _start(spark, _writer(stream, "enrichment_append", checkpoint, config, available_now)
-                       .format("parquet").option("path", target), config)
+                       .foreachBatch(append), config)
     except Exception:
         spark.streams.removeListener(listener)
         raise
@@ -193,3 +207,41 @@ def run_append_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
         finally:
             records.join()
     return query
+
+
+def table_stream(spark: SparkSession, data_dir: str, table: DataFrame, name: str) -> DataFrame:
+    """``<data_dir>/<name>.parquet`` as a stream, with the columns of ``table``."""
+    reader = spark.readStream.schema(table.schema).option("basePath", data_dir).option("maxFilesPerTrigger", "1")
+    return reader.parquet(path_join(data_dir, f"{name}.parquet*"))
+
+
+def monitored_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did the enrichment read every row of its inputs, by its own monitoring records?"""
+    work = job_folder(spark, "monitored_enrichment")
+    tables = {"fact_events": plans.facts(spark, data_dir), "session_events": plans.sessions(spark, data_dir),
+              "attribution_events": plans.attributions(spark, data_dir)}
+    records = path_join(work, "query_events")
+    run_append_job(spark, *[table_stream(spark, data_dir, df, name) for name, df in tables.items()],
+                   customers=lambda: plans.customers(spark, data_dir), products=lambda: plans.products(spark, data_dir),
+                   target=path_join(work, "target"), checkpoint=path_join(work, "_checkpoint"), records_path=records)
+    return input_rows_by_source(spark.read.parquet(records), {name: f"/{name}.parquet" for name in tables})
+
+
+def start_current_customers(facts: DataFrame, customers: Callable[[], DataFrame], target: str, checkpoint: str,
+                            trigger: dict | None = None) -> StreamingQuery:
+    """Append facts with the customer attributes current at their arrival. ``customers`` reads the
+    dimension anew for each micro-batch, so rows added while the query runs count from then on."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(as_of_arrival(batch, customers()), target, batch_id)
+
+    return (facts.writeStream.queryName("current_customers").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).foreachBatch(append).start())
+
+
+def current_customer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each fact's customer when the fact arrived?"""
+    work = job_folder(spark, "current_customers")
+    facts = table_stream(spark, data_dir, plans.facts(spark, data_dir), "fact_events")
+    start_current_customers(facts, lambda: plans.customers(spark, data_dir), path_join(work, "target"),
+                            path_join(work, "_checkpoint")).awaitTermination()
+    return spark.read.parquet(path_join(work, "target")).drop("batch")

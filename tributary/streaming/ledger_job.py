@@ -226,7 +226,40 @@ def landed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     work = job_folder(spark, "landed_records")
     landing = _landing_stream(spark, path_join(data_dir, "erp_landing.parquet*"), data_dir, 1)
     ingest_lines(landing, path_join(work, "records"), path_join(work, "_checkpoint")).awaitTermination()
-    return spark.read.parquet(path_join(work, "records")).drop("batch")
+    # Batches before the first object have no field columns yet.
+    return spark.read.option("mergeSchema", "true").parquet(path_join(work, "records")).drop("batch")
+
+
+def start_history(staged: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keep every state of the customer/day summary, from a stream of staged rows in arrival order.
+
+    A batch continues from the last revision of the groups it touches, so figures can be traced
+    while rows keep arriving. Revisions land in ``<path>/revisions``, the last ones in ``<path>/last``.
+    """
+    last = KeyedTable(path_join(path, "last"), SUMMARY_KEYS, ["revision"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        revisions = L.summary_revisions(batch, last.read(batch.sparkSession, before=batch_id)).persist()
+        try:
+            append_batch(revisions, path_join(path, "revisions"), batch_id)
+            final = revisions.groupBy(*SUMMARY_KEYS).agg(F.max(F.struct(
+                "revision", *[c for c in revisions.columns if c not in (*SUMMARY_KEYS, "revision")])).alias("r"))
+            last.upsert(final.select(*SUMMARY_KEYS, "r.*"), batch_id)
+        finally:
+            revisions.unpersist()
+            batch.unpersist()
+
+    return _start(staged, "ledger_history", checkpoint, handle, "append", trigger)
+
+
+def daily_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How did late and re-sent transactions revise each customer's reported day?"""
+    work = job_folder(spark, "summary_history")
+    landing = _landing_stream(spark, path_join(data_dir, "erp_landing.parquet*"), data_dir, None)
+    staged = L.staged_transactions(L.base_transactions(L.ingest_transactions(landing)))
+    start_history(staged, work, path_join(work, "_checkpoint")).awaitTermination()
+    return spark.read.parquet(path_join(work, "revisions")).drop("batch")
 
 
 def running_daily_summary(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
