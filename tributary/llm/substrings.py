@@ -144,7 +144,7 @@ def _judged(distinct: DataFrame, length: int, keep_first: bool) -> DataFrame:
             found.append(edges.tolist())
             at += n
         return pa.RecordBatch.from_arrays(
-            [pa.array([r["stretch_id"] for r in rows], pa.int64()), pa.array(found, pa.list_(pa.int32()))],
+            [pa.array([r["stretch_id"] for r in rows], pa.binary()), pa.array(found, pa.list_(pa.int32()))],
             ["stretch_id", "cuts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +160,7 @@ def _judged(distinct: DataFrame, length: int, keep_first: bool) -> DataFrame:
             yield judge(held)
 
     return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
-        run, "stretch_id long, cuts array<int>")
+        run, "stretch_id binary, cuts array<int>")
 
 
 def _judged_by_string(distinct: DataFrame, length: int, keep_first: bool) -> DataFrame:
@@ -195,9 +195,11 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
         F.col("data"), m["first"].cast("int") + 1, (m["last"] - m["first"]).cast("int") + length)))
     coded = docs.select("doc", "key", F.encode("text", "UTF-8").alias("data"))
     around = coded.join(marks, "doc").select("doc", "key", F.explode(cut).alias("m")).select(
-        "doc", "key", "m.*", F.xxhash64("m.stretch").alias("stretch_id"))
+        "doc", "key", "m.*", F.unhex(F.md5("m.stretch")).alias("stretch_id"))
     place = [F.min(F.struct("key", "first")).alias("place")] if keep_first else []
-    distinct = around.groupBy("anchor", "stretch", "stretch_id").agg(F.count("*").alias("n"), *place)
+    # Each step is written, so that the shuffled texts of one are gone before the next begins.
+    distinct = written(around.groupBy("anchor", "stretch", "stretch_id").agg(F.count("*").alias("n"), *place), "substrings")
+    places = written(around.select("stretch_id", "doc", "key", "first", "last"), "substrings")
     large = written(marks.select(F.explode("marks").alias("m")).groupBy("m.anchor").agg(
         F.sum(F.col("m.last") - F.col("m.first") + length).alias("size")).where(F.col("size") > STRETCH_BYTES), "substrings")
     if large.isEmpty():
@@ -206,7 +208,7 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
         sized = distinct.join(large, "anchor", "left")
         judged = _judged(sized.where("size is null").drop("size"), length, keep_first).unionByName(
             _judged_by_string(sized.where("size is not null"), length, keep_first))
-    found = around.select("stretch_id", "doc", "key", "first", "last").join(judged, "stretch_id")
+    found = places.join(judged, "stretch_id")
     if keep_first:  # equal stretches after the first one go as a whole
         again = ~(F.col("key").eqNullSafe(F.col("place.key")) & (F.col("first") == F.col("place.first")))
         found = found.join(distinct.select("stretch_id", "place"), "stretch_id").withColumn("cuts", F.when(
