@@ -49,6 +49,7 @@ def test_words_of_earlier_passages_go(spark):
 def test_bytes_of_repeated_strings_go(spark, monkeypatch, keep_first):
     monkeypatch.setattr(substrings, "STRETCH_BYTES", 2000)
     monkeypatch.setattr(substrings, "SLICE_BYTES", 700)
+    monkeypatch.setattr(substrings, "SORTED_AT_ONCE", 50)
     length = 90
     texts = made_up_texts(3, 40) + ["é" * 100, "b" * 89, "b" * 90, "\0" * 95]
     rows = [(i, t, "x") for i, t in enumerate(texts)]

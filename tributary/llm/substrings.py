@@ -35,9 +35,11 @@ from tributary.llm.names import written
 
 LENGTH = 200
 GRAM = 64
-STRETCH_BYTES = 1 << 20
+# Stretches judged together; sorting their strings takes about 100 times as much memory.
+STRETCH_BYTES = 2 << 20
 # Bytes of text whose strings are looked at together; hashing takes about 90 times as much memory.
 SLICE_BYTES = 1 << 19
+SORTED_AT_ONCE = 1 << 15
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int, powers: Powers):
@@ -94,8 +96,9 @@ def copies(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.
     clipped = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
     order = np.argsort(clipped.view(f"S{length}").ravel(), kind="stable")
     # bytes of the sorted neighbours tell where suffixes stop being equal in full length
-    ordered = clipped[order]
-    run = np.concatenate([[0], np.cumsum((ordered[1:] != ordered[:-1]).any(axis=1))])
+    differs = [(clipped[order[i + 1:i + 1 + SORTED_AT_ONCE]] != clipped[order[i:i + SORTED_AT_ONCE][:len(order) - 1 - i]]).any(axis=1)
+               for i in range(0, len(order) - 1, SORTED_AT_ONCE)]
+    run = np.cumsum(np.concatenate([[0], *differs]).astype(np.int64))
     before, after = smaller_neighbours(order)
     full = ((before >= 0) & (run[before] == run)) | ((after >= 0) & (run[after] == run))
     earlier, elsewhere = np.zeros(len(order), bool), np.zeros(len(order), bool)
@@ -200,8 +203,8 @@ def cut_repeated_strings(df: DataFrame, length: int = LENGTH, keep_first: bool =
     # Each step is written, so that the shuffled texts of one are gone before the next begins.
     distinct = written(around.groupBy("anchor", "stretch", "stretch_id").agg(F.count("*").alias("n"), *place), "substrings")
     places = written(around.select("stretch_id", "doc", "key", "first", "last"), "substrings")
-    large = written(marks.select(F.explode("marks").alias("m")).groupBy("m.anchor").agg(
-        F.sum(F.col("m.last") - F.col("m.first") + length).alias("size")).where(F.col("size") > STRETCH_BYTES), "substrings")
+    large = written(distinct.groupBy("anchor").agg(F.sum(F.length("stretch")).alias("size")).where(
+        F.col("size") > STRETCH_BYTES), "substrings")
     if large.isEmpty():
         judged = _judged(distinct, length, keep_first)
     else:
