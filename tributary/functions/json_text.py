@@ -10,6 +10,10 @@ from tributary.functions.sql import let
 # A string, a mark of structure, or a number or word.
 _TOKEN = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[{}\[\],:]|[^\s{}\[\],:"]++'
 _END = "#end#"
+# A number that Spark may print in another way than it is written: with an exponent, a zero at the
+# end of its fraction, a sign before zero, very small, or too long for a double.
+_REPRINTED = (r"[:,\[]\s*+-?(?:(?<=-)0|[0-9]++(?:\.[0-9]++)?[eE]|[0-9]++\.[0-9]+0(?![0-9])|0\.00"
+              r"|[0-9]{8,}+\.|[0-9]++\.[0-9]{9}|[0-9]{30})")
 
 
 def one_json_value(text: Column) -> Column:
@@ -45,7 +49,6 @@ def json_parts(text: str) -> str:
     elements) and the text of its value without white space between its parts. Members of the same
     name are all there, in order, however many there are and however deep the values go.
     """
-    pattern = _TOKEN.replace("\\", "\\\\").replace("'", "\\'")
     opens, closes = "t IN ('{', '[')", "t IN ('}', ']')"
     part = "named_struct('name', s.name, 'first', {0}, 'last', s.i)"
     step = f"""named_struct(
@@ -63,11 +66,21 @@ def json_parts(text: str) -> str:
     start = ("named_struct('i', 1, 'depth', 0, 'name', cast(NULL AS string), 'first', 0, "
              "'found', cast(array() AS array<struct<name: string, first: int, last: int>>))")
     found = f"aggregate(ts, {start}, (s, t) -> {step}, s -> s.found)"
-    return let(f"regexp_extract_all({text}, '{pattern}', 0)", "ts",
+    return let(f"regexp_extract_all({text}, '{_quoted(_TOKEN)}', 0)", "ts",
                f"transform({found}, f -> named_struct('name', {json_string('f.name')}, "
                "'value', array_join(slice(ts, f.first, f.last - f.first + 1), '')))")
 
 
+def may_be_reprinted(text: str) -> str:
+    """SQL: whether JSON ``text`` holds numbers that must be taken as written (see :func:`json_parts`)
+    to keep their text. Quick, and true too often rather than too seldom."""
+    return f"{text} RLIKE '{_quoted(_REPRINTED)}'"
+
+
+def _quoted(pattern: str) -> str:
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def json_string(literal: str) -> str:
     """SQL: the text that a JSON string with its quotes stands for."""
     return (f"CASE WHEN contains({literal}, '\\\\') THEN get_json_object(concat('[', {literal}, ']'), '$[0]') "

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.binary import be_int64, first_byte, frame_tag, pg_micros_to_timestamp
-from tributary.functions.json_text import json_parts, one_json_value
+from tributary.functions.json_text import json_parts, may_be_reprinted, one_json_value
 from tributary.functions.lsn import lsn_to_text
 from tributary.functions.sql import let
 from tributary.operators.rows import keep_rows
@@ -179,25 +179,30 @@ _ENTRY_TEXTS = let(json_parts("cast(payload AS string)"), "top", "concat(" + ",
 _AS_WRITTEN = "schema_of_variant({v}) RLIKE '^(OBJECT|ARRAY|DECIMAL|DOUBLE|FLOAT)'"
 
 
-def with_values(parsed: DataFrame, output: str = "values") -> DataFrame:
-    """Adds the column values of each change: structs (name, value_text, value_is_null) from identity
+def column_values() -> Column:
+    """The column values of a parsed change: structs (name, value_text, value_is_null) from identity
     then columns. A later entry with the same name wins, so columns override identity.
 
     Text is given as it is; numbers, objects and lists keep their JSON text as written, without
     white space between its parts. Null for changes without an envelope.
     """
     last_only = "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))"
-    raw = f"CASE WHEN exists(es, e -> {_AS_WRITTEN.format(v='e.value')}) THEN {_ENTRY_TEXTS} END"
-    text = (f"CASE WHEN {_AS_WRITTEN.format(v='e.value')} THEN {_last_member(json_parts('ws[e.pos]'), 'value')} "
+    # A variant sorts the fields of objects; the payload still has them as they were.
+    place = let(f"size({_IDENTITY})", "k", "CASE WHEN e.pos < k THEN concat('$.identity[', e.pos, '].value') "
+                                           "ELSE concat('$.columns[', e.pos - k, '].value') END")
+    text = (f"CASE WHEN ws IS NOT NULL AND {_AS_WRITTEN.format(v='e.value')} "
+            f"THEN {_last_member(json_parts('ws[e.pos]'), 'value')} "
+            f"WHEN schema_of_variant(e.value) RLIKE '^(OBJECT|ARRAY)' THEN get_json_object(cast(payload AS string), {place}) "
             f"ELSE {_value_text('e.value')} END")
-    values = let(_ENTRIES, "es", let(raw, "ws", f"transform({last_only}, e -> named_struct("
+    values = let(_ENTRIES, "es", let(f"CASE WHEN {may_be_reprinted('cast(payload AS string)')} THEN {_ENTRY_TEXTS} END", "ws",
+                                     f"transform({last_only}, e -> named_struct("
                                      f"'name', e.name, 'value_text', {text}, 'value_is_null', is_variant_null(e.value)))"))
-    return parsed.withColumn(output, F.when(F.col("is_object"), F.expr(values)))
+    return F.when(F.col("is_object"), F.expr(values))
 
 
 def change_values(parsed: DataFrame) -> DataFrame:
-    """One row per (change, column name), see :func:`with_values`."""
-    return with_values(parsed).select("slot", "seq", F.inline("values"))
+    """One row per (change, column name), see :func:`column_values`."""
+    return parsed.select("slot", "seq", F.inline(column_values()))
 
 
 def primary_key_route(old: bool = False) -> Column:

@@ -40,9 +40,9 @@ def row_changes(decoded: DataFrame) -> DataFrame:
     effects = F.array_compact(F.array(
         F.when(moved, effect("_old", False)), F.when(stores & has_key, effect("_key", True)),
         F.when((F.col("action") == "D") & has_key, effect("_key", False))))
-    found = C.with_values(parsed, "_values").withColumns({
+    found = parsed.withColumns({
         "effects": effects, "truncates": F.coalesce(F.col("action") == "T", F.lit(False)),
-        "row_values": F.when(stores & has_key, F.transform("_values", lambda v: F.struct(v["name"], v["value_text"])))})
+        "row_values": F.when(stores & has_key, F.transform(C.column_values(), lambda v: F.struct(v["name"], v["value_text"])))})
     touching = keep_rows(found, (F.size("effects") > 0) | F.col("truncates"))
     return C.dedup_redelivery(touching, carry=["captured_at", "qualified_table", "effects", "truncates", "row_values"])
 

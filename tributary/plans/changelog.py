@@ -140,7 +140,7 @@ def match_change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     unique = C.dedup_redelivery(routed(spark, data_dir),
                                 carry=["action", "partition_key", "key_from_pk"])
     entities = unique.filter(F.col("key_from_pk") & F.col("action").isin("I", "U", "D"))
-    return C.match_change_sequence(entities)
+    return C.match_change_sequence(stored(entities.select("slot", "partition_key", "lsn", "seq", "action"), "change_sequences"))
 
 
 def change_counts_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,9 +181,12 @@ def delivery_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    with_records = D.delivery_outcomes(sequenced(spark, data_dir), attempts(spark, data_dir),
-                                       keep=["payload", "partition_key"])
-    return D.dead_letter_records(with_records)
+    """Dropped records with their payload. Only the payloads of dropped records are parsed."""
+    ensure_job_settings(spark)
+    dropped = D.delivery_outcomes(positions(spark, data_dir), attempts(spark, data_dir), keep=["seq"]) \
+        .filter("status = 'dropped'").drop("lsn")
+    return D.dead_letter_records(C.route_changes(C.parse_changes(
+        decoded(spark, data_dir).join(dropped, ["slot", "cycle", "seq"]))))
 
 
 def ack_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tributary.functions.json_text import is_json_object, json_parts, one_json_value
+from tributary.functions.json_text import is_json_object, json_parts, may_be_reprinted, one_json_value
 from tributary.functions.text import python_strip
 from tributary.operators.rows import keep_rows
 from tributary.session import path_join
@@ -59,7 +59,8 @@ def classify_and_parse(lines: DataFrame, fields: Sequence[str] = LEDGER_FIELDS,
     )
     out = lines.withColumn("_parsed", parsed).withColumn("line_kind", kind)
     is_object = F.col("line_kind") == "object"
-    return out.withColumn("_members", F.when(is_object, F.expr(json_parts(f"`{line_col}`")))).withColumns({
+    members = F.when(is_object & F.expr(may_be_reprinted(f"`{line_col}`")), F.expr(json_parts(f"`{line_col}`")))
+    return out.withColumn("_members", members).withColumns({
         f: F.when(is_object, _as_written(f, F.col("_parsed")[f])) for f in fields
     }).drop("_parsed", "_members")
 
