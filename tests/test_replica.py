@@ -27,25 +27,28 @@ def old_key(change: dict) -> str | None:
     return M.bound(f"{M.qualified(change)}:{'|'.join(parts)}") if parts else None
 
 
-def walk(frames: list[dict], keys: dict) -> dict:
-    """(slot, key) -> (table, lsn, seq) after applying each change once."""
+def walk(frames: list[dict], keys: dict) -> tuple[dict, list]:
+    """(slot, key) -> (table, lsn, seq) after applying each change once, and what ended on the way:
+    (slot, key, table, lsn, seq, lsn of the end, seq of the end)."""
     unique = {}
     for r in sorted(M.decode(frames), key=lambda r: r["seq"]):
         unique.setdefault((r["slot"], r["lsn"], hashlib.sha256(r["payload"]).hexdigest()), r)
-    rows = {}
+    rows, ended = {}, []
     for r in sorted(unique.values(), key=lambda r: (r["slot"], r["lsn"], r["seq"])):
         change = M.parse_payload(r["payload"])
         key, table = keys.get((r["slot"], r["seq"])), M.qualified(change)
         action = change and change.get("action")
+        gone = []
         if action == "T":
-            rows = {k: v for k, v in rows.items() if not (k[0] == r["slot"] and v[0] == table)}
-        elif key and action in ("I", "U"):
+            gone = [k for k, v in rows.items() if k[0] == r["slot"] and v[0] == table]
+        elif key and action in ("I", "U", "D"):
+            gone = [(r["slot"], key)]
             if action == "U" and (old := old_key(change)) and old != key:
-                rows.pop((r["slot"], old), None)
+                gone.append((r["slot"], old))
+        ended += [(*k, *rows.pop(k), r["lsn"], r["seq"]) for k in gone if k in rows]
+        if key and action in ("I", "U"):
             rows[r["slot"], key] = (table, r["lsn"], r["seq"])
-        elif key and action == "D":
-            rows.pop((r["slot"], key), None)
-    return rows
+    return rows, ended
 
 
 def primary_keys(spark, decoded) -> dict:
@@ -59,7 +62,7 @@ def primary_keys(spark, decoded) -> dict:
 def test_replica_holds_the_rows_of_a_walk(spark, request, folder):
     data = request.getfixturevalue(folder)
     frames = [r.asDict() for r in CP.frames(spark, data).collect()]
-    want = walk(frames, primary_keys(spark, CP.decoded(spark, data)))
+    want, _ = walk(frames, primary_keys(spark, CP.decoded(spark, data)))
     found = replica_job.source_replica_job(spark, data).collect()
     assert {(r.slot, r.partition_key): (r.qualified_table, r.lsn) for r in found} == {k: v[:2] for k, v in want.items()}
     assert len(found) == len(want) > 20
@@ -69,6 +72,22 @@ def test_replica_holds_the_rows_of_a_walk(spark, request, folder):
     assert {(r.slot, r.partition_key): r.row_values for r in found} == {k: values[k[0], v[2]] for k, v in want.items()}
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_history_holds_every_version_of_a_walk(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    frames = {(r.slot, r.seq): r.asDict() for r in CP.frames(spark, data).collect()}
+    held, ended = walk(list(frames.values()), primary_keys(spark, CP.decoded(spark, data)))
+    found = replica_job.source_history_job(spark, data).collect()
+    versions = [(r.slot, r.partition_key, r.qualified_table, r.from_lsn, r.from_seq, r.to_lsn, r.to_seq) for r in found]
+    assert sorted(versions, key=str) == sorted([*ended, *[(*k, *v, None, None) for k, v in held.items()]], key=str)
+    assert len(ended) > 20
+    for r in found:
+        assert r.valid_from == frames[r.slot, r.from_seq]["captured_at"]
+        assert r.valid_to == (r.to_seq and frames[r.slot, r.to_seq]["captured_at"])
+    current = {(r.slot, r.partition_key): r.row_values for r in replica_job.source_replica_job(spark, data).collect()}
+    assert {(r.slot, r.partition_key): r.row_values for r in found if r.to_seq is None} == current
+
+
 def change(action, before=None, after=None, table="t", **more):
     """A made-up envelope of a table with the primary key ``id``."""
     listed = lambda row: [{"name": k, "type": "text", "value": v} for k, v in row.items()]
@@ -98,6 +117,22 @@ FRAMES = [
 LEFT = {"public.t:id=2": {"id": "2", "v": "back"}, "public.t:id=5": {"id": "5", "v": "last"}, "public.u:id=8": {"id": "8", "v": "new"}}
 
 
+VERSIONS = {(1, 4), (2, 7), (3, 5), (4, 11), (6, None), (8, None), (11, None)}
+
+
+@pytest.mark.parametrize("size", [2, 11])
+def test_history_in_any_batches_and_ranges(spark, scratch_dir, size):
+    source, target = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "history")
+    for i in range(0, len(FRAMES), size):
+        spark.createDataFrame(FRAMES[i:i + size], FRAME_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        replica_job.start_history_job(spark.readStream.schema(FRAME_SCHEMA).parquet(source), target).awaitTermination()
+    history = replica_job.read_history(spark, target)
+    assert sorted((r.from_seq, r.to_seq) for r in history.collect() if r.to_seq) == sorted(v for v in VERSIONS if v[1])
+    assert {(r.from_seq, r.to_seq) for r in history.collect()} == VERSIONS
+    events, emptied = (spark.read.parquet(os.path.join(target, name)) for name in ("events", "truncations"))
+    assert {(r.from_seq, r.to_seq) for r in R.row_versions(events, emptied, range_bytes=2).collect()} == VERSIONS
+
+
 @pytest.mark.parametrize("size", [1, 3, 11])
 def test_frames_in_any_batches_stops_and_replays(spark, scratch_dir, size):
     source, target = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "replica")
@@ -115,3 +150,4 @@ def test_frames_in_any_batches_stops_and_replays(spark, scratch_dir, size):
 def test_no_changes(spark, scratch_dir):
     spark.createDataFrame([], FRAME_SCHEMA).write.parquet(os.path.join(scratch_dir, "change_frames.parquet"))
     assert replica_job.source_replica_job(spark, scratch_dir).collect() == []
+    assert replica_job.source_history_job(spark, scratch_dir).collect() == []

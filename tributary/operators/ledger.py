@@ -152,3 +152,35 @@ def summary_revisions(staged: DataFrame, earlier: DataFrame | None = None, range
     total = F.coalesce(F.col("total_amount") + F.col("_b.total_amount"), "total_amount", "_b.total_amount")
     most = {c: F.greatest(F.col(c), F.col("_b")[c]) for c in ("last_transaction_at", "has_high_value_txn")}
     return history.join(before, keys, "left").withColumns({**added, "total_amount": total, **most}).select(*history.columns)
+
+
+def audit(landed: DataFrame, staged: DataFrame) -> DataFrame:
+    """What became of each file's lines, and how much of its staged amount was sent before.
+
+    ``landed`` are all lines with their ``line_kind``, fields as text and ``ingested_at``; ``staged`` are the
+    rows of the staging layer. A staged row is re-sent when its transaction has a row that came earlier, in
+    any file. The earliest row of each transaction is found by a group-by and joined back, so that a
+    transaction sent very often is never held by one task.
+    """
+    is_object = F.col("line_kind") == "object"
+    has_id = F.col("transaction_id").isNotNull()
+    typed = type_transactions(landed.withColumns({
+        "_unreadable": F.col("amount").isNotNull() & decimal_text_to_double("amount").isNull(),
+        "_untimed": iso_timestamp("event_time").isNull()}))
+    lines = typed.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(~is_object).alias("rejected"),
+        F.count_if(is_object & ~has_id).alias("no_transaction"),
+        F.count_if(is_object & has_id & F.col("customer_id").isNull()).alias("no_customer"),
+        F.count_if(is_object & (F.col("amount") < 0)).alias("negative_amounts"),
+        F.count_if(is_object & F.col("_unreadable")).alias("unreadable_amounts"),
+        F.count_if(is_object & F.col("_untimed")).alias("replaced_times"))
+    place = F.struct("ingested_at", "source_file", "line_no")
+    first = staged.groupBy("transaction_id").agg(F.min(place).alias("_first"))
+    resent = place > F.col("_first")
+    amounts = staged.join(first, "transaction_id").groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("staged"), F.count_if(resent).alias("resent"),
+        F.sum("amount").alias("staged_amount"), F.sum(F.when(resent, F.col("amount"))).alias("resent_amount"))
+    return lines.join(amounts, "source_file", "left").fillna(0).select(
+        "source_file", "lines", "rejected", "no_transaction", "no_customer", "staged", "negative_amounts",
+        "unreadable_amounts", "replaced_times", "resent", "staged_amount", "resent_amount")

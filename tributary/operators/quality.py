@@ -8,7 +8,7 @@ scan is made. :func:`rule_report` gives the same counts as a table.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -80,3 +80,26 @@ def rule_report(df: DataFrame, rules: Sequence[tuple[Rule, Column | None]]) -> D
     return totals.selectExpr(
         f"stack({len(rules)}, {stack_args}) "
         "as (rule, layer, action, rows_checked, rows_failed, rows_unknown)")
+
+
+def reported_counts(records: DataFrame, rules: Mapping[str, Sequence[Rule]]) -> DataFrame:
+    """The counts of :func:`rule_report`, as running streams reported them while they applied their rules.
+
+    ``records`` are listener records (event_type, recorded_at, body) and ``rules`` lists the rules of each
+    observation. No data is read again. A batch that was repeated after a restart counts once; one
+    whose query died before it reported the batch is missing.
+    """
+    parts = ("checked", "failed", "unknown")
+    fields = {o: ", ".join(f"`{r.name}__{p}`: bigint" for r in rs for p in parts) for o, rs in rules.items()}
+    observed = ", ".join(f"`{o}`: struct<{f}>" for o, f in fields.items())
+    body = F.from_json("body", f"id string, batchId bigint, observedMetrics struct<{observed}>")
+    counts = F.array(*[
+        F.struct(F.lit(r.name).alias("rule"), F.lit(r.layer).alias("layer"), F.lit(r.action).alias("action"),
+                 *[F.col("b.observedMetrics")[o][f"{r.name}__{p}"].alias(f"rows_{p}") for p in parts])
+        for o, rs in rules.items() for r in rs])
+    batches = (records.filter("event_type = 'progress'").withColumn("b", body)
+               .select("b.id", "b.batchId", "recorded_at", F.inline(counts)).filter("rows_checked IS NOT NULL"))
+    sums = [f"rows_{p}" for p in parts]
+    last = batches.groupBy("id", "batchId", "rule", "layer", "action").agg(
+        F.max(F.struct("recorded_at", *sums)).alias("_last"))
+    return last.groupBy("rule", "layer", "action").agg(*[F.sum(f"_last.{c}").alias(c) for c in sums])

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.operators import changelog as C
+from tributary.operators.ordered import running
 from tributary.operators.rows import keep_rows
 
 CHANGE_KEY = ("slot", "lsn", "payload_sha256")
@@ -22,6 +23,9 @@ ROW_KEY = ("slot", "partition_key")
 TABLE_KEY = ("slot", "qualified_table")
 ORDER = ("lsn", "seq")
 
+# Log bytes in one range when a change looks for what came after it.
+RANGE_BYTES = 1 << 28
+
 
 def row_changes(decoded: DataFrame) -> DataFrame:
     """Unique changes that touch rows, each with the smallest sequence number of its copies.
@@ -54,7 +58,7 @@ def row_events(changes: DataFrame) -> DataFrame:
 
 
 def truncations(changes: DataFrame) -> DataFrame:
-    return changes.filter("truncates").select(*TABLE_KEY, *ORDER)
+    return changes.filter("truncates").select(*TABLE_KEY, *ORDER, "captured_at")
 
 
 def last_of_each(events: DataFrame, keys: tuple[str, ...]) -> DataFrame:
@@ -76,3 +80,30 @@ def source_replica(decoded: DataFrame) -> DataFrame:
     """The replica after all changes of a table of decoded frames."""
     changes = row_changes(decoded)
     return current_rows(last_of_each(row_events(changes), ROW_KEY), last_of_each(truncations(changes), TABLE_KEY))
+
+
+def row_versions(events: DataFrame, emptied: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """Every version of every row, from the change that stored it to the one that replaced or removed it.
+
+    ``events`` and ``emptied`` are all :func:`row_events` and :func:`truncations`. What ends a version is
+    the next event of its key or the next truncation of its table, whichever comes first; null while the
+    row is still held. The log is searched from its end in ranges of ``range_bytes``, so neither a busy row
+    nor a busy table is held by one task. Row values stay out of the search and join its result.
+    """
+    this = F.struct(*[(-F.col(c)).alias(c) for c in ORDER], "captured_at")  # a later change is smaller
+
+    def following(rows: DataFrame, by: tuple[str, ...], name: str, found: Column) -> DataFrame:
+        back = rows.withColumns({f"_{c}": -F.col(c) for c in ORDER})
+        return running(back, by, [f"_{c}" for c in ORDER], maxes={name: found}, inclusive=False,
+                       range_rows=range_bytes).drop(*[f"_{c}" for c in ORDER])
+
+    narrow = events.select(*ROW_KEY, "qualified_table", *ORDER, "captured_at", "stored")
+    replaced = following(narrow, ROW_KEY, "_replaced", this).filter("stored").drop("partition_key")
+    marks = emptied.select(*TABLE_KEY, *ORDER, "captured_at", F.lit(False).alias("stored"))
+    ended = following(replaced.unionByName(marks, allowMissingColumns=True), TABLE_KEY, "_emptied",
+                      F.when(~F.col("stored"), this)).filter("stored")
+    ends = ended.select("slot", *ORDER, F.greatest("_replaced", "_emptied").alias("_end"))
+    return events.filter("stored").join(ends, ["slot", *ORDER]).select(
+        *ROW_KEY, "qualified_table", F.col("lsn").alias("from_lsn"), F.col("seq").alias("from_seq"),
+        F.col("captured_at").alias("valid_from"), (-F.col("_end.lsn")).alias("to_lsn"), (-F.col("_end.seq")).alias("to_seq"),
+        F.col("_end.captured_at").alias("valid_to"), F.map_from_entries("row_values").alias("row_values"))
