@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import threading
-import time
 from collections import defaultdict
 
 import pytest
@@ -82,15 +81,14 @@ def test_tables_and_rule_counts_go_on_after_a_stop(spark, scratch_dir):
 def test_layers_side_by_side(spark, scratch_dir):
     work, database = job_folder(spark, "tables"), "ledger_running"
     spark.sql(f"CREATE DATABASE {database} LOCATION '{os.path.join(scratch_dir, 'tables')}'")
-    source = scratch_dir + "/in"
+    source = scratch_dir + "/erp_landing.parquet"
     land(spark, source, "x", LINES)
     queries = ledger_tables.start_layers(
         spark.readStream.schema(ledger_job.LANDING_SCHEMA).parquet(source), database, work, every="0 seconds")
     try:
         land(spark, source, "yy", LINES)
-        until = time.monotonic() + 60
-        while spark.read.table(f"{database}.staging").count() < 6 and time.monotonic() < until:
-            time.sleep(0.5)
+        for query in queries:
+            query.processAllAvailable()
         assert spark.read.table(f"{database}.staging").count() == 6
     finally:
         for query in queries:
@@ -98,3 +96,4 @@ def test_layers_side_by_side(spark, scratch_dir):
         for thread in threading.enumerate():
             if thread.name == "query-records":
                 thread.join()
+    assert counted(ledger_tables.rule_counts(spark, work)) == counted(P.expectation_report(spark, scratch_dir))

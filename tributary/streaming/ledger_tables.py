@@ -54,7 +54,8 @@ def start_layers(lines: DataFrame, database: str, work: str, every: str | None =
     trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def write(rows: DataFrame, layer: str) -> DataFrame:
-        listener = RecordingListener(path_join(work, "records"))
+        # a folder for each writer: appends to one folder at the same time would disturb each other
+        listener = RecordingListener(path_join(work, "records", f"writer={layer}"))
         spark.streams.addListener(listener)
         try:
             query = (rows.writeStream.queryName(f"{database}.{layer}").trigger(**trigger)
