@@ -56,6 +56,15 @@ def test_shared_greetings_do_not_decide(spark, monkeypatch, few):
     assert got == {**dict.fromkeys(range(1, 6)), 6: 5, 7: 5}
 
 
+def test_passages_with_many_authors_count_together(spark):
+    """Message 5 alone wrote both quoted passages; each has 20 authors, most of them later."""
+    rows = [(0, i, i, "\n\n".join(["See you soon"] * (i <= 19) + ["Kind regards"] * (i == 5 or i > 19))) for i in range(39)]
+    rows += [(0, i, sent, "> See you soon\n>\n> Kind regards\n\nYes") for i, sent in ((39, 3), (40, 40), (41, 41))]
+    df = spark.createDataFrame(rows, "thread int, message int, sent int, text string")
+    got = {r.message: r.reply_to for r in quotes.reply_conversations(df).collect()}
+    assert (got[39], got[40], got[41]) == (2, 5, 5)
+
+
 def test_parts_of_paragraphs_are_found(spark):
     rows = [("a", 1, 1, FIRST), ("a", 2, 2, "Something else. Not quoted."), ("a", 3, 3, "> The room is free.\nGood."),
             ("a", 4, 4, "> Shall we meet on\n> Monday?\nYes.\n> The room is free. Bring\nFine.")]

@@ -6,8 +6,8 @@ not matter) and hashed, and so are their sentences, by which a quoted paragraph
 nobody wrote as a whole: one quoted in part, or with answers in between. Of the passages that a message quotes at the first level, those that the
 fewest messages of the thread wrote tell most. The message replies to the earlier one that wrote
 most of these; on a tie to the latest. Where even these have more than ``FEW_AUTHORS`` authors,
-only the latest earlier author of each is looked up. Messages linked by replies form a conversation, in which every message follows
-the one it replies to and carries only its own text.
+messages that quote the same passages are looked up together. Messages linked by replies form a
+conversation, in which every message follows the one it replies to and carries only its own text.
 
 A thread is the scope in which quotes are looked up, such as a mailing list. Null texts count as
 empty. A message without a known quote starts a conversation, and so does one without a thread,
@@ -80,18 +80,23 @@ def _parsed(messages: DataFrame) -> DataFrame:
         p["level"].alias("level"), p["place"].alias("place"), p["part"].alias("part"), F.xxhash64(p["passage"], F.length(p["passage"])).alias("hash"))))
 
 
-def _latest_authors(quoted: DataFrame, wrote: DataFrame) -> DataFrame:
-    """For each quoted passage the latest message that wrote it before, without forming all pairs."""
-    asked = quoted.select("thread", "hash", F.col("first_sent").alias("at"), F.lit(0).alias("written"), "message", "times",
-                          F.lit(None).cast(wrote.schema["sent"].dataType).alias("sent"))
-    given = wrote.join(quoted.select("thread", "hash").distinct(), ["thread", "hash"], "left_semi").select(
-        "thread", "hash", F.col("sent").alias("at"), F.lit(1).alias("written"), "message",
-        F.lit(None).cast("long").alias("times"), "sent")
-    before = Window.partitionBy("thread", "hash").orderBy("at", "written", "message").rowsBetween(
+def _best_authors(quoted: DataFrame, wrote: DataFrame) -> DataFrame:
+    """For each message the earlier one that wrote most of its quoted passages, and how many (``best``).
+
+    What an author wrote of a set of passages is counted once for all messages that quote this set.
+    They then find their best author as the greatest so far in the order of time.
+    """
+    sets = quoted.groupBy("thread", "message", "first_sent").agg(
+        F.sort_array(F.collect_list(F.struct("hash", "times"))).alias("passages"))
+    counts = sets.select("thread", "passages").distinct().select("thread", "passages", F.inline("passages")).join(
+        wrote, ["thread", "hash"]).groupBy("thread", "passages", "sent", "message").agg(F.sum("times").alias("count"))
+    given = counts.select("thread", "passages", F.col("sent").alias("at"), F.lit(1).alias("written"),
+                          F.struct("count", F.struct("sent", "message").alias("author")).alias("found"))
+    asked = sets.select("thread", "passages", F.col("first_sent").alias("at"), F.lit(0).alias("written"), "message")
+    before = Window.partitionBy("thread", "passages").orderBy("at", "written").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    last = F.last(F.when(F.col("written") == 1, F.struct("sent", "message")), ignorenulls=True).over(before)
-    return asked.unionByName(given).withColumn("author", last).where("written = 0").select(
-        "thread", "message", "times", "author")
+    return asked.unionByName(given, allowMissingColumns=True).withColumn("best", F.max("found").over(before)).where(
+        "written = 0 and best is not null").select("thread", "message", "best")
 
 
 def reply_conversations(messages: DataFrame, thread: str = "thread", message: str = "message", sent: str = "sent",
@@ -116,9 +121,9 @@ def reply_conversations(messages: DataFrame, thread: str = "thread", message: st
     few = rarest.where(F.col("n_authors") <= FEW_AUTHORS).join(
         wrote.withColumnRenamed("message", "by"), ["thread", "hash"]).where("sent < first_sent").select(
         "thread", "message", "times", author)
-    earlier = few.unionByName(_latest_authors(rarest.where(F.col("n_authors") > FEW_AUTHORS), wrote)).groupBy(
-        "thread", "message", "author").agg(F.sum("times").alias("count"))
-    replies = written(earlier.groupBy("thread", "message").agg(F.max(F.struct("count", "author")).alias("best")).select(
+    best = few.groupBy("thread", "message", "author").agg(F.sum("times").alias("count")).groupBy("thread", "message").agg(
+        F.max(F.struct("count", "author")).alias("best"))
+    replies = written(best.unionByName(_best_authors(rarest.where(F.col("n_authors") > FEW_AUTHORS), wrote)).select(
         "thread", "message", F.col("best.author.message").alias("reply_to")), "quotes")
 
     roots = tree_roots(replies.select(F.struct("thread", "message").alias("node"),
