@@ -162,6 +162,15 @@ def test_monitoring_accounts_for_every_row(spark, request, folder):
     assert all(r.batches > 0 for r in found.values())
 
 
+def test_files_share_a_batch(spark, sf0001, scratch_dir):
+    facts, sizes = EP.facts(spark, sf0001), []
+    facts.repartition(3).write.parquet(os.path.join(scratch_dir, "fact_events.parquet"))
+    stream = enrichment_job.table_stream(spark, scratch_dir, facts, "fact_events")
+    stream.writeStream.trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch_dir, "ck")).foreachBatch(
+        lambda batch, _: sizes.append(batch.count())).start().awaitTermination()
+    assert sizes == [facts.count()]
+
+
 @FOLDERS
 def test_stalled_slots(spark, request, folder):
     data = request.getfixturevalue(folder)

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tributary.session import job_folder, path_join
 
+# What a micro-batch of a job over a whole table reads at most. A batch has a fixed cost, above all for
+# the state of joins, so a batch for each file would take ever longer with the number of files.
+BATCH_BYTES = 256 << 20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return path_join(data_dir, f"{name}.parquet")

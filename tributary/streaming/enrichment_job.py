@@ -26,6 +26,7 @@ from tributary.operators.health import input_rows_by_source
 from tributary.plans import enrichment as plans
 from tributary.session import job_folder, path_join
 from tributary.sources.sinks import KeyedTable, append_batch, merge_while_running
+from tributary.sources.tables import BATCH_BYTES
 from tributary.streaming.listener import RecordingListener
 
 # Width of the time buckets over which the sessions and facts of one user spread.
@@ -210,8 +211,8 @@ def run_append_job(spark: SparkSession, facts: DataFrame, sessions: DataFrame,
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: DataFrame, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet`` as a stream, with the columns of ``table``."""
-    reader = spark.readStream.schema(table.schema).option("basePath", data_dir).option("maxFilesPerTrigger", "1")
+    """``<data_dir>/<name>.parquet`` as a stream, with the columns of ``table``, in batches of many files."""
+    reader = spark.readStream.schema(table.schema).option("basePath", data_dir).option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(path_join(data_dir, f"{name}.parquet*"))
 
 
