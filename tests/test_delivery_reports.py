@@ -17,6 +17,7 @@ from tributary.operators import delivery as D
 from tributary.operators import health as H
 from tributary.plans import changelog as P
 from tributary.plans import health as HP
+from tributary.session import SMALL_TASK_BYTES, TASK_BYTES, ensure_job_settings
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -130,3 +131,19 @@ def test_state_growth_of_a_stalled_join(spark):
 def test_state_growth_has_a_row_per_batch(spark, folder):
     rows = HP.stream_state_growth(spark, folder).collect()
     assert rows and len({(r.query_id, r.batch_id) for r in rows}) == len(rows)
+
+
+def test_attempts_are_sorted_only_after_the_shuffle(spark, sf0001):
+    plan = D.decided_attempts(P.attempts(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
+
+
+def test_chosen_size_of_tasks_stays(spark):
+    before = spark.conf.get(TASK_BYTES)
+    try:
+        for chosen, kept in (("16k", "16k"), (None, SMALL_TASK_BYTES)):
+            spark.conf.set(TASK_BYTES, chosen) if chosen else spark.conf.unset(TASK_BYTES)
+            ensure_job_settings(spark)
+            assert spark.conf.get(TASK_BYTES) == kept
+    finally:
+        spark.conf.set(TASK_BYTES, before)

@@ -224,15 +224,19 @@ def classify_errors(attempts: DataFrame) -> DataFrame:
 
 
 def decided_attempts(attempts: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Per record with attempts: the first one that decides, if any, and the number of the last."""
+    """Per record with attempts: the first one that decides, if any, and the number of the last.
+
+    There are few attempts per record, so combining them before the shuffle would only sort each
+    part of the log once more, with all of it in memory. They are brought together first.
+    """
     failure = is_failure()
     permanent = is_permanent()
     call = F.col("scope") == "call"
     rank = (F.when(~failure, 0)
             .when(permanent & call, 1).when(permanent, 2)
             .when(F.col("attempt") >= max_attempts, F.when(call, 3).otherwise(4)))
-    return (attempts.withColumn("_rank", rank)
-            .groupBy("slot", "cycle", "ack_id")
+    return (attempts.select("slot", "cycle", "ack_id", "attempt", "attempted_at", rank.alias("_rank"))
+            .repartition("slot", "cycle", "ack_id").groupBy("slot", "cycle", "ack_id")
             .agg(F.min(F.when(F.col("_rank").isNotNull(),
                               F.struct("attempt", "_rank", "attempted_at"))).alias("_decided"),
                  F.max("attempt").alias("_last_attempt")))

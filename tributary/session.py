@@ -37,9 +37,18 @@ def build_session(app_name: str = "tributary", master: str | None = None,
     return spark
 
 
+# Sorted rows of a log take ten to twenty times the memory of their compressed shuffle files, and a task
+# sorts several tables. Spark's default of 64 MB a task would need gigabytes.
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+SPARK_TASK_BYTES, SMALL_TASK_BYTES = "67108864b", "8m"
+
+
 def ensure_job_settings(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings the jobs depend on to an existing session."""
+    """Apply the runtime SQL settings the jobs depend on to an existing session. A size of shuffle
+    partitions that the session chose itself stays."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if spark.conf.get(TASK_BYTES) == SPARK_TASK_BYTES:
+        spark.conf.set(TASK_BYTES, SMALL_TASK_BYTES)
 
 
 def shared_folder(spark: SparkSession) -> str:
