@@ -18,6 +18,7 @@ from tributary.operators import health as H
 from tributary.plans import changelog as P
 from tributary.plans import health as HP
 from tributary.session import SMALL_TASK_BYTES, TASK_BYTES, ensure_job_settings
+from tributary.streaming import delivery_job
 
 
 @pytest.fixture(scope="module", params=["sf0001", "odd"])
@@ -147,3 +148,11 @@ def test_chosen_size_of_tasks_stays(spark):
             assert spark.conf.get(TASK_BYTES) == kept
     finally:
         spark.conf.set(TASK_BYTES, before)
+
+
+def test_held_batches_have_no_payloads(spark, sf0001, monkeypatch):
+    seen, take_in = [], delivery_job.take_in
+    monkeypatch.setattr(delivery_job, "take_in", lambda waiting, captured, *rest: seen.append(captured.columns) or take_in(
+        waiting, captured, *rest))
+    assert delivery_job.continuous_delivery_job(spark, sf0001).count() > 0
+    assert seen and all(c == ["slot", "cycle", "seq", "lsn", "captured_at"] for c in seen)

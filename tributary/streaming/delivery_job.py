@@ -38,11 +38,11 @@ def _waiting(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.schema(WAITING_SCHEMA).parquet(folder) if fs.exists(place) else spark.createDataFrame([], WAITING_SCHEMA)
 
 
-def take_in(waiting: DataFrame, frames: DataFrame, attempts: DataFrame, logs: DataFrame) -> DataFrame:
+def take_in(waiting: DataFrame, positions: DataFrame, attempts: DataFrame, logs: DataFrame) -> DataFrame:
     """New and waiting records with the time of their deciding answer; an answer without a record
     yet is a row without position."""
     known = logs.select(*D.LOG_KEY, "last_ack_id", "done")
-    numbered = D.sequence_changes(decode_frames(frames, keep=["captured_at"]).select(*D.LOG_KEY, "seq", "lsn", "captured_at"))
+    numbered = D.sequence_changes(positions)
     new = numbered.join(known, list(D.LOG_KEY), "left").select(
         *D.LOG_KEY, (F.col("ack_id") + F.coalesce("last_ack_id", F.lit(0))).alias("ack_id"), "lsn", "captured_at")
     records = waiting.filter("lsn IS NOT NULL").unionByName(new, allowMissingColumns=True)
@@ -93,7 +93,9 @@ def start_delivery_accounting(frames: DataFrame, attempts: DataFrame, target: st
             for held in (settled, records, batch):
                 held.unpersist()
 
-    both = frames.select(F.struct(*frames.columns).alias("frame_row")).unionByName(
+    # Payloads are left behind here, so a batch that is held in memory has positions and times only.
+    captured = decode_frames(frames, keep=["captured_at"]).select(*D.LOG_KEY, "seq", "lsn", "captured_at")
+    both = captured.select(F.struct(*captured.columns).alias("frame_row")).unionByName(
         attempts.select(F.struct(*attempts.columns).alias("attempt_row")), allowMissingColumns=True)
     return (both.writeStream.queryName("delivery_accounting").option("checkpointLocation", path_join(target, "_checkpoint"))
             .trigger(**(trigger or {"availableNow": True})).foreachBatch(handle).start())
