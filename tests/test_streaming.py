@@ -286,3 +286,28 @@ def test_lines_are_read_once_with_remembered_fields(spark, scratch_dir):
     assert sorted((r.transaction_id or "", r.line_kind) for r in rows.collect()) == [
         ("", "malformed"), ("", "malformed"), ("3", "object"), ("T1", "object"), ("T2", "object")]
     assert rows.filter("line LIKE '%extra%'").count() == 1
+
+
+def test_first_of_many_files_names_the_columns(spark, scratch_dir):
+    """Made-up landed transactions; all files come in one batch."""
+    from tributary.sources.landing import ingest_lines
+    landing, out = os.path.join(scratch_dir, "json"), os.path.join(scratch_dir, "out")
+    os.makedirs(landing)
+    for name, text in {"a": "broken", "b": '{"transaction_id": "T1"}', "c": '{"transaction_id": 2, "extra": 1}'}.items():
+        with open(os.path.join(landing, f"{name}.json"), "w") as fh:
+            fh.write(text + "\n")
+    lines = spark.readStream.text(landing).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("place"))
+    ingest_lines(lines, out, os.path.join(scratch_dir, "ck"), file="place").awaitTermination()
+    rows = spark.read.parquet(out).drop("batch")
+    assert set(rows.columns) == {"line", "line_kind", "transaction_id"}
+    assert sorted(r.transaction_id or "" for r in rows.collect()) == ["", "2", "T1"]
+
+
+@pytest.mark.parametrize("job, table", [("landed_records_job", "records")])
+def test_landed_files_share_a_batch(spark, sf0001, scratch_dir, monkeypatch, job, table):
+    lines = spark.read.parquet(os.path.join(sf0001, "erp_landing.parquet")).limit(60)
+    lines.repartition(3).write.parquet(os.path.join(scratch_dir, "erp_landing.parquet"))
+    work = os.path.join(scratch_dir, "work")
+    monkeypatch.setattr(ledger_job, "job_folder", lambda *_: work)
+    assert getattr(ledger_job, job)(spark, scratch_dir).count() > 0
+    assert len([n for n in os.listdir(os.path.join(work, table)) if n.startswith("batch=")]) == 1

@@ -96,7 +96,8 @@ def column_type(json_types: set[str]) -> str:
     return "string" if not held or held - numbers else "bigint" if held == {"integer"} else "double"
 
 
-def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                 file: str | None = None) -> StreamingQuery:
     """Start a query that appends landed lines (a stream with a column ``line``) to ``target``
     with a typed column for each field of the first batch's objects.
 
@@ -106,14 +107,20 @@ def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict |
     that do not fit their column's type, are not lost. Of names that differ only in case one gets a
     column, and so do no fields named like a column of ``lines``. More than MAX_FIELDS names are an
     error: then data stands in the names.
+
+    ``file`` names a column that puts the landed files in order. Then the first file with an object
+    decides, however many files a batch holds. The column itself is not stored.
     """
-    spark, taken = lines.sparkSession, {c.lower() for c in [*lines.columns, "line_kind"]}
+    spark, taken = lines.sparkSession, {c.lower() for c in [*lines.columns, "line_kind"] if c != file}
     remembered = path_join(target, "_fields.json")
 
     def fields_of(batch: DataFrame) -> dict[str, str]:
         fs, path = hadoop_fs(spark, remembered)
         if fs.exists(path):
             return json.loads(read_text(spark, remembered))
+        if file:
+            first = keep_rows(batch.select(file, "line"), is_json_object(F.col("line"))).agg(F.min(file)).first()[0]
+            batch = batch.filter(F.col(file) == first)
         lines = batch.select("line", *[F.lit(None).alias(c) for c in ("arrived_at", "source_file")])
         found = (field_types(lines).filter(F.col("field_name").isNotNull()).groupBy(F.lower("field_name").alias("key"))
                  .agg(F.min("field_name").alias("name"), F.collect_set("json_type").alias("types"))
@@ -129,7 +136,7 @@ def ingest_lines(lines: DataFrame, target: str, checkpoint: str, trigger: dict |
         batch = batch.persist()
         try:
             fields = fields_of(batch)
-            parsed = classify_and_parse(batch, list(fields))
+            parsed = classify_and_parse(batch.drop(file) if file else batch, list(fields))
             append_batch(parsed.withColumns({f: F.col(f"`{f}`").try_cast(t) for f, t in fields.items()}), target, batch_id)
         finally:
             batch.unpersist()

@@ -26,7 +26,7 @@ from tributary.operators.quality import rule_report
 from tributary.session import ensure_job_settings, job_folder, path_join
 from tributary.sources.landing import classify_and_parse, ingest_lines
 from tributary.sources.sinks import KeyedTable, append_batch, hadoop_fs
-from tributary.sources.tables import spread
+from tributary.sources.tables import BATCH_BYTES, spread
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType()),
@@ -56,10 +56,12 @@ class LedgerPaths:
 
 
 def _stream(spark: SparkSession, source: str, schema: T.StructType,
-            max_files: int | None, base_path: str | None = None) -> DataFrame:
+            max_files: int | None, base_path: str | None = None, max_bytes: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes))
     if base_path:
         reader = reader.option("basePath", base_path)
     return reader.parquet(source)
@@ -83,14 +85,15 @@ def _counts(batch: DataFrame, rules, batch_id: int) -> DataFrame:
 
 def run_ledger_job(spark: SparkSession, landing_source: str, target: str,
                    landing_base_path: str | None = None,
-                   max_files_per_trigger: int | None = 1) -> LedgerPaths:
+                   max_files_per_trigger: int | None = 1, max_bytes_per_trigger: int | None = None) -> LedgerPaths:
     """Run every layer over the landed files under ``landing_source`` (a folder or glob).
 
     Each layer processes what is available and stops. A second call with the same ``target``
-    resumes from the checkpoints and reads each landed file only once.
+    resumes from the checkpoints and reads each landed file only once. A micro-batch holds at most
+    so many files or, without that limit, so many bytes.
     """
     paths = LedgerPaths(target)
-    landing = _landing_stream(spark, landing_source, landing_base_path, max_files_per_trigger)
+    landing = _landing_stream(spark, landing_source, landing_base_path, max_files_per_trigger, max_bytes_per_trigger)
     start_layers(landing, paths).awaitTermination()
     start_summary(_staged_stream(landing, paths), paths.final, paths.final_checkpoint).awaitTermination()
     return paths
@@ -117,9 +120,10 @@ def start_ledger_job(spark: SparkSession, landing_source: str, target: str,
     return paths, [layers, final]
 
 
-def _landing_stream(spark: SparkSession, source: str, base_path: str | None, max_files: int | None) -> DataFrame:
+def _landing_stream(spark: SparkSession, source: str, base_path: str | None, max_files: int | None,
+                    max_bytes: int | None = None) -> DataFrame:
     ensure_job_settings(spark)
-    return _stream(spark, source, LANDING_SCHEMA, max_files, base_path)
+    return _stream(spark, source, LANDING_SCHEMA, max_files, base_path, max_bytes)
 
 
 def _staged_stream(landing: DataFrame, paths: LedgerPaths) -> DataFrame:
@@ -222,10 +226,12 @@ def ledger_layered_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed lines with a column for every field that the first files had, whatever they were."""
+    """Landed lines with a column for every field that the first file had, whatever they were."""
     work = job_folder(spark, "landed_records")
-    landing = _landing_stream(spark, path_join(data_dir, "erp_landing.parquet*"), data_dir, 1)
-    ingest_lines(landing, path_join(work, "records"), path_join(work, "_checkpoint")).awaitTermination()
+    landing = _landing_stream(spark, path_join(data_dir, "erp_landing.parquet*"), data_dir, None, BATCH_BYTES)
+    arrival = F.format_string("%020d %s", F.unix_micros("_metadata.file_modification_time"), F.col("_metadata.file_path"))
+    ingest_lines(landing.withColumn("_file", arrival), path_join(work, "records"), path_join(work, "_checkpoint"),
+                 file="_file").awaitTermination()
     # Batches before the first object have no field columns yet.
     return spark.read.option("mergeSchema", "true").parquet(path_join(work, "records")).drop("batch")
 
