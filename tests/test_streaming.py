@@ -303,7 +303,7 @@ def test_first_of_many_files_names_the_columns(spark, scratch_dir):
     assert sorted(r.transaction_id or "" for r in rows.collect()) == ["", "2", "T1"]
 
 
-@pytest.mark.parametrize("job, table", [("landed_records_job", "records")])
+@pytest.mark.parametrize("job, table", [("landed_records_job", "records"), ("ledger_layered_job", "raw")])
 def test_landed_files_share_a_batch(spark, sf0001, scratch_dir, monkeypatch, job, table):
     lines = spark.read.parquet(os.path.join(sf0001, "erp_landing.parquet")).limit(60)
     lines.repartition(3).write.parquet(os.path.join(scratch_dir, "erp_landing.parquet"))

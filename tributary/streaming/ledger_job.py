@@ -221,7 +221,8 @@ def read_expectations(spark: SparkSession, paths: LedgerPaths) -> DataFrame:
 def ledger_layered_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ledger job over ``erp_landing`` in ``data_dir``; returns the final table."""
     paths = run_ledger_job(spark, path_join(data_dir, "erp_landing.parquet*"),
-                           job_folder(spark, "ledger"), landing_base_path=data_dir)
+                           job_folder(spark, "ledger"), landing_base_path=data_dir,
+                           max_files_per_trigger=None, max_bytes_per_trigger=BATCH_BYTES)
     return read_summary(spark, paths.final)
 
 
