@@ -10,6 +10,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
+from tributary.operators.enrichment import as_of_arrival
 from tributary.operators.health import input_rows_by_source
 from tributary.plans import changelog as CP
 from tributary.plans import enrichment as EP
@@ -130,6 +131,24 @@ def test_customers_as_known_at_arrival(spark, request, folder):
     assert sorted(found, key=str) == sorted(want, key=str)
 
 
+def test_facts_are_read_once_to_find_their_customers(spark, sf0001):
+    found = as_of_arrival(EP.facts(spark, sf0001), EP.customers(spark, sf0001))
+    plan = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert sum("Relation" in line and "metric_value" in line for line in plan) == 1
+
+
+def test_customers_that_change_often(spark):
+    """Versions made up for the test: many days apart, and several at one time."""
+    at = lambda hours: datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(hours=hours)
+    versions = [(1, f"s{h:04}", None, at(h)) for h in range(0, 6000, 7)] + [(1, None, "late", at(7)), (2, None, "a", at(3)), (2, None, "b", at(3))]
+    facts = [(1, at(h), at(h - h % 7), f"s{h - h % 7:04}", None) for h in range(0, 5990, 11)] + [
+        (2, at(3), at(3), None, "b"), (2, at(2), None, None, None), (3, at(9), None, None, None), (None, at(9), None, None, None)]
+    found = as_of_arrival(spark.createDataFrame([f[:2] for f in facts], "customer_id long, arrived_at timestamp"), spark.createDataFrame(
+        versions, "customer_id long, customer_segment string, customer_status string, updated_at timestamp"))
+    want = spark.createDataFrame(facts, "customer_id long, arrived_at timestamp, u timestamp, s string, t string").select("customer_id", "arrived_at", "s", "t", "u")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
 def test_new_customer_rows_count_while_the_job_runs(spark, scratch_dir):
     source, customers, target = (os.path.join(scratch_dir, n) for n in ("facts", "customers", "out"))
     day = lambda n: datetime(2024, 3, n, tzinfo=timezone.utc)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.text import utc_date
-from tributary.operators.joins import dimension_left_join, interval_left_join
+from tributary.operators.joins import dimension_left_join, interval_left_join, salt
 from tributary.operators.ordered import first_above, running
 
 FACT_COLUMNS = ("event_id", "event_ts", "user_id", "customer_id", "product_id", "metric_value")
@@ -222,21 +222,28 @@ def as_of_arrival(facts: DataFrame, customers: DataFrame, range_seconds: int = 8
     """Each fact with the customer attributes that were current when it arrived.
 
     The row with the latest ``updated_at`` up to the fact's arrival counts as a whole; of rows with
-    the same time the one with the greatest segment, then status. Facts and customer rows are put in
-    one order per customer and looked up by a running value, in ranges, so a busy customer is many tasks.
+    the same time the one with the greatest segment, then status. A customer's rows of each
+    ``range_seconds`` become one list, which counts until the next list begins. So only the dimension
+    is put in order, and a fact meets one list, however often its customer changed.
     """
-    row = F.struct("updated_at", *CUSTOMER_COLUMNS)
+    width = range_seconds * 1_000_000
     known = customers.filter(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias("_key"), F.unix_micros("updated_at").alias("_t"), F.lit(0).alias("_is_fact"), row.alias("_row"))
-    asked = facts.filter(F.col("customer_id").isNotNull()).select(
-        F.col("customer_id").alias("_key"), F.unix_micros("arrived_at").alias("_t"), F.lit(1).alias("_is_fact"),
-        F.struct(*facts.columns).alias("_fact"))
-    both = running(asked.unionByName(known, allowMissingColumns=True), ["_key"], ["_t", "_is_fact"],
-                   maxes={"_current": F.col("_row")}, range_rows=range_seconds * 1_000_000)
-    added = [*[F.col(f"_current.{c}").alias(c) for c in CUSTOMER_COLUMNS], F.col("_current.updated_at").alias("customer_updated_at")]
-    found = both.filter("_is_fact = 1").select("_fact.*", *added)
-    nothing = [F.lit(None).cast(found.schema[c].dataType).alias(c) for c in (*CUSTOMER_COLUMNS, "customer_updated_at")]
-    return found.unionByName(facts.filter(F.col("customer_id").isNull()).select("*", *nothing))
+        F.col("customer_id").alias("_key"), F.unix_micros("updated_at").alias("_t"),
+        F.struct("updated_at", *CUSTOMER_COLUMNS).alias("_row"))
+    lists = known.groupBy("_key", F.floor(F.col("_t") / width).alias("_days")).agg(
+        F.min("_t").alias("_from"), F.collect_set("_row").alias("_rows"))
+    # On the way back through time, the greatest of the starts passed, each negated, is the next one.
+    until = running(lists.withColumn("_back", -F.col("_from")), ["_key"], "_back", inclusive=False,
+                    maxes={"_next": F.col("_back")}, range_rows=100 * width)
+    until = until.select("_key", "_from", (-F.col("_next")).alias("_until"), "_rows", F.lit(0).cast("long").alias("_zero"))
+    arrived = F.unix_micros("arrived_at")
+    found = facts.withColumn("_salt", salt(facts, F.col("customer_id").isNotNull())).join(
+        until, (F.col("customer_id") == F.col("_key")) & (F.col("_salt") == F.col("_zero")) & (arrived >= F.col("_from"))
+        & (F.col("_until").isNull() | (arrived < F.col("_until"))), "left")
+    current = F.array_max(F.filter("_rows", lambda r: r["updated_at"] <= F.col("arrived_at")))
+    return found.select(*facts.columns, current.alias("_current")).select(
+        *facts.columns, *[F.col(f"_current.{c}").alias(c) for c in CUSTOMER_COLUMNS],
+        F.col("_current.updated_at").alias("customer_updated_at"))
 
 
 def campaign_daily_value(facts: DataFrame, attributions: DataFrame,

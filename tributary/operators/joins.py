@@ -39,7 +39,7 @@ def estimated_size_bytes(df: DataFrame) -> int | None:
         return None
 
 
-def _salt(df: DataFrame, matchable: Column) -> Column:
+def salt(df: DataFrame, matchable: Column) -> Column:
     """0 for rows that can match; otherwise a value from 1 to ``UNMATCHABLE_SPREAD``.
 
     It is a hash of the row's own columns, so it works on streams and a retried task gives
@@ -63,7 +63,7 @@ def interval_left_join(left: DataFrame, right: DataFrame, key: str, left_ts: str
     r = right.filter(F.col(right_key).isNotNull() & F.col(right_ts).isNotNull()) \
         .select(F.col(right_key).alias("_rkey"), F.col(right_ts).alias("_rts"),
                 F.lit(0).cast("long").alias("_rsalt"), *right_columns)
-    lm = left.withColumn("_lsalt", _salt(left, matchable))
+    lm = left.withColumn("_lsalt", salt(left, matchable))
     cond = (F.col(key) == F.col("_rkey")) & (F.col("_lsalt") == F.col("_rsalt"))
     if bucket_seconds:
         width = int(max(bucket_seconds, upper_seconds - lower_seconds, 1) * _MICROS)
@@ -110,7 +110,7 @@ def dimension_left_join(df: DataFrame, dim: DataFrame, key: str | Sequence[str],
     matchable = has_keys[0]
     for h in has_keys[1:]:
         matchable = matchable & h
-    salted = df.withColumn("_lsalt", _salt(df, matchable))
+    salted = df.withColumn("_lsalt", salt(df, matchable))
     d = d.withColumn("_dsalt", F.lit(0).cast("long"))
     return (salted.join(d, cond & (F.col("_lsalt") == F.col("_dsalt")), "left")
             .select(*df.columns, *columns))
