@@ -151,3 +151,8 @@ def test_no_changes(spark, scratch_dir):
     spark.createDataFrame([], FRAME_SCHEMA).write.parquet(os.path.join(scratch_dir, "change_frames.parquet"))
     assert replica_job.source_replica_job(spark, scratch_dir).collect() == []
     assert replica_job.source_history_job(spark, scratch_dir).collect() == []
+
+
+def test_each_change_is_read_once_for_its_keys(spark, sf0001):
+    plan = R.row_changes(CP.decoded(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.pk,") == 2  # the key after the change, and the one before it

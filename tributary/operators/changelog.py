@@ -150,6 +150,7 @@ filter(
 """
 _IDENTITY, _COLUMNS = (f"coalesce({_LIST.format(path=path)}, array())" for path in ("$.identity", "$.columns"))
 _ENTRIES = _ENTRIES_OF.format(lists=f"concat({_IDENTITY}, {_COLUMNS})")
+_IDENTITY_ENTRIES = let(f"size({_IDENTITY})", "k", "filter({entries}, e -> e.pos < k)")
 
 
 def _value_text(v: str, booleans: str = "json") -> str:
@@ -179,12 +180,19 @@ _ENTRY_TEXTS = let(json_parts("cast(payload AS string)"), "top", "concat(" + ",
 _AS_WRITTEN = "schema_of_variant({v}) RLIKE '^(OBJECT|ARRAY|DECIMAL|DOUBLE|FLOAT)'"
 
 
-def column_values() -> Column:
+def entries() -> Column:
+    """Identity and column entries of a parsed change. Several of :func:`column_values` and
+    :func:`primary_key_route` can share them as a column, which is then read only once per row."""
+    return F.when(F.col("is_object"), F.expr(_ENTRIES))
+
+
+def column_values(entries: str = _ENTRIES) -> Column:
     """The column values of a parsed change: structs (name, value_text, value_is_null) from identity
     then columns. A later entry with the same name wins, so columns override identity.
 
     Text is given as it is; numbers, objects and lists keep their JSON text as written, without
-    white space between its parts. Null for changes without an envelope.
+    white space between its parts. Null for changes without an envelope. ``entries`` can name a
+    column with :func:`entries`.
     """
     last_only = "filter(es, e -> NOT exists(es, o -> o.name = e.name AND o.pos > e.pos))"
     # A variant sorts the fields of objects; the payload still has them as they were.
@@ -194,7 +202,7 @@ def column_values() -> Column:
             f"THEN {_last_member(json_parts('ws[e.pos]'), 'value')} "
             f"WHEN schema_of_variant(e.value) RLIKE '^(OBJECT|ARRAY)' THEN get_json_object(cast(payload AS string), {place}) "
             f"ELSE {_value_text('e.value')} END")
-    values = let(_ENTRIES, "es", let(f"CASE WHEN {may_be_reprinted('cast(payload AS string)')} THEN {_ENTRY_TEXTS} END", "ws",
+    values = let(entries, "es", let(f"CASE WHEN {may_be_reprinted('cast(payload AS string)')} THEN {_ENTRY_TEXTS} END", "ws",
                                      f"transform({last_only}, e -> named_struct("
                                      f"'name', e.name, 'value_text', {text}, 'value_is_null', is_variant_null(e.value)))"))
     return F.when(F.col("is_object"), F.expr(values))
@@ -205,12 +213,13 @@ def change_values(parsed: DataFrame) -> DataFrame:
     return parsed.select("slot", "seq", F.inline(column_values()))
 
 
-def primary_key_route(old: bool = False) -> Column:
+def primary_key_route(old: bool = False, entries: str = _ENTRIES) -> Column:
     """``schema.table:name=value|...`` from the envelope's primary key, or null.
 
     Walks ``pk`` in order; each part takes the entry's own non-null value, else the last
     identity/columns entry of that name. Parts still null are skipped; no parts, no key. ``old``
-    leaves columns out, which gives the key that the row had before the change.
+    leaves columns out, which gives the key that the row had before the change. ``entries`` can
+    name a column with :func:`entries`.
     """
     value = ("CASE WHEN q.own IS NOT NULL AND NOT is_variant_null(q.own) THEN q.own "
              "ELSE try_element_at(filter(r.es, x -> x.name = q.n), -1).value END")
@@ -222,7 +231,8 @@ def primary_key_route(old: bool = False) -> Column:
     keyed = let("array_compact(transform(r.pk, p -> " + part + "))", "parts",
                 "CASE WHEN size(parts) > 0 "
                 "THEN concat(r.qt, ':', array_join(parts, '|')) END")
-    entries = _ENTRIES_OF.format(lists=_IDENTITY) if old else _ENTRIES
+    if old:
+        entries = _IDENTITY_ENTRIES.format(entries=entries)
     bound = (f"named_struct('es', {entries}, 'pk', {_LIST.format(path='$.pk')}, "
              "'qt', qualified_table)")
     body = (f"CASE WHEN r.qt <> '{UNKNOWN_TABLE}' AND size(r.pk) > 0 THEN {keyed} END")

@@ -33,8 +33,11 @@ def row_changes(decoded: DataFrame) -> DataFrame:
     ``effects`` lists what a change does: structs (partition_key, stored). ``row_values`` are the names
     and values of the stored row; ``truncates`` marks the truncation of ``qualified_table``.
     """
-    parsed = C.parse_changes(decoded).withColumns({
-        "_key": C.bound_routing_key(C.primary_key_route()), "_old": C.bound_routing_key(C.primary_key_route(old=True))})
+    # Entries and keys are columns of their own: each use of an expression would read the JSON again.
+    parsed = C.parse_changes(decoded).withColumn("_entries", C.entries()).withColumns({
+        "_key": C.primary_key_route(entries="_entries"),
+        "_old": F.when(F.col("action") == "U", C.primary_key_route(old=True, entries="_entries"))}).withColumns({
+            c: C.bound_routing_key(F.col(c)) for c in ("_key", "_old")})
     stores, has_key = F.col("action").isin("I", "U"), F.col("_key").isNotNull()
     moved = (F.col("action") == "U") & has_key & (F.col("_old") != F.col("_key"))
 
@@ -46,7 +49,7 @@ def row_changes(decoded: DataFrame) -> DataFrame:
         F.when((F.col("action") == "D") & has_key, effect("_key", False))))
     found = parsed.withColumns({
         "effects": effects, "truncates": F.coalesce(F.col("action") == "T", F.lit(False)),
-        "row_values": F.when(stores & has_key, F.transform(C.column_values(), lambda v: F.struct(v["name"], v["value_text"])))})
+        "row_values": F.when(stores & has_key, F.transform(C.column_values("_entries"), lambda v: F.struct(v["name"], v["value_text"])))})
     touching = keep_rows(found, (F.size("effects") > 0) | F.col("truncates"))
     return C.dedup_redelivery(touching, carry=["captured_at", "qualified_table", "effects", "truncates", "row_values"])
 
