@@ -156,3 +156,14 @@ def test_held_batches_have_no_payloads(spark, sf0001, monkeypatch):
         waiting, captured, *rest))
     assert delivery_job.continuous_delivery_job(spark, sf0001).count() > 0
     assert seen and all(c == ["slot", "cycle", "seq", "lsn", "captured_at"] for c in seen)
+
+
+def test_a_long_log_is_numbered_in_several_tasks(spark):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        log = spark.range(400_000).selectExpr("'s' AS slot", "1 AS cycle", "id AS seq", "id AS lsn")
+        found = D.sequence_changes(log).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr("ack_id = seq + 1"))).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert len(found) > 1 and sum(r[1] for r in found) == sum(r[2] for r in found) == 400_000

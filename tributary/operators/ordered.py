@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_RANGE_ROWS = 1_000_000
+# A task sorts whole ranges and holds one range at a time, so this bounds its memory for logs of any length.
+DEFAULT_RANGE_ROWS = 1 << 16
 
 
 def running(df: DataFrame, by: Sequence[str], order: str | Sequence[str],
