@@ -250,8 +250,11 @@ def delivery_outcomes(records: DataFrame, attempts: DataFrame,
     The first attempt that decides wins: a success; else a permanent failure; else a
     retriable failure at the last allowed attempt. One group-by over the attempt log finds
     it as the minimum of ``(attempt, rank)`` over deciding rows, which repeated rows do not change.
+
+    An attempt log compresses to a few bytes a row, so Spark takes a file of millions of attempts for
+    a small table and would hold all of them in every task. The merge hint keeps both sides sorted.
     """
-    per_record = decided_attempts(attempts, max_attempts)
+    per_record = decided_attempts(attempts, max_attempts).hint("merge")
     reasons = F.create_map(*[F.lit(x) for i, r in enumerate(DROP_REASONS, start=1)
                              for x in (i, r)])
     decided_rank = F.col("_decided._rank")
