@@ -139,7 +139,7 @@ def test_attempts_are_sorted_only_after_the_shuffle(spark, sf0001):
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
 
 
-@pytest.mark.parametrize("query", [P.delivery_delay, P.ack_frontier, P.slot_delivery_report])
+@pytest.mark.parametrize("query", [P.delivery_delay, P.ack_frontier, P.slot_delivery_report, P.inflight_backlog])
 def test_no_task_holds_all_attempts(spark, sf0001, query):
     plan = query(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "ack_id" in line]
