@@ -49,6 +49,22 @@ def tokenizer():
     return tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
+def test_words_are_encoded_once_for_all_tasks_of_a_worker(tokenizer):
+    encode = packing.load_encoder(packing.default_vocabulary())
+    encode([" end"])
+    known = len(encode.number)
+    again = packing.load_encoder(packing.default_vocabulary())
+    again([" end, end. end) end", " end"])
+    assert again is encode and set(encode.number) >= {" end", ",", ".", ")"} and len(encode.number) <= known + 3
+
+
+def test_words_give_the_ids_of_the_whole_text(tokenizer):
+    encode, rng = packing.load_encoder(packing.default_vocabulary()), random.Random(3)
+    signs = [*"abZé×÷ªµß's.,1_@[`{~²日\u0301\u200b\x1c\x00\U0001f600", "'s", "'ll", "<|endoftext|>", *" \n\t\xa0\u3000\x85", " ", " ", "  "]
+    for text in ("".join(rng.choices(signs, k=60)) for _ in range(5000)):
+        assert encode([text])[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_of_all_ids(spark, tokenizer):
     rng = random.Random(6)
     texts = [" ".join(f"w{rng.randint(0, 999)}" for _ in range(rng.randint(0, 400))) for _ in range(200)]

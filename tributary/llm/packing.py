@@ -12,9 +12,11 @@ no rows.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +24,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tributary.llm.arrow import pieces
-from tributary.llm.byte_level import WordEncoder, batch_encoder
+from tributary.llm.byte_level import WHITE, WordEncoder, batch_encoder
 from tributary.llm.names import written
 from tributary.llm.ranks import numbered
 
 SEQUENCE = 2048
 CLOSING_ID = 0
 VOCABULARY = "byte_bpe_50k.json"
+# Words end before a sign that follows a letter, as no token holds both: "end", "end." and "end," share one.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+WORDS = re.compile(f"[{WHITE}]*+(?:[{_LETTERS}]++(?=[!-@\\[-`{{-~])|[^{WHITE}]++)|[{WHITE}]+")
 
 
+@lru_cache(maxsize=1)
 def load_encoder(path: str) -> WordEncoder:
-    """Texts to ids for a file of the tokenizers library with a byte-level BPE."""
+    """Texts to ids for a file of the tokenizers library with a byte-level BPE.
+
+    A Python worker keeps it, so a task need not encode the words of the tasks before it again.
+    """
     from tokenizers import Tokenizer
 
-    return WordEncoder(batch_encoder(Tokenizer.from_file(path)))
+    return WordEncoder(batch_encoder(Tokenizer.from_file(path)), WORDS)
 
 
 def cut_points(length: int, size: int) -> list[int]:
