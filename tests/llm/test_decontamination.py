@@ -1,9 +1,12 @@
 """Benchmark passages: greedy tiles against a direct search, reordered and edited copies."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from tributary.llm import arrow
 from tributary.llm import decontamination as d
 
 
@@ -66,3 +69,24 @@ def test_short_items_are_found_as_a_whole(spark):
     found = d.benchmark_matches(df, benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 0), (2, 1), (3, 2), (5, 3), (8, 5)}
     assert {r.doc_id for r in d.without_benchmark(df, benchmark).collect()} == {0, 4, 6, 7, 9, 10, 11}
+
+
+def test_bare_words_are_those_without_punctuation_around(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("ab'.(* \n") for _ in range(rng.randint(0, 30))) for _ in range(300)]
+    stripped = [[w.strip("'.(*") for w in text.split()] for text in texts]
+    whole, first = d.word_hashes(pa.array([" ".join(words) for words in stripped]), arrow.Powers())
+    monkeypatch.setattr(arrow, "STRETCH_BYTES", 7)  # most words begin a stretch of their own
+    bare, bare_first = d.word_hashes(pa.array(texts), arrow.Powers(), bare=True)
+    assert bare.tolist() == whole.tolist() and bare_first.tolist() == first.tolist()
+
+
+def test_hashing_words_takes_little_more_memory_than_the_text():
+    column = pa.array(["(several) words, and some more. " * 1000] * 125)
+    powers = arrow.Powers()
+    tracemalloc.start()
+    for bare in (False, True):
+        d.word_hashes(column, powers, bare)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 20 * column.nbytes

@@ -1,11 +1,14 @@
 """Near duplicates against all pairs of small made-up texts."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tributary.llm import similarity
+from tributary.llm.arrow import Powers
 from tributary.llm.components import connected_components
 
 
@@ -91,3 +94,17 @@ def test_components_of_chains_and_stars(spark):
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert similarity.similar_components(empty).count() == 0
+
+
+def test_sets_of_a_large_family_are_made_piece_by_piece():
+    rng = random.Random(5)
+    texts = [" ".join(f"n{rng.randint(0, 9999)}" for _ in range(20_000)) for _ in range(120)]
+    family = pa.table({"text": texts})
+    tracemalloc.start()
+    hashes, first = similarity.family_sets(family, 5, Powers())
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    alone = [similarity.shingle_sets(pa.array([text]), 5, Powers())[0] for text in texts]
+    assert hashes.tolist() == np.concatenate(alone).tolist()
+    assert np.diff(first).tolist() == [len(own) for own in alone]
+    assert most < 10 * family.nbytes

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 4 << 20
+STRETCH_BYTES = 1 << 18
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -71,6 +72,21 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers
     return mix((sums[ends] - sums[starts]) * down[starts] ^ mix((ends - starts).astype(np.uint64)))
 
 
+def text_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, powers: Powers) -> np.ndarray:
+    """:func:`span_hashes` of bytes, for spans in order that do not overlap.
+
+    Hashing takes about 40 bytes of memory for each byte, so the text is taken in stretches of
+    about ``STRETCH_BYTES``, or one longer span.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.flatnonzero(np.diff(starts // STRETCH_BYTES)) + 1
+    for low, high in zip([0, *cuts], [*cuts, len(starts)]):
+        if low < high:
+            begin, end = starts[low], ends[high - 1]
+            hashes[low:high] = span_hashes(_BYTE_VALUES[data[begin:end]], starts[low:high] - begin, ends[low:high] - begin, powers)
+    return hashes
+
+
 @dataclass
 class Words:
     """Words (runs without ASCII white space) of many texts, one after another."""
@@ -92,7 +108,7 @@ def words_of(data: np.ndarray, offsets: np.ndarray, powers: Powers) -> Words:
         ends = offsets[1:][offsets[:-1] < offsets[1:]] - 1
         closes[ends] = inside[ends]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    return Words(span_hashes(_BYTE_VALUES[data], start, end, powers), np.searchsorted(start, offsets), start, end)
+    return Words(text_hashes(data, start, end, powers), np.searchsorted(start, offsets), start, end)
 
 
 def byte_values(data: np.ndarray) -> np.ndarray:

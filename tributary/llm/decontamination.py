@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tributary.llm.arrow import Powers, byte_values, pieces, span_hashes, text_bytes, words_of
+from tributary.llm.arrow import Powers, pieces, span_hashes, text_bytes, text_hashes, words_of
 
 MIN_TILE = 5
 COVERAGE = 0.5
@@ -89,13 +89,16 @@ def word_hashes(column: pa.Array, powers: Powers, bare: bool = False) -> tuple[n
             around[begin[marks] + k] = True
         latin = np.flatnonzero((data[:-1] == 0xC2) & np.isin(data[1:], [0xA1, 0xAB, 0xBB, 0xBF]))  # ¡ « » ¿
         around[latin] = around[latin + 1] = True
-        places = np.arange(len(data))
-        after = np.minimum.accumulate(np.where(around, len(data), places)[::-1])[::-1]
-        before = np.maximum.accumulate(np.where(around, -1, places))
-        start, stop = after[start], before[stop - 1] + 1
-        # nothing but punctuation: the next other byte lies behind the last one
+        edges = np.flatnonzero(np.diff(around, prepend=False, append=False))
+        opens, closes = edges[::2], edges[1::2]  # runs of punctuation
+        if len(opens):
+            run = np.searchsorted(opens, start, side="right") - 1
+            start = np.where((run >= 0) & (start < closes[run]), closes[run], start)
+            run = np.searchsorted(opens, stop - 1, side="right") - 1
+            stop = np.where((run >= 0) & (stop <= closes[run]), opens[run], stop)
+        # nothing but punctuation: its run ends behind the place where it starts
         start, stop = start[start < stop], stop[start < stop]
-    return span_hashes(byte_values(data), start, stop, powers), np.searchsorted(start, offsets)
+    return text_hashes(data, start, stop, powers), np.searchsorted(start, offsets)
 
 
 def shortest_match(text: str | None, n_words: int, min_tile: int) -> int:

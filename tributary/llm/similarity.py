@@ -59,6 +59,13 @@ def shingle_sets(column: pa.Array, words: int, powers: Powers) -> tuple[np.ndarr
     return hashes, np.searchsorted(rows, np.arange(len(counts) + 1))
 
 
+def family_sets(family: pa.Table, words: int, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`shingle_sets` of a whole family, made from a few megabytes of text at a time."""
+    found = [shingle_sets(piece.column("text"), words, powers) for piece in pieces(family.to_batches())]
+    sizes = np.concatenate([np.diff(first) for _, first in found])
+    return np.concatenate([hashes for hashes, _ in found]), np.concatenate([[0], np.cumsum(sizes)])
+
+
 def set_ids(hashes: np.ndarray, first: np.ndarray) -> list[bytes | None]:
     """128 bits that are equal for equal sets; null for empty ones."""
     full = first[:-1] < first[1:]
@@ -160,9 +167,7 @@ def _deal(df: DataFrame, words: int, bands: int) -> DataFrame:
 def _search(families: DataFrame, words: int, percent: int) -> DataFrame:
     """Links within each group of (root, left, right); ``side`` is the block of a row."""
     def run(group: pa.Table) -> pa.Table:
-        powers = Powers()
-        group = group.combine_chunks()
-        hashes, first = shingle_sets(group.column("text").combine_chunks(), words, powers)
+        hashes, first = family_sets(group, words, Powers())
         ids = group.column("set_id").to_pylist()
         left, right = group.column("left")[0].as_py(), group.column("right")[0].as_py()
         queries = None if left == right else np.asarray(group.column("side")) == right
